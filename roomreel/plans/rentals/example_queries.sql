@@ -13,8 +13,8 @@ ORDER BY mean_days DESC, category.name;
 -- @households_by_city
 SELECT city.city_id, city.city, COUNT(DISTINCT address.address_id) AS households, COUNT(*) AS customers
 FROM customer
-JOIN address USING (address_id)
-JOIN city USING (city_id)
+JOIN address ON address.address_id = customer.address_id
+JOIN city ON city.city_id = address.city_id
 GROUP BY city.city_id, city.city
 ORDER BY households DESC, city_id;
 
