@@ -57,12 +57,13 @@ SELECT * EXCLUDE (record_id) FROM students_3
 """
 
 # Retrying the held records has the same effect as retrying all earlier ones, since the others' ids are taken.
+# A held record whose turn comes before its id is taken finds that out only in the next delivery.
 REPLAY_ORPHAN_STUDENTS = f"""
 WITH {STORED_TABLES},
 {",".join(TABLES_AFTER_LOAD.format(n=n, before=n - 1, chosen=f"{_DELIVERY} <= {n}") for n in (1, 2, 3))},
 held AS (
     SELECT v.record_id, v.id, v.room, {_DELIVERY} AS held_in, s.record_id AS winner,
-           greatest(coalesce(s.delivery, 4), held_in + 1) AS settled_in
+           greatest(coalesce(s.delivery + (s.record_id > v.record_id)::INT, 4), held_in + 1) AS settled_in
     FROM valid v LEFT JOIN students_3 s ON s.id = v.id
     WHERE v.entity = 'students' AND (s.id IS NULL OR (s.delivery, s.record_id) > (held_in, v.record_id))
 )

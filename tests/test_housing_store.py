@@ -36,6 +36,29 @@ def test_a_load_equals_inserting_one_by_one(spark, tmp_path):
     assert ordered(store.students.read().select("id")) == [(id,) for id in sorted(taken)]
 
 
+def test_held_students_end_as_if_retried_one_by_one(spark):
+    generator = random.Random(4)
+    arrivals = {1: "2025-01-01", 2: "2025-04-01", 3: "2025-08-01"}
+    # Each record as (delivery, id, room). Room n comes with delivery n, and room 4 never does.
+    sent = [(generator.randint(1, 3), generator.randrange(60), generator.randint(1, 4)) for _ in range(250)]
+    taken, held, expected = set(), {}, []
+    for delivery in arrivals:
+        own = {record_id: record for record_id, record in enumerate(sent, start=1) if record[0] == delivery}
+        for record_id, (came_in, id, room_id) in sorted((held | own).items()):
+            if id not in taken and room_id > delivery:
+                held[record_id] = (came_in, id, room_id)
+                continue
+            if held.pop(record_id, None):
+                expected.append((record_id, id, room_id, came_in, "duplicate" if id in taken else "inserted", delivery))
+            taken.add(id)
+    expected += [(record_id, *record, came_in, "waiting", None) for record_id, (came_in, *record) in held.items()]
+
+    files = [("students", arrivals[delivery], [student(id, room_id)]) for delivery, id, room_id in sent]
+    files += [("rooms", arrival, [room(delivery)]) for delivery, arrival in arrivals.items()]
+    source = tables(spark, rooms=[], students=[], intake_records=intake(*files))
+    assert ordered(loads.replay_orphan_students(spark, source)) == ordered(expected)
+
+
 def test_invalid_records_and_orphans_are_quarantined_with_their_text(spark, tmp_path):
     store = HousingStore(spark, str(tmp_path))
     students = [student(1, 9), student(1, 1), student(1, 9), student(2, 1, sex="?")]
