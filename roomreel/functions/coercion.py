@@ -1,6 +1,7 @@
 """Field types: which JSON values a field accepts, what they become, and which of those a table can hold.
 
-A type sees a value as two columns, its JSON type and its text. No value makes an expression fail.
+A type sees a value as two columns, its JSON type and its text. Finding the JSON type is the dearer of the two, so
+the usual spellings are recognised by their text alone. No value makes an expression fail.
 """
 
 from __future__ import annotations
@@ -14,21 +15,28 @@ from pyspark.sql import functions as F
 
 from roomreel.functions.temporal import moment
 
+OK, MISSING, INVALID, LIMIT = "ok", "missing", "invalid", "limit"
+
 _WHOLE_NUMBER = r"^[ \t\r\n]*[+-]?[0-9]+(?:\.0+)?[ \t\r\n]*\z"
 _DECIMAL_NUMBER = r"^[+-]?[0-9]+(?:\.[0-9]+)?\z"
 
 _HOUR = "(?:[01][0-9]|2[0-3])"
 _DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = rf"{_HOUR}:[0-5][0-9](?::[0-5][0-9](?:\.[0-9]+)?)?"
-# Group 1 is the local date or date and time, group 2 the offset.
-_ISO_TIMESTAMP = rf"^({_DATE}(?:[T ]{_TIME}|\z))(?:Z|([+-]{_HOUR}:?[0-5][0-9]))?\z"
+_ISO_IN_UTC = rf"^{_DATE}(?:[T ]{_TIME}Z?)?\z"
+# Group 1 is the local date and time, group 2 the offset.
+_ISO_WITH_OFFSET = rf"^({_DATE}[T ]{_TIME})([+-]{_HOUR}:?[0-5][0-9])\z"
 
 # An epoch number of greater magnitude counts milliseconds instead of seconds.
 _LARGEST_EPOCH_SECONDS = 20_000_000_000
 
 
 class FieldType(ABC):
+    """A value mostly arrives as `usual_json_type` and is stored as `sql_type`, unless it is `out_of_range`."""
+
     sql_type: str
+    usual_json_type = "string"
+    out_of_range = LIMIT
 
     @abstractmethod
     def accept(self, json_type: Column, text: Column) -> Column:
@@ -45,6 +53,7 @@ class Integer(FieldType):
 
     bits: int = 32
     sql_type = "bigint"
+    usual_json_type = "number"
 
     def __post_init__(self):
         if self.bits > 53:
@@ -53,10 +62,11 @@ class Integer(FieldType):
     def accept(self, json_type: Column, text: Column) -> Column:
         number = text.try_cast("double")
         # Only numbers parsed as floating point are spelled with an exponent, or as Infinity.
-        whole_float = (json_type == "number") & text.rlike("[EI]") & (number == F.rint(number))
+        is_whole_float = (json_type == "number") & text.rlike("[EI]") & (number == F.rint(number))
         return (
-            F.when(json_type == "boolean", (text == "true").cast("double"))
-            .when(text.rlike(_WHOLE_NUMBER) | whole_float, number)
+            F.when(text.rlike(_WHOLE_NUMBER), number)
+            .when(json_type == "boolean", (text == "true").cast("double"))
+            .when(is_whole_float, number)
         )
 
     def fits(self, accepted: Column) -> Column:
@@ -67,14 +77,14 @@ class Integer(FieldType):
 class Text(FieldType):
     """Any string, even an empty one. Its length is counted in code points."""
 
-    max_length: int
+    max_length: int | None = None
     sql_type = "string"
 
     def accept(self, json_type: Column, text: Column) -> Column:
         return F.when(json_type == "string", text)
 
     def fits(self, accepted: Column) -> Column:
-        return F.length(accepted) <= self.max_length
+        return F.lit(True) if self.max_length is None else F.length(accepted) <= self.max_length
 
 
 @dataclass(frozen=True)
@@ -85,7 +95,7 @@ class Choice(FieldType):
     sql_type = "string"
 
     def accept(self, json_type: Column, text: Column) -> Column:
-        return F.when((json_type == "string") & text.isin(*self.options), text)
+        return F.when(text.isin(*self.options) & (json_type == "string"), text)
 
 
 @dataclass(frozen=True)
@@ -93,20 +103,23 @@ class Timestamp(FieldType):
     """An ISO date or date-time, or epoch seconds or milliseconds, as UTC in the years 1 to 9999."""
 
     sql_type = "timestamp_ntz"
+    out_of_range = INVALID
 
     def accept(self, json_type: Column, text: Column) -> Column:
-        is_epoch = (json_type == "number") | text.rlike(_DECIMAL_NUMBER)
-        timestamp = F.when(is_epoch, _from_epoch(text)).otherwise(_from_iso(text))
-        in_range = F.filter(F.array(timestamp), lambda it: it.between(moment(date.min), moment(datetime.max)))
-        return F.get(in_range, 0)
-
-
-def _from_iso(text: Column) -> Column:
-    local = F.regexp_extract(text, _ISO_TIMESTAMP, 1).try_cast("timestamp_ntz")
-    offset = F.replace(F.regexp_extract(text, _ISO_TIMESTAMP, 2), F.lit(":")).try_cast("int")
-    offset_minutes = (offset / 100).cast("int") * 60 + offset % 100
-    may_have_offset = F.substring(text, -6, 2).rlike("[+-]") & (F.length(text) > len("YYYY-MM-DD"))
-    return F.when(may_have_offset, F.timestamp_add("MINUTE", -offset_minutes, local)).otherwise(local)
+        return (
+            F.when(text.rlike(_ISO_IN_UTC), F.replace(text, F.lit("Z")).try_cast("timestamp_ntz"))
+            .when(text.rlike(_ISO_WITH_OFFSET), _from_offset_time(text))
+            .when(text.rlike(_DECIMAL_NUMBER) | (json_type == "number"), _from_epoch(text))
+        )
+
+    def fits(self, accepted: Column) -> Column:
+        return accepted.between(moment(date.min), moment(datetime.max))
+
+
+def _from_offset_time(text: Column) -> Column:
+    local = F.regexp_extract(text, _ISO_WITH_OFFSET, 1).try_cast("timestamp_ntz")
+    hhmm = F.replace(F.regexp_extract(text, _ISO_WITH_OFFSET, 2), F.lit(":")).try_cast("int")
+    return F.timestamp_add("MINUTE", -((hhmm / 100).cast("int") * 60 + hhmm % 100), local)
 
 
 def _from_epoch(text: Column) -> Column:

@@ -2,43 +2,78 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Mapping
+
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-# The JSON type behind each type name that Spark gives a variant, by the name's first two letters.
+# The grammar of JSON's white space and scalars (RFC 8259), less the escapes of surrogates.
+_SPACE = r"[ \t\r\n]*+"
+_UNESCAPED = r'[^"\\\x00-\x1F]*+'
+_STRING = rf'"{_UNESCAPED}(?:\\(?:["\\/bfnrt]|u(?![dD][89a-fA-F])[0-9a-fA-F]{{4}}){_UNESCAPED})*+"'
+_INTEGER = "-?(?:0|[1-9][0-9]*+)"
+_SCALAR = rf"{_STRING}|{_INTEGER}(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?|true|false|null"
+
+_PLAIN_VALUES = {"string": _STRING, "number": _INTEGER}
+# In bytes. Nothing this short can reach a length limit of Spark's JSON parser.
+_LONGEST_PLAIN_OBJECT = 1000
+
+# Spark's name for each type of variant, and the JSON type that it comes from.
 _JSON_TYPES = {
-    "ST": "string",
-    "BI": "number",
-    "DE": "number",
-    "DO": "number",
-    "BO": "boolean",
-    "VO": "null",
-    "AR": "array",
-    "OB": "object",
+    "STRING": "string",
+    "BIGINT": "number",
+    "DECIMAL": "number",
+    "DOUBLE": "number",
+    "BOOLEAN": "boolean",
+    "VOID": "null",
+    "ARRAY": "array",
+    "OBJECT": "object",
 }
+# These names differ in their first letters, and some go on with a precision or with their members' types.
+_TELLING_LETTERS = 2
 
 
 def keep_last_of_repeated_keys(spark: SparkSession) -> None:
-    """Have `parse_object` accept an object with a repeated key, which Spark otherwise calls malformed."""
+    """Have this module accept an object with a repeated key, which Spark otherwise calls malformed."""
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def parse_object(text: Column) -> Column:
-    """`text` as a variant if it is exactly one strictly valid JSON object, else null.
+def is_plain_object(text: Column, types: Mapping[str, str]) -> Column:
+    """Whether `text` is a short, strictly valid object of scalars, where the keys of `types` hold those JSON types.
 
-    Spark's parser stops after the first value and overlooks what follows. The text is therefore parsed as
-    the first element of an array whose second is its own hash: that hash is found in second place only if
-    nothing came between.
+    The types are 'string' or 'number', and such a number is a bare integer. Most records are plain, and this
+    pattern match costs a fraction of parsing them as a variant.
     """
-    seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
+    typed = [f'"{re.escape(key)}"{_SPACE}:{_SPACE}{_PLAIN_VALUES[kind]}' for key, kind in types.items()]
+    not_typed = "".join(f'(?!"{re.escape(key)}")' for key in types)
+    any_member = "|".join([*typed, f'{not_typed}"{_UNESCAPED}"{_SPACE}:{_SPACE}(?:{_SCALAR})'])
+    pattern = rf'^{_SPACE}\{{{_SPACE}(?:(?:{any_member}){_SPACE}(?:,{_SPACE}(?=")|(?!")))*+\}}{_SPACE}\z'
+    return (F.octet_length(text) <= _LONGEST_PLAIN_OBJECT) & text.rlike(pattern)
+
 
-    def unseal(array: Column) -> Column:
-        intact = text.rlike(r"^[ \t\r\n]*\{") & (F.try_variant_get(array, "$[1]", "bigint") == seal)
-        return F.when(intact, F.try_variant_get(array, "$[0]", "variant"))
+def is_object(text: Column) -> Column:
+    """Whether `text` is exactly one strictly valid JSON object."""
+    return is_plain_object(text, {}) | _holds_only_object(parse_sealed(text), text)
+
+
+def parse_sealed(text: Column) -> Column:
+    """Parse `text` as the first element of an array whose second element, the seal, is the text's hash.
+
+    Spark's parser stops after the first value and overlooks what follows it. The seal is found in second place
+    only if nothing came between.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
 
-    # Passing the parsed array through `transform` names it, so that it is parsed once and read twice.
-    return F.transform(F.array(sealed), unseal)[0]
+
+def unseal_object(sealed: Column, text: Column) -> Column:
+    """From `parse_sealed(text)`: the variant if `text` is exactly one strictly valid JSON object, else null."""
+    return F.when(sealed.isNotNull() & _holds_only_object(sealed, text), F.try_variant_get(sealed, "$[0]", "variant"))
+
+
+def _holds_only_object(sealed: Column, text: Column) -> Column:
+    is_intact = F.try_variant_get(sealed, "$[1]", "bigint").eqNullSafe(F.xxhash64(text))
+    return text.rlike(rf"^{_SPACE}\{{") & is_intact
 
 
 def member(json_object: Column, key: str) -> Column:
@@ -46,12 +81,13 @@ def member(json_object: Column, key: str) -> Column:
     return F.try_variant_get(json_object, f'$["{key}"]', "variant")
 
 
-def json_type(value: Column) -> Column:
-    """'string', 'number', 'boolean', 'null', 'array' or 'object'; null for an absent value."""
-    names = F.create_map(*(F.lit(text) for pair in _JSON_TYPES.items() for text in pair))
-    return names[F.substring(F.schema_of_variant(value), 1, 2)]
+def member_text(json_object: Column, key: str) -> Column:
+    """The decoded string under a top-level key, or the spelling of any other value; null if absent or null."""
+    return F.try_variant_get(json_object, f'$["{key}"]', "string")
 
 
-def json_text(value: Column) -> Column:
-    """A string's decoded content, or the spelling of any other value."""
-    return F.try_variant_get(value, "$", "string")
+def json_type(value: Column) -> Column:
+    """'string', 'number', 'boolean', 'null', 'array' or 'object'; null for an absent value."""
+    starts = [name[:_TELLING_LETTERS] for name in _JSON_TYPES]
+    by_start = F.map_from_arrays(F.lit(starts), F.lit(list(_JSON_TYPES.values())))
+    return by_start[F.substring(F.schema_of_variant(value), 1, _TELLING_LETTERS)]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from roomreel.functions.temporal import day_of, moment
 from roomreel.models.quality import report_quality
-from roomreel.plans.batch import union_all
+from roomreel.operators.joins import union_all
 from roomreel.sources import scratch
 from roomreel.sources.dataset import Source, read_tables
 

@@ -1,8 +1,9 @@
-"""A join that stays balanced when one key holds a large share of the rows."""
+"""Combining DataFrames: a join that stays balanced when one key is hot, and a union by name."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,3 +26,8 @@ def join_skewed(
     sides = [(F.greatest(key, key), F.greatest(other, other)) for key, other in renamed.items()]
     conditions = [left.eqNullSafe(right) if nulls_match else left == right for left, right in sides]
     return rows.join(lookup.withColumnsRenamed(renamed), conditions, how).drop(*renamed.values())
+
+
+def union_all(parts: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all `parts`, matched by column name. A column that a part lacks is null."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)

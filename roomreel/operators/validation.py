@@ -1,31 +1,29 @@
-"""Checking JSON records against declared fields, without Python and without a shuffle."""
+"""Checking JSON records against declared fields, in generated JVM code and without a shuffle."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
+from functools import cache
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomreel.functions import json_values
-from roomreel.functions.coercion import FieldType
+from roomreel.functions.coercion import INVALID, LIMIT, MISSING, OK, FieldType
 
 # The required fields of a record by name, in the order in which their faults are listed.
 Fields = Mapping[str, FieldType]
 
-OK, MISSING, INVALID, LIMIT = "ok", "missing", "invalid", "limit"
 NOT_OBJECT = "not_object"
 
 
-def _evaluate_once(rows: DataFrame, kept: Sequence[str], computed: Sequence[Column]) -> DataFrame:
-    """Select through a generator, so that later filters read the results instead of inlining their work."""
-    return rows.select(*kept, F.inline(F.array(F.struct(*computed))))
-
-
 def parse_payloads(records: DataFrame) -> DataFrame:
     """Add `json`: the column `payload` as a variant, null unless it is one strictly valid JSON object."""
     json_values.keep_last_of_repeated_keys(records.sparkSession)
-    return _evaluate_once(records, records.columns, [json_values.parse_object(F.col("payload")).alias("json")])
+    payload = F.col("payload")
+    sealed = records.withColumn("json", json_values.parse_sealed(payload))
+    return _evaluate_once(sealed, *records.columns, json_values.unseal_object(F.col("json"), payload).alias("json"))
 
 
 def coerce_fields(records: DataFrame, fields: Fields) -> DataFrame:
@@ -35,34 +33,17 @@ def coerce_fields(records: DataFrame, fields: Fields) -> DataFrame:
     accept, 'limit' for one that the table cannot hold, and else 'ok'. The value is null unless it is ok.
     Keys that are not declared are ignored.
     """
-    rows = parse_payloads(records)
-    rows = rows.withColumns({name: json_values.member(F.col("json"), name) for name in fields})
-    rows = rows.withColumns(
-        {f"{name}_type": json_values.json_type(F.col(name)) for name in fields}
-        | {name: json_values.json_text(F.col(name)) for name in fields}
-    )
-    rows = rows.withColumns({name: fields[name].accept(F.col(f"{name}_type"), F.col(name)) for name in fields})
-
-    results = [F.col("json").isNotNull().alias("is_object")]
-    for name, field_type in fields.items():
-        accepted = F.col(name)
-        fits = field_type.fits(accepted)
-        status = (
-            F.when(F.coalesce(f"{name}_type", F.lit("null")) == "null", MISSING)
-            .when(accepted.isNull(), INVALID)
-            .when(fits, OK)
-            .otherwise(LIMIT)
-        )
-        results += [F.when(fits, accepted.cast(field_type.sql_type)).alias(name), status.alias(f"{name}_status")]
-    return _evaluate_once(rows, records.columns, results)
+    results = ["is_object", *fields, *(f"{name}_status" for name in fields)]
+    return _evaluate_once(_coerced(records, fields), *records.columns, *results)
 
 
 def validate(records: DataFrame, fields: Fields) -> DataFrame:
     """Add each field's typed value, and `faults`: ['not_object'], or 'field:status' per failing field."""
-    statuses = {name: F.col(f"{name}_status") for name in fields}
-    field_faults = [F.when(status != OK, F.concat(F.lit(f"{name}:"), status)) for name, status in statuses.items()]
-    faults = F.when(F.col("is_object"), F.array_compact(F.array(*field_faults))).otherwise(F.lit([NOT_OBJECT]))
-    return coerce_fields(records, fields).select(*records.columns, *fields, faults.alias("faults"))
+    failing = (F.when(F.isnull(name), F.concat(F.lit(f"{name}:"), f"{name}_status")) for name in fields)
+    listed = F.when(F.col("is_object"), F.concat_ws(",", *failing)).otherwise(NOT_OBJECT)
+    faults = F.when(F.col("listed") == "", F.array()).otherwise(F.split("listed", ","))
+    rows = _coerced(records, fields).withColumn("listed", listed).withColumn("faults", faults)
+    return _evaluate_once(rows, *records.columns, *fields, "faults")
 
 
 def is_valid() -> Column:
@@ -83,3 +64,58 @@ def profile_keys(records: DataFrame) -> DataFrame:
     return objects.lateralJoin(members).select(
         *kept, F.col("key").alias("field"), json_values.json_type(F.col("value")).alias("json_type")
     )
+
+
+def _coerced(records: DataFrame, fields: Fields) -> DataFrame:
+    """Plain records give up their fields through `json_tuple`; only the others are parsed as a variant."""
+    json_values.keep_last_of_repeated_keys(records.sparkSession)
+    payload, is_plain = F.col("payload"), F.col("is_plain")
+    usual_types = {name: field_type.usual_json_type for name, field_type in fields.items()}
+    sealed = records.withColumn("is_plain", json_values.is_plain_object(payload, usual_types)).select(
+        "*",
+        F.json_tuple(F.when(is_plain, payload), *fields).alias(*(f"{name}_plain" for name in fields)),
+        F.when(~is_plain, json_values.parse_sealed(payload)).alias("json"),
+    )
+    parsed = sealed.withColumn("json", json_values.unseal_object(F.col("json"), payload))
+    is_object = (is_plain | F.col("json").isNotNull()).alias("is_object")
+
+    texts, accepted, values, statuses = zip(*(_steps(name, field_type) for name, field_type in fields.items()))
+    read = _evaluate_once(parsed, *records.columns, "is_plain", "json", is_object, *texts)
+    return _evaluate_once(read, *read.columns, *accepted).select("*", *values, *statuses)
+
+
+class _Steps(NamedTuple):
+    """From a parsed record to one field's result. Each step reads the columns that the ones before it added."""
+
+    text: Column
+    accepted: Column
+    value: Column
+    status: Column
+
+
+@cache
+def _steps(name: str, field_type: FieldType) -> _Steps:
+    """Built once per field, since that takes hundreds of calls into the JVM."""
+    json, is_plain = F.col("json"), F.col("is_plain")
+    text, accepted = F.col(f"{name}_text"), F.col(f"{name}_accepted")
+    found_text = F.when(is_plain, F.col(f"{name}_plain")).otherwise(json_values.member_text(json, name))
+    json_type = F.when(is_plain, field_type.usual_json_type).otherwise(
+        json_values.json_type(json_values.member(json, name))
+    )
+    fits = field_type.fits(accepted)
+    status = F.when(text.isNull(), MISSING).when(accepted.isNull(), INVALID).when(fits, OK)
+    return _Steps(
+        found_text.alias(f"{name}_text"),
+        field_type.accept(json_type, text).alias(f"{name}_accepted"),
+        F.when(fits, accepted.cast(field_type.sql_type)).alias(name),
+        status.otherwise(field_type.out_of_range).alias(f"{name}_status"),
+    )
+
+
+def _evaluate_once(rows: DataFrame, *columns: Column | str) -> DataFrame:
+    """`rows.select(*columns)`, through a generator.
+
+    Later filters then read the results instead of repeating their work. Spark also starts a new method in the
+    generated code, which keeps each below the size at which the JVM stops compiling it.
+    """
+    return rows.select(*columns).select(F.inline(F.array(F.struct("*"))))

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import logging
 import re
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from roomreel.operators.joins import union_all
 from roomreel.plans.sql_session import Parameters, SqlSession
 from roomreel.sources import files, scratch
 from roomreel.sources.exports import export, format_named, read_export
@@ -69,11 +70,6 @@ class BatchRun:
         return status.withColumns({"query_name": F.lit(name), "position": F.lit(position)})
 
 
-def union_all(parts: Iterable[DataFrame]) -> DataFrame:
-    """The rows of all `parts`, matched by column name. A column that a part lacks is null."""
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
-
-
 def raise_on(failures: list[str]) -> None:
     if failures:
         raise JobFailed("; ".join(failures))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomreel.operators.joins import join_skewed
+from roomreel.operators.joins import join_skewed, union_all
 from roomreel.operators.keyed_load import (
     DUPLICATE,
     INSERTED,
@@ -16,7 +16,6 @@ from roomreel.operators.keyed_load import (
     mark_known,
 )
 from roomreel.operators.validation import is_valid
-from roomreel.plans.batch import union_all
 from roomreel.plans.housing.records import FIELDS, ROOMS, STUDENTS, checked_records
 from roomreel.sources.dataset import Source, read_table
 from roomreel.sources.scratch import materialize, new_folder

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomreel.functions import json_values
-from roomreel.operators.validation import coerce_fields, is_valid, parse_payloads, profile_keys
-from roomreel.plans.batch import union_all
+from roomreel.functions.coercion import Text
+from roomreel.operators.joins import union_all
+from roomreel.operators.validation import coerce_fields, is_valid, profile_keys
 from roomreel.plans.housing.records import FIELDS, ROOMS, STUDENTS, checked_records, records_of, valid_records
+from roomreel.session import side_by_side
 from roomreel.sources.dataset import Source, read_table
 from roomreel.sources.json_arrays import read_json_arrays
 from roomreel.sources.scratch import new_folder
@@ -77,12 +79,12 @@ def list_delivered_names(spark: SparkSession, folders: Mapping[str, str]) -> Dat
     There is one row per element, with its `position` and its `name` if that is a string. An unreadable file
     has a single row at position 0, so that every such file is named.
     """
-    name = json_values.member(F.col("json"), "name")
-    name_text = F.when(json_values.json_type(name) == "string", json_values.json_text(name))
-    parts = []
-    for entity, folder in folders.items():
-        delivered = read_json_arrays(spark, folder)
-        elements = parse_payloads(delivered.elements).withColumns({"readable": F.lit(True), "name": name_text})
+
+    def listed(entity: str) -> DataFrame:
+        delivered = read_json_arrays(spark, folders[entity])
+        elements = coerce_fields(delivered.elements, {"name": Text()}).withColumn("readable", F.lit(True))
         unreadable = delivered.files.where(~F.col("readable")).withColumn("position", F.lit(0))
-        parts.append(union_all([elements, unreadable]).withColumn("entity", F.lit(entity)))
+        return union_all([elements, unreadable]).withColumn("entity", F.lit(entity))
+
+    parts = side_by_side(spark, (partial(listed, entity) for entity in folders))
     return union_all(parts).select("entity", "path", "position", "readable", "name")

@@ -5,15 +5,18 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass, field
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomreel.plans.batch import BatchRun, raise_on, run_query_file, union_all
+from roomreel.operators.joins import union_all
+from roomreel.plans.batch import BatchRun, raise_on, run_query_file
 from roomreel.plans.housing.layout import organise_by_room
 from roomreel.plans.housing.records import FIELDS, ROOMS, STUDENTS
 from roomreel.plans.housing.store import HousingStore, Policy
 from roomreel.plans.housing.user_queries import ROOM_REPORTS_FILE, housing_sql
+from roomreel.session import side_by_side
 from roomreel.sources import files
 from roomreel.sources.dataset import Source
 from roomreel.sources.exports import format_named
@@ -76,13 +79,14 @@ def run_housing_job(spark: SparkSession, options: HousingOptions) -> HousingRun:
     Unreadable files, invalid records and students without a room are set aside with their reasons. The job
     raises `JobFailed` at its end if a query failed, or if a file was refused under the policy FAIL.
     """
-    delivered = {ROOMS: read_json_arrays(spark, options.rooms), STUDENTS: read_json_arrays(spark, options.students)}
+    paths = {ROOMS: options.rooms, STUDENTS: options.students}
+    delivered = side_by_side(spark, (partial(read_json_arrays, spark, path) for path in paths.values()))
     store = HousingStore(spark, options.store or files.join(options.output, "tables"))
     if options.stored is not None:
         store.adopt(options.stored, *FIELDS)
 
     counts = {}
-    for entity, arrays in delivered.items():
+    for entity, arrays in zip(paths, delivered):
         store.refuse_unreadable(arrays.files.where(~F.col("readable")), entity, options.delivery)
         record_id = F.col("file_id") * _POSITIONS_PER_FILE + F.col("position")
         records = arrays.elements.withColumns({"entity": F.lit(entity), "record_id": record_id})

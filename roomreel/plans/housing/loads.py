@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomreel.functions.temporal import in_period, periods
+from roomreel.operators.joins import union_all
 from roomreel.operators.keyed_load import INSERTED, UNCHANGED
-from roomreel.plans.batch import union_all
 from roomreel.plans.housing.records import FIELDS, ROOMS, STUDENTS
 from roomreel.plans.housing.store import HousingStore, Policy
 from roomreel.sources.dataset import Source, read_table

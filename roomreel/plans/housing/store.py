@@ -4,17 +4,17 @@ from __future__ import annotations
 
 import logging
 from enum import StrEnum
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomreel.operators import keyed_load
-from roomreel.operators.joins import join_skewed
+from roomreel.operators.joins import join_skewed, union_all
 from roomreel.operators.keyed_load import DUPLICATE, INSERTED, ORPHAN, UNCHANGED
 from roomreel.operators.validation import NOT_OBJECT, breaks_only_limits, is_valid
-from roomreel.plans.batch import union_all
 from roomreel.plans.housing.records import FIELDS, ROOMS, STUDENTS, checked_records
-from roomreel.session import configure
+from roomreel.session import configure, side_by_side
 from roomreel.sources import files, scratch
 from roomreel.sources.dataset import SCHEMAS, Source, read_table
 from roomreel.sources.tables import Table
@@ -73,10 +73,13 @@ class HousingStore:
 
     def adopt(self, source: Source, *entities: str) -> HousingStore:
         """Start each of these tables, unless it has been written before, with a copy of its rows in `source`."""
-        for entity in entities:
+
+        def copy(entity: str) -> None:
             table = self.tables[entity]
             if not table.labels():
-                table.replace(union_all([table.read(), read_table(self.spark, source, entity)]), "adopted")
+                table.replace(table.padded(read_table(self.spark, source, entity)), "adopted")
+
+        side_by_side(self.spark, (partial(copy, entity) for entity in entities))
         return self
 
     def as_source(self) -> dict[str, DataFrame]:
@@ -144,9 +147,7 @@ class HousingStore:
         refused = unreadable.withColumns(
             {"delivery": F.lit(delivery), "entity": F.lit(entity), "cause": F.lit("unreadable")}
         )
-        self.refused_files.append(
-            union_all([self.refused_files.read().limit(0), refused]), f"{delivery}.{entity}.unreadable"
-        )
+        self.refused_files.append(self.refused_files.padded(refused), f"{delivery}.{entity}.unreadable")
 
     def _check(self, records: DataFrame, entity: str, delivery: str, also: DataFrame | None = None) -> DataFrame:
         """Parse records once, add `room_known`, and keep the original text only of those that are at fault."""

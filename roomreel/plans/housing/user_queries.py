@@ -10,7 +10,8 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomreel.plans.batch import run_query_file, union_all
+from roomreel.operators.joins import union_all
+from roomreel.plans.batch import run_query_file
 from roomreel.plans.housing.records import FIELDS
 from roomreel.plans.housing.reports import AS_OF
 from roomreel.plans.sql_session import SqlSession

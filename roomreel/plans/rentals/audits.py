@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from roomreel.functions.money import money_or_zero, money_sum
-from roomreel.plans.batch import union_all
+from roomreel.operators.joins import union_all
 from roomreel.plans.rentals.building_blocks import unique_payments
 from roomreel.sources.dataset import Source, read_table, read_tables
 

@@ -7,7 +7,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomreel.plans.batch import BatchRun, raise_on, run_reports, union_all
+from roomreel.operators.joins import union_all
+from roomreel.plans.batch import BatchRun, raise_on, run_reports
 from roomreel.plans.rentals import reports
 from roomreel.sources.dataset import RENTAL_SCHEMAS, Source, check_tables
 from roomreel.sources.scratch import new_folder

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomreel.functions.temporal import day_of
-from roomreel.plans.batch import union_all
+from roomreel.operators.joins import union_all
 from roomreel.plans.rentals.building_blocks import unique_payments
 from roomreel.sources import files
 from roomreel.sources.dataset import Source, read_table

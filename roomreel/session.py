@@ -1,16 +1,32 @@
-"""The Spark settings that the jobs rely on."""
+"""The Spark session: the settings that the jobs rely on, and running independent steps side by side."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
+# None of these changes a result, and a value that the session already has is kept.
 _DEFAULTS = {
-    # Split an oversized join partition even where that costs the next step a shuffle of its own.
+    # Split a join partition of twice the usual size, even where that costs the next step a shuffle of its own.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hashing instead of sorting when every partition of one side is measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
+    # Deliveries come as thousands of files or folders, which Spark would list with one task each.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
 }
 
+# Fixed once a session exists. Recording where each column was made triples the time it takes to build a plan.
+_STARTUP_DEFAULTS = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
+
 
 def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
     """Apply those of `settings` for which the session has no explicit value."""
@@ -27,9 +43,20 @@ def configure(spark: SparkSession) -> SparkSession:
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master and resources come from `settings` or from spark-submit."""
-    return configure(SparkSession.builder.appName(app_name).config(map=dict(settings or {})).getOrCreate())
+    builder = SparkSession.builder.appName(app_name).config(map={**_STARTUP_DEFAULTS, **(settings or {})})
+    return configure(builder.getOrCreate())
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session uses for a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def side_by_side(spark: SparkSession, steps: Iterable[Callable[[], Result]], at_once: int = 4) -> list[Result]:
+    """Start independent steps in order, `at_once` at a time, so that one's last tasks do not idle the cluster.
+
+    Returns their results in that order. An error is raised only after every step has ended.
+    """
+    with ThreadPoolExecutor(at_once) as pool:
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

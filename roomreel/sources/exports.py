@@ -6,6 +6,7 @@ their names, the documents hold the rows in the order of the result.
 
 from __future__ import annotations
 
+import json
 from abc import ABC, abstractmethod
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,7 +28,7 @@ class ExportFormat(ABC):
 
     @abstractmethod
     def spell(self, value: Column, kind: T.DataType) -> Column:
-        """`value` in a type that the writer prints as this format wants it."""
+        """The text that stands for `value` in this format; null for a null."""
 
     @abstractmethod
     def write(self, rows: DataFrame, path: str) -> None:
@@ -44,34 +45,35 @@ class JsonFormat(ExportFormat):
     empty_document = "[]\n"
 
     def spell(self, value: Column, kind: T.DataType) -> Column:
+        if isinstance(kind, (T.IntegralType, T.BooleanType)):
+            return value.cast("string")
         if isinstance(kind, _TIMESTAMPS):
-            return timestamp_text(value, separator="T")
+            return F.concat(F.lit('"'), timestamp_text(value, separator="T"), F.lit('"'))
         if isinstance(kind, T.DecimalType):
-            return value.cast("double")
-        if isinstance(kind, (T.NumericType, T.BooleanType, *_NESTED)):
-            return value
-        return value.cast("string")
+            return value.cast("double").cast("string")
+        # Spark's encoder takes no single value, so the value is put into an array whose brackets are then cut off.
+        encodable = value if isinstance(kind, (T.NumericType, *_NESTED)) else value.cast("string")
+        bracketed = F.to_json(F.array(encodable), {"ignoreNullFields": "false"})
+        return F.regexp_extract(bracketed, r"(?s)^.(.*).\z", 1)
 
     def write(self, rows: DataFrame, path: str) -> None:
         # Defined here so that it is sent to the workers by value and they need not import this package.
         def as_one_array(batches):
             import pyarrow as pa
 
-            def line(text):
-                return pa.record_batch({"value": [text]})
-
             last = None
             for batch in filter(len, batches):
-                yield line("[" if last is None else last)
+                yield pa.record_batch([["[" if last is None else last]], batch.schema)
                 yield batch.slice(0, len(batch) - 1)
                 last = batch.column(0)[-1].as_py()
             if last is not None:
-                yield line(last.removesuffix(",") + "\n]")
+                yield pa.record_batch([[last.removesuffix(",") + "\n]"]], batch.schema)
 
-        # Line breaks inside strings are escaped, so those left in the text all belong to its layout.
-        text = F.to_json(F.struct("*"), {"pretty": "true", "ignoreNullFields": "false"})
-        text = F.regexp_replace(text, r'(\n *"(?:[^"\\]++|\\.)*+") :', "$1:")
-        element = F.concat(F.lit("  "), F.replace(text, F.lit("\n"), F.lit("\n  ")), F.lit(","))
+        members = (
+            F.concat(F.lit(f"    {json.dumps(name, ensure_ascii=False)}: "), F.coalesce(_named(name), F.lit("null")))
+            for name in rows.columns
+        )
+        element = F.concat(F.lit("  {\n"), F.concat_ws(",\n", *members), F.lit("\n  },"))
         lines = rows.select(element.alias("value")).mapInArrow(as_one_array, "value string")
         lines.write.mode("overwrite").text(path)
 
@@ -142,3 +144,8 @@ def require_replaceable(spark: SparkSession, path: str, own_entries: str) -> Non
     """Refuse to write over `path` unless it holds only entries that match `own_entries`, and hidden ones."""
     if files.is_file(spark, path) or files.count(spark, path, "[!._]*") > files.count(spark, path, own_entries):
         raise FileExistsError(f"{path} holds something other than an earlier output and is left as it is.")
+
+
+def _named(name: str) -> Column:
+    """The column of exactly this name, whatever dots or quotes it holds."""
+    return F.col("`" + name.replace("`", "``") + "`")

@@ -1,9 +1,9 @@
 """Reading files that each hold one JSON array of objects, with many tasks per large file.
 
 Spark's JSON reader gives an array file to a single task, which holds all of its elements in memory, and it
-does not keep their text. Here a file is read as splittable text, cut at every closing brace. Running counts
-of quotes and brackets, first within each block of the file and then across its blocks, show which of those
-braces end an element.
+does not keep their text. Here a file is read as splittable text instead, in fragments that end at a closing
+brace. Running counts of quotes and brackets show which of those braces end an element. They are taken within
+blocks of some thousand fragments and then across the blocks' totals, so a large file is spread over all tasks.
 """
 
 from __future__ import annotations
@@ -15,13 +15,20 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from roomreel.functions import json_values
+from roomreel.session import configure, shuffle_partitions
 from roomreel.sources.scratch import materialize
 
 # A longer element makes its file unreadable. It is the largest value that Spark parses as a variant.
 MAX_ELEMENT_BYTES = 128 * 1024 * 1024
 
-_SPACE = r"[ \t\r\n]*"
-_SCHEME_SLASHES = "(?<=:)/+"
+# A block is up to 2 ** _BLOCK_BITS consecutive fragments of one split of a file. These columns identify it.
+_BLOCK_BITS = 14
+_BLOCK = ["file_id", "file_size", "split", "block"]
+
+_SPACE = " \t\r\n"
+_UNMARKED = r'[^"\[\]{}\\]'
+# The usual fragment: one pair of braces around pairs of quotes. It changes none of the running counts.
+_BALANCED = rf'^{_UNMARKED}*+\{{{_UNMARKED}*+(?:"{_UNMARKED}*+"{_UNMARKED}*+)*+\}}'
 
 
 class JsonArrays(NamedTuple):
@@ -41,30 +48,15 @@ def read_json_arrays(spark: SparkSession, path: str) -> JsonArrays:
     A file is readable if it is exactly one strictly valid JSON array whose elements are all objects. Nothing
     of any other file gets through.
     """
-    json_values.keep_last_of_repeated_keys(spark)
+    json_values.keep_last_of_repeated_keys(configure(spark))
     reader = spark.read.option("mapreduce.input.linerecordreader.line.maxlength", MAX_ELEMENT_BYTES)
-    text = reader.text(path, lineSep="}", recursiveFileLookup=True)
+    text = reader.schema("value string").text(path, lineSep="}", recursiveFileLookup=True)
     listing = _list_files(text)
-    elements = _join_across_blocks(materialize(_join_within_blocks(_fragments(text, listing))))
-
-    opener = F.when(F.col("position") == 1, "[").otherwise(",")
-    payload = F.regexp_replace("text", rf"^{_SPACE}[\[,]{_SPACE}", "")
-    is_element = (
-        F.is_valid_utf8("text")
-        & F.btrim("text", F.lit(" \t\r\n")).startswith(opener)
-        & json_values.parse_object(payload).isNotNull()
-    )
-    ending = F.when(F.col("position") == 1, "[]}").otherwise("]}")
-    is_ending = F.translate("text", " \t\r\n", "") == ending
-    # The last fragment was given a brace that the file lacks. Any other length means that text went missing.
-    is_complete = (F.count_if(~F.col("closed")) == 1) & (F.sum(F.octet_length("text")) == F.max("file_size") + 1)
-    verdicts = elements.groupBy("file_id").agg(
-        (F.bool_and(F.when(F.col("closed"), is_element).otherwise(is_ending)) & is_complete).alias("readable")
-    )
+    elements = _elements(materialize(_mark_element_ends(_fragments(text, listing))))
 
-    files = materialize(listing.join(verdicts, "file_id", "left").fillna({"readable": False}))
+    files = materialize(listing.join(_verdicts(elements), "file_id", "left").fillna({"readable": False}))
     readable = elements.where("closed").join(files.where("readable"), "file_id")
-    return JsonArrays(files, readable.select("file_id", "path", "position", payload.alias("payload")))
+    return JsonArrays(files, readable.select("file_id", "path", "position", "payload"))
 
 
 def _list_files(text: DataFrame) -> DataFrame:
@@ -78,38 +70,76 @@ def _list_files(text: DataFrame) -> DataFrame:
 
 
 def _fragments(text: DataFrame, listing: DataFrame) -> DataFrame:
-    """The text up to each closing brace, with its number of `quotes` and its effect on the nesting depth.
-
-    `brackets` is opening minus closing brackets overall. `deepens` counts only those outside strings,
-    supposing that the fragment starts outside one.
-    """
-
-    def balance(marks: Column) -> Column:
-        return F.length(F.translate(marks, '"]}', "")) - F.length(F.translate(marks, '"[{', ""))
-
-    def location(path: str) -> Column:
-        return F.regexp_replace(path, _SCHEME_SLASHES, "/").alias("location")
-
+    """The `text` up to each closing brace, with its block and its `turn` in that block."""
     fragments = text.select(
-        location("_metadata.file_path"),
+        F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_size").alias("file_size"),
-        F.col("_metadata.file_block_start").alias("block"),
+        F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("turn"),
         F.concat("value", F.lit("}")).alias("text"),
     )
-    marks = F.col("marks")
+    # Spark spells a path without a host in two ways.
+    spellings = F.array_distinct(F.array("path", F.regexp_replace("path", r"^([^:]+):///", "$1:/")))
+    numbered = fragments.join(listing.withColumn("path", F.explode(spellings)), "path")
+    blocks = numbered.withColumn("block", F.shiftright("turn", _BLOCK_BITS)).select(*_BLOCK, "turn", "text")
+    return blocks.repartition(shuffle_partitions(text.sparkSession), *_BLOCK)
+
+
+def _mark_element_ends(fragments: DataFrame) -> DataFrame:
+    """Add `closed` to the fragments that end an element, and the number of elements `ended_in_block` before each."""
+    counted = _count_marks(fragments.join(_block_starts(fragments), _BLOCK), F.col("start_quotes"))
+    depth = F.col("start_depth") + _sum_before("deepens", _in_block()) + F.col("deepens")
+    outside_string = (F.col("quotes_before") + F.col("quotes")) % 2 == 0
+    return counted.withColumn("closed", outside_string & (depth == 1)).select(
+        *_BLOCK,
+        "turn",
+        "text",
+        "closed",
+        _sum_before(F.col("closed").cast("int"), _in_block()).alias("ended_in_block"),
+        (F.col("closed") & F.lag("closed", default=False).over(_in_block())).alias("is_whole"),
+    )
+
+
+def _block_starts(fragments: DataFrame) -> DataFrame:
+    """For each block, the number of quotes before it in its file and the nesting depth at its start."""
+    # Balanced fragments change nothing, so one row of nulls stands in for all those of a block.
+    telling = fragments.withColumn("tells", ~F.col("text").rlike(_BALANCED)).select(
+        *_BLOCK, *(F.when(F.col("tells"), F.col(name)).alias(name) for name in ("turn", "text"))
+    )
     return (
-        fragments.join(listing.select(location("path"), "file_id"), "location")
-        .withColumn("marks", F.regexp_replace("text", r'(?s)\\.|[^"\[\]{}\\]+', ""))
-        .withColumn("quotes", F.length(F.translate(marks, "[]{}", "")))
-        .withColumn("brackets", balance(marks))
-        .withColumn("deepens", balance(F.regexp_replace(marks, '"[^"]*"?', "")))
-        .drop("location", "marks")
+        _count_marks(telling.distinct(), start_quotes=F.lit(0))
+        .groupBy(*_BLOCK)
+        .agg(*(F.sum(name).alias(name) for name in ("quotes", "brackets", "deepens")))
+        .withColumn("start_quotes", _sum_before("quotes", _in_file()))
+        .withColumn("deepens", _deepens_after(F.col("start_quotes")))
+        .select(*_BLOCK, "start_quotes", _sum_before("deepens", _in_file()).alias("start_depth"))
     )
 
 
-def _sum_before(name: str, window: WindowSpec) -> Column:
-    return F.sum(name).over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col(name)
+def _count_marks(fragments: DataFrame, start_quotes: Column) -> DataFrame:
+    """Add each fragment's `quotes`, the `quotes_before` it, and its opening minus its closing `brackets`.
+
+    `deepens` counts only the brackets outside strings, given the quotes before the start of the block.
+    """
+
+    def occurrences(marks: Column, characters: str) -> Column:
+        return sum(F.length(marks) - F.length(F.replace(marks, F.lit(character))) for character in characters)
+
+    marks, unquoted = F.col("marks"), F.col("unquoted")
+    all_marks = F.regexp_replace("text", rf"(?s)\\.|{_UNMARKED}++", "")
+    return (
+        fragments.withColumn("marks", F.when(F.col("text").rlike(_BALANCED), "").otherwise(all_marks))
+        .withColumn("unquoted", F.regexp_replace(marks, '"[^"]*"?', ""))
+        .withColumns(
+            {
+                "quotes": occurrences(marks, '"'),
+                "brackets": occurrences(marks, "[{") - occurrences(marks, "]}"),
+                "deepens": occurrences(unquoted, "[{") - occurrences(unquoted, "]}"),
+            }
+        )
+        .withColumn("quotes_before", start_quotes + _sum_before("quotes", _in_block()))
+        .withColumn("deepens", _deepens_after(F.col("quotes_before")))
+    )
 
 
 def _deepens_after(quotes_before: Column) -> Column:
@@ -117,59 +147,61 @@ def _deepens_after(quotes_before: Column) -> Column:
     return F.when(quotes_before % 2 == 0, F.col("deepens")).otherwise(F.col("brackets") - F.col("deepens"))
 
 
-def _join_within_blocks(fragments: DataFrame) -> DataFrame:
-    """One `piece` per element and block that holds some of it. A piece is `closed` if its element ends in it."""
-    in_block = Window.partitionBy("file_id", "block").orderBy("turn")
-    in_file = Window.partitionBy("file_id").orderBy("block")
+def _elements(fragments: DataFrame) -> DataFrame:
+    """Number the elements of each file, and put together the few that span several fragments.
 
-    fragments = fragments.withColumn("quotes_before", _sum_before("quotes", in_block))
-    fragments = fragments.withColumn("deepens", _deepens_after(F.col("quotes_before")))
-    block_starts = (
-        fragments.groupBy("file_id", "block")
-        .agg(*(F.sum(name).alias(name) for name in ("quotes", "brackets", "deepens")))
-        .withColumn("start_quotes", _sum_before("quotes", in_file))
-        .withColumn("deepens", _deepens_after(F.col("start_quotes")))
-        .select("file_id", "block", "start_quotes", _sum_before("deepens", in_file).alias("start_depth"))
+    An element's `text` starts with the bracket or comma before it. The end of the file is one more row, not `closed`.
+    """
+    same_element = Window.partitionBy("file_id", "ended_earlier")
+    # An unclosed quote can stretch one element over a whole file. Past the limit its text is not gathered.
+    blocks = (
+        fragments.groupBy(*_BLOCK)
+        .agg(F.count_if("closed").alias("ended"))
+        .withColumn("ended_earlier", _sum_before("ended", _in_file()))
+        .withColumn("overlong", F.col("split") - F.min("split").over(same_element) > MAX_ELEMENT_BYTES)
     )
-
-    depth = F.col("start_depth") + _sum_before("deepens", in_block) + F.col("deepens")
-    outside_string = (F.col("start_quotes") + F.col("quotes_before") + F.col("quotes")) % 2 == 0
-    return (
-        fragments.join(block_starts, ["file_id", "block"])
-        .withColumn("deepens", _deepens_after(F.col("start_quotes")))
-        .withColumn("closes", (outside_string & (depth == 1)).cast("int"))
-        .withColumn("piece", _sum_before("closes", in_block))
-        .groupBy("file_id", "block", "piece", "file_size")
-        .agg(_concatenated("turn").alias("text"), (F.max("closes") == 1).alias("closed"))
+    numbered = fragments.join(blocks.where(~F.col("overlong")), _BLOCK).withColumn(
+        "position", F.col("ended_earlier") + F.col("ended_in_block") + 1
+    )
+    in_turn = F.sort_array(F.collect_list(F.struct("split", "turn", "text")))
+    mended = (
+        numbered.where(~F.col("is_whole"))
+        .groupBy("file_id", "file_size", "position")
+        .agg(F.array_join(in_turn["text"], "").alias("text"), F.max("closed").alias("closed"))
     )
+    elements = numbered.where("is_whole").select(*mended.columns).unionByName(mended)
+    return elements.withColumn("payload", F.substr("text", F.instr("text", "{")))
+
+
+def _verdicts(elements: DataFrame) -> DataFrame:
+    """Whether each file that has any text is `readable`."""
 
+    def is_punctuation(text: Column, first: str, later: str) -> Column:
+        expected = F.when(F.col("position") == 1, first).otherwise(later)
+        return F.regexp_replace(text, f"[{_SPACE}]+", "") == expected
 
-def _join_across_blocks(pieces: DataFrame) -> DataFrame:
-    """Number the elements of each file, and put those together that a block boundary has cut."""
-    in_file = Window.partitionBy("file_id").orderBy("block")
-    same_element = Window.partitionBy("file_id", "earlier")
-    block_starts = (
-        pieces.groupBy("file_id", "block")
-        .agg(F.count_if("closed").alias("elements"))
-        .withColumn("earlier", _sum_before("elements", in_file))
-        .withColumn("overlong", F.col("block") - F.min("block").over(same_element) > MAX_ELEMENT_BYTES)
+    is_element = (
+        F.is_valid_utf8("text")
+        & is_punctuation(F.substring_index("text", "{", 1), first="[", later=",")
+        & json_values.is_object(F.col("payload"))
     )
-    numbered = pieces.join(block_starts, ["file_id", "block"]).withColumn(
-        "position", F.col("earlier") + F.col("piece") + 1
+    # The last fragment was given a brace that the file lacks. Any other length means that text went missing.
+    is_ending = is_punctuation(F.col("text"), first="[]}", later="]}")
+    is_complete = (F.count_if(~F.col("closed")) == 1) & (F.sum(F.octet_length("text")) == F.max("file_size") + 1)
+    return (
+        elements.withColumn("is_sound", F.when(F.col("closed"), is_element).otherwise(is_ending))
+        .groupBy("file_id")
+        .agg((F.bool_and("is_sound") & is_complete).alias("readable"))
     )
 
-    # An unclosed quote can stretch one element over a whole file. Past the limit its text is not gathered
-    # but stood in for by a character that is valid nowhere in JSON.
-    bounded_text = F.when(F.col("overlong"), F.lit("\0")).otherwise(F.col("text"))
-    is_whole = F.col("closed") & (F.col("piece") > 0)
-    mended = (
-        numbered.where(~is_whole)
-        .withColumn("text", bounded_text)
-        .groupBy("file_id", "file_size", "position")
-        .agg(_concatenated("block").alias("text"), F.max("closed").alias("closed"))
-    )
-    return numbered.where(is_whole).select(*mended.columns).unionByName(mended)
+
+def _in_block() -> WindowSpec:
+    return Window.partitionBy(*_BLOCK).orderBy("turn")
+
+
+def _in_file() -> WindowSpec:
+    return Window.partitionBy("file_id").orderBy("split", "block")
 
 
-def _concatenated(order: str) -> Column:
-    return F.array_join(F.sort_array(F.collect_list(F.struct(order, "text")))["text"], "")
+def _sum_before(value: Column | str, window: WindowSpec) -> Column:
+    return F.coalesce(F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))

@@ -53,7 +53,16 @@ class Table:
 
     def read(self, before: str | None = None) -> DataFrame:
         """The current rows, or the rows as they were before the write labelled `before`."""
-        return self._scan(self.schema, before)
+        return self._scan(self._current_writes(before), self.schema)
+
+    def written_as(self, label: str) -> DataFrame:
+        """The rows of one write."""
+        return self._scan([write for write in self._writes() if write.label == label], self.schema)
+
+    def padded(self, rows: DataFrame) -> DataFrame:
+        """`rows` with nulls for those of the table's columns that they lack."""
+        absent = (field for field in StructType.fromDDL(self.schema) if field.name not in rows.columns)
+        return rows.withColumns({field.name: F.lit(None).cast(field.dataType) for field in absent})
 
     def append(self, rows: DataFrame, label: str) -> None:
         self._write(rows.select(*self.columns), label, holds_all_rows=False)
@@ -80,8 +89,8 @@ class Table:
             current = [write] if write.holds_all_rows else [*current, write]
         return current
 
-    def _scan(self, schema: str, before: str | None) -> DataFrame:
-        folders = [write.folder for write in self._current_writes(before)]
+    def _scan(self, writes: Sequence[_Write], schema: str) -> DataFrame:
+        folders = [write.folder for write in writes]
         return self.spark.read.schema(schema).parquet(*folders) if folders else empty(self.spark, schema)
 
     def _next_number(self) -> int:
@@ -138,7 +147,7 @@ class KeyedTable(Table):
         )
 
     def _versions(self, before: str | None) -> DataFrame:
-        return self._scan(f"{self.schema}, _version bigint, _removed boolean", before)
+        return self._scan(self._current_writes(before), f"{self.schema}, _version bigint, _removed boolean")
 
     def _latest(self, versions: DataFrame) -> DataFrame:
         values = [name for name in (*self.columns, "_removed") if name not in self.key]

@@ -1,18 +1,27 @@
-"""What the streaming jobs have in common."""
+"""What the streaming jobs have in common.
+
+No job may drop a row for being late, so a watermark could never expire anything. Spark's state store therefore
+holds only aggregates whose number does not grow with the stream, such as one per room or per day. History that
+does grow, such as the payments seen so far, is kept in tables. A batch reads only its own span of time from them,
+and meets it in ordinary joins, which Spark can pre-aggregate and split where one key is hot.
+"""
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from dataclasses import dataclass
+from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from roomreel.functions.temporal import moment
 from roomreel.session import configure, set_defaults
 from roomreel.sources import files, scratch
 from roomreel.sources.dataset import SCHEMAS, Source
 
-# No row is dropped for being late, so state grows with history. RocksDB keeps it off the heap, and a batch
-# then checkpoints only what it changed.
+# RocksDB keeps state off the heap, and a batch then checkpoints only what it changed.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -29,12 +38,14 @@ class StreamJob(ABC):
     may then hand over its last batch again; tables ignore a label that they already have, so it counts once.
     """
 
-    output_mode = "update"
-    keeps_state = True
+    needs_source = False
+    aggregates_in_state = False
 
     def __init__(
         self, spark: SparkSession, landing: str, folder: str, source: Source | None = None, files_per_batch: int = 1000
     ):
+        if self.needs_source and source is None:
+            raise ValueError(f"{type(self).__name__} needs the folder of the static tables.")
         self.spark = configure(spark)
         self.landing = landing
         self.folder = folder
@@ -63,8 +74,9 @@ class StreamJob(ABC):
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Start the job. It looks for new files at an interval such as '1 minute', or else ends when caught up."""
-        set_defaults(self.spark, _STATE_DEFAULTS)
-        writer = self.changes().writeStream.outputMode(self.output_mode).foreachBatch(self._on_batch)
+        if self.aggregates_in_state:
+            set_defaults(self.spark, _STATE_DEFAULTS)
+        writer = self.changes().writeStream.outputMode("update").foreachBatch(self._on_batch)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         return writer.option("checkpointLocation", self.path("progress")).start()
 
@@ -74,8 +86,28 @@ class StreamJob(ABC):
 
     def _on_batch(self, batch: DataFrame, number: int) -> None:
         with scratch.cleared_afterwards(self.spark):
-            if self.keeps_state:
-                # State advances when the batch is computed, which must happen once and in full even if the
-                # tables already have it. Reading it back in the job's session restores adaptive execution.
-                batch = self.spark.read.schema(batch.schema).parquet(scratch.save(batch).folder)
-            self.store(batch, f"batch-{number}")
+            # State advances when the batch is computed, which must happen once and in full even if the tables
+            # already have it.
+            self.store(scratch.materialize(batch) if self.aggregates_in_state else batch, f"batch-{number}")
+
+
+@dataclass(frozen=True)
+class TimeSpan:
+    """From the earliest to the latest time in a batch. Both are None if the batch is empty."""
+
+    earliest: date | datetime | None
+    latest: date | datetime | None
+
+    @classmethod
+    def of(cls, batch: DataFrame, time: Column | str) -> TimeSpan:
+        return cls(*batch.agg(F.min(time), F.max(time)).first())
+
+    def holds(self, time: str, margin: timedelta = timedelta(0)) -> Column:
+        """Whether the column `time` is within `margin` of the span."""
+        return self.meets(time, time, margin)
+
+    def meets(self, start: str, end: str, margin: timedelta = timedelta(0)) -> Column:
+        """Whether an interval comes within `margin` of the span. Parquet statistics let a scan skip other files."""
+        if self.earliest is None:
+            return F.lit(False)
+        return (F.col(end) >= moment(self.earliest) - margin) & (F.col(start) <= moment(self.latest) + margin)

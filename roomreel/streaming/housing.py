@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomreel.functions.temporal import day_of
+from roomreel.operators.joins import union_all
 from roomreel.operators.validation import NOT_OBJECT, is_valid
-from roomreel.plans.batch import union_all
 from roomreel.plans.housing.records import FIELDS, STUDENTS, checked_records, records_of
 from roomreel.plans.housing.reports import AS_OF, room_measures
 from roomreel.plans.housing.store import HousingStore
@@ -25,10 +26,7 @@ class StudentLoad(StreamJob):
     id is inserted once however long ago it came. Files must land in the order of their record ids.
     """
 
-    output_mode = "append"
-    keeps_state = False
-
-    @property
+    @cached_property
     def housing(self) -> HousingStore:
         return HousingStore(self.spark, self.folder)
 
@@ -45,9 +43,13 @@ class StudentLoad(StreamJob):
 class IntakeQuality(StreamJob):
     """Counts the rejected among the `intake_records` per entity and day of arrival."""
 
-    @property
+    aggregates_in_state = True
+
+    @cached_property
     def quality(self) -> KeyedTable:
-        schema = "entity string, arrival_day date, records bigint, rejected bigint, not_objects bigint, reject_rate double"
+        schema = (
+            "entity string, arrival_day date, records bigint, rejected bigint, not_objects bigint, reject_rate double"
+        )
         return KeyedTable(self.spark, self.path("quality"), schema, key=["entity", "arrival_day"])
 
     def changes(self) -> DataFrame:
@@ -73,11 +75,14 @@ class IntakeQuality(StreamJob):
 class RoomStatistics(StreamJob):
     """Keeps the measures of the room reports current while `students` land. The rooms are static."""
 
+    needs_source = True
+    aggregates_in_state = True
+
     def __init__(self, *args, as_of: date = AS_OF, **kwargs):
         super().__init__(*args, **kwargs)
         self.as_of = as_of
 
-    @property
+    @cached_property
     def statistics(self) -> KeyedTable:
         schema = "id bigint, students_count bigint, average_age double, age_difference double, mixed boolean"
         return KeyedTable(self.spark, self.path("statistics"), schema, key=["id"])

@@ -1,7 +1,7 @@
 """The final results of the `housing` streams in DuckDB's SQL, for the tests to compare with."""
 
 from roomreel.plans.housing.intake_sql import CHECKED_RECORDS
-from roomreel.plans.housing.reports_sql import ROOM_PROFILE, ROOMS_WITH_MIXED_SEXES
+from roomreel.plans.housing.reports_sql import ROOMS_WITH_MIXED_SEXES, ROOM_PROFILE
 
 INTAKE_QUALITY = f"""
 WITH {CHECKED_RECORDS}

@@ -2,70 +2,93 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomreel.functions.money import MONEY_TOTAL, money_or_zero, money_sum
 from roomreel.functions.temporal import hour_of
+from roomreel.operators.joins import union_all
 from roomreel.operators.ranking import leaders
-from roomreel.plans.batch import union_all
 from roomreel.plans.rentals.building_blocks import customer_cities, per_category
 from roomreel.sources.dataset import read_table
 from roomreel.sources.tables import KeyedTable, Table
-from roomreel.streaming.base import StreamJob
+from roomreel.streaming.base import StreamJob, TimeSpan
+
+
+class PaymentJob(StreamJob):
+    """A job that keeps a ledger of the payments that it has seen, so that it takes each only once."""
 
+    @cached_property
+    def ledger(self) -> Table:
+        schema = "payment_id bigint, rental_id bigint, amount decimal(18,2), payment_date timestamp_ntz"
+        return Table(self.spark, self.path("ledger"), schema)
 
-def _first_deliveries(payments: DataFrame, *columns: str) -> DataFrame:
-    return payments.select("payment_id", *columns).dropDuplicates(["payment_id"])
+    def changes(self) -> DataFrame:
+        return self.feed("payment").select(*self.ledger.columns)
+
+    def admit(self, payments: DataFrame, span: TimeSpan, label: str) -> DataFrame:
+        """Enter the `payments` that are new in the ledger, and return them. Their dates lie in `span`."""
+        # A repeat is an exact copy, so its first delivery has the same date.
+        seen = self.ledger.read().where(span.holds("payment_date")).select("payment_id")
+        unique = payments.select(*self.ledger.columns).dropDuplicates(["payment_id"])
+        self.ledger.append(unique.join(seen, "payment_id", "left_anti"), label)
+        return self.ledger.written_as(label)
 
 
-class HourlyTakings(StreamJob):
+class HourlyTakings(PaymentJob):
     """Totals the takings and the refunds in `payment` per clock hour of payment."""
 
-    @property
+    @cached_property
     def totals(self) -> KeyedTable:
         schema = f"hour_start timestamp_ntz, payments bigint, takings {MONEY_TOTAL}, refunds {MONEY_TOTAL}"
         return KeyedTable(self.spark, self.path("totals"), schema, key=["hour_start"])
 
-    def changes(self) -> DataFrame:
+    def store(self, batch: DataFrame, label: str) -> None:
+        span = TimeSpan.of(batch, "payment_date")
         amount = F.col("amount")
-        return (
-            _first_deliveries(self.feed("payment"), "payment_date", "amount")
-            .groupBy(hour_of("payment_date").alias("hour_start"))
-            .agg(
-                F.count("*").alias("payments"),
-                money_or_zero(F.sum(F.when(amount > 0, amount))).alias("takings"),
-                money_or_zero(F.sum(F.when(amount < 0, amount))).alias("refunds"),
-            )
+        added = self.admit(batch, span, label).select(
+            hour_of("payment_date").alias("hour_start"),
+            F.lit(1).alias("payments"),
+            F.when(amount > 0, amount).alias("takings"),
+            F.when(amount < 0, amount).alias("refunds"),
+            F.lit(True).alias("changed"),
         )
-
-    def store(self, batch: DataFrame, label: str) -> None:
-        self.totals.upsert(batch, label)
+        earlier = self.totals.read().where(span.holds("hour_start", margin=timedelta(hours=1)))
+        totals = union_all([added, earlier]).groupBy("hour_start").agg(
+            F.sum("payments").alias("payments"),
+            money_or_zero(F.sum("takings")).alias("takings"),
+            money_or_zero(F.sum("refunds")).alias("refunds"),
+            F.bool_or("changed").alias("changed"),
+        )
+        self.totals.upsert(totals.where("changed"), label)
 
     def result(self) -> DataFrame:
         return self.totals.read()
 
 
-class CityRevenueLeaders(StreamJob):
+class CityRevenueLeaders(PaymentJob):
     """Keeps each city's highest-earning categories current while `payment` lands. All else is static."""
 
-    output_mode = "append"
+    needs_source = True
     _SCHEMA = f"city string, category_name string, revenue {MONEY_TOTAL}"
 
-    @property
+    @cached_property
     def totals(self) -> Table:
         return Table(self.spark, self.path("totals"), self._SCHEMA)
 
-    @property
+    @cached_property
     def leaders(self) -> Table:
         return Table(self.spark, self.path("leaders"), self._SCHEMA)
 
     def changes(self) -> DataFrame:
-        return _first_deliveries(self.feed("payment").dropna(subset=["rental_id", "amount"]), "rental_id", "amount")
+        return super().changes().dropna(subset=["rental_id", "amount"])
 
     def store(self, batch: DataFrame, label: str) -> None:
-        # The joins run here and not in the stream, because only here can Spark split their hot keys.
-        paid_rentals = batch.join(read_table(self.spark, self.source, "rental"), "rental_id")
+        payments = self.admit(batch, TimeSpan.of(batch, "payment_date"), label)
+        paid_rentals = payments.join(read_table(self.spark, self.source, "rental"), "rental_id")
         added = per_category(paid_rentals.join(customer_cities(self.spark, self.source), "customer_id"), self.source)
         totals = (
             added.select("city", "category_name", F.col("amount").alias("revenue"))
@@ -80,45 +103,56 @@ class CityRevenueLeaders(StreamJob):
         return self.leaders.read()
 
 
-class RentalPaymentMatch(StreamJob):
+class RentalPaymentMatch(PaymentJob):
     """Matches `rental` with the `payment` rows paid within a day of it, whichever of the two lands first.
 
     A payment may land at any later time, so a rental is called unpaid only by `settle`.
     """
 
-    output_mode = "append"
+    time_to_pay = timedelta(hours=24)
     _SCHEMA = "rental_id bigint, payment_id bigint, customer_id bigint, amount decimal(18,2)"
 
-    @property
-    def journal(self) -> Table:
-        """A row without a payment for every rental that has landed, and a row for every match."""
-        return Table(self.spark, self.path("journal"), self._SCHEMA)
+    @cached_property
+    def rentals(self) -> Table:
+        schema = "rental_id bigint, customer_id bigint, rental_date timestamp_ntz"
+        return Table(self.spark, self.path("rentals"), schema)
+
+    @cached_property
+    def matches(self) -> Table:
+        return Table(self.spark, self.path("matches"), self._SCHEMA)
 
-    @property
+    @cached_property
     def unpaid(self) -> Table:
         return Table(self.spark, self.path("unpaid"), self._SCHEMA)
 
     def changes(self) -> DataFrame:
-        rentals = self.feed("rental").select("rental_id", "customer_id", "rental_date")
-        payments = _first_deliveries(self.feed("payment"), "rental_id", "amount", "payment_date")
-        due = F.timestamp_add("HOUR", F.lit(24), "rental_date")
-        matches = rentals.join(payments, "rental_id").where(F.col("payment_date").between(F.col("rental_date"), due))
-        return union_all([matches, rentals]).select(*self.journal.columns)
+        return union_all([self.feed("rental").select(*self.rentals.columns), super().changes()])
 
     def store(self, batch: DataFrame, label: str) -> None:
-        self.journal.append(batch, label)
+        span = TimeSpan.of(batch, F.coalesce("payment_date", "rental_date"))
+        is_payment = F.col("payment_id").isNotNull()
+        new_payments = self.admit(batch.where(is_payment), span, label)
+        self.rentals.append(batch.where(~is_payment), label)
+
+        # A pair is found once, by the batch that brings the later of its two rows.
+        all_rentals = self.rentals.read().where(span.holds("rental_date", self.time_to_pay))
+        earlier_payments = self.ledger.read(before=label).where(span.holds("payment_date", self.time_to_pay))
+        found = [self._match(all_rentals, new_payments), self._match(self.rentals.written_as(label), earlier_payments)]
+        self.matches.append(union_all(found), label)
 
     def settle(self) -> None:
         """Record the rentals that are still waiting as unpaid, in place of any earlier settlement."""
-        waiting = self.journal.read().where(F.col("payment_id").isNull())
-        self.unpaid.replace(waiting.join(self._matches().select("rental_id").distinct(), "rental_id", "left_anti"))
+        paid = self.matches.read().select("rental_id").distinct()
+        self.unpaid.replace(self.unpaid.padded(self.rentals.read().join(paid, "rental_id", "left_anti")))
 
     def catch_up(self) -> None:
         super().catch_up()
         self.settle()
 
     def result(self) -> DataFrame:
-        return self._matches().unionByName(self.unpaid.read())
+        return self.matches.read().unionByName(self.unpaid.read())
 
-    def _matches(self) -> DataFrame:
-        return self.journal.read().where(F.col("payment_id").isNotNull())
+    def _match(self, rentals: DataFrame, payments: DataFrame) -> DataFrame:
+        rented = F.col("rental_date")
+        in_time = F.col("payment_date").between(rented, rented + self.time_to_pay)
+        return payments.join(rentals, "rental_id").where(in_time)

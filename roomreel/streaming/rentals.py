@@ -2,81 +2,99 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomreel.functions.temporal import week_of
 from roomreel.operators.intervals import sessions
 from roomreel.operators.ranking import first_rows
-from roomreel.plans.batch import union_all
 from roomreel.sources.dataset import read_table
 from roomreel.sources.scratch import materialize
 from roomreel.sources.tables import KeyedTable, Table
-from roomreel.streaming.base import StreamJob
+from roomreel.streaming.base import StreamJob, TimeSpan
 
 
 class CustomerVisits(StreamJob):
     """Groups each customer's `rental` rows into visits, which a pause of more than 30 minutes ends.
 
     A late rental may extend a visit or join two. Spark's session windows can allow that without a time limit
-    only by emitting every visit in every batch. So a batch is merged with its own customers' stored visits
-    instead, and only the difference is written.
+    only by emitting every visit in every batch. So a batch is merged with the stored visits that its customers
+    made in its span of time, and only the difference is written.
     """
 
-    output_mode = "append"
-    keeps_state = False
     gap_minutes = 30
 
-    @property
+    @cached_property
     def visits(self) -> KeyedTable:
         schema = "customer_id bigint, start timestamp_ntz, end timestamp_ntz, events bigint"
-        return KeyedTable(self.spark, self.path("visits"), schema, key=["customer_id", "start"])
+        return KeyedTable(self.spark, self.path("visits"), schema, key=["customer_id", "start", "end"])
 
     def changes(self) -> DataFrame:
         time = F.col("rental_date")
-        return self.feed("rental").select("customer_id", time.alias("start"), time.alias("end"), F.lit(1).alias("events"))
+        rentals = self.feed("rental").withColumns({"start": time, "end": time, "events": F.lit(1)})
+        return rentals.select(*self.visits.columns)
 
     def store(self, batch: DataFrame, label: str) -> None:
-        before = materialize(self.visits.read_matching(batch.select("customer_id").distinct()))
+        is_near = TimeSpan.of(batch, "start").meets("start", "end", margin=timedelta(minutes=self.gap_minutes))
+        before = materialize(self.visits.read_matching(batch.select("customer_id").distinct()).where(is_near))
         after = sessions(before.unionByName(batch), "customer_id", self.gap_minutes)
-        # A visit only ever changes by gaining rentals, or by being absorbed into one that starts earlier.
         changes = (
-            after.join(before.select(*self.visits.key, F.col("events").alias("had")), self.visits.key, "full")
+            after.join(before.withColumnRenamed("events", "had"), self.visits.key, "full")
             .where(~F.col("events").eqNullSafe(F.col("had")))
-            .withColumn("absorbed", F.col("events").isNull())
+            .withColumn("superseded", F.col("events").isNull())
         )
-        self.visits.upsert(changes, label, removed="absorbed")
+        self.visits.upsert(changes, label, removed="superseded")
 
     def result(self) -> DataFrame:
         return self.visits.read().toDF("customer_id", "visit_start", "visit_end", "rentals")
 
 
 class TrendingFilms(StreamJob):
-    """Ranks films by their `rental` rows in four-week windows that start every Monday. The inventory is static."""
+    """Ranks films by their `rental` rows in four-week windows that start every Monday. The inventory is static.
+
+    Each batch adds its counts per week and film to a table, from which the windows that it touches are ranked anew.
+    """
 
+    needs_source = True
     weeks = 4
     chart_length = 10
 
-    @property
-    def charts(self) -> Table:
-        return Table(self.spark, self.path("charts"), "window_start date, position int, film_id bigint, rentals bigint")
+    @cached_property
+    def weekly_counts(self) -> Table:
+        return Table(self.spark, self.path("weekly_counts"), "week date, film_id bigint, rentals bigint")
+
+    @cached_property
+    def charts(self) -> KeyedTable:
+        schema = "window_start date, position int, film_id bigint, rentals bigint"
+        return KeyedTable(self.spark, self.path("charts"), schema, key=["window_start", "position"])
 
     def changes(self) -> DataFrame:
-        mondays = (F.date_sub(week_of("rental_date"), 7 * weeks_back) for weeks_back in range(self.weeks))
-        return (
-            self.feed("rental")
-            .join(read_table(self.spark, self.source, "inventory"), "inventory_id")
+        return self.feed("rental").select("inventory_id", week_of("rental_date").alias("week"))
+
+    def store(self, batch: DataFrame, label: str) -> None:
+        rentals = F.sum("rentals").alias("rentals")
+        per_copy = batch.groupBy("week", "inventory_id").agg(F.count("*").alias("rentals"))
+        with_films = per_copy.join(read_table(self.spark, self.source, "inventory"), "inventory_id")
+        self.weekly_counts.append(with_films.groupBy("week", "film_id").agg(rentals), label)
+
+        touched = TimeSpan.of(self.weekly_counts.written_as(label), "week")
+        reach = timedelta(weeks=self.weeks - 1)
+        mondays = (F.date_sub("week", 7 * weeks_back) for weeks_back in range(self.weeks))
+        per_window = (
+            self.weekly_counts.read()
+            .where(touched.holds("week", reach))
             .withColumn("window_start", F.explode(F.array(*mondays)))
+            .withColumn("last_week", F.date_add("window_start", reach.days))
+            .where(touched.meets("window_start", "last_week"))
             .groupBy("window_start", "film_id")
-            .agg(F.count("*").alias("rentals"))
+            .agg(rentals)
         )
-
-    def store(self, batch: DataFrame, label: str) -> None:
-        # Counts only grow, so a film can be on a new chart only if it was on the old one or has just changed.
-        contenders = union_all([self.charts.read(), batch]).groupBy("window_start", "film_id")
-        latest = contenders.agg(F.max("rentals").alias("rentals"))
-        charts = first_rows(latest, self.chart_length, by=["window_start"], order=[F.desc("rentals"), "film_id"])
-        self.charts.replace(charts, label)
+        # A chart never gets shorter, so overwriting its positions leaves nothing of the old one.
+        charts = first_rows(per_window, self.chart_length, by=["window_start"], order=[F.desc("rentals"), "film_id"])
+        self.charts.upsert(charts, label)
 
     def result(self) -> DataFrame:
         return self.charts.read()
