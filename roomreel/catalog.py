@@ -2,6 +2,12 @@
 
 from __future__ import annotations
 
+import inspect
+from collections.abc import Callable, Mapping
+from datetime import date
+from fractions import Fraction
+from functools import partial
+
 from roomreel.models import demand, inactivity, loan_length, recommendations, segments
 from roomreel.plans import table_exports
 from roomreel.plans.housing import audits as load_audits
@@ -13,7 +19,7 @@ from roomreel.streaming.payments import CityRevenueLeaders, HourlyTakings, Renta
 from roomreel.streaming.rentals import CustomerVisits, TrendingFilms
 
 
-def _by_name(*functions):
+def _by_name(*functions: Callable) -> dict[str, Callable]:
     return {function.__name__: function for function in functions}
 
 
@@ -100,3 +106,22 @@ STREAMS = {
     "customer_visits": CustomerVisits,
     "trending_films": TrendingFilms,
 }
+
+
+def purpose(job: Callable) -> str:
+    return inspect.getdoc(job).partition("\n")[0]
+
+
+def settings(job: Callable) -> dict[str, object]:
+    """Those parameters of a job that can be given as text, with their defaults."""
+    defaults = {name: parameter.default for name, parameter in inspect.signature(job).parameters.items()}
+    return {name: value for name, value in defaults.items() if isinstance(value, date | int | float | Fraction | str)}
+
+
+def with_settings(job: Callable, texts: Mapping[str, str]) -> Callable:
+    """`job` with those of `texts` that are its settings, each read as the type of its default."""
+    readers = {
+        name: date.fromisoformat if isinstance(default, date) else type(default)
+        for name, default in settings(job).items()
+    }
+    return partial(job, **{name: readers[name](text) for name, text in texts.items() if name in readers})

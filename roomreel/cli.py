@@ -10,13 +10,14 @@ from dataclasses import fields
 from datetime import date
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from roomreel import catalog
 from roomreel.plans.batch import JobFailed, raise_on, run_query_file, run_reports
-from roomreel.plans.housing.database_sync import extract_students, send_rooms
+from roomreel.plans.housing.database_sync import extract_students, send_rooms, send_tables
 from roomreel.plans.housing.job import HousingOptions, run_housing_job
-from roomreel.plans.housing.store import Policy
+from roomreel.plans.housing.store import HousingStore, Policy
 from roomreel.plans.housing.user_queries import housing_sql
 from roomreel.plans.rentals.job import rental_report_batch
 from roomreel.plans.rentals.user_queries import rental_sql
@@ -29,17 +30,27 @@ from roomreel.sources.scratch import cleared_afterwards
 log = logging.getLogger(__name__)
 
 _SQL_SESSIONS = {"housing": housing_sql, "rentals": rental_sql}
+_NAMED_JOBS = {"report": catalog.REPORTS, "build": catalog.BUILDS, "stream": catalog.STREAMS}
 
 
 def main(arguments: Sequence[str] | None = None, environment: Mapping[str, str] = os.environ) -> int:
-    parsed = build_parser(environment).parse_args(arguments)
+    parser = build_parser(environment)
+    parsed = parser.parse_args(arguments)
+    if parsed.command == "list":
+        print(_listing())
+        return 0
+    try:
+        _prepare(parsed, environment)
+    except ValueError as error:
+        parser.error(str(error))
+
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("roomreel").setLevel(logging.INFO)
     spark = build_session(f"roomreel {parsed.command}")
     try:
         with cleared_afterwards(spark):
             parsed.run(spark, parsed)
-    except (JobFailed, SchemaMismatch) as error:
+    except (JobFailed, SchemaMismatch, AnalysisException, FileExistsError) as error:
         log.error("Failed: %s", error)
         return 1
     return 0
@@ -57,7 +68,7 @@ def build_parser(environment: Mapping[str, str]) -> ArgumentParser:
 
     def command(name: str, run, *parents: ArgumentParser) -> ArgumentParser:
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=parents)
-        added.set_defaults(run=run, environment=environment)
+        added.set_defaults(run=run)
         return added
 
     def setting(owner: ArgumentParser, flag: str, variable: str, default: str | None, about: str, **more) -> None:
@@ -71,6 +82,8 @@ def build_parser(environment: Mapping[str, str]) -> ArgumentParser:
     reading.add_argument("--input", required=True, help="folder that holds <table>.parquet for each input table")
     dated = ArgumentParser(add_help=False)
     dated.add_argument("--as-of", type=date.fromisoformat, help="the date that stands for today, as YYYY-MM-DD")
+    tunable = ArgumentParser(add_help=False)
+    tunable.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a setting that `list` shows")
     connecting = ArgumentParser(add_help=False)
     connecting.add_argument("--url", help="JDBC URL [DATABASE_URL]; the login comes from the environment")
 
@@ -87,18 +100,18 @@ def build_parser(environment: Mapping[str, str]) -> ArgumentParser:
 
     queries = command("queries", _queries, reading, exporting, dated)
     queries.add_argument("tables", choices=_SQL_SESSIONS, help="the tables that the queries see")
-    queries.add_argument("query_file", help="file of named queries")
+    queries.add_argument("query_file", help="file of named queries, or folder of .sql files")
 
-    report = command("report", _report, reading, exporting)
+    report = command("report", _report, reading, exporting, tunable)
     report.add_argument("names", nargs="+", choices=catalog.REPORTS, metavar="name", help="%(choices)s")
 
-    build = command("build", _build, reading)
-    build.add_argument("name", choices=catalog.BUILDS, metavar="name", help="%(choices)s")
+    build = command("build", _build, reading, tunable)
+    build.add_argument("names", nargs=1, choices=catalog.BUILDS, metavar="name", help="%(choices)s")
     build.add_argument("--folder", required=True, help="where its tables, exports or model are kept")
     build.add_argument("--result", help="a new folder for the rows that it returns, such as predictions, as Parquet")
 
-    stream = command("stream", _stream)
-    stream.add_argument("name", choices=catalog.STREAMS, metavar="name", help="%(choices)s")
+    stream = command("stream", _stream, tunable)
+    stream.add_argument("names", nargs=1, choices=catalog.STREAMS, metavar="name", help="%(choices)s")
     stream.add_argument("--landing", required=True, help="folder with a subfolder of Parquet files per streamed table")
     stream.add_argument("--folder", required=True, help="where its tables and progress are kept")
     stream.add_argument("--input", help="folder that holds the static tables, if it needs any")
@@ -107,9 +120,34 @@ def build_parser(environment: Mapping[str, str]) -> ArgumentParser:
     extract = command("extract-students", _extract_students, connecting)
     extract.add_argument("--folder", required=True, help="where the extract is kept")
     command("send-rooms", _send_rooms, reading, connecting)
+    send = command("send-store", _send_store, connecting)
+    send.add_argument("--store", required=True, help="folder of the tables that the housing job keeps")
+
+    commands.add_parser("list", help="Show every report, build and stream with its purpose and settings.")
     return parser
 
 
+def _listing() -> str:
+    lines = []
+    for command, jobs in _NAMED_JOBS.items():
+        for name, job in jobs.items():
+            defaults = " ".join(f"[{setting}={value}]" for setting, value in catalog.settings(job).items())
+            lines += [f"{command} {name} {defaults}".rstrip(), f"    {catalog.purpose(job)}"]
+    return "\n".join(lines)
+
+
+def _prepare(parsed: Namespace, environment: Mapping[str, str]) -> None:
+    """Add the `jobs` or the `database` that the options name. Raises `ValueError` if they make no sense."""
+    if "url" in parsed:
+        parsed.database = Database.from_environment(parsed.url, environment)
+    if parsed.command in _NAMED_JOBS:
+        texts = dict(text.partition("=")[::2] for text in parsed.set)
+        chosen = {name: _NAMED_JOBS[parsed.command][name] for name in parsed.names}
+        if unknown := texts.keys() - {setting for job in chosen.values() for setting in catalog.settings(job)}:
+            raise ValueError(f"There is no setting {', '.join(sorted(unknown))}; `roomreel list` shows them all.")
+        parsed.jobs = {name: catalog.with_settings(job, texts) for name, job in chosen.items()}
+
+
 def _format_name(name: str) -> str:
     try:
         format_named(name)
@@ -141,20 +179,22 @@ def _queries(spark: SparkSession, parsed: Namespace) -> None:
 
 def _report(spark: SparkSession, parsed: Namespace) -> None:
     """Export reports by name."""
-    reports = {name: partial(catalog.REPORTS[name], spark, parsed.input) for name in parsed.names}
-    raise_on(run_reports(spark, reports, parsed.output, parsed.format_name).failures)
+    reports = {name: partial(report, spark, parsed.input) for name, report in parsed.jobs.items()}
+    raise_on(run_reports(spark, reports, parsed.output, parsed.format_name, at_once=4).failures)
 
 
 def _build(spark: SparkSession, parsed: Namespace) -> None:
     """Run a load, table build or model by name."""
-    result = catalog.BUILDS[parsed.name](spark, parsed.input, parsed.folder)
+    (build,) = parsed.jobs.values()
+    result = build(spark, parsed.input, parsed.folder)
     if parsed.result:
         result.write.parquet(parsed.result)
 
 
 def _stream(spark: SparkSession, parsed: Namespace) -> None:
     """Run a streaming job, from where it last stopped."""
-    job = catalog.STREAMS[parsed.name](spark, parsed.landing, parsed.folder, parsed.input)
+    (open_job,) = parsed.jobs.values()
+    job = open_job(spark, parsed.landing, parsed.folder, parsed.input)
     if parsed.every:
         job.start(parsed.every).awaitTermination()
     else:
@@ -163,9 +203,14 @@ def _stream(spark: SparkSession, parsed: Namespace) -> None:
 
 def _extract_students(spark: SparkSession, parsed: Namespace) -> None:
     """Copy the students of a relational database to a folder."""
-    extract_students(spark, Database.from_environment(parsed.url, parsed.environment), parsed.folder)
+    extract_students(spark, parsed.database, parsed.folder)
 
 
 def _send_rooms(spark: SparkSession, parsed: Namespace) -> None:
     """Insert the delivered rooms that a relational database lacks."""
-    send_rooms(spark, parsed.input, Database.from_environment(parsed.url, parsed.environment))
+    send_rooms(spark, parsed.input, parsed.database)
+
+
+def _send_store(spark: SparkSession, parsed: Namespace) -> None:
+    """Insert the loaded rooms and students that a relational database lacks."""
+    send_tables(spark, HousingStore(spark, parsed.store).as_source(), parsed.database)

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from roomreel.operators.joins import union_all
 from roomreel.plans.sql_session import Parameters, SqlSession
+from roomreel.session import side_by_side
 from roomreel.sources import files, scratch
 from roomreel.sources.exports import export, format_named, read_export
 from roomreel.sources.query_files import read_named_queries
@@ -76,22 +77,23 @@ def raise_on(failures: list[str]) -> None:
 
 
 def run_reports(
-    spark: SparkSession, reports: Mapping[str, Callable[[], DataFrame]], output: str, format_name: str
+    spark: SparkSession, reports: Mapping[str, Callable[[], DataFrame]], output: str, format_name: str, at_once: int = 1
 ) -> BatchRun:
-    """Compute the reports in order and export each to `<output>/<name>.<format_name>`."""
+    """Compute the reports in order, up to `at_once` at a time, and export each to `<output>/<name>.<format_name>`."""
     format_named(format_name)
-    run = BatchRun(spark, output, format_name, errors={})
-    for name, report in reports.items():
+    run = BatchRun(spark, output, format_name, errors=dict.fromkeys(reports))
+
+    def run_one(name: str) -> None:
         try:
             path = run.path(name)
             # Computing the result first means that a failing report leaves its earlier export alone.
-            export(scratch.checkpoint(report()), path, format_name)
+            export(scratch.checkpoint(reports[name]()), path, format_name)
+            log.info("Exported %s.", path)
         except Exception as error:
             run.errors[name] = str(error).strip().partition("\n")[0] or type(error).__name__
             log.error("Report %s failed: %s", name, run.errors[name])
-        else:
-            run.errors[name] = None
-            log.info("Exported %s.", path)
+
+    side_by_side(spark, (partial(run_one, name) for name in reports), at_once)
     return run
 
 

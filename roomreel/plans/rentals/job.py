@@ -29,7 +29,7 @@ def export_rental_reports(spark: SparkSession, source: Source, output: str, form
     """Check the input tables and export each report under its name. A failing report does not stop the rest."""
     check_tables(spark, source, RENTAL_SCHEMAS)
     by_name = {report.__name__: partial(report, spark, source) for report in _CONTROL_MEASURES}
-    return run_reports(spark, by_name, output, format_name)
+    return run_reports(spark, by_name, output, format_name, at_once=4)
 
 
 def control_totals(exports: BatchRun) -> DataFrame:

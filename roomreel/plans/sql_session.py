@@ -6,8 +6,11 @@ import re
 import uuid
 from collections.abc import Mapping, Sequence
 from datetime import date, datetime
+from functools import partial
 from typing import Any
 
+from pyspark.errors import AnalysisException
+from pyspark.logger import PySparkLogger
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,9 +47,31 @@ class SqlSession:
             arguments = {name: _literal(value) for name, value in parameters.items()}
         else:
             arguments = [_literal(value) for value in parameters or ()]
+        result = self._resolve(to_spark_sql(text, partial(self._is_well_typed, arguments), self.today), arguments)
+        return _hand_over(_without_zones(result), self.spark).toDF(*map(_column_name, result.columns))
+
+    def _resolve(self, sql: str, arguments: Parameters) -> DataFrame:
         # Only a query may stand in parentheses, so a statement that would change anything fails to parse.
-        result = self._private.sql(f"({to_spark_sql(text, self.today)})", args=arguments)
-        return _hand_over(result, self.spark).toDF(*map(_column_name, result.columns))
+        return self._private.sql(f"({sql})", args=arguments)
+
+    def _is_well_typed(self, arguments: Parameters, sql: str) -> bool:
+        # A trial is expected to fail at times, so PySpark is kept from logging that as an error.
+        error_log = PySparkLogger.getLogger("SQLQueryContextLogger")
+        was_disabled, error_log.disabled = error_log.disabled, True
+        try:
+            self._resolve(sql, arguments)
+        except AnalysisException as error:
+            return not (error.getCondition() or "").startswith("DATATYPE_MISMATCH")
+        finally:
+            error_log.disabled = was_disabled
+        return True
+
+
+def _without_zones(rows: DataFrame) -> DataFrame:
+    """Number the columns, and fix the zoned timestamps that some functions return as the session's UTC."""
+    numbered = rows.toDF(*(f"c{place}" for place in range(len(rows.columns))))
+    zoned = (name for name, kind in numbered.dtypes if kind == "timestamp")
+    return numbered.withColumns({name: F.col(name).cast("timestamp_ntz") for name in zoned})
 
 
 def _hand_over(rows: DataFrame, session: SparkSession) -> DataFrame:

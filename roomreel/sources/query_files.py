@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import re
+from pathlib import PurePosixPath
 
 from pyspark.sql import SparkSession
 
@@ -25,8 +26,16 @@ def split_named_queries(text: str) -> dict[str, str]:
 
 
 def read_named_queries(spark: SparkSession, path: str) -> dict[str, str]:
-    """The queries of the file at `path`. A missing file gives a warning and no queries."""
-    if not files.is_file(spark, path):
+    """The queries of the file at `path`. A missing file gives a warning and no queries.
+
+    `path` may also be a folder of `.sql` files. One without markers is then a single query, named like the file.
+    """
+    if files.is_file(spark, path):
+        return split_named_queries(files.read_text(spark, path))
+    queries: dict[str, str] = {}
+    for query_file in files.find(spark, path, "*.sql"):
+        text = files.read_text(spark, query_file)
+        queries |= split_named_queries(text) or {PurePosixPath(query_file).stem: text.strip()}
+    if not queries:
         log.warning("There is no query file at %s, so there is nothing to run.", path)
-        return {}
-    return split_named_queries(files.read_text(spark, path))
+    return queries

@@ -21,6 +21,8 @@ from roomreel.session import configure, set_defaults
 from roomreel.sources import files, scratch
 from roomreel.sources.dataset import SCHEMAS, Source
 
+FILES_PER_BATCH = 1000
+
 # RocksDB keeps state off the heap, and a batch then checkpoints only what it changed.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -42,7 +44,12 @@ class StreamJob(ABC):
     aggregates_in_state = False
 
     def __init__(
-        self, spark: SparkSession, landing: str, folder: str, source: Source | None = None, files_per_batch: int = 1000
+        self,
+        spark: SparkSession,
+        landing: str,
+        folder: str,
+        source: Source | None = None,
+        files_per_batch: int = FILES_PER_BATCH,
     ):
         if self.needs_source and source is None:
             raise ValueError(f"{type(self).__name__} needs the folder of the static tables.")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import date
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomreel.functions.temporal import day_of
@@ -14,9 +14,9 @@ from roomreel.operators.validation import NOT_OBJECT, is_valid
 from roomreel.plans.housing.records import FIELDS, STUDENTS, checked_records, records_of
 from roomreel.plans.housing.reports import AS_OF, room_measures
 from roomreel.plans.housing.store import HousingStore
-from roomreel.sources.dataset import read_table
+from roomreel.sources.dataset import Source, read_table
 from roomreel.sources.tables import KeyedTable
-from roomreel.streaming.base import StreamJob
+from roomreel.streaming.base import FILES_PER_BATCH, StreamJob
 
 
 class StudentLoad(StreamJob):
@@ -78,8 +78,16 @@ class RoomStatistics(StreamJob):
     needs_source = True
     aggregates_in_state = True
 
-    def __init__(self, *args, as_of: date = AS_OF, **kwargs):
-        super().__init__(*args, **kwargs)
+    def __init__(
+        self,
+        spark: SparkSession,
+        landing: str,
+        folder: str,
+        source: Source,
+        files_per_batch: int = FILES_PER_BATCH,
+        as_of: date = AS_OF,
+    ):
+        super().__init__(spark, landing, folder, source, files_per_batch)
         self.as_of = as_of
 
     @cached_property

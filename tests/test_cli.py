@@ -24,11 +24,20 @@ def test_a_flag_overrides_the_environment_which_overrides_the_default():
     assert (options.students, options.rooms, options.output, options.format_name) == ("s.json", "other.json", "exports", "json")
 
 
-@pytest.mark.parametrize("flags", [["--rooms", "r"], ["--rooms", "r", "--students", "s", "--format", "csv"]])
-def test_wrong_options_fail_before_spark_starts(flags, monkeypatch):
+@pytest.mark.parametrize(
+    "command",
+    [
+        "housing --rooms r",
+        "housing --rooms r --students s --format csv",
+        "report room_profile --input i --set as_of=yesterday",
+        "report room_profile --input i --set colour=red",
+        "send-store --store s",
+    ],
+)
+def test_wrong_options_fail_before_spark_starts(command, monkeypatch):
     monkeypatch.setattr(cli, "build_session", pytest.fail)
     with pytest.raises(SystemExit) as stop:
-        cli.main(["housing", *flags], environment={})
+        cli.main(command.split(), environment={})
     assert stop.value.code != 0
 
 
@@ -85,3 +94,21 @@ def test_reports_builds_and_streams_run_by_name(spark, awkward, tmp_path):
     write_rows(tmp_path / "landing" / "payment" / "1.parquet", "payment", TABLES["payment"])
     assert cli.main(["stream", "hourly_takings", "--landing", str(tmp_path / "landing"), "--folder", str(tmp_path)], {}) == 0
     assert sum(row["payments"] for row in stored_rows(tmp_path / "totals")) == 10
+
+
+def test_a_setting_reaches_the_reports_that_have_it(spark, awkward, tmp_path):
+    command = "report rooms_lowest_average_age rooms_with_mixed_sexes --set count=2 --set as_of=2040-06-15"
+    assert cli.main([*command.split(), "--input", awkward, "--output", str(tmp_path)], {}) == 0
+    youngest = exported_json(tmp_path / "rooms_lowest_average_age.json")
+    assert [(row["id"], row["average_age"]) for row in youngest] == [(-7, -7959), (4, 10)]
+
+
+def test_a_missing_input_file_fails_the_job_before_any_table_is_written(spark, tmp_path):
+    assert cli.main(deliver(tmp_path, rooms=[room(1)]), environment={}) == 1
+    assert not (tmp_path / "out").exists()
+
+
+def test_the_listing_needs_no_spark(capsys, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", pytest.fail)
+    assert cli.main(["list"], environment={}) == 0
+    assert "build sample_customer_histories [seed=0] [one_in=10]\n    Draw one in" in capsys.readouterr().out

@@ -45,6 +45,17 @@ def test_a_query_file_is_split_at_its_markers():
         ("SELECT 2.5::numeric + CAST('1' AS int8) + 0.25::numeric(3, 1)", Decimal("3.8")),
         ("SELECT CAST(1 AS double precision)::text || 2::varchar", "1.02"),
         ("SELECT TIMESTAMP '2024-03-10 02:30'", at("2024-03-10 02:30")),
+        ("SELECT date_trunc('hour', TIMESTAMP '2024-03-10 02:30')", at("2024-03-10 02:00")),
+        ("SELECT -7 / 2 || ' ' || 100 / 7 / 2 FROM rooms WHERE id / 2.0 = 0.5", "-3 7"),
+        ("SELECT id / 5 * 5 FROM students GROUP BY id / 5 * 5 ORDER BY id / 5 * 5 DESC", 10),
+        ("SELECT 100.0 * COUNT(room) / 8 FROM students", Decimal("137.5")),
+        ("SELECT EXTRACT(YEAR FROM birthday) / 4 FROM students WHERE id = 9 / 2", 500.5),
+        ("SELECT 2.5::int * 10 + CAST(-0.7 AS bigint)", 29),
+        ("SELECT EXTRACT(DOW FROM DATE '2026-01-04') * 10 + date_part('isodow', DATE '2026-01-04')", 7),
+        ("SELECT concat(id, sex, '!', log(100), strpos(name, 'o')) FROM students WHERE id = 5", "5!2.02"),
+        ("SELECT to_char(birthday, 'DD Mon YYYY, HH24:MI:SS') FROM students WHERE id = 4", "01 Jan 2002, 09:15:00"),
+        ("SELECT id FROM students WHERE name ~ '^Ada' AND name !~ 'll$' ORDER BY sex FETCH FIRST 1 ROW ONLY", 3),
+        ("SELECT string_agg(name, '+' ORDER BY sex DESC) FROM students WHERE room = 2", "Bo\t+Bo"),
     ],
 )
 def test_postgres_spellings_keep_their_meaning(session, query, expected):
@@ -123,6 +134,14 @@ def test_failing_queries_are_recorded_and_leave_earlier_exports_alone(session, t
     assert exported_json(output / "ratio.Json") == [{"ratio": 1}]
 
 
+def test_a_folder_of_plain_sql_files_is_a_batch_too(spark, tmp_path):
+    (tmp_path / "b.sql").write_text("-- @first\nSELECT 1\n-- @second\nSELECT 2")
+    (tmp_path / "a_report.sql").write_text("-- a note\nSELECT 0;\n")
+    (tmp_path / "notes.txt").write_text("no query")
+    queries = read_named_queries(spark, str(tmp_path))
+    assert list(queries.items()) == [("a_report", "-- a note\nSELECT 0;"), ("first", "SELECT 1"), ("second", "SELECT 2")]
+
+
 def test_a_missing_query_file_is_a_warning_and_an_empty_batch(spark, awkward, tmp_path, caplog):
     assert run_user_query_file(spark, awkward, str(tmp_path / "absent.sql")).count() == 0
     assert "no query file" in caplog.text
