@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roomreel.functions.temporal import day_of, moment
 from roomreel.models.quality import report_quality
 from roomreel.operators.joins import union_all
+from roomreel.session import side_by_side
 from roomreel.sources import scratch
 from roomreel.sources.dataset import Source, read_tables
 
@@ -59,28 +61,39 @@ def predict_inactive_customers(
     )
     examples = scratch.materialize(rental_features(labelled, rental, as_of))
     examples = examples.withColumn("label", F.col("inactive").cast("double"))
-    scored = union_all(
-        _score(examples.where(F.col("fold") == fold), examples.where(F.col("fold") != fold).dropna(subset="label"))
-        for fold in range(folds)
-    )
+    scored = union_all(side_by_side(spark, (partial(_score_fold, examples, fold) for fold in range(folds))))
 
-    miss = F.col("probability") - F.col("label")
-    measures = scored.agg(
-        F.count("label").alias("labelled_customers"),
-        F.avg((F.abs(miss) < 0.5).cast("int")).alias("accuracy"),
-        F.avg(miss * miss).alias("brier_score"),
-        F.var_pop("label").alias("base_rate_brier_score"),
-    )
-    report_quality("the inactivity scores", measures, output or scratch.new_folder(spark, "inactivity-model"))
+    report_quality("the inactivity scores", _quality(scored), output or scratch.new_folder(spark, "inactivity-model"))
     return scored.select("customer_id", "inactive", "probability")
 
 
-def _score(held_out: DataFrame, training: DataFrame) -> DataFrame:
-    examples, positives = training.agg(F.count("*"), F.count_if("inactive")).first()
-    if positives in (0, examples):
+def _score_fold(examples: DataFrame, fold: int) -> DataFrame:
+    held_out = examples.where(F.col("fold") == fold)
+    training = examples.where(F.col("fold") != fold).dropna(subset="label")
+    labelled, positives = training.agg(F.count("*"), F.count_if("inactive")).first()
+    if positives in (0, labelled):
         # Without both kinds of customer there is nothing to learn but a smoothed rate.
-        return held_out.withColumn("probability", F.lit((positives + 1) / (examples + 2)))
+        return held_out.withColumn("probability", F.lit((positives + 1) / (labelled + 2)))
     vectors = training.withColumn("features", array_to_vector("features"))
     model = LogisticRegression(regParam=0.001, tol=1e-4, maxIter=50).fit(vectors)
     terms = (F.col("features")[index] * float(weight) for index, weight in enumerate(model.coefficients.toArray()))
     return held_out.withColumn("probability", 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept)))))
+
+
+def _quality(scored: DataFrame) -> DataFrame:
+    """`auc` is how often an inactive customer outscores an active one, at scores rounded to three decimals."""
+    miss = F.col("probability") - F.col("label")
+    per_score = scored.groupBy(F.round("probability", 3).alias("score")).agg(
+        F.count_if("inactive").alias("inactive"),
+        F.count_if(~F.col("inactive")).alias("active"),
+        F.sum(miss * miss).alias("squared_misses"),
+    )
+    # There are at most 1,001 rounded scores, so one window can hold them all.
+    outscored = F.sum("active").over(Window.orderBy("score")) - F.col("active") / 2
+    labelled, pairs = F.sum("inactive") + F.sum("active"), F.sum("inactive").cast("double") * F.sum("active")
+    return per_score.withColumn("outscored", outscored).agg(
+        labelled.alias("labelled_customers"),
+        F.try_divide(F.sum(F.col("inactive") * F.col("outscored")), pairs).alias("auc"),
+        F.try_divide(F.sum("squared_misses"), labelled).alias("brier_score"),
+        F.try_divide(pairs, F.pow(labelled, 2)).alias("base_rate_brier_score"),
+    )

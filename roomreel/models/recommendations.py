@@ -7,6 +7,7 @@ ever scored against the whole catalogue: training and recommending both take tim
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from roomreel.functions.temporal import moment
 from roomreel.models.quality import report_quality
-from roomreel.operators.joins import join_skewed
+from roomreel.operators.joins import join_skewed, never_broadcast
 from roomreel.operators.ordered import OrderedGroups
 from roomreel.operators.ranges import explode_range
 from roomreel.operators.ranking import first_rows
@@ -29,41 +30,53 @@ _FULL_WEIGHT_RENTALS = 100
 # Every taste is pulled toward overall popularity by this many imagined rentals per film.
 _PRIOR_PER_FILM = 0.5
 # The chart under this number ranks films by their distinct customers. It serves as the baseline.
-_POPULARITY = -1
+_POPULARITY = _TASTES
+# The number of places at the top of each chart that are broadcast.
+_TOP_PLACES = 1000
 
 
 class TasteModel:
     """A model in a folder: each customer's taste, and for each taste a chart of all films."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.customers = Table(spark, files.join(folder, "customers"), "customer_id bigint, taste int, films bigint")
-        self.charts = Table(spark, files.join(folder, "charts"), "taste int, place bigint, film_id bigint, score double")
+        def table(name: str, schema: str) -> Table:
+            return Table(spark, files.join(folder, name), schema)
+
+        self.customers = table("customers", "customer_id bigint, taste int, films bigint")
+        self.charts = table("charts", "taste int, place bigint, film_id bigint, score double")
 
     def train(self, history: DataFrame) -> None:
         """Fit and save the model. `history` has the number of `rentals` per `customer_id` and `film_id`."""
         totals = history.groupBy("customer_id").agg(F.sum("rentals").alias("total"))
-        weight = F.col("rentals") * F.least(F.lit(1.0), _FULL_WEIGHT_RENTALS / F.col("total"))
+        heavy = totals.where(F.col("total") > _FULL_WEIGHT_RENTALS)
+        weight = F.col("rentals") * F.coalesce(_FULL_WEIGHT_RENTALS / F.col("total"), F.lit(1.0))
         weighted = scratch.materialize(
-            join_skewed(history, totals, "customer_id").select("customer_id", "film_id", weight.alias("weight"))
+            join_skewed(history, heavy, "customer_id", "left").select("customer_id", "film_id", weight.alias("weight"))
         )
         assigned = weighted.withColumn("taste", F.pmod(F.xxhash64("customer_id"), F.lit(_TASTES)).cast("int"))
         for _ in range(_PASSES):
             customers = scratch.materialize(_TasteCounts(assigned).reassign(assigned))
             assigned = weighted.join(customers, "customer_id")
 
-        scores = _TasteCounts(assigned).film_scores()
+        charts = OrderedGroups.of(_TasteCounts(assigned).film_scores(), ["taste"], [F.desc("score"), "film_id"])
         self.customers.replace(customers)
-        self.charts.replace(OrderedGroups.of(scores, ["taste"], [F.desc("score"), "film_id"]).with_row_number("place").rows)
+        self.charts.replace(charts.with_row_number("place").rows)
 
     def recommend(self, history: DataFrame, count: int, customers: DataFrame | None = None) -> DataFrame:
         """Each customer's `count` best films outside `history`, with their `position` and `score`."""
         customers = self.customers.read() if customers is None else customers
-        # Whoever has rented n films is sure to find `count` new ones in the first n + `count` places.
-        wanted = explode_range(customers, "place", F.lit(1).cast("bigint"), F.col("films") + count)
-        unseen = wanted.join(self.charts.read(), ["taste", "place"]).join(history, ["customer_id", "film_id"], "left_anti")
-        return first_rows(unseen, count, by=["customer_id"], order=["place"]).select(
-            "customer_id", "position", "film_id", "score"
+        charts, place = self.charts.read(), ["taste", "place"]
+        # Whoever has rented n films is sure to find `count` new ones in the first n + `count` places. Everyone
+        # needs the top of their chart, which has a fixed size and is broadcast. Only heavy renters need more.
+        depth = F.col("films") + count
+        top = customers.withColumn("place", F.explode(F.sequence(F.lit(1), F.least(depth, F.lit(_TOP_PLACES)))))
+        below = explode_range(customers, "place", F.lit(_TOP_PLACES + 1).cast("bigint"), depth)
+        candidates = top.join(F.broadcast(charts.where(F.col("place") <= _TOP_PLACES)), place).unionByName(
+            never_broadcast(below).join(charts.where(F.col("place") > _TOP_PLACES), place)
         )
+        unseen = candidates.join(history, ["customer_id", "film_id"], "left_anti")
+        offers = first_rows(unseen, count, by=["customer_id"], order=["place"])
+        return offers.select("customer_id", "position", "film_id", "score")
 
 
 class _TasteCounts:
@@ -71,40 +84,43 @@ class _TasteCounts:
 
     def __init__(self, assigned: DataFrame):
         by_taste = (F.sum(F.when(F.col("taste") == taste, F.col("weight")).otherwise(0.0)) for taste in range(_TASTES))
-        self.films = scratch.materialize(
+        films = scratch.save(
             assigned.groupBy("film_id").agg(
                 F.array(*by_taste).alias("by_taste"), F.sum("weight").alias("overall"), F.count("*").alias("audience")
-            )
+            ),
+            count=F.count("*"),
+            by_taste=F.array(*(F.sum(F.col("by_taste")[taste]) for taste in range(_TASTES))),
         )
-        prior = F.count("*") * _PRIOR_PER_FILM
-        totals = F.array(*(F.sum(F.col("by_taste")[taste]) + prior for taste in range(_TASTES)))
-        self.totals = self.films.select(F.struct(totals.alias("by_taste"), (prior / F.sum("overall")).alias("prior"))).scalar()
+        rented = [total or 0.0 for total in films.measures["by_taste"]]
+        imagined = films.measures["count"] * _PRIOR_PER_FILM
+        self.films = films.rows.withColumn("prior", F.col("overall") * (imagined / (sum(rented) or 1)))
+        self.totals = F.lit([total + imagined for total in rented])
 
-    def _probability(self, taste: int, less: Column | float = 0.0) -> Column:
-        rented = F.greatest(F.col("by_taste")[taste] - less, F.lit(0.0))
-        return (rented + F.col("totals.prior") * F.col("overall")) / F.col("totals.by_taste")[taste]
+    def _probabilities(self, less: Callable[[Column], Column]) -> Column:
+        """A film's probability in each taste, after taking `less(taste)` off the taste's rentals of it."""
 
-    def reassign(self, assigned: DataFrame) -> DataFrame:
-        """Each customer's likeliest taste. Their own rentals are left out of the counts, or nobody would move."""
+        def probability(rented: Column, taste: Column) -> Column:
+            return (F.greatest(rented - less(taste), F.lit(0.0)) + F.col("prior")) / self.totals[taste]
 
-        def log_likelihood(taste: int) -> Column:
-            own = F.when(F.col("taste") == taste, F.col("weight")).otherwise(0.0)
-            return F.sum(F.col("weight") * F.log(self._probability(taste, less=own)))
+        return F.transform("by_taste", probability)
 
-        fits = F.col("fits")
+    def reassign(self, assigned: DataFrame) -> DataFrame:
+        """Each customer's likeliest taste. Their own rentals are left out of the counts, or nobody would move."""
+        others = self._probabilities(less=lambda taste: F.when(F.col("taste") == taste, F.col("weight")).otherwise(0))
+        log_likelihoods = (F.sum(F.col("weight") * F.log(F.col("others")[taste])) for taste in range(_TASTES))
+        best = F.array_position("fits", F.array_max("fits")) - 1
         return (
             assigned.join(self.films, "film_id")
-            .withColumn("totals", self.totals)
+            .withColumn("others", others)
             .groupBy("customer_id")
-            .agg(F.array(*map(log_likelihood, range(_TASTES))).alias("fits"), F.count("*").alias("films"))
-            .select("customer_id", (F.array_position(fits, F.array_max(fits)) - 1).cast("int").alias("taste"), "films")
+            .agg(F.array(*log_likelihoods).alias("fits"), F.count("*").alias("films"))
+            .select("customer_id", best.cast("int").alias("taste"), "films")
         )
 
     def film_scores(self) -> DataFrame:
         """The `score` of every film in every `taste`, and in the popularity chart."""
-        scores = {taste: self._probability(taste) for taste in range(_TASTES)} | {_POPULARITY: F.col("audience")}
-        entries = (F.struct(F.lit(taste).alias("taste"), score.cast("double").alias("score")) for taste, score in scores.items())
-        return self.films.withColumn("totals", self.totals).select("film_id", F.inline(F.array(*entries)))
+        scores = F.array_append(self._probabilities(less=lambda _taste: F.lit(0)), F.col("audience").cast("double"))
+        return self.films.select("film_id", F.posexplode(scores).alias("taste", "score"))
 
 
 def recommend_films(
@@ -119,19 +135,25 @@ def recommend_films(
     rental, inventory = read_tables(spark, source, "rental", "inventory")
     rented = rental.join(inventory, "inventory_id")
     is_history = F.col("rental_date") < moment(cutoff)
-    history = scratch.materialize(rented.where(is_history).groupBy("customer_id", "film_id").agg(F.count("*").alias("rentals")))
+    history = scratch.materialize(
+        rented.where(is_history).groupBy("customer_id", "film_id").agg(F.count("*").alias("rentals"))
+    )
 
     TasteModel(spark, output).train(history)
     model = TasteModel(spark, output)
     offers = scratch.materialize(model.recommend(history, count))
-    popular = model.recommend(history, count, model.customers.read().withColumn("taste", F.lit(_POPULARITY)))
-
-    later = rented.where(~is_history).join(model.customers.read(), "customer_id", "left_semi")
-    shares = {"hit_share": offers, "popularity_hit_share": popular}
-    outcomes = later.select("customer_id", "film_id").distinct()
-    for name, offered in shares.items():
-        outcomes = outcomes.join(offered.select("customer_id", "film_id", F.lit(1).alias(name)), ["customer_id", "film_id"], "left")
-    hits = outcomes.fillna(0).groupBy("customer_id").agg(*(F.max(name).alias(name) for name in shares))
-    measures = hits.agg(F.count("*").alias("returning_customers"), *(F.avg(name).alias(name) for name in shares))
-    report_quality("the film recommendations", measures, output)
+
+    later = scratch.materialize(rented.where(~is_history).select("customer_id", "film_id").distinct())
+    returning = model.customers.read().join(later.select("customer_id").distinct(), "customer_id", "left_semi")
+    popular = model.recommend(history, count, returning.withColumn("taste", F.lit(_POPULARITY)))
+    report_quality("the film recommendations", _hit_shares(returning, later, offers, popular), output)
     return offers
+
+
+def _hit_shares(returning: DataFrame, later: DataFrame, offers: DataFrame, popular: DataFrame) -> DataFrame:
+    def share(offered: DataFrame) -> Column:
+        hits = offered.join(later, ["customer_id", "film_id"], "left_semi")
+        return F.try_divide(hits.select(F.count_distinct("customer_id")).scalar(), F.col("returning_customers"))
+
+    counted = returning.agg(F.count("*").alias("returning_customers"))
+    return counted.withColumns({"hit_share": share(offers), "popularity_hit_share": share(popular)})

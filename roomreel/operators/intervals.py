@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomreel.functions.temporal import day_of, seconds_between
-from roomreel.operators.joins import join_skewed
+from roomreel.operators.joins import join_skewed, never_broadcast
 from roomreel.operators.ordered import OrderedGroups
 from roomreel.operators.ranges import explode_range
+from roomreel.sources.scratch import materialize
 
 
 def covered_seconds(intervals: DataFrame, key: str, unique_id: str) -> DataFrame:
@@ -33,16 +34,26 @@ def overlapping_pairs(intervals: DataFrame, key: str, unique_id: str) -> DataFra
     events = proper.withColumn("opens", F.explode(F.lit([1, 0]))).withColumn(
         "at", F.when(F.col("opens") == 1, F.col("start")).otherwise(F.col("end"))
     )
+    events = events.select(key, unique_id, "at", "opens")
     # At equal times an end comes before a start, so intervals that merely touch do not overlap.
-    swept = OrderedGroups.of(events, [key], ["at", "opens", unique_id]).with_sum_before("starts", F.col("opens"))
-    numbered = swept.rows.groupBy(key, unique_id, "start", "end").agg(
-        (F.min("starts") + 1).alias("number"), F.max("starts").alias("last_partner")
+    swept = (
+        OrderedGroups.of(events, [key], ["at", "opens", unique_id])
+        .with_sum_before("starts", F.col("opens"))
+        .with_sum_before("running", F.col("opens") * 2 - 1)
     )
+    numbered = swept.rows.groupBy(key, unique_id).agg(
+        F.min("at").alias("start"),
+        F.max("at").alias("end"),
+        (F.min("starts") + 1).alias("number"),
+        F.max("starts").alias("last_partner"),
+        F.max(F.col("running") * F.col("opens")).alias("running_at_start"),
+    )
+    numbered = materialize(numbered.where((F.col("last_partner") > F.col("number")) | (F.col("running_at_start") > 0)))
 
     earlier = explode_range(numbered, "partner", F.col("number") + 1, F.col("last_partner")).select(
         key, F.col("partner").alias("number"), F.col(unique_id).alias("other_id"), F.col("end").alias("other_end")
     )
-    return join_skewed(earlier, numbered, [key, "number"]).select(
+    return join_skewed(never_broadcast(earlier), numbered, [key, "number"]).select(
         key,
         F.least(unique_id, "other_id").alias("id_a"),
         F.greatest(unique_id, "other_id").alias("id_b"),

@@ -1,4 +1,4 @@
-"""Combining DataFrames: a join that stays balanced when one key is hot, and a union by name."""
+"""Combining DataFrames: joins that stay safe when a key is hot or a side is large, and a union by name."""
 
 from __future__ import annotations
 
@@ -28,6 +28,11 @@ def join_skewed(
     return rows.join(lookup.withColumnsRenamed(renamed), conditions, how).drop(*renamed.values())
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Have the next join shuffle `rows`. Spark takes exploded rows for as few as they were, and might broadcast them."""
+    return rows.hint("merge")
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """The rows of all `parts`, matched by column name. A column that a part lacks is null."""
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomreel.operators.graph import links_within_groups
+from roomreel.operators.joins import join_skewed, never_broadcast, union_all
+from roomreel.session import shuffle_partitions
 from roomreel.sources.scratch import materialize
 
 
@@ -18,11 +20,31 @@ def one_edit_links(texts: DataFrame) -> DataFrame:
     linked to their lowest only, so the cost is linear in the size of a block. The links form the same
     connected components as all matching pairs would.
     """
-    texts = materialize(texts.select("node", "block", "text"))
-    spellings = materialize(texts.groupBy("block", "text").agg(F.min("node").alias("node")))
-    gap = F.col("gap")
-    shortened = spellings.withColumn("gap", F.explode(F.sequence(F.lit(1), F.length("text")))).withColumn(
-        "text", F.overlay("text", F.lit(""), gap, F.lit(1))
+    texts = materialize(_sharing_a_half(texts.select("node", "block", "text")))
+    spellings = texts.groupBy("block", "text").agg(F.min("node").alias("node"))
+    shortened = (
+        spellings.repartition(shuffle_partitions(texts.sparkSession), "node")
+        .withColumn("gap", F.explode(F.sequence(F.lit(1), F.length("text"))))
+        .withColumn("text", F.overlay("text", F.lit(""), F.col("gap"), F.lit(1)))
     )
-    deletions = shortened.withColumnRenamed("node", "a").join(spellings.withColumnRenamed("node", "b"), ["block", "text"])
-    return links_within_groups(texts).unionByName(links_within_groups(shortened)).unionByName(deletions.select("a", "b"))
+    deletions = never_broadcast(shortened.withColumnRenamed("node", "a")).join(
+        spellings.withColumnRenamed("node", "b"), ["block", "text"]
+    )
+    return union_all([links_within_groups(texts), links_within_groups(shortened), deletions.select("a", "b")])
+
+
+def _sharing_a_half(texts: DataFrame) -> DataFrame:
+    """The rows that can have a match at all, which are few.
+
+    One edit leaves either the first or the second half of the shorter text untouched. Halves are compared by
+    their hashes, and a collision merely keeps a row too many.
+    """
+
+    def halves(length: Column) -> list[Column]:
+        first = F.shiftright(length, 1)
+        return [F.xxhash64("block", length, part) for part in (F.left("text", first), F.right("text", length - first))]
+
+    length = F.length("text")
+    halved = texts.withColumn("half", F.explode(F.array_distinct(F.array(*halves(length), *halves(length - 1)))))
+    shared = halved.groupBy("half").count().where(F.col("count") > 1)
+    return join_skewed(halved, shared, "half", "left_semi").drop("half").distinct()

@@ -14,11 +14,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomreel.operators.joins import join_skewed
+from roomreel.session import shuffle_partitions
 from roomreel.sources import scratch
 
-# The session setting for the most rows of one group that a task should window.
+# The session setting for the number of rows above which a group is sliced.
 SLICE_ROWS_SETTING = "spark.roomreel.sliceRows"
-_DEFAULT_SLICE_ROWS = 2_000_000
+_DEFAULT_SLICE_ROWS = 100_000
+# Slices reach their tasks by hash, which evens out only if there are more slices than tasks.
+_SLICES_PER_TASK = 2
 
 _SLICE = "_slice"
 
@@ -46,7 +49,8 @@ class OrderedGroups:
             return join_skewed(rows, large.rows.select(*keys), keys, how, nulls_match=True)
 
         # Range bounds come from a sample. Writing the slices pins them for all who read them.
-        ranges = having_large_key("left_semi").repartitionByRange(large_rows // slice_rows + 1, *keys, *order)
+        count = min(large_rows // slice_rows + 1, _SLICES_PER_TASK * shuffle_partitions(rows.sparkSession))
+        ranges = having_large_key("left_semi").repartitionByRange(count, *keys, *order)
         slices = scratch.materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))
         whole_groups = having_large_key("left_anti").withColumn(_SLICE, F.lit(-1))
         return cls(whole_groups.unionByName(slices), keys, order, has_large_groups=True)

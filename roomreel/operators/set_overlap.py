@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roomreel.operators.joins import join_skewed
+from roomreel.operators.joins import join_skewed, never_broadcast
 from roomreel.operators.ordered import OrderedGroups
 from roomreel.session import shuffle_partitions
 from roomreel.sources.scratch import materialize
@@ -82,7 +82,7 @@ def _meetings(holders: DataFrame, tile: int) -> DataFrame:
     right = side("y", F.explode(F.sequence(F.lit(0), block)), block)
     in_order = F.col("x.set") < F.col("y.set")
     return (
-        left.join(right.hint("merge"), ["item", "row", "column"])
+        left.join(never_broadcast(right), ["item", "row", "column"])
         .where((F.col("row") < F.col("column")) | in_order)
         .select(
             F.least("x.set", "y.set").alias("set_a"),

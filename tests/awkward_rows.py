@@ -46,7 +46,7 @@ TABLES = {
         (6, "", None, "M", 3),
         (7, "  ", at("2030-06-15"), "", 4),
         (8, "", at("2030-06-15"), "F ", 4),
-        (9, 'É "q" \\ }{ " :  \x85\x00￾', at("2021-03-14 02:30:00.000100"), "unknown", None),
+        (9, 'É "q" \\ }{ " : \u2028\x85\x00\ufffe', at("2021-03-14 02:30:00.000100"), "unknown", None),
         (10, "Nobody", at("0001-01-01"), "M", 99),
         (11, "Nobody", at("9999-12-31 23:59:59"), "M", -7),
         (12, "</item>]]>", at("1582-10-10 12:00:00.5"), None, 5),

@@ -31,7 +31,7 @@ def test_xml_has_every_element_and_only_legal_characters(spark, tmp_path):
     (document,) = exported_parts(tmp_path / "rows.xml")
     assert document.startswith(b"<?xml version='1.0' encoding='utf-8'?>\n<results>\n  <item>\n    <id>1</id>\n")
     assert [[child.text for child in item] for item in ElementTree.fromstring(document)] == [
-        ["1", ' <a&b> "é" : \r\n🦉�', "2011-08-22 00:00:00", "2011-08-22", "5.00", "True"],
+        ["1", ' <a&b> "é" : \r\n🦉\ufffd', "2011-08-22 00:00:00", "2011-08-22", "5.00", "True"],
         ["2", None, "2011-08-22 10:00:00.500000", None, None, None],
     ]
 

@@ -60,14 +60,16 @@ def test_recommendations_are_new_complete_and_beat_popularity(spark, folder, sup
         ]
 
 
-def test_inactive_customers_outscore_active_ones(spark, folder, supplied):
-    scored = ordered(predict_inactive_customers(spark, folder))
+def test_inactive_customers_outscore_active_ones(spark, folder, supplied, tmp_path):
+    scored = ordered(predict_inactive_customers(spark, folder, str(tmp_path)))
     labels = "SELECT customer_id, CASE active WHEN 0 THEN true WHEN 1 THEN false END FROM rental_customer"
     assert [row[:2] for row in scored] == ordered(run_sql(labels, folder))
     assert all(0 <= probability <= 1 for *_, probability in scored)
     if folder == supplied:
         inactive, active = (np.array([row[2] for row in scored if row[1] is label]) for label in (True, False))
-        assert (np.sign(inactive[:, None] - active).mean() + 1) / 2 > 0.8
+        auc = (np.sign(inactive[:, None] - active).mean() + 1) / 2
+        assert auc > 0.8
+        assert stored_rows(tmp_path / "quality")[0]["auc"] == pytest.approx(auc, abs=0.002)
 
 
 def test_a_customers_own_label_does_not_reach_their_score(spark, supplied):
@@ -147,3 +149,9 @@ def test_the_future_does_not_influence_a_model(spark, awkward, model, hide_the_f
     blind = model(spark, changed(spark, awkward, "rental", hide_the_future)).drop(outcome)
     for found, expected in zip(ordered(model(spark, awkward).drop(outcome)), ordered(blind), strict=True):
         assert found[:-1] == expected[:-1] and found[-1] == pytest.approx(expected[-1])
+
+
+def test_offers_from_below_the_top_of_a_chart_are_the_same(spark, awkward, monkeypatch):
+    expected = ordered(recommend_films(spark, awkward).drop("score"))
+    monkeypatch.setattr("roomreel.models.recommendations._TOP_PLACES", 2)
+    assert ordered(recommend_films(spark, awkward).drop("score")) == expected

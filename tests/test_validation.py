@@ -1,5 +1,8 @@
 """Coercion and validation, value by value. The malformed JSON is made up for the tests."""
 
+import json
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,12 +12,12 @@ from roomreel.plans.housing.records import FIELDS
 from tests.support import at, frame, ordered
 
 INTEGERS = {
-    **dict.fromkeys(["7", "7.0", "7e0", "0.7E+1", '"7"', '" +07 "', '"7.00"', r'"\t7\r\n"', r'"7"'], 7),
+    **dict.fromkeys(["7", "7.0", "7e0", "0.7E+1", '"7"', '" +07 "', '"7.00"', r'"\t7\r\n"', r'"\u0037"'], 7),
     **{"true": 1, "false": 0, "-0": 0, '"-0.0"': 0, "2147483647": 2**31 - 1, '"-2147483648"': -(2**31)},
     **{"1e9": 10**9, "1.2345678e7": 12345678, f'"{"0" * 60}5"': 5},
     **dict.fromkeys(["2147483648", '"-2147483649"', "1e10", "1e400", "9" * 50, f'"{"9" * 400}"'], "limit"),
     **dict.fromkeys(["1.5", "1.00000000000000000001", "1e-7", "12345678.5e0", "3000000000.5"], "invalid"),
-    **dict.fromkeys(['"7."', '"7e0"', '""', '"1_000"', '"٧"', '"true"', '"7d"', '"Infinity"', r'" 7"'], "invalid"),
+    **dict.fromkeys(['"7."', '"7e0"', '""', '"1_000"', '"٧"', '"true"', '"7d"', '"Infinity"', r'"\u00a07"'], "invalid"),
     **dict.fromkeys(["[7]", '{"a": 1, "a": 2}'], "invalid"),
     "null": "missing",
 }
@@ -43,7 +46,7 @@ TIMESTAMPS = {
     "null": "missing",
 }
 
-TEXTS = {'""': "", '" a "': " a ", r'"🦉🦉🦉"': "🦉🦉🦉", '"abcd"': "limit", "5": "invalid", "true": "invalid"}
+TEXTS = {'""': "", '" a "': " a ", r'"🦉🦉\ud83e\udd89"': "🦉🦉🦉", '"abcd"': "limit", "5": "invalid", "true": "invalid"}
 
 CHOICES = {'"M"': "M", **dict.fromkeys(['"m"', '"F "', "1", '["M"]'], "invalid"), "null": "missing"}
 
@@ -67,7 +70,7 @@ def test_each_value_becomes_its_meaning_or_a_status(spark, field_type, cases):
 def test_only_one_strictly_valid_object_is_a_record(spark):
     good = '{"id": 1, "name": "a"}'
     objects = [good, f" \r\n{good}\t", '{"id": "x", "name": "a", "id": 1, "more": {"k": 1, "k": [null, {}]}}']
-    others = ["", "7", "null", f"[{good}]", good[:-1], good.replace('"', "'"), good[:-1] + ",}", "﻿" + good]
+    others = ["", "7", "null", f"[{good}]", good[:-1], good.replace('"', "'"), good[:-1] + ",}", "\ufeff" + good]
     others += [good + tail for tail in (" x", ",", "]", ",0]", good, "," + good, " // note")]
     others += ['{"id": NaN}', '{"id": 01}', '{"id": +1}', "{id: 1}", '{"name": "a\tb"}', r'{"more": "\q"}']
     checked = validate(payloads(spark, objects + others), FIELDS["rooms"])
@@ -84,3 +87,31 @@ def test_a_filter_on_the_result_does_not_parse_again(spark):
     records = spark.range(1).select(F.col("id").cast("string").alias("payload"))
     plan = validate(records, FIELDS["students"]).where(is_valid())._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("parseJson") == 1
+
+
+def test_plain_and_other_records_are_judged_alike_and_as_python_parses_them(spark):
+    """Padding a record makes it too long to count as plain, and so sends it through the full parser."""
+    generator = random.Random(6)
+    values = [*INTEGERS, *TIMESTAMPS, *TEXTS, *CHOICES, r'"\ud83e\udd89"', r'"é\/\"\\"', "-0", "1e5", "false"]
+    usual = {"id": "7", "name": '"Ada"', "birthday": '"2001-02-03"', "sex": '"F"', "room": "1", r"\u0069d": "8"}
+    texts = []
+    for _ in range(3000):
+        keys = generator.choices([*usual], k=generator.randint(0, 9))
+        members = (f'"{key}": {usual[key] if generator.random() < 0.85 else generator.choice(values)}' for key in keys)
+        text = "{" + ",\n".join(members) + "}"
+        cut = generator.randrange(len(text))
+        damaged = text[:cut] + generator.choice(["", *'",:{}\\0\t']) + text[cut + generator.randint(0, 1) :]
+        texts.append(text if generator.random() < 0.6 else damaged)
+
+    def judged(padding):
+        return ordered(validate(payloads(spark, [text + padding for text in texts]), FIELDS["students"]).drop("payload"))
+
+    def is_object(text):
+        try:
+            return isinstance(json.loads(text), dict)
+        except ValueError:
+            return False
+
+    found = judged("")
+    assert found == judged(" " * 2000)
+    assert [row[-1] != ["not_object"] for row in found] == [is_object(text) for text in texts]
