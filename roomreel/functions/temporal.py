@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from itertools import pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SECONDS_PER_HOUR = 3600
+MICROSECONDS_PER_HOUR = 3_600_000_000
 
 
 def _column(value: Column | str) -> Column:
@@ -63,21 +63,22 @@ def age_in_years(birthday: Column | str, as_of: Column | date) -> Column:
     return ((calendar_position(F.lit(as_of)) - born) / 10_000).cast("int")
 
 
-def seconds_between(start: Column | str, end: Column | str) -> Column:
-    """`end` minus `start` in seconds, as a decimal that keeps microseconds and sign.
+def microseconds_between(start: Column | str, end: Column | str) -> Column:
+    """`end` minus `start`, with its sign."""
+    return F.call_function("div", _column(end) - _column(start), F.lit(timedelta(microseconds=1)))
 
-    Sums of it are exact, so equal totals tie. Sums of whole microseconds would overflow 64 bits after
-    some tens of millions of rentals.
-    """
-    return (_column(end) - _column(start)).cast("decimal(18,6)")
+
+def total_microseconds(microseconds: Column | str) -> Column:
+    """An exact sum, so that equal totals tie. In 64 bits it would overflow after some tens of millions of rentals."""
+    return F.sum(_column(microseconds).cast("decimal(18,0)"))
 
 
-def as_hours(seconds: Column | str) -> Column:
-    return _column(seconds).cast("double") / SECONDS_PER_HOUR
+def as_hours(microseconds: Column | str) -> Column:
+    return _column(microseconds).cast("double") / MICROSECONDS_PER_HOUR
 
 
 def hours_between(start: Column | str, end: Column | str) -> Column:
-    return as_hours(seconds_between(start, end))
+    return as_hours(microseconds_between(start, end))
 
 
 def timestamp_text(timestamp: Column | str, separator: str) -> Column:

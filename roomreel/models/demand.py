@@ -25,7 +25,7 @@ _HALF_LIFE_WEEKS = 6
 def forecast_category_demand(
     spark: SparkSession, source: Source, output: str | None = None, first_day: date = date(2025, 12, 1), days: int = 28
 ) -> DataFrame:
-    """The `forecast` for each category name and day from `first_day`, learned from earlier days, and the `actual` count.
+    """Each category's daily rentals from `first_day`: the `forecast` from earlier days, and the `actual` count.
 
     The summed absolute error is reported at `output`, next to that of repeating the last week.
     """
@@ -48,7 +48,8 @@ def forecast_category_demand(
     decay = 0.5 ** (1 / _HALF_LIFE_WEEKS)
     # Weeks without rentals have no rows, but their weights count.
     all_weights = (1 - decay ** (daily.measures["past_weeks"] or 1)) / (1 - decay)
-    levels = past.groupBy("category_name").agg((F.sum(F.col("actual") * F.pow(decay, weeks_ago)) / all_weights).alias("per_week"))
+    level = F.sum(F.col("actual") * F.pow(decay, weeks_ago)) / all_weights
+    levels = past.groupBy("category_name").agg(level.alias("per_week"))
     shares = past.groupBy("weekday").agg((F.sum("actual") / F.lit(daily.measures["past_rentals"])).alias("share"))
     last_week = past.where(weeks_ago == 0).select("category_name", "weekday", F.col("actual").alias("last_week"))
 

@@ -39,9 +39,8 @@ class LoanLengthModel:
 
     def train(self, loans: DataFrame) -> None:
         """Fit and save the model. `loans` has the factors and positive `hours`."""
-        self.overall.replace(
-            loans.agg(F.avg(F.log("hours")).alias("mean_log_hours"), F.percentile_approx("hours", 0.5).alias("median_hours"))
-        )
+        mean_log, median = F.avg(F.log("hours")), F.percentile_approx("hours", 0.5)
+        self.overall.replace(loans.agg(mean_log.alias("mean_log_hours"), median.alias("median_hours")))
         fitted = self._start(loans)
         for factor, (_, shrinkage) in _FACTORS.items():
             effect = F.sum(F.log("hours") - F.col("log_hours")) / (F.count("*") + shrinkage)
@@ -82,7 +81,9 @@ def predict_rental_hours(
     LoanLengthModel(spark, output).train(scratch.materialize(returned.select(*_FACTORS, "hours")))
     model = LoanLengthModel(spark, output)
     predicted = model.predict(checkouts.where(F.col("rental_date") >= moment(cutoff)))
-    predicted = scratch.materialize(predicted.select("rental_id", F.col("hours").alias("actual_hours"), "predicted_hours"))
+    predicted = scratch.materialize(
+        predicted.select("rental_id", F.col("hours").alias("actual_hours"), "predicted_hours")
+    )
 
     actual = F.col("actual_hours")
     measures = predicted.where(actual > 0).agg(

@@ -29,11 +29,12 @@ def segment_customers_by_taste(
     if len(codes) > _MAX_CATEGORIES:
         raise ValueError(f"Tastes cannot be compared over more than {_MAX_CATEGORIES} categories.")
 
-    tastes = scratch.save(_tastes(rental, inventory.join(film, "film_id"), codes), customers=F.count("*")) if codes else None
-    if tastes is None or not tastes.measures["customers"]:
+    tastes = scratch.save(_tastes(rental, inventory.join(film, "film_id"), codes), customers=F.count("*"))
+    if not tastes.measures["customers"]:
         return empty(spark, "customer_id bigint, votes bigint, segment int, distance double")
     points = tastes.rows.withColumn("features", array_to_vector("taste"))
-    assigned = KMeans(k=segments, seed=seed, maxIter=50, tol=0.002, predictionCol="segment").fit(points).transform(points)
+    k_means = KMeans(k=segments, seed=seed, maxIter=50, tol=0.002, predictionCol="segment")
+    assigned = k_means.fit(points).transform(points)
 
     mean_shares = F.array(*(F.avg(F.col("taste")[index]) for index in range(len(codes))))
     summary = assigned.groupBy("segment").agg(
@@ -43,12 +44,13 @@ def segment_customers_by_taste(
     squares = F.zip_with("taste", F.map_values("mean_taste"), lambda share, mean: (share - mean) * (share - mean))
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
     # The summary has one row per segment.
-    return assigned.join(F.broadcast(summary), "segment").select("customer_id", "votes", "segment", distance.alias("distance"))
+    with_means = assigned.join(F.broadcast(summary), "segment")
+    return with_means.select("customer_id", "votes", "segment", distance.alias("distance"))
 
 
 def _tastes(rental: DataFrame, copies: DataFrame, codes: list[str]) -> DataFrame:
     """`customer_id`, `votes` and `taste`, the shares of `codes` in that order, for the customers with votes."""
-    per_code = F.array(*(F.count_if(F.array_contains("category_codes", code)) for code in codes))
+    per_code = F.array(*(F.count_if(F.array_contains("category_codes", code)) for code in codes)).cast("array<bigint>")
     return (
         join_skewed(rental, copies.select("inventory_id", "category_codes"), "inventory_id")
         .groupBy("customer_id")

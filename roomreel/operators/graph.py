@@ -114,9 +114,8 @@ def walk_shares(memberships: DataFrame, damping: float, tolerance: float) -> Dat
         per_member = leaving.groupBy("group").agg(F.sum(F.col("flow") / F.col("members")).alias("flow"))
         arriving = join_skewed(edges, per_member, "group").groupBy("node").agg(F.sum("flow").alias("flow"))
         residual = (1 - damping) + damping * F.col("flow") - F.col("score")
-        updated = arriving.join(scores, "node").select(
-            "node", "groups", "score", residual.alias("residual"), (momentum * F.col("step") + gain * residual).alias("step")
-        )
+        step = momentum * F.col("step") + gain * residual
+        updated = scores.join(arriving, "node").withColumns({"residual": residual, "step": step}).drop("flow")
         previous, state = state, scratch.save(updated, worst=F.max(F.abs("residual")))
         previous.discard()
         # Residuals spread through the walk just as the jumps do. Once each is below a fraction of the jump

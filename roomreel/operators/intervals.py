@@ -8,23 +8,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roomreel.functions.temporal import day_of, seconds_between
+from roomreel.functions.temporal import day_of, microseconds_between, total_microseconds
 from roomreel.operators.joins import join_skewed, never_broadcast
 from roomreel.operators.ordered import OrderedGroups
 from roomreel.operators.ranges import explode_range
 from roomreel.sources.scratch import materialize
 
 
-def covered_seconds(intervals: DataFrame, key: str, unique_id: str) -> DataFrame:
-    """Per key, the `seconds` that at least one of its intervals covers."""
+def covered_time(intervals: DataFrame, key: str, unique_id: str) -> DataFrame:
+    """Per key, the `microseconds` that at least one of its intervals covers."""
     proper = intervals.where(F.col("end") > F.col("start"))
     swept = OrderedGroups.of(proper, [key], ["start", unique_id]).with_max_before("covered_to", F.col("end"))
-    newly_covered = F.greatest(seconds_between(F.greatest("start", "covered_to"), "end"), F.lit(0))
-    return swept.rows.groupBy(key).agg(F.sum(newly_covered).alias("seconds"))
+    newly_covered = F.greatest(microseconds_between(F.greatest("start", "covered_to"), "end"), F.lit(0))
+    return swept.rows.groupBy(key).agg(total_microseconds(newly_covered).alias("microseconds"))
 
 
 def overlapping_pairs(intervals: DataFrame, key: str, unique_id: str) -> DataFrame:
-    """The pairs of one key's intervals that share a positive time: key, `id_a` < `id_b` and `seconds`.
+    """The pairs of one key's intervals that share a positive time: key, `id_a` < `id_b` and `microseconds`.
 
     Intervals are numbered by their start. Those that start while interval n is running are numbered from
     n + 1 to the count of starts before n's end, and they are fetched by number. No other pair is ever
@@ -57,7 +57,7 @@ def overlapping_pairs(intervals: DataFrame, key: str, unique_id: str) -> DataFra
         key,
         F.least(unique_id, "other_id").alias("id_a"),
         F.greatest(unique_id, "other_id").alias("id_b"),
-        seconds_between("start", F.least("end", "other_end")).alias("seconds"),
+        microseconds_between("start", F.least("end", "other_end")).alias("microseconds"),
     )
 
 

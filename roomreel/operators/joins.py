@@ -29,7 +29,7 @@ def join_skewed(
 
 
 def never_broadcast(rows: DataFrame) -> DataFrame:
-    """Have the next join shuffle `rows`. Spark takes exploded rows for as few as they were, and might broadcast them."""
+    """Have the next join shuffle `rows`, whose size Spark would underestimate because they were exploded."""
     return rows.hint("merge")
 
 

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomreel.operators.graph import links_within_groups
-from roomreel.operators.joins import join_skewed, never_broadcast, union_all
+from roomreel.operators.joins import join_skewed
 from roomreel.session import shuffle_partitions
 from roomreel.sources.scratch import materialize
 
@@ -22,15 +22,19 @@ def one_edit_links(texts: DataFrame) -> DataFrame:
     """
     texts = materialize(_sharing_a_half(texts.select("node", "block", "text")))
     spellings = texts.groupBy("block", "text").agg(F.min("node").alias("node"))
-    shortened = (
+    gap = F.col("gap")
+    # Gap 0 leaves the text whole.
+    entries = (
         spellings.repartition(shuffle_partitions(texts.sparkSession), "node")
-        .withColumn("gap", F.explode(F.sequence(F.lit(1), F.length("text"))))
-        .withColumn("text", F.overlay("text", F.lit(""), F.col("gap"), F.lit(1)))
+        .withColumn("gap", F.explode(F.sequence(F.lit(0), F.length("text"))))
+        .withColumn("text", F.concat(F.left("text", gap - 1), F.substr("text", gap + 1)))
     )
-    deletions = never_broadcast(shortened.withColumnRenamed("node", "a")).join(
-        spellings.withColumnRenamed("node", "b"), ["block", "text"]
-    )
-    return union_all([links_within_groups(texts), links_within_groups(shortened), deletions.select("a", "b")])
+    # Spellings are distinct, so a window holds at most one row per gap and letter, however large the block is.
+    agreeing = Window.partitionBy("block", "text").orderBy("gap")
+    whole_text = F.min(F.when(gap == 0, F.col("node"))).over(agreeing)
+    same_gap = F.min("node").over(agreeing.rangeBetween(Window.currentRow, Window.currentRow))
+    edits = entries.select(F.col("node").alias("a"), F.coalesce(whole_text, same_gap).alias("b"))
+    return links_within_groups(texts).unionByName(edits)
 
 
 def _sharing_a_half(texts: DataFrame) -> DataFrame:

@@ -31,7 +31,8 @@ objects AS (
         make_timestamp(round(epoch * if(abs(epoch) > 20000000000, 1000, 1000000))::BIGINT),
         try_cast(if(iso.day >= '0001', iso.day, NULL) || ' ' || coalesce(nullif(iso.minute, ''), '00:00')
                  || coalesce(nullif(iso.second[:10], ''), ':00') AS TIMESTAMP)
-        - to_minutes(coalesce(try_cast(iso.sign || iso.hours AS INT) * 60 + try_cast(iso.sign || iso.minutes AS INT), 0))
+        - to_minutes(coalesce(try_cast(iso.sign || iso.hours AS INT) * 60
+                              + try_cast(iso.sign || iso.minutes AS INT), 0))
     ) AS moment
     FROM readings
 ), judged AS (

@@ -23,6 +23,7 @@ log = logging.getLogger(__name__)
 
 REJECTED, REFUSED = "rejected", "refused"
 UNKNOWN_ROOM = "room:unknown"
+_REFUSALS_LOGGED = 10
 
 # Which record and delivery last wrote a row, and whether that inserted or updated it. Null for adopted rows.
 _ORIGIN = "record_id bigint, delivery string, change string"
@@ -147,7 +148,15 @@ class HousingStore:
         refused = unreadable.withColumns(
             {"delivery": F.lit(delivery), "entity": F.lit(entity), "cause": F.lit("unreadable")}
         )
-        self.refused_files.append(self.refused_files.padded(refused), f"{delivery}.{entity}.unreadable")
+        self._refuse(refused, f"{delivery}.{entity}.unreadable")
+
+    def _refuse(self, refused: DataFrame, label: str) -> DataFrame:
+        """Record refused files and return them. The log names the first few; the table has them all."""
+        self.refused_files.append(self.refused_files.padded(refused), label)
+        recorded = self.refused_files.written_as(label)
+        for file in recorded.orderBy("file_id").take(_REFUSALS_LOGGED):
+            log.warning("Refused the %s file %s: %s.", file.entity, file.path or file.file_id, file.cause)
+        return recorded
 
     def _check(self, records: DataFrame, entity: str, delivery: str, also: DataFrame | None = None) -> DataFrame:
         """Parse records once, add `room_known`, and keep the original text only of those that are at fault."""
@@ -168,16 +177,12 @@ class HousingStore:
         if policy is not Policy.FAIL:
             return checked.withColumn("refused", F.lit(False))
         is_fatal = F.array_contains("faults", NOT_OBJECT) | breaks_only_limits() | (is_valid() & ~F.col("room_known"))
-        refused = scratch.materialize(
-            checked.where(is_fatal)
-            .groupBy("delivery", "entity", "file_id", "path")
-            .agg(
-                F.count("*").alias("fatal_records"),
-                F.min("record_id").alias("first_fatal_record"),
-                F.min_by(F.array_join(_reasons(), ", "), "record_id").alias("cause"),
-            )
+        per_file = checked.where(is_fatal).groupBy("delivery", "entity", "file_id", "path").agg(
+            F.count("*").alias("fatal_records"),
+            F.min("record_id").alias("first_fatal_record"),
+            F.min_by(F.array_join(_reasons(), ", "), "record_id").alias("cause"),
         )
-        self.refused_files.append(refused, f"{delivery}.{entity}")
+        refused = self._refuse(per_file, f"{delivery}.{entity}")
         marks = refused.select("file_id", F.lit(True).alias("refused"))
         return join_skewed(checked, marks, "file_id", "left").fillna({"refused": False})
 

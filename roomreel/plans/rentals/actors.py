@@ -33,7 +33,8 @@ def top_actors_per_city(spark: SparkSession, source: Source, count: int = 3) ->
         .agg(F.count("*").alias("rentals"))
     )
     casts = _casts_of_known_actors(spark, source).join(film, "film_id", "left_semi")
-    per_actor = join_skewed(casts, per_film, "film_id").groupBy("city", "actor_id").agg(F.sum("rentals").alias("rentals"))
+    credited = join_skewed(casts, per_film, "film_id")
+    per_actor = credited.groupBy("city", "actor_id").agg(F.sum("rentals").alias("rentals"))
     return (
         first_rows(per_actor, count, by=["city"], order=[F.desc("rentals"), "actor_id"])
         .join(actor, "actor_id")
@@ -47,7 +48,7 @@ def frequent_costars(spark: SparkSession, source: Source, min_films: int = 2) ->
         F.col("actor_id").alias("set"), F.col("film_id").alias("item"), F.coalesce("rentals", F.lit(0)).alias("weight")
     )
     pairs = sets_sharing_items(materialize(parts), needed=lambda _size: F.lit(min_films), widespread=32)
-    return pairs.select("set_a", "set_b", "shared", "weight").toDF("actor_id_a", "actor_id_b", "shared_films", "rentals")
+    return pairs.drop("size_a", "size_b").toDF("actor_id_a", "actor_id_b", "shared_films", "rentals")
 
 
 def actor_collaboration_groups(spark: SparkSession, source: Source) -> DataFrame:

@@ -10,14 +10,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomreel.functions.money import money_sum
-from roomreel.functions.temporal import seconds_between
+from roomreel.functions.temporal import microseconds_between
 from roomreel.operators.joins import join_skewed
 from roomreel.sources.dataset import Source, read_tables
 
 
-def loan_seconds() -> Column:
+def loan_microseconds() -> Column:
     """A rental's length with its sign; null while it is not returned."""
-    return seconds_between("rental_date", "return_date")
+    return microseconds_between("rental_date", "return_date")
 
 
 def category_links(spark: SparkSession, source: Source) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomreel.functions.temporal import as_hours, month_of
-from roomreel.plans.rentals.building_blocks import loan_seconds, per_category
+from roomreel.plans.rentals.building_blocks import loan_microseconds, per_category
 from roomreel.sources import scratch
 from roomreel.sources.dataset import Source, read_table, read_tables
 from roomreel.sources.tables import publish
@@ -42,7 +42,7 @@ def approx_rental_hours_quantiles(spark: SparkSession, source: Source) -> DataFr
     returned = read_table(spark, source, "rental").where(F.col("return_date").isNotNull())
     quantiles = F.percentile_approx("hours", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
     return (
-        per_category(returned.select("inventory_id", as_hours(loan_seconds()).alias("hours")), source)
+        per_category(returned.select("inventory_id", as_hours(loan_microseconds()).alias("hours")), source)
         .groupBy("category_name")
         .agg(F.count("*").alias("returned"), *(quantiles[index].alias(name) for index, name in enumerate(_QUANTILES)))
     )
@@ -55,7 +55,7 @@ def approx_heavy_renters_and_films(spark: SparkSession, source: Source, one_in:
     reduces to one row per task.
     """
     rental, inventory = read_tables(spark, source, "rental", "inventory")
-    ids = rental.join(inventory, "inventory_id").select(F.col("customer_id").alias("customer"), F.col("film_id").alias("film"))
+    ids = rental.join(inventory, "inventory_id").select("customer_id", "film_id").toDF("customer", "film")
     counts = scratch.save(
         ids.unpivot([], ["customer", "film"], "kind", "id").groupBy("kind", "id").agg(F.count("*").alias("rentals")),
         total=F.sum(F.when(F.col("kind") == "film", F.col("rentals"))),

@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 from roomreel.functions.money import money_or_zero
 from roomreel.functions.temporal import as_hours, month_of
 from roomreel.operators.joins import join_skewed
-from roomreel.plans.rentals.building_blocks import customer_cities, film_categories, loan_seconds, payments_per_rental
+from roomreel.plans.rentals.building_blocks import (
+    customer_cities,
+    film_categories,
+    loan_microseconds,
+    payments_per_rental,
+)
 from roomreel.sources.dataset import Source, read_tables
 from roomreel.sources.exports import require_replaceable
 from roomreel.sources.scratch import new_folder
@@ -18,13 +23,11 @@ def rental_facts(spark: SparkSession, source: Source) -> DataFrame:
     """Every rental once, with its film, categories, city, hours and payments as far as those are known."""
     rental, inventory, film, payment = read_tables(spark, source, "rental", "inventory", "film", "payment")
     films = film.select("film_id", "title").join(film_categories(spark, source), "film_id", "left")
+    copies = join_skewed(inventory, films, "film_id", "left")
+    paid = rental.join(payments_per_rental(payment), "rental_id", "left")
+    located = paid.join(customer_cities(spark, source), "customer_id", "left")
     # Titles are the widest column, so they are joined last and cross the network the fewest times.
-    narrow = (
-        rental.join(payments_per_rental(payment), "rental_id", "left")
-        .join(inventory, "inventory_id", "left")
-        .join(customer_cities(spark, source), "customer_id", "left")
-    )
-    return join_skewed(narrow, films, "film_id", "left").select(
+    return located.join(copies, "inventory_id", "left").select(
         "rental_id",
         "customer_id",
         "rental_date",
@@ -32,7 +35,7 @@ def rental_facts(spark: SparkSession, source: Source) -> DataFrame:
         "title",
         F.coalesce("categories", F.array()).alias("categories"),
         "city",
-        as_hours(loan_seconds()).alias("hours"),
+        as_hours(loan_microseconds()).alias("hours"),
         F.coalesce("payments", F.lit(0)).alias("payments"),
         money_or_zero("paid").alias("paid"),
     )

@@ -8,10 +8,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomreel.functions.money import money_or_zero, money_sum
-from roomreel.functions.temporal import as_hours
+from roomreel.functions.temporal import as_hours, total_microseconds
 from roomreel.operators.ranking import top_ranks
 from roomreel.operators.set_overlap import sets_sharing_items
-from roomreel.plans.rentals.building_blocks import film_categories, loan_seconds, payments_per_rental, rentals_per_film
+from roomreel.plans.rentals.building_blocks import (
+    film_categories,
+    loan_microseconds,
+    payments_per_rental,
+    rentals_per_film,
+)
 from roomreel.sources.dataset import Source, read_table, read_tables
 from roomreel.sources.scratch import materialize
 
@@ -32,6 +37,7 @@ def film_performance(spark: SparkSession, source: Source) -> DataFrame:
     """Every film's copies, rentals, distinct renters, mean loan length, revenue and latest rental."""
     film, inventory, rental, payment = read_tables(spark, source, "film", "inventory", "rental", "payment")
     copies = inventory.groupBy("film_id").agg(F.count("*").alias("copies"))
+    hours = as_hours(total_microseconds(loan_microseconds()))
     demand = (
         rental.join(payments_per_rental(payment), "rental_id", "left")
         .join(inventory, "inventory_id")
@@ -39,7 +45,7 @@ def film_performance(spark: SparkSession, source: Source) -> DataFrame:
         .agg(
             F.count("*").alias("rentals"),
             F.count_distinct("customer_id").alias("renters"),
-            F.try_divide(as_hours(F.sum(loan_seconds())), F.count("return_date")).alias("average_hours"),
+            F.try_divide(hours, F.count("return_date")).alias("average_hours"),
             money_sum("paid").alias("revenue"),
             F.max("rental_date").alias("last_rented"),
         )

@@ -3,7 +3,8 @@
 from roomreel.plans.rentals import reports_sql
 
 RENTAL_REPORT_BATCH = " UNION ALL ".join(
-    f"SELECT '{name}' AS report, count(*) AS row_count, coalesce(sum({measure}), 0)::DOUBLE AS measure_total FROM ({sql})"
+    f"SELECT '{name}' AS report, count(*) AS row_count, coalesce(sum({measure}), 0)::DOUBLE AS measure_total "
+    f"FROM ({sql})"
     for name, measure, sql in (
         ("films_per_category", "film_count", reports_sql.FILMS_PER_CATEGORY),
         ("top_actors_by_rentals", "rentals_count", reports_sql.TOP_ACTORS_BY_RENTALS),

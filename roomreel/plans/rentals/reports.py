@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomreel.functions.money import money_sum
-from roomreel.functions.temporal import as_hours
+from roomreel.functions.temporal import as_hours, total_microseconds
 from roomreel.operators.joins import join_skewed
 from roomreel.operators.ranking import leaders, top_ranks
 from roomreel.plans.rentals.building_blocks import (
     category_links,
     customer_cities,
-    loan_seconds,
+    loan_microseconds,
     payments_per_rental,
     rentals_per_film,
 )
@@ -105,15 +105,17 @@ def top_category_by_hours_per_city(
     """The category with the most rental hours in each city whose name has the given start or part, by city."""
     rental, inventory = read_tables(spark, source, "rental", "inventory")
     is_chosen = F.col("city").startswith(starting_with) | F.col("city").contains(containing)
-    seconds = F.sum("seconds").alias("seconds")
-    per_film = (
+    # Copies find their categories first, which spares the rentals a shuffle by film.
+    copy_links = inventory.join(category_links(spark, source), "film_id")
+    totals = (
         rental.join(customer_cities(spark, source).where(is_chosen), "customer_id")
-        .select("city", "inventory_id", loan_seconds().alias("seconds"))
-        .join(inventory, "inventory_id")
+        .select("city", "inventory_id", loan_microseconds().alias("microseconds"))
+        .join(copy_links, "inventory_id")
+        .groupBy("city", "category_name")
+        .agg(total_microseconds("microseconds").alias("microseconds"))
     )
-    totals = per_film.join(category_links(spark, source), "film_id").groupBy("city", "category_name").agg(seconds)
     return (
-        leaders(totals, "seconds", by=["city"])
-        .select("city", "category_name", as_hours("seconds").alias("category_rental_hours"))
+        leaders(totals, "microseconds", by=["city"])
+        .select("city", "category_name", as_hours("microseconds").alias("category_rental_hours"))
         .orderBy("city", "category_name")
     )

@@ -13,12 +13,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roomreel.functions.money import MONEY_TOTAL, money_or_zero, money_sum
-from roomreel.functions.temporal import as_hours, day_of, in_period, month_of
+from roomreel.functions.temporal import as_hours, day_of, in_period, month_of, total_microseconds
 from roomreel.operators.joins import join_skewed
 from roomreel.plans.rentals.building_blocks import (
     copy_categories,
     customer_cities,
-    loan_seconds,
+    loan_microseconds,
     payments_per_rental,
     per_category,
     unique_payments,
@@ -121,10 +121,14 @@ def city_category_totals(spark: SparkSession, source: Source) -> DataFrame:
     # The null category stands for any category, so that a subtotal meets each rental only once.
     per_customer = (
         paid_rentals.join(copy_categories(spark, source), "inventory_id")
-        .withColumn("seconds", loan_seconds())
+        .withColumn("microseconds", loan_microseconds())
         .withColumn("category_name", F.explode(F.array_append("categories", F.lit(None).cast("string"))))
         .groupBy("customer_id", "category_name")
-        .agg(F.count("*").alias("rentals"), F.sum("seconds").alias("seconds"), money_sum("paid").alias("paid"))
+        .agg(
+            F.count("*").alias("rentals"),
+            total_microseconds("microseconds").alias("microseconds"),
+            money_sum("paid").alias("paid"),
+        )
     )
     has_city, has_category = F.col("city").isNotNull(), F.col("category_name").isNotNull()
     grain = F.when(has_city & has_category, "city_category").when(has_city, "city").when(has_category, "category")
@@ -135,7 +139,7 @@ def city_category_totals(spark: SparkSession, source: Source) -> DataFrame:
         .agg(
             F.sum("rentals").alias("rentals"),
             F.count("*").alias("renters"),
-            as_hours(F.coalesce(F.sum("seconds"), F.lit(0))).alias("hours"),
+            as_hours(F.coalesce(F.sum("microseconds"), F.lit(0))).alias("hours"),
             money_or_zero(F.sum("paid")).alias("revenue"),
         )
         .select(grain.otherwise("all").alias("grain"), "*")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roomreel.functions.temporal import as_hours, first_midnight_from, moment
-from roomreel.operators.intervals import covered_seconds, overlapping_pairs
+from roomreel.operators.intervals import covered_time, overlapping_pairs
 from roomreel.plans.rentals.building_blocks import category_calendar, per_category
 from roomreel.sources.dataset import Source, read_table, read_tables
 
@@ -42,7 +42,7 @@ def overlapping_rentals(spark: SparkSession, source: Source, as_of: date = date(
         F.col("id_a").alias("rental_id_a"),
         F.col("id_b").alias("rental_id_b"),
         "inventory_id",
-        as_hours("seconds").alias("overlap_hours"),
+        as_hours("microseconds").alias("overlap_hours"),
     )
 
 
@@ -92,8 +92,8 @@ def film_stock_utilisation(spark: SparkSession, source: Source, year: int = 2025
         )
     )
     return (
-        inventory.join(covered_seconds(loans, "inventory_id", "rental_id"), "inventory_id", "left")
+        inventory.join(covered_time(loans, "inventory_id", "rental_id"), "inventory_id", "left")
         .groupBy("film_id")
-        .agg(F.count("*").alias("copies"), as_hours(F.coalesce(F.sum("seconds"), F.lit(0))).alias("busy_hours"))
+        .agg(F.count("*").alias("copies"), as_hours(F.coalesce(F.sum("microseconds"), F.lit(0))).alias("busy_hours"))
         .withColumn("utilisation", F.col("busy_hours") / (F.col("copies") * (closes - opens).days * 24))
     )

@@ -24,8 +24,13 @@ _DEFAULTS = {
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
 }
 
-# Fixed once a session exists. Recording where each column was made triples the time it takes to build a plan.
-_STARTUP_DEFAULTS = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
+# These can be set only as a session starts.
+_STARTUP_SETTINGS = {
+    # Recording where each column was made takes several calls into the JVM per expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Iterations and micro-batches repeat their plans, which generate more than the hundred classes that Spark keeps.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
 
 
 def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
@@ -43,7 +48,7 @@ def configure(spark: SparkSession) -> SparkSession:
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master and resources come from `settings` or from spark-submit."""
-    builder = SparkSession.builder.appName(app_name).config(map={**_STARTUP_DEFAULTS, **(settings or {})})
+    builder = SparkSession.builder.appName(app_name).config(map={**_STARTUP_SETTINGS, **(settings or {})})
     return configure(builder.getOrCreate())
 
 

@@ -57,11 +57,23 @@ TABLES = {
         ("students", "2025-01-01", [student(20, 2), student(22, 50), student(22, 1), student(23, 60), student(23, 60)]),
         ("rooms", "2025-04-01", [room(50), room("50.0", "Second"), room(1, "Renamed"), room(77, 5), room(True)]),
         ("students", "2025-03-31 23:59:59", [student(" +024 ", 1.0), student(25, 1, sex="m"), student(26, 99), "{}"]),
-        ("rooms", "2025-08-01", [room(60, "x" * 255), room(61, "x" * 256), room(2**31), '{"id": 1, "id": 62, "name": ""}']),
+        (
+            "rooms",
+            "2025-08-01",
+            [room(60, "x" * 255), room(61, "x" * 256), room(2**31), '{"id": 1, "id": 62, "name": ""}'],
+        ),
         ("students", "2025-05-05", [student(30, 1), "7", "{'id': 31}", '{"id": 32, "name": "cut', "[{}]"]),
         ("students", "2025-06-06", [student(33, 1), student(2**31, 1), student(6, 3, "", sex="M")]),
-        ("students", "2025-06-06", [student(20, 2), student(20, 1), student(34, 2, birthday=86400.5), student(2**31, "x")]),
-        ("students", "2025-07-07", [student(4, 2, "Bo", "2002-01-01T10:15+01:00", "M"), '{"ID": 1, "extra": {"a": 1, "a": []}}']),
+        (
+            "students",
+            "2025-06-06",
+            [student(20, 2), student(20, 1), student(34, 2, birthday=86400.5), student(2**31, "x")],
+        ),
+        (
+            "students",
+            "2025-07-07",
+            [student(4, 2, "Bo", "2002-01-01T10:15+01:00", "M"), '{"ID": 1, "extra": {"a": 1, "a": []}}'],
+        ),
         ("wardens", "2025-01-01", [room(90)]),
     ),
     "category": [("kid", "Children"), ("tot", "Children"), ("kdl", "children"), ("noi", "Néo"), ("sil", "Silent")],
@@ -74,10 +86,32 @@ TABLES = {
         (6, "Unstocked", ["tot"]),
     ],
     "actor": [(1, "Al", "Same"), (2, "Al", "Same"), (3, "Éva", "Z"), (4, "al", "Idle"), (5, "Zed", "Apart")],
-    "film_actor": [(1, 1), (1, 1), (2, 1), (3, 1), (1, 2), (2, 2), (3, 2), (9, 2), (3, 6), (9, 6), (5, 5), (9, 5), (1, 99)],
+    "film_actor": [
+        (1, 1),
+        (1, 1),
+        (2, 1),
+        (3, 1),
+        (1, 2),
+        (2, 2),
+        (3, 2),
+        (9, 2),
+        (3, 6),
+        (9, 6),
+        (5, 5),
+        (9, 5),
+        (1, 99),
+    ],
     "inventory": [(1, 1), (2, 1), (3, 2), (4, 3), (5, 5), (6, 99), (7, 4), (8, 2)],
     "city": [(1, "Avon"), (2, "Avon"), (3, "b-c"), (4, " Avon"), (5, "d–e"), (6, "Ample")],
-    "rental_customer": [(1, 1, 1, 1), (2, 1, 1, 0), (3, 2, 2, None), (4, 3, 3, 2), (5, 4, 99, 0), (6, 5, 5, 1), (7, 6, 4, 0)],
+    "rental_customer": [
+        (1, 1, 1, 1),
+        (2, 1, 1, 0),
+        (3, 2, 2, None),
+        (4, 3, 3, 2),
+        (5, 4, 99, 0),
+        (6, 5, 5, 1),
+        (7, 6, 4, 0),
+    ],
     "rental": [
         rental(1, 1, 1, "2023-12-01", None),
         rental(2, 1, 2, "2024-03-10 01:30", "2024-03-10 03:30:00.000001"),

@@ -12,11 +12,15 @@ def spark_session():
     return build_session(
         "roomreel tests",
         {
-            "spark.master": "local[*]",
+            # As on a cluster, a failed task is tried again.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
+            # The tests run thousands of very short jobs, for which compiling and describing plans is the main cost.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.sql.ui.explainMode": "simple",
             # No result may depend on the zone, so the tests use one with an offset and daylight saving.
             "spark.sql.session.timeZone": "America/New_York",
         },

@@ -11,6 +11,10 @@ from tests.awkward_rows import TABLES, room, student
 from tests.support import exported_json, exported_parts, ordered, stored_rows, write_rows
 
 
+def run(*words):
+    return cli.main([str(word) for word in words], environment={})
+
+
 def deliver(folder, **arrays):
     for name, payloads in arrays.items():
         (folder / f"{name}.json").write_text(f"[{','.join(payloads)}]")
@@ -21,7 +25,12 @@ def deliver(folder, **arrays):
 def test_a_flag_overrides_the_environment_which_overrides_the_default():
     environment = {"STUDENTS_FILE_PATH": "s.json", "ROOMS_FILE_PATH": "r.json", "EXPORT_PATH": "exports"}
     options = cli.housing_options(["--rooms", "other.json"], environment)
-    assert (options.students, options.rooms, options.output, options.format_name) == ("s.json", "other.json", "exports", "json")
+    assert (options.students, options.rooms, options.output, options.format_name) == (
+        "s.json",
+        "other.json",
+        "exports",
+        "json",
+    )
 
 
 @pytest.mark.parametrize(
@@ -55,17 +64,23 @@ def test_the_housing_job_keeps_its_tables_and_earlier_exports_between_runs(spark
     assert [(path[-15:], faults) for path, faults in ordered(store.quarantine.read().select("path", "faults"))][1:] == [
         ("students_a.json", ["room:unknown"])
     ]
-    assert [(row.path[-15:], row.cause) for row in store.refused_files.read().collect()] == [("students_c.json", "unreadable")]
+    assert [(row.path[-15:], row.cause) for row in store.refused_files.read().collect()] == [
+        ("students_c.json", "unreadable")
+    ]
 
     deliver(tmp_path, students_0=[student(2, 2), student(5, 2)])
     assert cli.main(arguments, environment={"EXPORT_DATA_FORMAT": "xml"}) == 0
-    items = [item for part in exported_parts(output / "room_student_counts.xml") for item in ElementTree.fromstring(part)]
+    items = [
+        item for part in exported_parts(output / "room_student_counts.xml") for item in ElementTree.fromstring(part)
+    ]
     assert [[child.text for child in item] for item in items] == [["1", "One", "2"], ["2", "Two", "1"]]
     assert exported_json(output / "rooms_lowest_average_age.json") == [
         {"id": 1, "name": "One", "average_age": 23.5},
         {"id": 2, "name": "Two", "average_age": None},
     ]
-    assert exported_json(output / "rooms_largest_age_difference.json") == [{"id": 1, "name": "One", "age_difference": 3.0}]
+    assert exported_json(output / "rooms_largest_age_difference.json") == [
+        {"id": 1, "name": "One", "age_difference": 3.0}
+    ]
     assert exported_json(output / "rooms_with_mixed_sexes.json") == [{"id": 1, "name": "One"}]
 
 
@@ -79,26 +94,26 @@ def test_the_housing_job_finishes_its_work_and_then_fails_on_a_refusal_or_a_bad_
 
 def test_a_failing_rental_report_does_not_stop_the_others(spark, awkward, tmp_path, monkeypatch):
     monkeypatch.setattr(reports, "payments_per_rental", lambda payment: payment.select("absent"))
-    assert cli.main(["rental-reports", "--input", awkward, "--output", str(tmp_path), "--format", "XML"], environment={}) == 1
+    assert run("rental-reports", "--input", awkward, "--output", tmp_path, "--format", "XML") == 1
     exported = {path.name for path in tmp_path.iterdir()}
     assert len(exported) == 6 and "top_category_by_revenue.XML" not in exported
 
 
 def test_reports_builds_and_streams_run_by_name(spark, awkward, tmp_path):
-    assert cli.main(["report", "films_not_in_inventory", "--input", awkward, "--output", str(tmp_path)], {}) == 0
+    assert run("report", "films_not_in_inventory", "--input", awkward, "--output", tmp_path) == 0
     assert exported_json(tmp_path / "films_not_in_inventory.json") == [{"film_id": 6, "title": "Unstocked"}]
 
-    assert cli.main(["build", "orphan_student_records", "--input", awkward, "--folder", str(tmp_path / "orphans")], {}) == 0
+    assert run("build", "orphan_student_records", "--input", awkward, "--folder", tmp_path / "orphans") == 0
     assert sorted(row["id"] for row in stored_rows(tmp_path / "orphans")) == [26, 27]
 
     write_rows(tmp_path / "landing" / "payment" / "1.parquet", "payment", TABLES["payment"])
-    assert cli.main(["stream", "hourly_takings", "--landing", str(tmp_path / "landing"), "--folder", str(tmp_path)], {}) == 0
+    assert run("stream", "hourly_takings", "--landing", tmp_path / "landing", "--folder", tmp_path) == 0
     assert sum(row["payments"] for row in stored_rows(tmp_path / "totals")) == 10
 
 
 def test_a_setting_reaches_the_reports_that_have_it(spark, awkward, tmp_path):
     command = "report rooms_lowest_average_age rooms_with_mixed_sexes --set count=2 --set as_of=2040-06-15"
-    assert cli.main([*command.split(), "--input", awkward, "--output", str(tmp_path)], {}) == 0
+    assert run(*command.split(), "--input", awkward, "--output", tmp_path) == 0
     youngest = exported_json(tmp_path / "rooms_lowest_average_age.json")
     assert [(row["id"], row["average_age"]) for row in youngest] == [(-7, -7959), (4, 10)]
 

@@ -55,9 +55,13 @@ def test_partitions_without_rows_leave_only_valid_documents(spark, tmp_path, for
 
 
 def test_any_column_name_and_nested_values_survive_in_json(spark, tmp_path):
-    rows = spark.sql("SELECT 1 AS `a.b`, 2 AS `x y`, 3 AS `x y`, array('p', NULL) AS `\"list\"`, INTERVAL 2 DAYS AS span")
+    rows = spark.sql(
+        "SELECT 1 AS `a.b`, 2 AS `x y`, 3 AS `x y`, array('p', NULL) AS `\"list\"`, INTERVAL 2 DAYS AS span"
+    )
     export(rows, str(tmp_path / "odd.json"), "json")
-    assert exported_json(tmp_path / "odd.json") == [{"a.b": 1, "x y": 3, '"list"': ["p", None], "span": "INTERVAL '2' DAY"}]
+    assert exported_json(tmp_path / "odd.json") == [
+        {"a.b": 1, "x y": 3, '"list"': ["p", None], "span": "INTERVAL '2' DAY"}
+    ]
 
 
 def test_an_export_replaces_an_earlier_one_but_nothing_else(spark, tmp_path):

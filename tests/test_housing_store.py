@@ -14,7 +14,8 @@ from tests.support import ordered, settings, tables, tuples
 
 
 def records(spark, *files):
-    return tables(spark, intake_records=intake(*((entity, "2025-01-01", payloads) for entity, payloads in files)))["intake_records"]
+    rows = intake(*((entity, "2025-01-01", payloads) for entity, payloads in files))
+    return tables(spark, intake_records=rows)["intake_records"]
 
 
 def test_a_load_equals_inserting_one_by_one(spark, tmp_path):
@@ -76,7 +77,11 @@ def test_the_strict_policy_refuses_whole_files_and_says_why(spark, tmp_path):
     files = [("students", [student(10 + number, 1), payload]) for number, payload in enumerate(fatal)]
     store.load(records(spark, ("rooms", [room(1)]), ("students", [student(1, 1), "{}"]), *files), "one", Policy.FAIL)
     assert tuples(store.students.read().select("id")) == [(1,)]
-    assert ordered(store.refused_files.read().select("file_id", "cause")) == [(3, "not_object"), (4, "id:limit"), (5, "room:unknown")]
+    assert ordered(store.refused_files.read().select("file_id", "cause")) == [
+        (3, "not_object"),
+        (4, "id:limit"),
+        (5, "room:unknown"),
+    ]
 
 
 @pytest.mark.parametrize("load", [loads.load_students, loads.upsert_students_latest])
@@ -86,7 +91,9 @@ def test_loading_the_same_records_again_changes_no_student(spark, awkward, tmp_p
 
 
 def test_a_crash_just_before_the_students_are_stored_loses_and_repeats_nothing(spark, tmp_path, monkeypatch):
-    HousingStore(spark, str(tmp_path)).load(records(spark, ("students", [student(1, 1), student(2, 2)])), "1", Policy.HOLD)
+    HousingStore(spark, str(tmp_path)).load(
+        records(spark, ("students", [student(1, 1), student(2, 2)])), "1", Policy.HOLD
+    )
     second = records(spark, ("rooms", [room(1)] * 2), ("students", ["7"]))
 
     def crash(*_):
@@ -112,7 +119,11 @@ def test_organised_files_hold_consecutive_ranges_and_a_large_room_spans_several(
         assert organise_by_room(store.students) and organise_by_room(store.students)
 
     parts = [pq.read_table(part).to_pylist() for part in sorted(max((tmp_path / "students").iterdir()).glob("part-*"))]
-    keys = [(row["room"] is not None, row["room"], row["birthday"] is None, row["birthday"], row["id"]) for part in parts for row in part]
+    keys = [
+        (row["room"] is not None, row["room"], row["birthday"] is None, row["birthday"], row["id"])
+        for part in parts
+        for row in part
+    ]
     assert keys == sorted(keys)
     assert max(map(len, parts)) < len(before) / 12
     assert ordered(store.students.read()) == before

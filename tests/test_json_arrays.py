@@ -13,7 +13,8 @@ from tests.support import ordered, settings
 HANDMADE = [
     *[b"[]", b" [ \n ] \n", b"[{}]", b'[{"a":"}"},{"a":"\\"}{"} , {"a":"\\\\"}]\r\n', b'[{"a":[{"b":{}},[]]}]'],
     *[b"", b" ", b"{}", b"[", b"]", b"}", b"[{}", b"[{},]", b"[,{}]", b"[{}{}]", b"[{}]}", b"[{}]]", b"[{}] x", b"[]}"],
-    *[b"[{}][{}]", b"[{}],[{}]", b"[[{}]]", b"[7]", b"[{},7]", b"[null,{}]", b'["{}"]', b"[{'a':1}]", b",{}]", b"[{}[{}]"],
+    *[b"[{}][{}]", b"[{}],[{}]", b",{}]", b"[{}[{}]"],
+    *[b"[[{}]]", b"[7]", b"[{},7]", b"[null,{}]", b'["{}"]', b"[{'a':1}]"],
     *[b'[{"a":"\xff"}]', b"\xef\xbb\xbf[{}]", b'[{"a":"b}]', b'[{"a":NaN}]', b'[{"a":"\\}"}]', b'[{"a":"\n"}]'],
 ]
 
@@ -61,12 +62,16 @@ def test_verdicts_and_elements_equal_pythons_wherever_blocks_are_cut(spark, tmp_
 
     with settings(spark, {"spark.sql.files.maxPartitionBytes": block_bytes, "spark.sql.files.maxPartitionNum": 16}):
         arrays = read_json_arrays(spark, str(folder))
-    found = {file_id: [] if readable else None for file_id, readable in ordered(arrays.files.select("file_id", "readable"))}
+    found = {
+        file_id: [] if readable else None for file_id, readable in ordered(arrays.files.select("file_id", "readable"))
+    }
     for file_id, position, payload in ordered(arrays.elements.select("file_id", "position", "payload")):
         found[file_id].append(json.loads(payload))
         assert position == len(found[file_id])
         assert payload.encode() in contents[file_id - 1]
-    assert dict(zip(contents, found.values(), strict=True)) == {content: parsed_by_python(content) for content in contents}
+    assert dict(zip(contents, found.values(), strict=True)) == {
+        content: parsed_by_python(content) for content in contents
+    }
 
 
 def test_an_element_beyond_the_limit_makes_only_its_file_unreadable(spark, tmp_path, monkeypatch):

@@ -50,10 +50,14 @@ def test_recommendations_are_new_complete_and_beat_popularity(spark, folder, sup
         assert scores == sorted(scores, reverse=True) and all(map(math.isfinite, scores))
 
     if folder == supplied:
-        later = {c: films for c, films in films_by_customer(folder, "rental_date >= '2025-10-01'").items() if c in history}
+        later = {
+            c: films for c, films in films_by_customer(folder, "rental_date >= '2025-10-01'").items() if c in history
+        }
         chart = sorted(audiences, key=lambda film: (-audiences[film], film))
         hits = np.mean([bool(films & offered[c]) for c, films in later.items()])
-        popular = np.mean([bool(films & set([f for f in chart if f not in history[c]][:10])) for c, films in later.items()])
+        popular = np.mean(
+            [bool(films & set([f for f in chart if f not in history[c]][:10])) for c, films in later.items()]
+        )
         assert hits > 1.25 * popular
         assert stored_rows(tmp_path / "quality") == [
             pytest.approx({"returning_customers": len(later), "hit_share": hits, "popularity_hit_share": popular})
@@ -83,7 +87,8 @@ def test_a_customers_own_label_does_not_reach_their_score(spark, supplied):
 
 def test_predicted_loan_lengths_beat_the_median(spark, folder, supplied):
     predicted = ordered(predict_rental_hours(spark, folder))
-    actual = ordered(run_sql(f"SELECT rental_id, {LOAN_MICROSECONDS} / 3.6e9 FROM rental WHERE rental_date >= '2025-07-01'", folder))
+    sql = f"SELECT rental_id, {LOAN_MICROSECONDS} / 3.6e9 FROM rental WHERE rental_date >= '2025-07-01'"
+    actual = ordered(run_sql(sql, folder))
     assert [row[:2] for row in predicted] == actual
     assert all(0 < hours < math.inf for *_, hours in predicted)
     if folder == supplied:
@@ -120,7 +125,10 @@ def test_segments_are_tight_and_distances_exact(spark, folder, supplied, tmp_pat
 
 
 def test_the_demand_forecast_beats_repeating_last_week(spark, folder, supplied):
-    sql = f"SELECT category_name, rental_date::DATE, count(*) FROM {FILM_RENTALS} JOIN {FILM_CATEGORIES} USING (film_id) GROUP BY ALL"
+    sql = f"""
+        SELECT category_name, rental_date::DATE, count(*)
+        FROM {FILM_RENTALS} JOIN {FILM_CATEGORIES} USING (film_id) GROUP BY ALL
+    """
     counts = Counter({(name, day): count for name, day, count in tuples(run_sql(sql, folder))})
     days = [date(2025, 12, day) for day in range(1, 29)]
     names = ordered(run_sql("SELECT DISTINCT name FROM category", folder))
@@ -128,7 +136,9 @@ def test_the_demand_forecast_beats_repeating_last_week(spark, folder, supplied):
     assert [row[:3] for row in found] == [(name, day, counts[name, day]) for (name,) in names for day in days]
     assert all(0 <= forecast < math.inf for *_, forecast in found)
     if folder == supplied:
-        repeated = sum(abs(actual - counts[name, date(2025, 11, 24) + timedelta(day.weekday())]) for name, day, actual, _ in found)
+        repeated = sum(
+            abs(actual - counts[name, date(2025, 11, 24) + timedelta(day.weekday())]) for name, day, actual, _ in found
+        )
         assert sum(abs(actual - forecast) for *_, actual, forecast in found) < 0.85 * repeated
 
 
@@ -139,7 +149,9 @@ def test_the_demand_forecast_beats_repeating_last_week(spark, folder, supplied):
         (forecast_category_demand, lambda rental: rental.where("rental_date < '2025-12-01'"), "actual"),
         (
             predict_rental_hours,
-            lambda rental: rental.withColumn("return_date", F.expr("if(return_date < '2025-07-01', return_date, NULL)")),
+            lambda rental: rental.withColumn(
+                "return_date", F.expr("if(return_date < '2025-07-01', return_date, NULL)")
+            ),
             "actual_hours",
         ),
     ],

@@ -28,7 +28,10 @@ def chains(tmp_path_factory):
         tmp_path_factory.mktemp("chains"),
         actor=[(id, "", "") for id in ids],
         film_actor=chain + far_chain + crowd,
-        students=[(id, name, datetime(2000, 1, 1 + (turn < 60), turn % 24), None, None) for turn, (id, name) in enumerate(zip(ids, names))],
+        students=[
+            (id, name, datetime(2000, 1, 1 + (turn < 60), turn % 24), None, None)
+            for turn, (id, name) in enumerate(zip(ids, names))
+        ],
     )
 
 
@@ -57,7 +60,9 @@ def components(neighbours):
 
 def costars(folder):
     neighbours = {id: set() for (id,) in tuples(run_sql("SELECT actor_id FROM actor", folder))}
-    for a, b in tuples(run_sql("SELECT a.actor_id, b.actor_id FROM film_actor a JOIN film_actor b USING (film_id)", folder)):
+    for a, b in tuples(
+        run_sql("SELECT a.actor_id, b.actor_id FROM film_actor a JOIN film_actor b USING (film_id)", folder)
+    ):
         if a in neighbours and b in neighbours:
             neighbours[a].add(b)
     return neighbours

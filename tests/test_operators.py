@@ -14,6 +14,8 @@ from roomreel.operators.ranges import explode_range
 from roomreel.operators.set_overlap import sets_sharing_items
 from tests.support import frame, ordered
 
+MINUTE = 60_000_000
+
 
 def skewed_key(generator, keys=12):
     return 0 if generator.random() < 0.4 else generator.randrange(keys)
@@ -45,9 +47,19 @@ def test_ranges_of_any_length(spark):
 
 
 def test_leaders_keep_all_ties_and_null_ranks_first(spark):
-    rows = frame(spark, "id int, team string, points int", [(1, "a", None), (2, "a", None), (3, "a", 9), (4, None, 5), (5, None, 5), (6, None, 4), (7, None, 3)])
+    rows = frame(
+        spark,
+        "id int, team string, points int",
+        [(1, "a", None), (2, "a", None), (3, "a", 9), (4, None, 5), (5, None, 5), (6, None, 4), (7, None, 3)],
+    )
     assert ordered(ranking.leaders(rows, "points", by=["team"]).select("id")) == [(1,), (2,), (4,), (5,)]
-    assert ordered(ranking.top_ranks(rows, "points", 3).select("id", "rank")) == [(1, 1), (2, 1), (3, 2), (4, 3), (5, 3)]
+    assert ordered(ranking.top_ranks(rows, "points", 3).select("id", "rank")) == [
+        (1, 1),
+        (2, 1),
+        (3, 2),
+        (4, 3),
+        (5, 3),
+    ]
     per_team = ranking.top_ranks(rows, "points", 2, by=["team"])
     assert ordered(per_team.select("id", "rank")) == [(1, 1), (2, 1), (3, 2), (4, 1), (5, 1), (6, 2)]
 
@@ -55,17 +67,27 @@ def test_leaders_keep_all_ties_and_null_ranks_first(spark):
 def test_overlaps_and_covered_time(spark, any_group_size):
     generator = random.Random(2)
     starts = [(skewed_key(generator), generator.randrange(60)) for _ in range(120)]
-    spans = [(id, key, start, start + generator.choice([-2, 0, 1, 1, 2, 3, 25])) for id, (key, start) in enumerate(starts)]
-    rows = frame(spark, "id int, key int, start timestamp_ntz, end timestamp_ntz", [(i, k, minute(s), minute(e)) for i, k, s, e in spans])
+    spans = [
+        (id, key, start, start + generator.choice([-2, 0, 1, 1, 2, 3, 25])) for id, (key, start) in enumerate(starts)
+    ]
+    rows = frame(
+        spark,
+        "id int, key int, start timestamp_ntz, end timestamp_ntz",
+        [(i, k, minute(s), minute(e)) for i, k, s, e in spans],
+    )
 
     minutes = [(id, key, set(range(start, end))) for id, key, start, end in spans]
-    pairs = [(k, a, b, 60 * len(x & y)) for (a, k, x), (b, other, y) in combinations(minutes, 2) if k == other and x & y]
+    pairs = [
+        (k, a, b, MINUTE * len(x & y)) for (a, k, x), (b, other, y) in combinations(minutes, 2) if k == other and x & y
+    ]
     assert ordered(intervals.overlapping_pairs(rows, "key", "id")) == sorted(pairs)
 
     covered = defaultdict(set)
     for _, key, busy in minutes:
         covered[key] |= busy
-    assert dict(ordered(intervals.covered_seconds(rows, "key", "id"))) == {key: 60 * len(busy) for key, busy in covered.items() if busy}
+    assert dict(ordered(intervals.covered_time(rows, "key", "id"))) == {
+        key: MINUTE * len(busy) for key, busy in covered.items() if busy
+    }
 
 
 def test_sessions(spark):
@@ -79,7 +101,11 @@ def test_sessions(spark):
         else:
             expected.append([key, start, end, 1])
 
-    rows = frame(spark, "key int, start timestamp_ntz, end timestamp_ntz, events int", [(k, minute(s), minute(e), 1) for k, s, e in spans])
+    rows = frame(
+        spark,
+        "key int, start timestamp_ntz, end timestamp_ntz, events int",
+        [(k, minute(s), minute(e), 1) for k, s, e in spans],
+    )
     assert ordered(intervals.sessions(rows, "key", 30)) == [(k, minute(s), minute(e), n) for k, s, e, n in expected]
 
 
@@ -87,7 +113,11 @@ def test_sessions(spark):
 def test_sets_sharing_items(spark, widespread, tile):
     generator = random.Random(4)
     sets = [{item for item in range(40) if generator.random() < 1.5 / (item + 1.5) + 0.03} for _ in range(70)]
-    members = frame(spark, "set int, item int, weight int", [(id, item, item * item) for id, items in enumerate(sets) for item in items])
+    members = frame(
+        spark,
+        "set int, item int, weight int",
+        [(id, item, item * item) for id, items in enumerate(sets) for item in items],
+    )
     expected = [
         (a, b, len(x), len(y), len(x & y), sum(item * item for item in x & y))
         for (a, x), (b, y) in combinations(enumerate(sets), 2)

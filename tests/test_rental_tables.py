@@ -58,7 +58,9 @@ def test_a_sample_has_a_tenth_of_each_city_with_whole_histories(spark, folder, a
 
 def test_a_sample_depends_on_its_seed_and_not_on_row_order(spark, supplied):
     source = opened(spark, supplied)
-    shuffled = source | {"rental_customer": source["rental_customer"].repartition(5).sortWithinPartitions(F.desc("customer_id"))}
+    shuffled = source | {
+        "rental_customer": source["rental_customer"].repartition(5).sortWithinPartitions(F.desc("customer_id"))
+    }
     sample = ordered(sample_customer_histories(spark, source, seed=1))
     assert ordered(sample_customer_histories(spark, shuffled, seed=1)) == sample
     assert ordered(sample_customer_histories(spark, source, seed=2)) != sample
@@ -70,7 +72,9 @@ def test_estimated_renters_are_close(spark, folder):
         FROM (SELECT *, strftime(rental_date, '%Y-%m') AS month FROM {CATEGORY_RENTALS})
         GROUP BY category_name, ROLLUP (month)
     """
-    for found, true in zip(ordered(estimates.approx_renters_per_category(spark, folder)), ordered(run_sql(exact, folder)), strict=True):
+    for found, true in zip(
+        ordered(estimates.approx_renters_per_category(spark, folder)), ordered(run_sql(exact, folder)), strict=True
+    ):
         assert found[:3] == true[:3] and abs(found[3] - true[3]) <= max(3, 0.05 * true[3])
 
 
@@ -83,7 +87,9 @@ def test_estimated_quantiles_are_close_in_rank(spark, folder):
     for (name, returned, *quantiles), (true_name, hours) in zip(found, ordered(run_sql(exact, folder)), strict=True):
         assert (name, returned) == (true_name, len(hours)) and quantiles == sorted(quantiles)
         for share, estimate in zip((0.5, 0.9, 0.99), quantiles, strict=True):
-            low, high = max(1, math.floor((share - 0.005) * returned)), min(returned, math.ceil((share + 0.005) * returned))
+            low, high = max(1, math.floor((share - 0.005) * returned)), min(
+                returned, math.ceil((share + 0.005) * returned)
+            )
             assert hours[low - 1] <= estimate <= hours[high - 1]
 
 

@@ -70,7 +70,11 @@ def test_a_batch_that_is_replayed_after_a_crash_counts_once(spark, request, tmp_
 
 def test_a_late_rental_joins_two_visits(spark, tmp_path):
     job = CustomerVisits(spark, str(tmp_path / "landing"), str(tmp_path / "job"))
-    land(tmp_path / "landing", "rental", [rental(1, 1, 1, "2025-01-01 10:00", None), rental(2, 1, 1, "2025-01-01 11:00", None)])
+    land(
+        tmp_path / "landing",
+        "rental",
+        [rental(1, 1, 1, "2025-01-01 10:00", None), rental(2, 1, 1, "2025-01-01 11:00", None)],
+    )
     job.catch_up()
     assert job.result().count() == 2
     land(tmp_path / "landing", "rental", [rental(3, 1, 1, "2025-01-01 10:30", None)])

@@ -1,15 +1,15 @@
 import random
 from datetime import date, datetime, timedelta
-from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from roomreel.functions.temporal import age_in_years, hour_of, seconds_between, timestamp_text
+from roomreel.functions.temporal import age_in_years, hour_of, microseconds_between, timestamp_text
 from tests.support import at, frame, tuples
 
 
 def complete_years(earlier, later):
-    return later.year - earlier.year - ((later.month, later.day, later.time()) < (earlier.month, earlier.day, earlier.time()))
+    before_anniversary = (later.month, later.day, later.time()) < (earlier.month, earlier.day, earlier.time())
+    return later.year - earlier.year - before_anniversary
 
 
 def test_ages_around_anniversaries_and_leap_days(spark):
@@ -32,5 +32,7 @@ def test_an_unknown_birthday_has_no_age(spark):
 
 def test_times_that_daylight_saving_skips_are_ordinary(spark):
     rows = frame(spark, "a timestamp_ntz, b timestamp_ntz", [(at("2024-03-10 02:30:00.25"), at("2024-03-10 01:30"))])
-    found = rows.select(seconds_between("a", "b"), hour_of("a"), timestamp_text("a", "T"), timestamp_text("b", " "))
-    assert tuples(found) == [(Decimal("-3600.25"), at("2024-03-10 02:00"), "2024-03-10T02:30:00.250000", "2024-03-10 01:30:00")]
+    found = rows.select(microseconds_between("a", "b"), hour_of("a"), timestamp_text("a", "T"), timestamp_text("b", " "))
+    assert tuples(found) == [
+        (-3_600_250_000, at("2024-03-10 02:00"), "2024-03-10T02:30:00.250000", "2024-03-10 01:30:00")
+    ]

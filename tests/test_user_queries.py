@@ -18,12 +18,19 @@ def session(spark, awkward):
 
 
 def as_floats(rows):
-    return [tuple(round(float(value), 6) if isinstance(value, Decimal | float) else value for value in row) for row in rows]
+    return [
+        tuple(round(float(value), 6) if isinstance(value, Decimal | float) else value for value in row) for row in rows
+    ]
 
 
 def test_a_query_file_is_split_at_its_markers():
     text = "SELECT 0\n-- @a\nfirst\n  -- @ b \r\n\n-- @c\n-- note\nSELECT 1; -- @no\n-- @a\r\nsecond\r\n-- @last"
-    assert list(split_named_queries(text).items()) == [("a", "second"), ("b", ""), ("c", "-- note\nSELECT 1; -- @no"), ("last", "")]
+    assert list(split_named_queries(text).items()) == [
+        ("a", "second"),
+        ("b", ""),
+        ("c", "-- note\nSELECT 1; -- @no"),
+        ("last", ""),
+    ]
 
 
 @pytest.mark.parametrize(
@@ -33,13 +40,20 @@ def test_a_query_file_is_split_at_its_markers():
         ("SELECT room FROM students ORDER BY (room + 1) desc LIMIT 1; -- the end", None),
         ("SELECT room FROM students ORDER BY room DESC NULLS LAST OFFSET 10", -7),
         ("SELECT id FROM students ORDER BY coalesce(sex, NULL) DESC, birthday, id", 12),
-        ("SELECT id FROM (SELECT id, DENSE_RANK() OVER (ORDER BY birthday DESC) r FROM students) s WHERE r = 1 ORDER BY 1", 6),
+        (
+            "SELECT id FROM (SELECT id, DENSE_RANK() OVER (ORDER BY birthday DESC) r FROM students) s "
+            "WHERE r = 1 ORDER BY 1",
+            6,
+        ),
         ("SELECT max(id) OVER (ORDER BY room ROWS UNBOUNDED PRECEDING) FROM students ORDER BY room", 11),
         ("SELECT room AS rows FROM students ORDER BY rows DESC", None),
         ("SELECT EXTRACT(YEAR FROM AGE(CURRENT_DATE, birthday)) FROM students WHERE id = 4", 23),
         ("SELECT date_part('month', age(birthday)) FROM students WHERE id = 4", 11),
         ("SELECT extract(year from age(birthday)) FROM students WHERE id = 7", -4),
-        ("SELECT EXTRACT(EPOCH FROM (MIN(birthday) - MAX(birthday))) / 3600 FROM students WHERE room = 2", Decimal("-9.25")),
+        (
+            "SELECT EXTRACT(EPOCH FROM (MIN(birthday) - MAX(birthday))) / 3600 FROM students WHERE room = 2",
+            Decimal("-9.25"),
+        ),
         (r"SELECT 'it''s \n -- ORDER BY (age(x); %s'", r"it's \n -- ORDER BY (age(x); %s"),
         ('SELECT "odd "" name" FROM (SELECT 1.5e1 AS "odd "" name") /* ( */', 15.0),
         ("SELECT 2.5::numeric + CAST('1' AS int8) + 0.25::numeric(3, 1)", Decimal("3.8")),
@@ -62,7 +76,9 @@ def test_postgres_spellings_keep_their_meaning(session, query, expected):
     assert tuples(session.query(query))[0] == (expected,)
 
 
-@pytest.mark.parametrize("text", ["DROP VIEW rooms", "SELECT 1; DROP VIEW rooms", "SELECT 1) UNION (SELECT 2", "SELECT (1", ";"])
+@pytest.mark.parametrize(
+    "text", ["DROP VIEW rooms", "SELECT 1; DROP VIEW rooms", "SELECT 1) UNION (SELECT 2", "SELECT (1", ";"]
+)
 def test_only_a_single_query_is_run(session, text):
     with pytest.raises((AnalysisException, ValueError)):
         session.query(text)
@@ -70,7 +86,9 @@ def test_only_a_single_query_is_run(session, text):
 
 
 def test_parameters_are_typed_values(session):
-    by_position = session.query("SELECT id FROM students WHERE birthday = %s AND id %% 2 = %s", [at("2002-01-01 09:15"), 0])
+    by_position = session.query(
+        "SELECT id FROM students WHERE birthday = %s AND id %% 2 = %s", [at("2002-01-01 09:15"), 0]
+    )
     assert tuples(by_position) == [(4,)]
     assert session.query("SELECT id FROM students WHERE sex = %(sex)s", {"sex": "M' OR ''=''"}).count() == 0
     with pytest.raises(AnalysisException, match="born_before"):
@@ -121,7 +139,8 @@ def test_failing_queries_are_recorded_and_leave_earlier_exports_alone(session, t
     query_file.write_text("-- @ratio\nSELECT 1 AS ratio")
     run_query_file(session, str(query_file), str(output), "Json")
     query_file.write_text(
-        "-- @typo\nSELEC 1\n-- @ratio\nSELECT 1 / (id - 1) FROM rooms\n-- @../escape\nSELECT 1\n-- @fine\nSELECT * FROM rooms"
+        "-- @typo\nSELEC 1\n-- @ratio\nSELECT 1 / (id - 1) FROM rooms\n"
+        "-- @../escape\nSELECT 1\n-- @fine\nSELECT * FROM rooms"
     )
     run = run_query_file(session, str(query_file), str(output), "Json")
 
@@ -139,7 +158,11 @@ def test_a_folder_of_plain_sql_files_is_a_batch_too(spark, tmp_path):
     (tmp_path / "a_report.sql").write_text("-- a note\nSELECT 0;\n")
     (tmp_path / "notes.txt").write_text("no query")
     queries = read_named_queries(spark, str(tmp_path))
-    assert list(queries.items()) == [("a_report", "-- a note\nSELECT 0;"), ("first", "SELECT 1"), ("second", "SELECT 2")]
+    assert list(queries.items()) == [
+        ("a_report", "-- a note\nSELECT 0;"),
+        ("first", "SELECT 1"),
+        ("second", "SELECT 2"),
+    ]
 
 
 def test_a_missing_query_file_is_a_warning_and_an_empty_batch(spark, awkward, tmp_path, caplog):

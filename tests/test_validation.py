@@ -24,7 +24,9 @@ INTEGERS = {
 
 TIMESTAMPS = {
     **dict.fromkeys(['"2011-08-22"', '"2011-08-22T00:00"', '"2011-08-22 00:00:00.000"'], at("2011-08-22")),
-    **dict.fromkeys(['"2011-08-22T00:00Z"', '"2011-08-22T05:45+05:45"', '"2011-08-21 20:30:00-0330"'], at("2011-08-22")),
+    **dict.fromkeys(
+        ['"2011-08-22T00:00Z"', '"2011-08-22T05:45+05:45"', '"2011-08-21 20:30:00-0330"'], at("2011-08-22")
+    ),
     **dict.fromkeys(["1313971200", "1313971200000", '"+1313971200.0"', "1.3139712e9"], at("2011-08-22")),
     '"2011-08-22T00:00-00:30"': at("2011-08-22 00:30"),
     '"2011-08-22T10:00:00.9999999999999"': at("2011-08-22 10:00:00.999999"),
@@ -38,7 +40,9 @@ TIMESTAMPS = {
     "20000000000.5": at("1970-08-20 11:33:20.0005"),
     "-20000000001": at("1969-05-14 12:26:39.999"),
     "253402300799999": at("9999-12-31 23:59:59.999"),
-    **dict.fromkeys(["253402300800000", "-62135596800001", "999999999999999", "1e18", "1e400", "true", "[1]"], "invalid"),
+    **dict.fromkeys(
+        ["253402300800000", "-62135596800001", "999999999999999", "1e18", "1e400", "true", "[1]"], "invalid"
+    ),
     **dict.fromkeys(['"2011-02-30"', '"2011-8-2"', '"22.08.2011"', '" 2011-08-22"', r'"2011-08-22\n"'], "invalid"),
     **dict.fromkeys(['"2011-08-22T10"', '"2011-08-22T24:00"', '"2011-08-22T10:00:60"', '"2011-08-22Z"'], "invalid"),
     **dict.fromkeys(['"2011-08-22+01:00"', '"2011-08-22T10:00+24:00"', '"2011-08-22T10:00+01"', '""'], "invalid"),
@@ -104,7 +108,9 @@ def test_plain_and_other_records_are_judged_alike_and_as_python_parses_them(spar
         texts.append(text if generator.random() < 0.6 else damaged)
 
     def judged(padding):
-        return ordered(validate(payloads(spark, [text + padding for text in texts]), FIELDS["students"]).drop("payload"))
+        return ordered(
+            validate(payloads(spark, [text + padding for text in texts]), FIELDS["students"]).drop("payload")
+        )
 
     def is_object(text):
         try:
