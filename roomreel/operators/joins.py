@@ -5,9 +5,11 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roomreel.session import shuffle_partitions
+
 
 def join_skewed(
     rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner", nulls_match: bool = False
@@ -28,6 +30,24 @@ def join_skewed(
     return rows.join(lookup.withColumnsRenamed(renamed), conditions, how).drop(*renamed.values())
 
 
+def join_salted(rows: DataFrame, others: DataFrame, key: str, rows_per_salt: int = 1000) -> DataFrame:
+    """An inner join where both sides repeat the key, and `rows` perhaps very often.
+
+    Adaptive execution judges a task by its input and cannot see that the output will be far larger. So the
+    `rows` of a frequent key are dealt into groups of about `rows_per_salt`, and each group gets a copy of `others`.
+    """
+    salts = rows.groupBy(key).agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts")).where(F.col("_salts") > 1)
+    tasks = shuffle_partitions(rows.sparkSession)
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        counted = join_skewed(side, salts, key, "left").fillna({"_salts": 1})
+        return counted.select(*side.columns, salt.alias("_salt")).repartition(tasks, key, "_salt")
+
+    dealt = salted(rows, F.pmod(F.xxhash64(*rows.columns), "_salts"))
+    copied = salted(others, F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
+    return dealt.join(never_broadcast(copied), [key, "_salt"]).drop("_salt")
+
+
 def never_broadcast(rows: DataFrame) -> DataFrame:
     """Have the next join shuffle `rows`, whose size Spark would underestimate because they were exploded."""
     return rows.hint("merge")

@@ -22,15 +22,14 @@ def _order_in_room() -> list[Column]:
 
 
 def organise_by_room(students: Table) -> bool:
-    """Rewrite the table sorted by room, birthday and id, and say whether that worked.
+    """Sort what was loaded by room, birthday and id, and say whether that worked.
 
     Each file then covers a narrow range of rooms, so a lookup skips the others by their Parquet statistics.
     A very large room spans several files, divided by birthday. This only saves time, so a failure is just a
     warning, and readers go on seeing the table as it was.
     """
-    order = [F.asc("room"), *_order_in_room()]
     try:
-        students.replace(students.read().repartitionByRange(*order).sortWithinPartitions(*order))
+        students.sort_files("room", *_order_in_room())
     except Exception as error:
         log.warning("The students could not be organised by room and stay as loaded: %s", error)
         return False

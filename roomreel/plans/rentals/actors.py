@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomreel.operators import graph
-from roomreel.operators.joins import join_skewed
+from roomreel.operators.joins import join_salted, join_skewed
 from roomreel.operators.ranking import first_rows
 from roomreel.operators.set_overlap import sets_sharing_items
 from roomreel.plans.rentals.building_blocks import customer_cities, rentals_per_film
@@ -33,7 +33,7 @@ def top_actors_per_city(spark: SparkSession, source: Source, count: int = 3) ->
         .agg(F.count("*").alias("rentals"))
     )
     casts = _casts_of_known_actors(spark, source).join(film, "film_id", "left_semi")
-    credited = join_skewed(casts, per_film, "film_id")
+    credited = join_salted(casts, per_film, "film_id")
     per_actor = credited.groupBy("city", "actor_id").agg(F.sum("rentals").alias("rentals"))
     return (
         first_rows(per_actor, count, by=["city"], order=[F.desc("rentals"), "actor_id"])

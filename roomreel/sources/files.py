@@ -29,8 +29,9 @@ def is_file(spark: SparkSession, path: str) -> bool:
 
 
 def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files in a folder."""
     file_system, hadoop_path = locate(spark, path)
-    return file_system.getFileStatus(hadoop_path).getLen()
+    return file_system.getContentSummary(hadoop_path).getLength()
 
 
 def _glob(spark: SparkSession, folder: str, pattern: str):

@@ -11,22 +11,28 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Sequence
+from itertools import takewhile
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roomreel.sources import files
 
 _LABEL = r"[\w.-]+"
-_FINISHED_WRITE = re.compile(rf"(.*/(\d+)-(add|all)-({_LABEL})-[0-9a-f]+)/_SUCCESS")
+_FINISHED_WRITE = re.compile(rf"(.*/(\d+)-from(\d+)-({_LABEL})-[0-9a-f]+)/_SUCCESS")
+_SORTED = "sorted-"
+# A sorted write is sorted again only once the writes after it have grown to this share of its size.
+_GROWTH_BEFORE_RESORTING = 0.25
 
 
 class _Write(NamedTuple):
+    """A finished write. It takes the place of the earlier writes that are numbered `replaces_from` or higher."""
+
     folder: str
     number: int
-    holds_all_rows: bool
+    replaces_from: int
     label: str
 
 
@@ -43,6 +49,7 @@ class Table:
         self.path = path
         self.schema = schema
         self.columns = StructType.fromDDL(schema).names
+        self._stored_schema = schema
 
     def labels(self) -> list[str]:
         """The labels of the finished writes, oldest first."""
@@ -53,11 +60,11 @@ class Table:
 
     def read(self, before: str | None = None) -> DataFrame:
         """The current rows, or the rows as they were before the write labelled `before`."""
-        return self._scan(self._current_writes(before), self.schema)
+        return self._scan(self._current_writes(before))
 
     def written_as(self, label: str) -> DataFrame:
         """The rows of one write."""
-        return self._scan([write for write in self._writes() if write.label == label], self.schema)
+        return self._scan([write for write in self._writes() if write.label == label])
 
     def padded(self, rows: DataFrame) -> DataFrame:
         """`rows` with nulls for those of the table's columns that they lack."""
@@ -65,43 +72,57 @@ class Table:
         return rows.withColumns({field.name: F.lit(None).cast(field.dataType) for field in absent})
 
     def append(self, rows: DataFrame, label: str) -> None:
-        self._write(rows.select(*self.columns), label, holds_all_rows=False)
+        self._write(rows.select(*self.columns), label)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make `rows` the whole content. They may be computed from the table itself."""
-        self._write(rows.select(*self.columns), label or unique_label(), holds_all_rows=True)
+        self._write(rows.select(*self.columns), label or unique_label(), replaces_from=1)
+
+    def sort_files(self, *order: Column | str) -> None:
+        """Gather the latest writes into one whose files cover consecutive ranges of `order`.
+
+        Large parts that were sorted before stay as they are, so a small addition never rewrites a large table.
+        """
+        writes = self._current_writes()
+        sizes = [files.size(self.spark, write.folder) for write in writes]
+        for place, write in enumerate(writes):
+            has_grown = sum(sizes[place + 1 :]) > _GROWTH_BEFORE_RESORTING * sizes[place]
+            if has_grown or not write.label.startswith(_SORTED):
+                rows = self._scan(writes[place:]).repartitionByRange(*order).sortWithinPartitions(*order)
+                self._write(rows, _SORTED + unique_label(), replaces_from=write.number)
+                return
 
     def superseded_folders(self) -> list[str]:
-        """The folders that a later replacement has made unnecessary, for the owner to expire."""
+        """The folders that a later write has made unnecessary, for the owner to expire."""
         current = self._current_writes()
-        return [write.folder for write in self._writes() if write.number < current[0].number]
+        return [write.folder for write in self._writes() if write not in current]
 
     def _writes(self) -> list[_Write]:
         matches = map(_FINISHED_WRITE.fullmatch, files.find(self.spark, self.path, "*/_SUCCESS"))
-        writes = [_Write(match[1], int(match[2]), match[3] == "all", match[4]) for match in matches if match]
+        writes = [_Write(match[1], int(match[2]), int(match[3]), match[4]) for match in matches if match]
         return sorted(writes, key=lambda write: write.number)
 
     def _current_writes(self, before: str | None = None) -> list[_Write]:
         current = []
-        for write in self._writes():
-            if write.label == before:
-                break
-            current = [write] if write.holds_all_rows else [*current, write]
+        for write in takewhile(lambda write: write.label != before, self._writes()):
+            current = [*(kept for kept in current if kept.number < write.replaces_from), write]
         return current
 
-    def _scan(self, writes: Sequence[_Write], schema: str) -> DataFrame:
-        folders = [write.folder for write in writes]
-        return self.spark.read.schema(schema).parquet(*folders) if folders else empty(self.spark, schema)
+    def _scan(self, writes: Sequence[_Write]) -> DataFrame:
+        if not writes:
+            return empty(self.spark, self._stored_schema)
+        return self.spark.read.schema(self._stored_schema).parquet(*(write.folder for write in writes))
 
     def _next_number(self) -> int:
         return max((write.number for write in self._writes()), default=0) + 1
 
-    def _write(self, rows: DataFrame, label: str, holds_all_rows: bool) -> None:
+    def _write(self, rows: DataFrame, label: str, replaces_from: int | None = None) -> None:
         if not re.fullmatch(_LABEL, label):
             raise ValueError(f"A label holds only letters, digits, '_', '.' and '-', unlike {label!r}.")
         if self.has(label):
             return
-        name = f"{self._next_number():06d}-{'all' if holds_all_rows else 'add'}-{label}-{uuid.uuid4().hex[:8]}"
+        number = self._next_number()
+        name = f"{number:06d}-from{replaces_from or number}-{label}-{uuid.uuid4().hex[:8]}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(files.join(self.path, name))
 
@@ -117,27 +138,28 @@ class KeyedTable(Table):
         super().__init__(spark, path, schema)
         self.key = list(key)
         self.fold_after = fold_after
+        self._stored_schema = f"{schema}, _version bigint, _removed boolean"
 
     def read(self, before: str | None = None) -> DataFrame:
-        return self._latest(self._versions(before))
+        return self._latest(super().read(before))
 
     def read_matching(self, keys: DataFrame) -> DataFrame:
         """The current rows that match a row of `keys`, which holds some or all of the key columns."""
-        return self._latest(self._versions(None).join(keys, keys.columns, "left_semi"))
+        return self._latest(super().read().join(keys, keys.columns, "left_semi"))
 
     def append(self, rows: DataFrame, label: str) -> None:
         self.upsert(rows, label)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
-        self._write(self._stamped(rows, None), label or unique_label(), holds_all_rows=True)
+        self._write(self._stamped(rows, None), label or unique_label(), replaces_from=1)
 
     def upsert(self, changes: DataFrame, label: str, removed: str | None = None) -> None:
         """Insert or overwrite one row per key; delete the keys for which the column `removed` is true."""
         stamped = self._stamped(changes, removed)
         if len(self._current_writes()) < self.fold_after:
-            self._write(stamped, label, holds_all_rows=False)
+            self._write(stamped, label)
         else:
-            self.replace(self._latest(stamped.unionByName(self._versions(None))), label)
+            self.replace(self._latest(stamped.unionByName(super().read())), label)
 
     def _stamped(self, rows: DataFrame, removed: str | None) -> DataFrame:
         return rows.select(
@@ -146,9 +168,6 @@ class KeyedTable(Table):
             (F.col(removed) if removed else F.lit(False)).alias("_removed"),
         )
 
-    def _versions(self, before: str | None) -> DataFrame:
-        return self._scan(self._current_writes(before), f"{self.schema}, _version bigint, _removed boolean")
-
     def _latest(self, versions: DataFrame) -> DataFrame:
         values = [name for name in (*self.columns, "_removed") if name not in self.key]
         latest = versions.groupBy(*self.key).agg(*(F.max_by(name, "_version").alias(name) for name in values))

@@ -20,6 +20,7 @@ from roomreel.functions.temporal import moment
 from roomreel.session import configure, set_defaults
 from roomreel.sources import files, scratch
 from roomreel.sources.dataset import SCHEMAS, Source
+from roomreel.sources.tables import Table
 
 FILES_PER_BATCH = 1000
 
@@ -42,6 +43,7 @@ class StreamJob(ABC):
 
     needs_source = False
     aggregates_in_state = False
+    batches_between_sorts = 16
 
     def __init__(
         self,
@@ -71,6 +73,10 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The current result, read from the tables."""
 
+    def history(self) -> dict[Table, str]:
+        """The tables to which every batch adds rows, each with the column by which its files are kept sorted."""
+        return {}
+
     def feed(self, table: str) -> DataFrame:
         reader = self.spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", self.files_per_batch)
         # By default Spark skips a file whose timestamp is a week older than the newest that it has seen.
@@ -96,6 +102,9 @@ class StreamJob(ABC):
             # State advances when the batch is computed, which must happen once and in full even if the tables
             # already have it.
             self.store(scratch.materialize(batch) if self.aggregates_in_state else batch, f"batch-{number}")
+        if (number + 1) % self.batches_between_sorts == 0:
+            for table, column in self.history().items():
+                table.sort_files(column)
 
 
 @dataclass(frozen=True)

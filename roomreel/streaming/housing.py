@@ -15,7 +15,7 @@ from roomreel.plans.housing.records import FIELDS, STUDENTS, checked_records, re
 from roomreel.plans.housing.reports import AS_OF, room_measures
 from roomreel.plans.housing.store import HousingStore
 from roomreel.sources.dataset import Source, read_table
-from roomreel.sources.tables import KeyedTable
+from roomreel.sources.tables import KeyedTable, Table
 from roomreel.streaming.base import FILES_PER_BATCH, StreamJob
 
 
@@ -30,6 +30,9 @@ class StudentLoad(StreamJob):
     def housing(self) -> HousingStore:
         return HousingStore(self.spark, self.folder)
 
+    def history(self) -> dict[Table, str]:
+        return {self.housing.students: "room", self.housing.quarantine: "record_id"}
+
     def changes(self) -> DataFrame:
         return records_of(self.feed("intake_records"), STUDENTS)
 

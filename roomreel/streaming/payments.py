@@ -26,6 +26,9 @@ class PaymentJob(StreamJob):
         schema = "payment_id bigint, rental_id bigint, amount decimal(18,2), payment_date timestamp_ntz"
         return Table(self.spark, self.path("ledger"), schema)
 
+    def history(self) -> dict[Table, str]:
+        return {self.ledger: "payment_date"}
+
     def changes(self) -> DataFrame:
         return self.feed("payment").select(*self.ledger.columns)
 
@@ -125,6 +128,9 @@ class RentalPaymentMatch(PaymentJob):
     def unpaid(self) -> Table:
         return Table(self.spark, self.path("unpaid"), self._SCHEMA)
 
+    def history(self) -> dict[Table, str]:
+        return super().history() | {self.rentals: "rental_date", self.matches: "rental_id"}
+
     def changes(self) -> DataFrame:
         return union_all([self.feed("rental").select(*self.rentals.columns), super().changes()])
 

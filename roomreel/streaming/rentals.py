@@ -71,6 +71,9 @@ class TrendingFilms(StreamJob):
         schema = "window_start date, position int, film_id bigint, rentals bigint"
         return KeyedTable(self.spark, self.path("charts"), schema, key=["window_start", "position"])
 
+    def history(self) -> dict[Table, str]:
+        return {self.weekly_counts: "week"}
+
     def changes(self) -> DataFrame:
         return self.feed("rental").select("inventory_id", week_of("rental_date").alias("week"))
 

@@ -6,8 +6,9 @@ import json
 import math
 import os
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -68,6 +69,12 @@ def ordered(rows: DataFrame | pa.Table | list[tuple]) -> list[tuple]:
     return sorted(rows if isinstance(rows, list) else tuples(rows), key=key)
 
 
+def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain(mode)
+    return printed.getvalue()
+
+
 def exported_parts(export: Path) -> list[bytes]:
     return [part.read_bytes() for part in sorted(export.glob("part-*"))]
 

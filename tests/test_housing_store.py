@@ -133,7 +133,7 @@ def test_a_failed_reorganisation_only_warns(spark, awkward, tmp_path, monkeypatc
     store = HousingStore(spark, str(tmp_path)).adopt(awkward, "students")
     with monkeypatch.context() as patch:
         failing = store.students.read().where("assert_true(id < 5) IS NULL")
-        patch.setattr(Table, "read", lambda _table: failing)
+        patch.setattr(Table, "_scan", lambda _table, _writes: failing)
         assert not organise_by_room(store.students)
     assert "stay as loaded" in caplog.text
     assert store.students.read().count() == 13

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roomreel.operators import intervals, ranking
+from roomreel.operators.joins import join_salted
 from roomreel.operators.ordered import OrderedGroups
 from roomreel.operators.ranges import explode_range
 from roomreel.operators.set_overlap import sets_sharing_items
@@ -132,3 +133,10 @@ def test_an_item_in_every_set_pairs_nothing(spark):
     own = spark.range(300_000).select(F.col("id").alias("set"), F.floor(F.col("id") / 2).alias("item"))
     pairs = sets_sharing_items(own.union(own.withColumn("item", F.lit(-1))), lambda _size: F.lit(2))
     assert ordered(pairs.groupBy("shared", F.col("set_b") - F.col("set_a")).count()) == [(2, 1, 150_000)]
+
+
+def test_a_salted_join_equals_a_plain_one(spark):
+    generator = random.Random(5)
+    rows = frame(spark, "key int, a int", [(skewed_key(generator), generator.randrange(50)) for _ in range(200)])
+    others = frame(spark, "key int, b int", [(generator.choice([None, *range(14)]), b) for b in range(60)])
+    assert ordered(join_salted(rows, others, "key", rows_per_salt=9)) == ordered(rows.join(others, "key"))

@@ -1,19 +1,17 @@
 """The shape of the physical plans, which decides whether a job still works on far more data."""
 
 import re
-from contextlib import redirect_stdout
-from io import StringIO
 
 import pytest
 from pyspark.sql import functions as F
 
-from roomreel.operators.joins import join_skewed
+from roomreel.operators.joins import join_salted, join_skewed
 from roomreel.operators.ordered import SLICE_ROWS_SETTING, OrderedGroups
 from roomreel.plans.housing import intake
 from roomreel.plans.housing import reports as room_reports
 from roomreel.plans.rentals import actors, reports
 from roomreel.sources.json_arrays import read_json_arrays
-from tests.support import settings, tuples
+from tests.support import plan_of, settings, tuples
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
 # Makes a few hundred kilobytes look to Spark as many gigabytes would.
@@ -41,12 +39,6 @@ STANDING_REPORTS = [
 ]
 
 
-def plan_of(rows, mode="formatted"):
-    with redirect_stdout(StringIO()) as printed:
-        rows.explain(mode)
-    return printed.getvalue()
-
-
 def largest_share_of_a_task(rows):
     sizes = [size for _, size, _ in tuples(rows.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max(F.hash("*"))))]
     return max(sizes) / sum(sizes)
@@ -95,6 +87,12 @@ def test_a_hot_key_is_split_even_when_it_meets_its_own_aggregate(spark):
         assert largest_share_of_a_task(join_skewed(rows, counts, "key")) < 0.1
 
 
+def test_a_join_that_multiplies_a_hot_key_is_spread_however_small_its_input(spark):
+    rows = with_hot_key(spark)
+    others = spark.range(5000).select((F.col("id") % 999).alias("key"), F.col("id").alias("other"))
+    assert largest_share_of_a_task(join_salted(rows, others, "key")) < 0.2
+
+
 def test_a_large_group_is_numbered_by_many_tasks(spark):
     with settings(spark, TINY_PARTITIONS | {SLICE_ROWS_SETTING: 1000}):
         numbered = OrderedGroups.of(with_hot_key(spark), ["key"], ["id"]).with_row_number("place")

@@ -13,7 +13,7 @@ from roomreel.streaming.housing import IntakeQuality, RoomStatistics, StudentLoa
 from roomreel.streaming.payments import CityRevenueLeaders, HourlyTakings, RentalPaymentMatch
 from roomreel.streaming.rentals import CustomerVisits, TrendingFilms
 from tests.awkward_rows import payment, rental
-from tests.support import assert_matches_sql, at, ordered, run_sql, tuples, write_rows
+from tests.support import assert_matches_sql, at, ordered, plan_of, run_sql, tuples, write_rows
 
 # Each job with the tables that it streams and its expected result.
 JOBS = {
@@ -68,6 +68,28 @@ def test_a_batch_that_is_replayed_after_a_crash_counts_once(spark, request, tmp_
         assert len(quarantined) == len(set(quarantined)) > 0
 
 
+@pytest.mark.parametrize("job_type", [HourlyTakings, RentalPaymentMatch, CustomerVisits, TrendingFilms])
+def test_batches_that_each_span_little_time_still_meet_all_the_history_they_need(spark, supplied, tmp_path, job_type):
+    """The last third of the time lands before the middle one, and history is sorted after the second batch."""
+    streamed, sql = JOBS[job_type]
+    for table in streamed:
+        rows = tuples(run_sql(f"SELECT * FROM {table} ORDER BY {table}_date", supplied))
+        for third in (0, 2, 1):
+            land(tmp_path / "landing", table, rows[len(rows) * third // 3 : len(rows) * (third + 1) // 3])
+    job = job_type(spark, str(tmp_path / "landing"), str(tmp_path / "job"), supplied, files_per_batch=1)
+    job.batches_between_sorts = 2
+    job.catch_up()
+    assert_matches_sql(job.result(), sql, supplied)
+
+
+def test_hot_keys_can_be_split_within_a_batch(spark, tmp_path, monkeypatch):
+    job, plans = HourlyTakings(spark, str(tmp_path / "landing"), str(tmp_path / "job")), []
+    monkeypatch.setattr(job, "store", lambda batch, _label: plans.append(plan_of(batch.distinct())))
+    land(tmp_path / "landing", "payment", [payment(9, 1, None, "2025-01-02")])
+    job.catch_up()
+    assert ["AdaptiveSparkPlan" in plan for plan in plans] == [True]
+
+
 def test_a_late_rental_joins_two_visits(spark, tmp_path):
     job = CustomerVisits(spark, str(tmp_path / "landing"), str(tmp_path / "job"))
     land(

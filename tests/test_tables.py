@@ -31,6 +31,22 @@ def test_a_table_can_be_replaced_by_rows_read_from_it(spark, tmp_path):
     assert ["-first-" in folder for folder in table.superseded_folders()] == [True]
 
 
+def test_sorting_leaves_a_large_sorted_part_alone_until_enough_has_been_added(spark, tmp_path):
+    table = Table(spark, str(tmp_path), "id bigint")
+
+    def add_and_sort(start, end):
+        table.append(spark.range(start, end, 1, 1), f"up-to-{end}")
+        table.sort_files("id")
+        assert table.read().agg(F.count("id"), F.count_distinct("id")).first() == (end, end)
+        return {Path(file).parent.name for file in table.read().inputFiles()}
+
+    large = add_and_sort(0, 50_000)
+    assert len(large) == 1 and large < add_and_sort(50_000, 50_010)
+    assert len(add_and_sort(50_010, 50_020) - large) == 1
+    merged = add_and_sort(50_020, 90_000)
+    assert len(merged) == 1 and merged != large and table.has("up-to-50010")
+
+
 def test_unfinished_writes_are_not_seen_and_can_be_repeated(spark, tmp_path):
     table = Table(spark, str(tmp_path), "id bigint")
     table.append(spark.range(3), "cut-short")

@@ -32,7 +32,9 @@ def test_an_unknown_birthday_has_no_age(spark):
 
 def test_times_that_daylight_saving_skips_are_ordinary(spark):
     rows = frame(spark, "a timestamp_ntz, b timestamp_ntz", [(at("2024-03-10 02:30:00.25"), at("2024-03-10 01:30"))])
-    found = rows.select(microseconds_between("a", "b"), hour_of("a"), timestamp_text("a", "T"), timestamp_text("b", " "))
+    found = rows.select(
+        microseconds_between("a", "b"), hour_of("a"), timestamp_text("a", "T"), timestamp_text("b", " ")
+    )
     assert tuples(found) == [
         (-3_600_250_000, at("2024-03-10 02:00"), "2024-03-10T02:30:00.250000", "2024-03-10 01:30:00")
     ]

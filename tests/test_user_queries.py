@@ -11,6 +11,16 @@ from roomreel.plans.rentals import user_queries as rental_queries
 from roomreel.sources.query_files import read_named_queries, split_named_queries
 from tests.support import at, exported_json, ordered, run_sql, tuples
 
+# Gives DuckDB PostgreSQL's order of nulls and the shop's normalised schema.
+NORMALISED = """
+SET default_null_order = 'postgres';
+WITH category AS (SELECT category_code AS category_id, name FROM main.category),
+film_category AS (SELECT film_id, unnest(category_codes) AS category_id FROM film),
+customer AS (SELECT customer_id, address_id, active FROM rental_customer),
+address AS (SELECT DISTINCT address_id, city_id FROM rental_customer),
+payment AS (SELECT DISTINCT * FROM main.payment)
+"""
+
 
 @pytest.fixture
 def session(spark, awkward):
@@ -119,19 +129,43 @@ def test_the_housing_examples_export_what_postgres_rules_give(spark, supplied, t
         assert counts[name] == len(expected)
 
 
+@pytest.mark.parametrize(
+    "text",
+    [
+        """
+        SELECT * FROM (
+            SELECT customer_id, DENSE_RANK() OVER (ORDER BY SUM(amount) DESC) AS rank
+            FROM customer LEFT JOIN rental USING (customer_id) LEFT JOIN payment USING (rental_id) GROUP BY customer_id
+        ) spenders WHERE rank <= 2 ORDER BY rank, customer_id
+        """,
+        """
+        SELECT title, COUNT(DISTINCT actor_id), DENSE_RANK() OVER (ORDER BY COUNT(DISTINCT actor_id) DESC)
+        FROM film LEFT JOIN film_actor USING (film_id) GROUP BY title ORDER BY 2 DESC, title
+        """,
+        "SELECT title FROM film LEFT JOIN film_actor USING (film_id) GROUP BY title ORDER BY COUNT(actor_id) DESC, 1",
+        """
+        SELECT city, SUM(EXTRACT(EPOCH FROM (return_date - rental_date)) / 60) AS minutes
+        FROM city LEFT JOIN address USING (city_id) LEFT JOIN customer USING (address_id)
+        LEFT JOIN rental USING (customer_id) WHERE city LIKE '%v%' OR city LIKE '%e' GROUP BY city ORDER BY 2 DESC, 1
+        """,
+    ],
+    ids=["null sums rank first", "ranked distinct counts", "sorted by an aggregate", "summed intervals"],
+)
+def test_ranked_aggregates_over_outer_joins_follow_postgres_rules(spark, awkward, text):
+    found = tuples(rental_queries.rental_sql(spark, awkward).query(text))
+    assert as_floats(found) == as_floats(tuples(run_sql(NORMALISED + text, awkward)))
+
+
+def test_sorting_by_an_aggregate_beside_a_window_is_beyond_spark_and_says_so(session):
+    with pytest.raises(AnalysisException, match="UNRESOLVED_COLUMN"):
+        session.query("SELECT room, RANK() OVER (ORDER BY room) FROM students GROUP BY room ORDER BY COUNT(sex)")
+
+
 def test_the_rental_examples_see_the_normalised_schema(spark, supplied, tmp_path):
-    normalised = """
-        SET default_null_order = 'postgres';
-        WITH category AS (SELECT category_code AS category_id, name FROM main.category),
-        film_category AS (SELECT film_id, unnest(category_codes) AS category_id FROM film),
-        customer AS (SELECT customer_id, address_id, active FROM rental_customer),
-        address AS (SELECT DISTINCT address_id, city_id FROM rental_customer),
-        payment AS (SELECT DISTINCT * FROM main.payment)
-    """
     rental_queries.run_rental_query_file(spark, supplied, output=str(tmp_path))
     for name, text in read_named_queries(spark, rental_queries.EXAMPLE_QUERIES_FILE).items():
         exported = as_floats(row.values() for row in exported_json(tmp_path / f"{name}.json"))
-        assert exported == as_floats(tuples(run_sql(normalised + text, supplied)))
+        assert exported == as_floats(tuples(run_sql(NORMALISED + text, supplied)))
 
 
 def test_failing_queries_are_recorded_and_leave_earlier_exports_alone(session, tmp_path):
