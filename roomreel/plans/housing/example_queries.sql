@@ -6,6 +6,14 @@ FROM students
 GROUP BY 1
 ORDER BY 1;
 
+-- @births_by_decade_and_weekday
+SELECT EXTRACT(YEAR FROM birthday)::int - EXTRACT(YEAR FROM birthday)::int % 10 AS decade,
+       EXTRACT(DOW FROM birthday) AS weekday,
+       COUNT(*) AS students
+FROM students
+GROUP BY 1, 2
+ORDER BY decade DESC, weekday;
+
 -- @share_of_women_by_room
 SELECT room, ROUND((COUNT(*) FILTER (WHERE sex = 'F'))::numeric / COUNT(*), 3) AS women
 FROM students
@@ -25,5 +33,6 @@ ORDER BY spans.days DESC, r.id;
 -- @empty_halls
 SELECT id, name
 FROM rooms r
-WHERE name ILIKE '%hall%' AND NOT EXISTS (SELECT 1 FROM students s WHERE s.room = r.id)
+LEFT JOIN (SELECT DISTINCT room FROM students) occupied ON occupied.room = r.id
+WHERE name ILIKE '%hall%' AND occupied.room IS NULL
 ORDER BY id;

@@ -17,7 +17,7 @@ from roomreel.plans.housing.records import FIELDS, ROOMS, STUDENTS
 from roomreel.plans.housing.store import HousingStore, Policy
 from roomreel.plans.housing.user_queries import ROOM_REPORTS_FILE, housing_sql
 from roomreel.session import side_by_side
-from roomreel.sources import files
+from roomreel.sources import files, scratch
 from roomreel.sources.dataset import Source
 from roomreel.sources.exports import format_named
 from roomreel.sources.json_arrays import read_json_arrays
@@ -79,9 +79,20 @@ def run_housing_job(spark: SparkSession, options: HousingOptions) -> HousingRun:
     Unreadable files, invalid records and students without a room are set aside with their reasons. The job
     raises `JobFailed` at its end if a query failed, or if a file was refused under the policy FAIL.
     """
-    paths = {ROOMS: options.rooms, STUDENTS: options.students}
-    delivered = side_by_side(spark, (partial(read_json_arrays, spark, path) for path in paths.values()))
     store = HousingStore(spark, options.store or files.join(options.output, "tables"))
+    with scratch.cleared_afterwards(spark):
+        counts = _load_files(store, options)
+    organise_by_room(store.students)
+    session = housing_sql(spark, store.as_source(), options.as_of)
+    exports = run_query_file(session, options.query_file, options.output, options.format_name)
+    raise_on(_refusals(store, options) + exports.failures)
+    return HousingRun(store, counts, exports)
+
+
+def _load_files(store: HousingStore, options: HousingOptions) -> dict[str, dict[str, int]]:
+    """Both inputs are read before any table is touched, so a wrong path changes nothing."""
+    paths = {ROOMS: options.rooms, STUDENTS: options.students}
+    delivered = side_by_side(store.spark, (partial(read_json_arrays, store.spark, path) for path in paths.values()))
     if options.stored is not None:
         store.adopt(options.stored, *FIELDS)
 
@@ -92,12 +103,7 @@ def run_housing_job(spark: SparkSession, options: HousingOptions) -> HousingRun:
         records = arrays.elements.withColumns({"entity": F.lit(entity), "record_id": record_id})
         if load := store.load_entity(records, entity, options.delivery, options.policy):
             counts[entity] = load.measures
-
-    organise_by_room(store.students)
-    session = housing_sql(spark, store.as_source(), options.as_of)
-    exports = run_query_file(session, options.query_file, options.output, options.format_name)
-    raise_on(_refusals(store, options) + exports.failures)
-    return HousingRun(store, counts, exports)
+    return counts
 
 
 def _refusals(store: HousingStore, options: HousingOptions) -> list[str]:

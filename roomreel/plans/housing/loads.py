@@ -18,7 +18,7 @@ from roomreel.operators.keyed_load import INSERTED, UNCHANGED
 from roomreel.plans.housing.records import FIELDS, ROOMS, STUDENTS
 from roomreel.plans.housing.store import HousingStore, Policy
 from roomreel.sources.dataset import Source, read_table
-from roomreel.sources.scratch import new_folder
+from roomreel.sources.scratch import cleared_afterwards, new_folder
 from roomreel.sources.tables import unique_label
 
 # The arrival dates at which the second and the third delivery begin.
@@ -89,8 +89,10 @@ def load_deliveries(
     `stop_after` names a delivery and an entity, and ends the run once that step is stored.
     """
     for number, period in enumerate(periods(cutoffs), start=1):
+        delivered = records.where(in_period("arrived_at", *period))
         for entity in (ROOMS, STUDENTS):
-            housing.load_entity(records.where(in_period("arrived_at", *period)), entity, str(number), policy)
+            with cleared_afterwards(housing.spark):
+                housing.load_entity(delivered, entity, str(number), policy)
             if (number, entity) == stop_after:
                 return
 

@@ -90,7 +90,8 @@ class HousingStore:
     def load(self, records: DataFrame, delivery: str, policy: Policy = Policy.QUARANTINE) -> None:
         """Load a delivery's rooms, and then its students, who may live in those rooms."""
         for entity in (ROOMS, STUDENTS):
-            self.load_entity(records, entity, delivery, policy)
+            with scratch.cleared_afterwards(self.spark):
+                self.load_entity(records, entity, delivery, policy)
 
     def load_entity(
         self, records: DataFrame, entity: str, delivery: str, policy: Policy = Policy.QUARANTINE
@@ -133,15 +134,8 @@ class HousingStore:
         if self.students.has(delivery):
             log.info("The corrections of delivery %s are already applied.", delivery)
             return
-        checked = self._check(records, STUDENTS, delivery)
-        usable = is_valid() & F.col("room_known")
-        self._set_aside(checked.where(~usable), STUDENTS, delivery)
-
-        latest = keyed_load.latest_per_key(checked.where(usable), "id", ["arrived_at", "record_id"])
-        incoming = latest.withColumn("change", F.lit(None).cast("string"))
-        merged = keyed_load.merge(self.students.read(), incoming, "id", compared=list(FIELDS[STUDENTS])[1:])
-        change = F.when(_outcome_is(UNCHANGED), F.col("change")).otherwise(F.col("outcome"))
-        self.students.replace(merged.withColumn("change", change), delivery)
+        with scratch.cleared_afterwards(self.spark):
+            self._apply_corrections(self._check(records, STUDENTS, delivery), delivery)
 
     def refuse_unreadable(self, unreadable: DataFrame, entity: str, delivery: str) -> None:
         """Record files, given by `file_id` and `path`, that are no JSON array of objects."""
@@ -186,6 +180,16 @@ class HousingStore:
         marks = refused.select("file_id", F.lit(True).alias("refused"))
         return join_skewed(checked, marks, "file_id", "left").fillna({"refused": False})
 
+    def _apply_corrections(self, checked: DataFrame, delivery: str) -> None:
+        usable = is_valid() & F.col("room_known")
+        self._set_aside(checked.where(~usable), STUDENTS, delivery)
+
+        latest = keyed_load.latest_per_key(checked.where(usable), "id", ["arrived_at", "record_id"])
+        incoming = latest.withColumn("change", F.lit(None).cast("string"))
+        merged = keyed_load.merge(self.students.read(), incoming, "id", compared=list(FIELDS[STUDENTS])[1:])
+        change = F.when(_outcome_is(UNCHANGED), F.col("change")).otherwise(F.col("outcome"))
+        self.students.replace(merged.withColumn("change", change), delivery)
+
     def _set_aside(self, records: DataFrame, entity: str, delivery: str) -> None:
         self.quarantine.append(records.withColumn("faults", _reasons()), f"{delivery}.{entity}")
 

@@ -2,11 +2,16 @@ A query file to copy and adapt. The queries are plain PostgreSQL over the shop's
 film, category, film_category, actor, film_actor, inventory, rental, payment, customer, address and city.
 
 -- @mean_loan_days_by_category
-SELECT category.name, AVG(EXTRACT(EPOCH FROM rental.return_date - rental.rental_date) / 86400) AS mean_days
-FROM rental
-JOIN inventory USING (inventory_id)
-JOIN film_category USING (film_id)
-RIGHT JOIN category USING (category_id)
+WITH loans AS (
+    SELECT category_id, SUM(EXTRACT(EPOCH FROM return_date - rental_date)) AS seconds, COUNT(return_date) AS returned
+    FROM rental
+    JOIN inventory USING (inventory_id)
+    JOIN film_category USING (film_id)
+    GROUP BY category_id
+)
+SELECT category.name, SUM(seconds)::float8 / NULLIF(SUM(returned), 0) / 86400 AS mean_days
+FROM category
+LEFT JOIN loans USING (category_id)
 GROUP BY category.name
 ORDER BY mean_days DESC, category.name;
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import math
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from io import StringIO
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from roomreel.session import side_by_side
 from roomreel.sources.dataset import SCHEMAS
 
 at = datetime.fromisoformat
@@ -88,6 +89,12 @@ def stored_rows(table: Path) -> list[dict]:
     return pq.read_table(max(table.iterdir())).to_pylist()
 
 
+def run_on_each(job: Callable, spark: SparkSession, folders: list[str]) -> dict[str, pa.Table]:
+    """The job's result on each folder of tables. The runs are small, so they go side by side."""
+    results = side_by_side(spark, (lambda folder=folder: job(spark, folder).toArrow() for folder in folders))
+    return dict(zip(folders, results, strict=True))
+
+
 def run_sql(sql: str, folder: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SCHEMAS:
@@ -99,10 +106,10 @@ def run_sql(sql: str, folder: str) -> pa.Table:
 def assert_matches_sql(result: DataFrame | pa.Table, sql: str, folder: str, in_order: bool = False) -> None:
     actual, expected = result if isinstance(result, pa.Table) else result.toArrow(), run_sql(sql, folder)
     assert actual.column_names == expected.column_names, f"{actual.column_names} != {expected.column_names}"
-    assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
+    assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows} on {folder}"
     arrange = tuples if in_order else ordered
     for found, wanted in zip(arrange(actual), arrange(expected)):
-        assert all(map(_same, found, wanted)), f"{found} != {wanted}"
+        assert all(map(_same, found, wanted)), f"{found} != {wanted} on {folder}"
 
 
 def _same(found, wanted) -> bool:

@@ -39,7 +39,7 @@ from roomreel.plans.rentals import (
     stock,
     stock_sql,
 )
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, run_on_each
 
 EXPECTED = {
     loads.load_rooms: loads_sql.LOAD_ROOMS,
@@ -110,8 +110,7 @@ SORTED_REPORTS = {
 }
 
 
-@pytest.mark.parametrize("tables", ["supplied", "awkward", "no_rows"])
 @pytest.mark.parametrize("job", EXPECTED, ids=lambda job: job.__name__)
-def test_result_equals_sql(spark, request, job, tables):
-    folder = request.getfixturevalue(tables)
-    assert_matches_sql(job(spark, folder), EXPECTED[job], folder, in_order=job in SORTED_REPORTS)
+def test_result_equals_sql(spark, supplied, awkward, no_rows, job):
+    for folder, result in run_on_each(job, spark, [supplied, awkward, no_rows]).items():
+        assert_matches_sql(result, EXPECTED[job], folder, in_order=job in SORTED_REPORTS)
