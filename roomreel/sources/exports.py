@@ -1,15 +1,19 @@
 """Export of results as JSON or XML documents.
 
-An export is a folder with one complete document per partition, written in parallel. Taken in the order of
-their names, the documents hold the rows in the order of the result.
+An export is a folder of complete documents of bounded size, written in parallel. Taken in the order of their
+names, the documents hold the rows in the order of the result.
 """
 
 from __future__ import annotations
 
 import json
 from abc import ABC, abstractmethod
+from itertools import chain, pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -17,6 +21,9 @@ from roomreel.functions.temporal import timestamp_text
 from roomreel.functions.text import xml_safe
 from roomreel.sources import files
 
+# Most readers hold a whole document in memory.
+ROWS_PER_DOCUMENT = 250_000
+
 _TIMESTAMPS = (T.TimestampNTZType, T.TimestampType)
 _NESTED = (T.ArrayType, T.MapType, T.StructType)
 
@@ -58,24 +65,25 @@ class JsonFormat(ExportFormat):
 
     def write(self, rows: DataFrame, path: str) -> None:
         # Defined here so that it is sent to the workers by value and they need not import this package.
-        def as_one_array(batches):
-            import pyarrow as pa
-
-            last = None
-            for batch in filter(len, batches):
-                yield pa.record_batch([["[" if last is None else last]], batch.schema)
-                yield batch.slice(0, len(batch) - 1)
-                last = batch.column(0)[-1].as_py()
-            if last is not None:
-                yield pa.record_batch([[last.removesuffix(",") + "\n]"]], batch.schema)
+        def punctuate(batches):
+            """Bracket each run of elements after which the writer starts a new file, and the partition's last run."""
+            written = 0
+            for batch, following in pairwise(chain(filter(len, batches), [None])):
+                places = np.arange(written, written + len(batch)) % ROWS_PER_DOCUMENT
+                written += len(batch)
+                closes = places == ROWS_PER_DOCUMENT - 1
+                closes[-1] |= following is None
+                marks = pc.if_else(places == 0, "[\n", ""), pc.if_else(closes, "\n]", ","), pa.scalar("")
+                before, after, nothing = (mark.cast(batch["value"].type) for mark in marks)
+                yield pa.record_batch({"value": pc.binary_join_element_wise(before, batch["value"], after, nothing)})
 
         members = (
             F.concat(F.lit(f"    {json.dumps(name, ensure_ascii=False)}: "), F.coalesce(_named(name), F.lit("null")))
             for name in rows.columns
         )
-        element = F.concat(F.lit("  {\n"), F.concat_ws(",\n", *members), F.lit("\n  },"))
-        lines = rows.select(element.alias("value")).mapInArrow(as_one_array, "value string")
-        lines.write.mode("overwrite").text(path)
+        element = F.concat(F.lit("  {\n"), F.concat_ws(",\n", *members), F.lit("\n  }"))
+        lines = rows.select(element.alias("value")).mapInArrow(punctuate, "value string")
+        _writer(lines).text(path)
 
     def read(self, spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame:
         return spark.read.schema(schema).options(multiLine=True, mode="FAILFAST").json(path)
@@ -97,7 +105,7 @@ class XmlFormat(ExportFormat):
         return xml_safe(F.to_json(value) if isinstance(kind, _NESTED) else value.cast("string"))
 
     def write(self, rows: DataFrame, path: str) -> None:
-        writer = rows.write.mode("overwrite").format("xml").options(rootTag="results", rowTag="item")
+        writer = _writer(rows).format("xml").options(rootTag="results", rowTag="item")
         writer.options(declaration=self._declaration, indent="  ", nullValue="").save(path)
 
     def read(self, spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame:
@@ -146,6 +154,10 @@ def require_replaceable(spark: SparkSession, path: str, own_entries: str) -> Non
         raise FileExistsError(f"{path} holds something other than an earlier output and is left as it is.")
 
 
+def _writer(rows: DataFrame) -> DataFrameWriter:
+    return rows.write.mode("overwrite").option("maxRecordsPerFile", ROWS_PER_DOCUMENT)
+
+
 def _named(name: str) -> Column:
     """The column of exactly this name, whatever dots or quotes it holds."""
     return F.col("`" + name.replace("`", "``") + "`")

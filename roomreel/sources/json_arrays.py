@@ -160,7 +160,8 @@ def _elements(fragments: DataFrame) -> DataFrame:
         .withColumn("ended_earlier", _sum_before("ended", _in_file()))
         .withColumn("overlong", F.col("split") - F.min("split").over(same_element) > MAX_ELEMENT_BYTES)
     )
-    numbered = fragments.join(blocks.where(~F.col("overlong")), _BLOCK).withColumn(
+    # Once the blocks are written Spark knows how few they are, and need not shuffle the text to join them.
+    numbered = fragments.join(materialize(blocks.where(~F.col("overlong"))), _BLOCK).withColumn(
         "position", F.col("ended_earlier") + F.col("ended_in_block") + 1
     )
     in_turn = F.sort_array(F.collect_list(F.struct("split", "turn", "text")))

@@ -148,15 +148,18 @@ class RentalPaymentMatch(PaymentJob):
 
     def settle(self) -> None:
         """Record the rentals that are still waiting as unpaid, in place of any earlier settlement."""
-        paid = self.matches.read().select("rental_id").distinct()
-        self.unpaid.replace(self.unpaid.padded(self.rentals.read().join(paid, "rental_id", "left_anti")))
+        self.unpaid.replace(self.unpaid.padded(self._unmatched(self.rentals.read())))
 
     def catch_up(self) -> None:
         super().catch_up()
         self.settle()
 
     def result(self) -> DataFrame:
-        return self.matches.read().unionByName(self.unpaid.read())
+        """The matches, and those rentals of the last settlement that no payment has matched since."""
+        return self.matches.read().unionByName(self._unmatched(self.unpaid.read()))
+
+    def _unmatched(self, rentals: DataFrame) -> DataFrame:
+        return rentals.join(self.matches.read().select("rental_id").distinct(), "rental_id", "left_anti")
 
     def _match(self, rentals: DataFrame, payments: DataFrame) -> DataFrame:
         rented = F.col("rental_date")

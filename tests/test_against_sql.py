@@ -39,7 +39,7 @@ from roomreel.plans.rentals import (
     stock,
     stock_sql,
 )
-from tests.support import assert_matches_sql, run_on_each
+from tests.support import assert_matches_sql, run_on_each, run_sql, tuples
 
 EXPECTED = {
     loads.load_rooms: loads_sql.LOAD_ROOMS,
@@ -114,3 +114,9 @@ SORTED_REPORTS = {
 def test_result_equals_sql(spark, supplied, awkward, no_rows, job):
     for folder, result in run_on_each(job, spark, [supplied, awkward, no_rows]).items():
         assert_matches_sql(result, EXPECTED[job], folder, in_order=job in SORTED_REPORTS)
+
+
+def test_the_preview_has_five_different_rooms_or_all_there_are(spark, supplied, awkward, no_rows):
+    for folder, preview in run_on_each(housing_reports.preview_rooms, spark, [supplied, awkward, no_rows]).items():
+        rooms = set(tuples(run_sql("SELECT id, name FROM rooms", folder)))
+        assert len(rooms & set(tuples(preview))) == len(preview) == min(5, len(rooms))

@@ -54,6 +54,20 @@ def test_partitions_without_rows_leave_only_valid_documents(spark, tmp_path, for
     assert read_export(spark, str(path), format_name, "id bigint").count() == rows
 
 
+@pytest.mark.parametrize("format_name, parse", [("json", json.loads), ("xml", ElementTree.fromstring)])
+@pytest.mark.parametrize("sizes", [[10, 10], [10, 10, 1]])
+def test_a_long_partition_becomes_several_whole_documents(spark, tmp_path, monkeypatch, format_name, parse, sizes):
+    monkeypatch.setattr("roomreel.sources.exports.ROWS_PER_DOCUMENT", 10)
+    awkward_settings = {
+        "spark.sql.execution.arrow.maxRecordsPerBatch": 7,
+        "spark.sql.execution.arrow.useLargeVarTypes": True,
+        "spark.sql.files.maxRecordsPerFile": 3,
+    }
+    with settings(spark, awkward_settings):
+        export(spark.range(0, sum(sizes), 1, 1), str(tmp_path / "ids"), format_name)
+    assert [len(parse(part)) for part in exported_parts(tmp_path / "ids")] == sizes
+
+
 def test_any_column_name_and_nested_values_survive_in_json(spark, tmp_path):
     rows = spark.sql(
         "SELECT 1 AS `a.b`, 2 AS `x y`, 3 AS `x y`, array('p', NULL) AS `\"list\"`, INTERVAL 2 DAYS AS span"

@@ -111,5 +111,16 @@ def test_a_payment_that_lands_after_a_settlement_still_matches(spark, tmp_path):
     job.catch_up()
     assert ordered(job.result()) == [(1, None, 5, None)]
     land(tmp_path / "landing", "payment", [payment(9, 1, None, "2025-01-02")])
-    job.catch_up()
+    job.start().awaitTermination()
     assert ordered(job.result()) == [(1, 9, 5, None)]
+    job.catch_up()
+    assert ordered(job.result()) == [(1, 9, 5, None)] and job.unpaid.read().count() == 0
+
+
+def test_payments_from_both_ends_of_the_calendar_count_once(spark, tmp_path):
+    job = HourlyTakings(spark, str(tmp_path / "landing"), str(tmp_path / "job"), files_per_batch=1)
+    extremes = [payment(1, 1, "1", "0001-01-01"), payment(2, 1, "-1", "9999-12-31 23:59:59.999999")]
+    for _ in range(2):
+        land(tmp_path / "landing", "payment", extremes)
+    job.catch_up()
+    assert ordered(job.result()) == [(at("0001-01-01"), 1, 1, 0), (at("9999-12-31 23:00"), 1, 0, -1)]

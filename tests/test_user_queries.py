@@ -165,7 +165,7 @@ def test_the_rental_examples_see_the_normalised_schema(spark, supplied, tmp_path
     rental_queries.run_rental_query_file(spark, supplied, output=str(tmp_path))
     for name, text in read_named_queries(spark, rental_queries.EXAMPLE_QUERIES_FILE).items():
         exported = as_floats(row.values() for row in exported_json(tmp_path / f"{name}.json"))
-        assert exported == as_floats(tuples(run_sql(NORMALISED + text, supplied)))
+        assert exported == as_floats(tuples(run_sql(f"{NORMALISED} SELECT * FROM ({text.rstrip(';')})", supplied)))
 
 
 def test_failing_queries_are_recorded_and_leave_earlier_exports_alone(session, tmp_path):
