@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
@@ -71,8 +71,18 @@ class Saved:
 
 def save(rows: DataFrame, **measures: Column) -> Saved:
     """Write `rows` to the shared folder, computing the aggregates `measures` in the same pass."""
-    spark = rows.sparkSession
+    return _write(rows, new_folder(rows.sparkSession, "step"), measures)
+
+
+def save_result(spark: SparkSession, step: Callable[[], DataFrame]) -> Saved:
+    """Write what `step` returns to the shared folder, and remove the intermediate results that it made on the way."""
     folder = new_folder(spark, "step")
+    with cleared_afterwards(spark):
+        return _write(step(), folder, {})
+
+
+def _write(rows: DataFrame, folder: str, measures: dict[str, Column]) -> Saved:
+    spark = rows.sparkSession
     observation = Observation()
     aggregates = [measure.alias(name) for name, measure in measures.items()]
     (rows.observe(observation, *aggregates) if measures else rows).write.parquet(folder)
