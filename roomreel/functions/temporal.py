@@ -68,6 +68,10 @@ def microseconds_between(start: Column | str, end: Column | str) -> Column:
     return F.call_function("div", _column(end) - _column(start), F.lit(timedelta(microseconds=1)))
 
 
+def epoch_microseconds(timestamp: Column | str) -> Column:
+    return microseconds_between(moment(date(1970, 1, 1)), timestamp)
+
+
 def total_microseconds(microseconds: Column | str) -> Column:
     """An exact sum, so that equal totals tie. In 64 bits it would overflow after some tens of millions of rentals."""
     return F.sum(_column(microseconds).cast("decimal(18,0)"))
@@ -88,6 +92,28 @@ def timestamp_text(timestamp: Column | str, separator: str) -> Column:
     return F.when(point > 0, F.rpad(text, point + 6, F.lit("0"))).otherwise(text)
 
 
+def interval_text(interval: Column) -> Column:
+    """A day-time interval as Python writes one: '2 days, 1:00:00', and '-1 day, 23:00:00' for minus one hour."""
+
+    def whole(unit: int, of: Column) -> Column:
+        return F.call_function("div", of, F.lit(unit))
+
+    def digits(mark: str, number: Column, width: int) -> Column:
+        return F.concat(F.lit(mark), F.lpad(number.cast("string"), width, "0"))
+
+    microseconds = F.call_function("div", interval, F.lit(timedelta(microseconds=1)))
+    of_day = F.pmod(microseconds, F.lit(24 * MICROSECONDS_PER_HOUR))
+    days, fraction = whole(24 * MICROSECONDS_PER_HOUR, microseconds - of_day), of_day % 1_000_000
+    unit = F.when(F.abs(days) == 1, " day, ").otherwise(" days, ")
+    return F.concat(
+        F.when(days == 0, "").otherwise(F.concat(days.cast("string"), unit)),
+        whole(MICROSECONDS_PER_HOUR, of_day).cast("string"),
+        digits(":", whole(60_000_000, of_day) % 60, 2),
+        digits(":", whole(1_000_000, of_day) % 60, 2),
+        F.when(fraction == 0, "").otherwise(digits(".", fraction, 6)),
+    )
+
+
 def periods(cutoffs: Sequence[date]) -> list[tuple[date | None, date | None]]:
     """The periods into which ascending `cutoffs` divide all time. None is an open end."""
     return list(pairwise([None, *cutoffs, None]))

@@ -8,6 +8,7 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -15,7 +16,7 @@ from pyspark.sql.types import StructType
 from roomreel.operators.joins import union_all
 from roomreel.plans.sql_session import Parameters, SqlSession
 from roomreel.session import side_by_side
-from roomreel.sources import files, scratch
+from roomreel.sources import files
 from roomreel.sources.exports import export, format_named, read_export
 from roomreel.sources.query_files import read_named_queries
 from roomreel.sources.tables import empty
@@ -76,6 +77,17 @@ def raise_on(failures: list[str]) -> None:
         raise JobFailed("; ".join(failures))
 
 
+def cause_of(error: Exception) -> str:
+    """One line that says what went wrong: of an error in the JVM, its innermost cause."""
+    message = str(error)
+    if isinstance(error, Py4JJavaError):
+        cause = error.java_exception
+        while deeper := cause.getCause():
+            cause = deeper
+        message = cause.toString()
+    return message.strip().partition("\n")[0] or type(error).__name__
+
+
 def run_reports(
     spark: SparkSession, reports: Mapping[str, Callable[[], DataFrame]], output: str, format_name: str, at_once: int = 1
 ) -> BatchRun:
@@ -86,11 +98,10 @@ def run_reports(
     def run_one(name: str) -> None:
         try:
             path = run.path(name)
-            # Computing the result first means that a failing report leaves its earlier export alone.
-            export(scratch.checkpoint(reports[name]()), path, format_name)
+            export(reports[name](), path, format_name)
             log.info("Exported %s.", path)
         except Exception as error:
-            run.errors[name] = str(error).strip().partition("\n")[0] or type(error).__name__
+            run.errors[name] = cause_of(error)
             log.error("Report %s failed: %s", name, run.errors[name])
 
     side_by_side(spark, (partial(run_one, name) for name in reports), at_once)

@@ -30,8 +30,6 @@ _STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Iterations and micro-batches repeat their plans, which generate more than the hundred classes that Spark keeps.
     "spark.sql.codegen.cache.maxEntries": "1000",
-    # Spark removes the checkpoint of a report once nothing refers to it.
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 

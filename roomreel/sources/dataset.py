@@ -51,6 +51,8 @@ def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     """One input table. Files are read with the declared schema, so nothing is inferred."""
     configure(spark)
     if isinstance(source, Mapping):
+        if name not in source:
+            raise SchemaMismatch(f"table {name} is absent")
         return source[name]
     return spark.read.schema(SCHEMAS[name]).parquet(files.join(source, f"{name}.parquet"))
 

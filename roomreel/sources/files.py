@@ -6,6 +6,8 @@ import re
 
 from pyspark.sql import SparkSession
 
+_SKIPPED_NAME = re.compile(r"/(\.[^/]*|_[^/=]*|[^/]*\._COPYING_)\Z")
+
 
 def join(folder: str, *names: str) -> str:
     """Append names to a path or URI."""
@@ -24,6 +26,10 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(hadoop_path).toString()
 
 
+def parent(spark: SparkSession, path: str) -> str:
+    return qualified(spark, path).rpartition("/")[0]
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, hadoop_path = locate(spark, path)
     return file_system.exists(hadoop_path)
@@ -42,13 +48,45 @@ def size(spark: SparkSession, path: str) -> int:
 
 def _glob(spark: SparkSession, folder: str, pattern: str):
     literal_folder = re.sub(r"([*?\[\]{}\\])", r"\\\1", str(folder))
-    file_system, hadoop_pattern = locate(spark, join(literal_folder, pattern))
+    return _matches(spark, join(literal_folder, pattern))
+
+
+def _matches(spark: SparkSession, pattern: str):
+    file_system, hadoop_pattern = locate(spark, pattern)
     return file_system.globStatus(hadoop_pattern) or []
 
 
+def _paths(spark: SparkSession, statuses) -> list[str]:
+    """The sorted paths of a listing, fetched from the JVM in one call rather than three for each."""
+    if not statuses:
+        return []
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(statuses)
+    return sorted(spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0").split("\0"))
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below `folder` that match a glob pattern, sorted."""
-    return sorted(status.getPath().toString() for status in _glob(spark, folder, pattern))
+    return _paths(spark, _glob(spark, folder, pattern))
+
+
+def hidden_data(spark: SparkSession, path: str) -> list[str]:
+    """What Spark's readers skip for its name in the file, folder or glob `path`, unless it is empty like a marker."""
+    hidden, level = [], str(path)
+    while entries := _paths(spark, _matches(spark, level)):
+        within_hidden = tuple(f"{folder}/" for folder in hidden)
+        skipped = (entry for entry in entries if _SKIPPED_NAME.search(entry) and not entry.startswith(within_hidden))
+        # A folder that `path` itself names is read whatever it is called.
+        hidden += [entry for entry in skipped if level != str(path) or is_file(spark, entry)]
+        level = join(level, "*")
+    return [entry for entry in hidden if size(spark, entry)]
+
+
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Rename `path` to `target`, which must not exist. Missing folders are created."""
+    (file_system, source), (_, destination) = locate(spark, path), locate(spark, target)
+    file_system.mkdirs(destination.getParent())
+    if file_system.exists(destination) or not file_system.rename(source, destination):
+        raise OSError(f"{path} could not be renamed to {target}.")
 
 
 def count(spark: SparkSession, folder: str, pattern: str) -> int:

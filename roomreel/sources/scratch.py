@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from roomreel.session import shuffle_partitions
 from roomreel.sources import files
 
 _SETTING = "spark.checkpoint.dir"
@@ -38,8 +39,18 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
+@contextmanager
+def staging_folder(spark: SparkSession, beside: str) -> Iterator[str]:
+    """An unused hidden path in the same folder as `beside`. Whatever is still there after the block is removed."""
+    folder = files.join(files.parent(spark, beside), f".staged-{uuid.uuid4().hex}")
+    try:
+        yield folder
+    finally:
+        _remove(spark, folder)
+
+
 def _remove(spark: SparkSession, own_folder: str) -> None:
-    """Remove a folder that `new_folder` named in this run. The library removes nothing else."""
+    """Remove a folder that this module named in this run. The library removes nothing else."""
     file_system, path = files.locate(spark, own_folder)
     file_system.delete(path, True)
 
@@ -94,10 +105,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return save(rows).rows
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute `rows` now. Unlike `materialize`, this keeps their partitions and order."""
-    context = rows.sparkSession.sparkContext
-    folder = shared_folder(rows.sparkSession)
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return rows.checkpoint()
+@contextmanager
+def partitioned(rows: DataFrame, *keys: str) -> Iterator[DataFrame]:
+    """`rows` kept on the executors, sorted by `keys`, so that the joins on those keys in the block never move them.
+
+    Pass rows that have been written: a lost executor's share is then just read again.
+    """
+    ordered = rows.repartition(shuffle_partitions(rows.sparkSession), *keys).sortWithinPartitions(*keys)
+    try:
+        # The planner relies on a cached partitioning only once it has been computed.
+        ordered.persist().count()
+        yield ordered
+    finally:
+        ordered.unpersist()

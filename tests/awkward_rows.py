@@ -140,3 +140,11 @@ TABLES = {
         payment(10, 12, None, "2025-11-02 01:30"),
     ],
 }
+
+# Made-up members of a valid JSON object, each of which exceeds one limit of Spark's parser.
+BEYOND_PARSER_LIMITS = [
+    f'"digits": {"1" * 5000}',
+    f'"levels": {"[" * 30_000}{"]" * 30_000}',
+    f'"{"k" * 50_001}": null',
+    f'"text": "{"x" * 20_000_001}"',
+]

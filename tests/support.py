@@ -10,10 +10,12 @@ from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from io import StringIO
 from pathlib import Path
+from tempfile import TemporaryDirectory
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -25,6 +27,8 @@ at = datetime.fromisoformat
 
 
 def supplied_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -76,6 +80,27 @@ def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
     return printed.getvalue()
 
 
+def rows_scanned(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows the tasks of `action` read from files, according to an event log that is kept meanwhile."""
+    context, java = spark.sparkContext._jsc.sc(), spark._jvm
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    with TemporaryDirectory() as folder:
+        place = java.java.net.URI(Path(folder).as_uri())
+        logger = java.org.apache.spark.scheduler.EventLoggingListener("events", java.scala.Option.empty(), place, plain)
+        logger.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(logger)
+        try:
+            action()
+            context.listenerBus().waitUntilEmpty()
+        finally:
+            context.removeSparkListener(logger)
+            logger.stop()
+        with Path(folder, "events").open() as events:
+            tasks = (json.loads(line) for line in events if line.startswith('{"Event":"SparkListenerTaskEnd"'))
+            return sum(task["Task Metrics"]["Input Metrics"]["Records Read"] for task in tasks)
+
+
 def exported_parts(export: Path) -> list[bytes]:
     return [part.read_bytes() for part in sorted(export.glob("part-*"))]
 
@@ -95,11 +120,23 @@ def run_on_each(job: Callable, spark: SparkSession, folders: list[str]) -> dict[
     return dict(zip(folders, results, strict=True))
 
 
+def failing_once(rows: DataFrame) -> DataFrame:
+    """`rows`, from tasks that die after their last row and succeed only when they are tried again."""
+
+    def die_after_the_rows(batches):
+        from pyspark import TaskContext
+
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("lost the executor")
+
+    return rows.mapInArrow(die_after_the_rows, rows.schema)
+
+
 def run_sql(sql: str, folder: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(folder, f"{name}.parquet")
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(folder).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return pa.table(connection.sql(sql))
 
 

@@ -6,7 +6,7 @@ from roomreel.plans import table_exports, table_exports_sql
 from roomreel.plans.housing import layout, layout_sql, loads, loads_sql
 from roomreel.plans.rentals import fact_table, fact_table_sql
 from roomreel.sources.dataset import SCHEMAS, read_table
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, failing_once
 
 EXPECTED = {
     loads.load_students: loads_sql.LOAD_STUDENTS,
@@ -16,17 +16,6 @@ EXPECTED = {
 }
 
 
-def failing_once(rows):
-    def die_after_the_rows(batches):
-        from pyspark import TaskContext
-
-        yield from batches
-        if TaskContext.get().attemptNumber() == 0:
-            raise ConnectionError("lost the executor")
-
-    return rows.mapInArrow(die_after_the_rows, rows.schema)
-
-
 @pytest.mark.parametrize("job", EXPECTED, ids=lambda job: job.__name__)
 def test_a_repeated_task_loses_and_repeats_no_row(spark, awkward, job):
     source = {name: failing_once(read_table(spark, awkward, name)) for name in SCHEMAS}
