@@ -1,7 +1,8 @@
 """Field types: which JSON values a field accepts, what they become, and which of those a table can hold.
 
 A type sees a value as two columns, its JSON type and its text. Finding the JSON type is the dearer of the two, so
-the usual spellings are recognised by their text alone. No value makes an expression fail.
+the usual spellings are recognised by their text alone. The text of a number has all its digits and no exponent.
+No value makes an expression fail.
 """
 
 from __future__ import annotations
@@ -60,14 +61,8 @@ class Integer(FieldType):
             raise ValueError("Integers are compared as doubles, which are exact only up to 53 bits.")
 
     def accept(self, json_type: Column, text: Column) -> Column:
-        number = text.try_cast("double")
-        # Only numbers parsed as floating point are spelled with an exponent, or as Infinity.
-        is_whole_float = (json_type == "number") & text.rlike("[EI]") & (number == F.rint(number))
-        return (
-            F.when(text.rlike(_WHOLE_NUMBER), number)
-            .when(json_type == "boolean", (text == "true").cast("double"))
-            .when(is_whole_float, number)
-        )
+        whole_number = F.when(text.rlike(_WHOLE_NUMBER), text.try_cast("double"))
+        return whole_number.when(json_type == "boolean", (text == "true").cast("double"))
 
     def fits(self, accepted: Column) -> Column:
         return accepted.between(-(2 ** (self.bits - 1)), 2 ** (self.bits - 1) - 1)
@@ -109,7 +104,7 @@ class Timestamp(FieldType):
         return (
             F.when(text.rlike(_ISO_IN_UTC), F.replace(text, F.lit("Z")).try_cast("timestamp_ntz"))
             .when(text.rlike(_ISO_WITH_OFFSET), _from_offset_time(text))
-            .when(text.rlike(_DECIMAL_NUMBER) | (json_type == "number"), _from_epoch(text))
+            .when(text.rlike(_DECIMAL_NUMBER), _from_epoch(text))
         )
 
     def fits(self, accepted: Column) -> Column:

@@ -18,6 +18,8 @@ _SCALAR = rf"{_STRING}|{_INTEGER}(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?|true|false|
 _PLAIN_VALUES = {"string": _STRING, "number": _INTEGER}
 # In bytes. Nothing this short can reach a length limit of Spark's JSON parser.
 _LONGEST_PLAIN_OBJECT = 1000
+# A member's number that has an exponent, or more digits than a decimal holds.
+_ROUNDED_NUMBER = rf":{_SPACE}-?(?:[0-9.]{{39}}|[0-9.]++[eE])"
 
 # Spark's name for each type of variant, and the JSON type that it comes from.
 _JSON_TYPES = {
@@ -52,9 +54,9 @@ def is_plain_object(text: Column, types: Mapping[str, str]) -> Column:
     return (F.octet_length(text) <= _LONGEST_PLAIN_OBJECT) & text.rlike(pattern)
 
 
-def is_object(text: Column) -> Column:
-    """Whether `text` is exactly one strictly valid JSON object."""
-    return is_plain_object(text, {}) | _holds_only_object(parse_sealed(text), text)
+def needs_exact_parser(sealed: Column, text: Column) -> Column:
+    """From `parse_sealed(text)`: whether Spark may have refused `text` for a limit, or rounded one of its numbers."""
+    return F.when(sealed.isNull(), F.octet_length(text) > _LONGEST_PLAIN_OBJECT).otherwise(text.rlike(_ROUNDED_NUMBER))
 
 
 def parse_sealed(text: Column) -> Column:

@@ -1,4 +1,7 @@
-"""Checking JSON records against declared fields, in generated JVM code and without a shuffle."""
+"""Checking JSON records against declared fields, in generated JVM code and without a shuffle.
+
+Only the rare records that Spark's parser would refuse for their size, or whose numbers it would round, go to Python.
+"""
 
 from __future__ import annotations
 
@@ -9,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roomreel.functions import json_values
+from roomreel.functions import exact_json, json_values
 from roomreel.functions.coercion import INVALID, LIMIT, MISSING, OK, FieldType
 
 # The required fields of a record by name, in the order in which their faults are listed.
@@ -18,12 +21,10 @@ Fields = Mapping[str, FieldType]
 NOT_OBJECT = "not_object"
 
 
-def parse_payloads(records: DataFrame) -> DataFrame:
-    """Add `json`: the column `payload` as a variant, null unless it is one strictly valid JSON object."""
-    json_values.keep_last_of_repeated_keys(records.sparkSession)
-    payload = F.col("payload")
-    sealed = records.withColumn("json", json_values.parse_sealed(payload))
-    return _evaluate_once(sealed, *records.columns, json_values.unseal_object(F.col("json"), payload).alias("json"))
+def mark_objects(records: DataFrame) -> DataFrame:
+    """Add `is_object`: whether `payload` is one strictly valid JSON object."""
+    is_plain = json_values.is_plain_object(F.col("payload"), {})
+    return _parsed(records, is_plain).select(*records.columns, "is_object")
 
 
 def coerce_fields(records: DataFrame, fields: Fields) -> DataFrame:
@@ -38,12 +39,12 @@ def coerce_fields(records: DataFrame, fields: Fields) -> DataFrame:
 
 
 def validate(records: DataFrame, fields: Fields) -> DataFrame:
-    """Add each field's typed value, and `faults`: ['not_object'], or 'field:status' per failing field."""
+    """Add `is_object`, each field's typed value, and `faults`: ['not_object'], or 'field:status' per failing field."""
     failing = (F.when(F.isnull(name), F.concat(F.lit(f"{name}:"), f"{name}_status")) for name in fields)
     listed = F.when(F.col("is_object"), F.concat_ws(",", *failing)).otherwise(NOT_OBJECT)
     faults = F.when(F.col("listed") == "", F.array()).otherwise(F.split("listed", ","))
     rows = _coerced(records, fields).withColumn("listed", listed).withColumn("faults", faults)
-    return _evaluate_once(rows, *records.columns, *fields, "faults")
+    return _evaluate_once(rows, *records.columns, "is_object", *fields, "faults")
 
 
 def is_valid() -> Column:
@@ -58,29 +59,39 @@ def breaks_only_limits() -> Column:
 
 def profile_keys(records: DataFrame) -> DataFrame:
     """One row per top-level key of each JSON object in `payload`, as `field` and `json_type`."""
-    objects = parse_payloads(records).drop("payload")
-    members = records.sparkSession.tvf.variant_explode(F.col("json").outer())
     kept = [name for name in records.columns if name != "payload"]
-    return objects.lateralJoin(members).select(
-        *kept, F.col("key").alias("field"), json_values.json_type(F.col("value")).alias("json_type")
+    # A record that Python parsed passes the variant's explosion as a single member, and is exploded after it.
+    variant = F.when(F.col("exact").isNull(), F.col("json")).otherwise(F.parse_json(F.lit('{"": 0}')))
+    objects = _parsed(records, is_plain=F.lit(False)).select(*kept, "exact", variant.alias("json"))
+    members = objects.lateralJoin(records.sparkSession.tvf.variant_explode(F.col("json").outer()))
+    types = F.coalesce(
+        F.transform_values("exact", lambda _key, member: member["json_type"]),
+        F.create_map("key", json_values.json_type(F.col("value"))),
     )
+    return members.select(*kept, F.explode(types).alias("field", "json_type"))
+
+
+def _parsed(records: DataFrame, is_plain: Column) -> DataFrame:
+    """Add `is_plain` and `is_object`. An object that is not plain is the map `exact`, or else the variant `json`."""
+    json_values.keep_last_of_repeated_keys(records.sparkSession)
+    payload, json = F.col("payload"), F.col("json")
+    sealed = records.withColumn("is_plain", is_plain)
+    sealed = _evaluate_once(sealed, "*", F.when(~F.col("is_plain"), json_values.parse_sealed(payload)).alias("json"))
+    doubtful = F.when(~F.col("is_plain") & json_values.needs_exact_parser(json, payload), payload)
+    exact, variant = exact_json.members(doubtful), json_values.unseal_object(json, payload)
+    is_object = F.col("is_plain") | json.isNotNull() | F.col("exact").isNotNull()
+    return _evaluate_once(sealed.withColumns({"exact": exact, "json": variant}), "*", is_object.alias("is_object"))
 
 
 def _coerced(records: DataFrame, fields: Fields) -> DataFrame:
     """Plain records give up their fields through `json_tuple`; only the others are parsed as a variant."""
-    json_values.keep_last_of_repeated_keys(records.sparkSession)
-    payload, is_plain = F.col("payload"), F.col("is_plain")
+    payload = F.col("payload")
     usual_types = {name: field_type.usual_json_type for name, field_type in fields.items()}
-    sealed = records.withColumn("is_plain", json_values.is_plain_object(payload, usual_types)).select(
-        "*",
-        F.json_tuple(F.when(is_plain, payload), *fields).alias(*(f"{name}_plain" for name in fields)),
-        F.when(~is_plain, json_values.parse_sealed(payload)).alias("json"),
+    parsed = _parsed(records, json_values.is_plain_object(payload, usual_types)).select(
+        "*", F.json_tuple(F.when(F.col("is_plain"), payload), *fields).alias(*(f"{name}_plain" for name in fields))
     )
-    parsed = sealed.withColumn("json", json_values.unseal_object(F.col("json"), payload))
-    is_object = (is_plain | F.col("json").isNotNull()).alias("is_object")
-
     texts, accepted, values, statuses = zip(*(_steps(name, field_type) for name, field_type in fields.items()))
-    read = _evaluate_once(parsed, *records.columns, "is_plain", "json", is_object, *texts)
+    read = _evaluate_once(parsed, *records.columns, "is_plain", "json", "exact", "is_object", *texts)
     return _evaluate_once(read, *read.columns, *accepted).select("*", *values, *statuses)
 
 
@@ -98,10 +109,11 @@ def _steps(name: str, field_type: FieldType) -> _Steps:
     """Built once per field, since that takes hundreds of calls into the JVM."""
     json, is_plain = F.col("json"), F.col("is_plain")
     text, accepted = F.col(f"{name}_text"), F.col(f"{name}_accepted")
-    found_text = F.when(is_plain, F.col(f"{name}_plain")).otherwise(json_values.member_text(json, name))
-    json_type = F.when(is_plain, field_type.usual_json_type).otherwise(
-        json_values.json_type(json_values.member(json, name))
-    )
+    is_exact, exact = F.col("exact").isNotNull(), F.col("exact")[name]
+    found_text = F.when(is_plain, F.col(f"{name}_plain")).when(is_exact, exact["text"])
+    found_text = found_text.otherwise(json_values.member_text(json, name))
+    json_type = F.when(is_plain, field_type.usual_json_type).when(is_exact, exact["json_type"])
+    json_type = json_type.otherwise(json_values.json_type(json_values.member(json, name)))
     fits = field_type.fits(accepted)
     status = F.when(text.isNull(), MISSING).when(accepted.isNull(), INVALID).when(fits, OK)
     return _Steps(

@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from roomreel.functions.coercion import Choice, Integer, Text, Timestamp
-from roomreel.operators.validation import coerce_fields, is_valid, validate
+from roomreel.operators.validation import coerce_fields, is_valid, profile_keys, validate
 from roomreel.plans.housing.records import FIELDS
+from tests.awkward_rows import BEYOND_PARSER_LIMITS
 from tests.support import at, frame, ordered
 
 INTEGERS = {
@@ -17,6 +18,9 @@ INTEGERS = {
     **{"1e9": 10**9, "1.2345678e7": 12345678, f'"{"0" * 60}5"': 5},
     **dict.fromkeys(["2147483648", '"-2147483649"', "1e10", "1e400", "9" * 50, f'"{"9" * 400}"'], "limit"),
     **dict.fromkeys(["1.5", "1.00000000000000000001", "1e-7", "12345678.5e0", "3000000000.5"], "invalid"),
+    **dict.fromkeys(["1e-400", "7.0000000000000000001e0", f"{'1' * 40}.5", f"1e-{'9' * 5000}"], "invalid"),
+    **dict.fromkeys(["9" * 1001, f"-1e{'9' * 5000}"], "limit"),
+    **{f"7.{'0' * 2000}": 7, f"7{'0' * 900}e-900": 7, "0e999": 0, "-2.5E1": -25},
     **dict.fromkeys(['"7."', '"7e0"', '""', '"1_000"', '"٧"', '"true"', '"7d"', '"Infinity"', r'"\u00a07"'], "invalid"),
     **dict.fromkeys(["[7]", '{"a": 1, "a": 2}'], "invalid"),
     "null": "missing",
@@ -82,6 +86,20 @@ def test_only_one_strictly_valid_object_is_a_record(spark):
     assert faults == [[]] * len(objects) + [["not_object"]] * len(others)
 
 
+def test_records_beyond_the_limits_of_sparks_parser_are_judged_like_any_other(spark):
+    valid = [f'{{"id": "x", {extra}, "name": "é", "id": 1}}' for extra in BEYOND_PARSER_LIMITS]
+    deep = BEYOND_PARSER_LIMITS[1]
+    broken = [f"{{{deep}]}}", f"{{{deep}}} x", f"[{{{deep}}}]", f"{{{deep}, 'a': 1}}", f"{{{deep}}}{{}}"]
+    broken += ["{" + deep.replace("[]", inner) + "}" for inner in ("[1,]", "[NaN]", "[}", '["]', '["\t"]')]
+    checked = validate(payloads(spark, valid + broken), FIELDS["rooms"])
+    found = [row[1:] for row in ordered(checked.select("record_id", "id", "name", "faults"))]
+    assert found == [(1, "é", [])] * len(valid) + [(None, None, ["not_object"])] * len(broken)
+
+    keys = ordered(profile_keys(payloads(spark, [*valid[:2], "{}", *broken])))
+    assert [row for row in keys if row[1] not in ("id", "name")] == [(0, "digits", "number"), (1, "levels", "array")]
+    assert len(keys) == 6
+
+
 def test_faults_follow_the_order_of_the_fields(spark):
     checked = validate(payloads(spark, ['{"sex": "x", "Room": 1, "id": 1e30, "name": ""}']), FIELDS["students"])
     assert checked.first().faults == ["id:limit", "birthday:missing", "sex:invalid", "room:missing"]
@@ -94,7 +112,7 @@ def test_a_filter_on_the_result_does_not_parse_again(spark):
 
 
 def test_plain_and_other_records_are_judged_alike_and_as_python_parses_them(spark):
-    """Padding a record makes it too long to count as plain, and so sends it through the full parser."""
+    """Padding a record makes it too long to count as plain, and an exponent sends it to the exact parser."""
     generator = random.Random(6)
     values = [*INTEGERS, *TIMESTAMPS, *TEXTS, *CHOICES, r'"\ud83e\udd89"', r'"é\/\"\\"', "-0", "1e5", "false"]
     usual = {"id": "7", "name": '"Ada"', "birthday": '"2001-02-03"', "sex": '"F"', "room": "1", r"\u0069d": "8"}
@@ -107,10 +125,9 @@ def test_plain_and_other_records_are_judged_alike_and_as_python_parses_them(spar
         damaged = text[:cut] + generator.choice(["", *'",:{}\\0\t']) + text[cut + generator.randint(0, 1) :]
         texts.append(text if generator.random() < 0.6 else damaged)
 
-    def judged(padding):
-        return ordered(
-            validate(payloads(spark, [text + padding for text in texts]), FIELDS["students"]).drop("payload")
-        )
+    def judged(padding, opening="{"):
+        changed = [(opening + text[1:] if text.startswith('{"') else text) + padding for text in texts]
+        return ordered(validate(payloads(spark, changed), FIELDS["students"]).drop("payload"))
 
     def is_object(text):
         try:
@@ -119,5 +136,5 @@ def test_plain_and_other_records_are_judged_alike_and_as_python_parses_them(spar
             return False
 
     found = judged("")
-    assert found == judged(" " * 2000)
+    assert found == judged(" " * 2000) == judged("", opening='{"rounded": 1e0, ')
     assert [row[-1] != ["not_object"] for row in found] == [is_object(text) for text in texts]
