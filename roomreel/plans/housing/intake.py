@@ -81,8 +81,8 @@ def list_delivered_names(spark: SparkSession, folders: Mapping[str, str]) -> Dat
     """
 
     def listed(entity: str) -> DataFrame:
-        delivered = read_json_arrays(spark, folders[entity])
-        elements = coerce_fields(delivered.elements, {"name": Text()}).withColumn("readable", F.lit(True))
+        delivered = read_json_arrays(spark, folders[entity], partial(coerce_fields, fields={"name": Text()}))
+        elements = delivered.elements.withColumn("readable", F.lit(True))
         unreadable = delivered.files.where(~F.col("readable")).withColumn("position", F.lit(0))
         return union_all([elements, unreadable]).withColumn("entity", F.lit(entity))
 

@@ -31,8 +31,9 @@ def records_of(records: DataFrame, entity: str) -> DataFrame:
 
 
 def checked_records(records: DataFrame, entity: str) -> DataFrame:
-    """The records of one entity, with their typed fields and `faults`."""
-    return validate(records_of(records, entity), FIELDS[entity])
+    """The records of one entity, with their typed fields and `faults`. Those that have them are not parsed again."""
+    chosen = records_of(records, entity)
+    return chosen if "faults" in records.columns else validate(chosen, FIELDS[entity])
 
 
 def valid_records(records: DataFrame, entity: str, *kept: str) -> DataFrame:

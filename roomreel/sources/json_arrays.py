@@ -2,28 +2,36 @@
 
 Spark's JSON reader gives an array file to a single task, which holds all of its elements in memory, and it
 does not keep their text. Here a file is read as splittable text instead, in fragments that end at a closing
-brace. Running counts of quotes and brackets show which of those braces end an element. They are taken within
-blocks of some thousand fragments and then across the blocks' totals, so a large file is spread over all tasks.
+brace. Running counts of quotes and brackets show which of those braces end an element. A first scan totals them
+per split. A second one, told the counts at which each split starts, parses the elements where they are read.
+Only the totals, and the one element that crosses each split's boundary, are shuffled.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from roomreel.functions import json_values
-from roomreel.session import configure, shuffle_partitions
+from roomreel.operators.validation import mark_objects
+from roomreel.session import configure
+from roomreel.sources import files
 from roomreel.sources.scratch import materialize
 
-# A longer element makes its file unreadable. It is the largest value that Spark parses as a variant.
+# An element becomes one value of one row, so its size needs a limit. This is that of a variant in Spark.
 MAX_ELEMENT_BYTES = 128 * 1024 * 1024
 
-# A block is up to 2 ** _BLOCK_BITS consecutive fragments of one split of a file. These columns identify it.
-_BLOCK_BITS = 14
-_BLOCK = ["file_id", "file_size", "split", "block"]
+# Why a file is not read: it is no array of objects, it has too long an element, or Spark skips its name.
+UNREADABLE, OVERSIZED, HIDDEN = "unreadable", "oversized element", "hidden name"
+
+_SPLIT = ["file_id", "split"]
+_PIECES = "file_id long, split long, ended long, text binary, opened boolean, closed boolean"
 
 _SPACE = " \t\r\n"
 _UNMARKED = r'[^"\[\]{}\\]'
@@ -32,176 +40,198 @@ _BALANCED = rf'^{_UNMARKED}*+\{{{_UNMARKED}*+(?:"{_UNMARKED}*+"{_UNMARKED}*+)*+\
 
 
 class JsonArrays(NamedTuple):
-    """`files` has `file_id`, which follows the order of `path`, and `readable`.
+    """`files` has `file_id`, which follows the order of `path`, `readable`, and else a `cause`.
 
-    `elements` has `file_id`, `path`, `position` (from 1) and `payload`, the element's original text, for the
-    readable files only.
+    `elements` has `file_id`, `path`, `position` (from 1), `payload`, the element's original text, and the columns
+    that parsing added, for the readable files only.
     """
 
     files: DataFrame
     elements: DataFrame
 
 
-def read_json_arrays(spark: SparkSession, path: str) -> JsonArrays:
+def read_json_arrays(
+    spark: SparkSession, path: str, parse: Callable[[DataFrame], DataFrame] = mark_objects
+) -> JsonArrays:
     """Read the uncompressed UTF-8 file, folder or glob `path`.
 
     A file is readable if it is exactly one strictly valid JSON array whose elements are all objects. Nothing
-    of any other file gets through.
+    of any other file gets through. `parse` adds `is_object`, and whatever else the caller wants of each
+    `payload`, so that no element is parsed twice.
     """
-    json_values.keep_last_of_repeated_keys(configure(spark))
-    reader = spark.read.option("mapreduce.input.linerecordreader.line.maxlength", MAX_ELEMENT_BYTES)
+    reader = configure(spark).read.option("mapreduce.input.linerecordreader.line.maxlength", MAX_ELEMENT_BYTES)
     text = reader.schema("value string").text(path, lineSep="}", recursiveFileLookup=True)
-    listing = _list_files(text)
-    elements = _elements(materialize(_mark_element_ends(_fragments(text, listing))))
-
-    files = materialize(listing.join(_verdicts(elements), "file_id", "left").fillna({"readable": False}))
-    readable = elements.where("closed").join(files.where("readable"), "file_id")
-    return JsonArrays(files, readable.select("file_id", "path", "position", "payload"))
+    listing, fragments = _list_files(text, path), _fragments(text)
+    splits = materialize(_split_starts(fragments, listing))
+    elements, oversized = _elements(_pieces(fragments, splits.where(F.col("cause").isNull())), parse)
+
+    is_sound = F.bool_and("is_sound") & (F.count_if(~F.col("closed")) == 1)
+    findings = (
+        splits.select("file_id", "cause")
+        .union(oversized.select("file_id", F.lit(OVERSIZED)))
+        .union(elements.groupBy("file_id").agg(F.when(~is_sound, UNREADABLE)))
+        .groupBy("file_id")
+        .agg(F.min("cause").alias("found"), (F.count("cause") == 0).alias("readable"))
+    )
+    cause = F.when(~F.col("readable"), F.coalesce("cause", "found", F.lit(UNREADABLE)))
+    verdicts = listing.join(findings, "file_id", "left").fillna({"readable": False})
+    verdicts = materialize(verdicts.select("file_id", "path", "readable", cause.alias("cause")))
+    readable = elements.where("closed").join(verdicts.where("readable").select("file_id", "path"), "file_id")
+    return JsonArrays(verdicts, readable.drop("closed", "is_sound"))
 
 
-def _list_files(text: DataFrame) -> DataFrame:
-    """The files behind a scan, from the listing that Spark made for it. Empty files are included."""
-    paths = sorted(text.inputFiles())
+def _list_files(text: DataFrame, path: str) -> DataFrame:
+    """The files in the listing that Spark made for a scan, empty ones included, and those that it left out."""
+    causes = dict.fromkeys(files.hidden_data(text.sparkSession, path), HIDDEN) | dict.fromkeys(text.inputFiles())
+    paths = sorted(causes)
     listing = {
         "file_id": pa.array(range(1, len(paths) + 1), pa.int64()),
         "path": pa.array(paths, pa.string()),
+        "cause": pa.array(map(causes.get, paths), pa.string()),
     }
     return text.sparkSession.createDataFrame(pa.table(listing))
 
 
-def _fragments(text: DataFrame, listing: DataFrame) -> DataFrame:
-    """The `text` up to each closing brace, with its block and its `turn` in that block."""
+def _fragments(text: DataFrame) -> DataFrame:
+    """The `text` up to each closing brace, with its `quotes` and its opening minus its closing `brackets`.
+
+    `deepens` counts only the brackets outside strings, supposing that the fragment starts outside one.
+    """
+
+    def occurrences(marks: str, characters: str) -> Column:
+        return sum(F.length(marks) - F.length(F.replace(marks, F.lit(character))) for character in characters)
+
     fragments = text.select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_size").alias("file_size"),
         F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("turn"),
         F.concat("value", F.lit("}")).alias("text"),
     )
-    # Spark spells a path without a host in two ways.
-    spellings = F.array_distinct(F.array("path", F.regexp_replace("path", r"^([^:]+):///", "$1:/")))
-    numbered = fragments.join(listing.withColumn("path", F.explode(spellings)), "path")
-    blocks = numbered.withColumn("block", F.shiftright("turn", _BLOCK_BITS)).select(*_BLOCK, "turn", "text")
-    return blocks.repartition(shuffle_partitions(text.sparkSession), *_BLOCK)
-
-
-def _mark_element_ends(fragments: DataFrame) -> DataFrame:
-    """Add `closed` to the fragments that end an element, and the number of elements `ended_in_block` before each."""
-    counted = _count_marks(fragments.join(_block_starts(fragments), _BLOCK), F.col("start_quotes"))
-    depth = F.col("start_depth") + _sum_before("deepens", _in_block()) + F.col("deepens")
-    outside_string = (F.col("quotes_before") + F.col("quotes")) % 2 == 0
-    return counted.withColumn("closed", outside_string & (depth == 1)).select(
-        *_BLOCK,
-        "turn",
-        "text",
-        "closed",
-        _sum_before(F.col("closed").cast("int"), _in_block()).alias("ended_in_block"),
-        (F.col("closed") & F.lag("closed", default=False).over(_in_block())).alias("is_whole"),
-    )
-
-
-def _block_starts(fragments: DataFrame) -> DataFrame:
-    """For each block, the number of quotes before it in its file and the nesting depth at its start."""
-    # Balanced fragments change nothing, so one row of nulls stands in for all those of a block.
-    telling = fragments.withColumn("tells", ~F.col("text").rlike(_BALANCED)).select(
-        *_BLOCK, *(F.when(F.col("tells"), F.col(name)).alias(name) for name in ("turn", "text"))
-    )
-    return (
-        _count_marks(telling.distinct(), start_quotes=F.lit(0))
-        .groupBy(*_BLOCK)
-        .agg(*(F.sum(name).alias(name) for name in ("quotes", "brackets", "deepens")))
-        .withColumn("start_quotes", _sum_before("quotes", _in_file()))
-        .withColumn("deepens", _deepens_after(F.col("start_quotes")))
-        .select(*_BLOCK, "start_quotes", _sum_before("deepens", _in_file()).alias("start_depth"))
-    )
-
-
-def _count_marks(fragments: DataFrame, start_quotes: Column) -> DataFrame:
-    """Add each fragment's `quotes`, the `quotes_before` it, and its opening minus its closing `brackets`.
-
-    `deepens` counts only the brackets outside strings, given the quotes before the start of the block.
-    """
-
-    def occurrences(marks: Column, characters: str) -> Column:
-        return sum(F.length(marks) - F.length(F.replace(marks, F.lit(character))) for character in characters)
-
-    marks, unquoted = F.col("marks"), F.col("unquoted")
     all_marks = F.regexp_replace("text", rf"(?s)\\.|{_UNMARKED}++", "")
     return (
         fragments.withColumn("marks", F.when(F.col("text").rlike(_BALANCED), "").otherwise(all_marks))
-        .withColumn("unquoted", F.regexp_replace(marks, '"[^"]*"?', ""))
-        .withColumns(
-            {
-                "quotes": occurrences(marks, '"'),
-                "brackets": occurrences(marks, "[{") - occurrences(marks, "]}"),
-                "deepens": occurrences(unquoted, "[{") - occurrences(unquoted, "]}"),
-            }
-        )
-        .withColumn("quotes_before", start_quotes + _sum_before("quotes", _in_block()))
-        .withColumn("deepens", _deepens_after(F.col("quotes_before")))
+        .withColumn("unquoted", F.regexp_replace("marks", '"[^"]*"?', ""))
+        .withColumn("quotes", occurrences("marks", '"'))
+        .withColumn("brackets", occurrences("marks", "[{") - occurrences("marks", "]}"))
+        .withColumn("deepens", occurrences("unquoted", "[{") - occurrences("unquoted", "]}"))
     )
 
 
-def _deepens_after(quotes_before: Column) -> Column:
-    """After an odd number of quotes, the brackets inside and outside strings swap roles."""
-    return F.when(quotes_before % 2 == 0, F.col("deepens")).otherwise(F.col("brackets") - F.col("deepens"))
-
-
-def _elements(fragments: DataFrame) -> DataFrame:
-    """Number the elements of each file, and put together the few that span several fragments.
-
-    An element's `text` starts with the bracket or comma before it. The end of the file is one more row, not `closed`.
-    """
-    same_element = Window.partitionBy("file_id", "ended_earlier")
-    # An unclosed quote can stretch one element over a whole file. Past the limit its text is not gathered.
-    blocks = (
-        fragments.groupBy(*_BLOCK)
-        .agg(F.count_if("closed").alias("ended"))
-        .withColumn("ended_earlier", _sum_before("ended", _in_file()))
-        .withColumn("overlong", F.col("split") - F.min("split").over(same_element) > MAX_ELEMENT_BYTES)
-    )
-    # Once the blocks are written Spark knows how few they are, and need not shuffle the text to join them.
-    numbered = fragments.join(materialize(blocks.where(~F.col("overlong"))), _BLOCK).withColumn(
-        "position", F.col("ended_earlier") + F.col("ended_in_block") + 1
+def _split_starts(fragments: DataFrame, listing: DataFrame) -> DataFrame:
+    """The quotes before each split, the depth at its start, and a `cause` if the totals rule its file out."""
+
+    def deepens_after(quotes_before: Column) -> Column:
+        """After an odd number of quotes, the brackets inside and outside strings swap roles."""
+        return F.when(quotes_before % 2 == 0, F.col("deepens")).otherwise(F.col("brackets") - F.col("deepens"))
+
+    # Balanced fragments change nothing, so one row stands in for all those of a split.
+    counts, split = ["quotes", "brackets", "deepens"], ["path", "file_size", "split"]
+    turn = F.when(F.col("marks") != "", F.monotonically_increasing_id())
+    size = F.sum(F.octet_length("text")).alias("bytes")
+    telling = fragments.withColumn("turn", turn).groupBy(*split, "turn", *counts).agg(size)
+    in_file = Window.partitionBy("path")
+    # The last fragment was given a brace that the file lacks. Text goes missing only if the reader skipped it.
+    cause = F.when(F.sum("bytes").over(in_file) < F.col("file_size"), OVERSIZED).when(
+        (F.sum("quotes").over(in_file) % 2 == 1)
+        | (F.sum("deepens").over(in_file) != -1)
+        | (F.sum("bytes").over(in_file) != F.col("file_size") + 1),
+        UNREADABLE,
     )
-    in_turn = F.sort_array(F.collect_list(F.struct("split", "turn", "text")))
-    mended = (
-        numbered.where(~F.col("is_whole"))
-        .groupBy("file_id", "file_size", "position")
-        .agg(F.array_join(in_turn["text"], "").alias("text"), F.max("closed").alias("closed"))
+    # Spark spells a path without a host in two ways.
+    spellings = F.array_distinct(F.array("path", F.regexp_replace("path", r"^([^:]+):///", "$1:/")))
+    return (
+        telling.withColumn("deepens", deepens_after(_sum_before("quotes", Window.partitionBy(*split).orderBy("turn"))))
+        .groupBy(*split)
+        .agg(*(F.sum(name).alias(name) for name in (*counts, "bytes")))
+        .withColumn("start_quotes", _sum_before("quotes", in_file.orderBy("split")))
+        .withColumn("deepens", deepens_after(F.col("start_quotes")))
+        .withColumns({"start_depth": _sum_before("deepens", in_file.orderBy("split")), "cause": cause})
+        .join(listing.select("file_id", F.explode(spellings).alias("path")), "path")
+        .select("path", *_SPLIT, "start_quotes", "start_depth", "cause")
     )
-    elements = numbered.where("is_whole").select(*mended.columns).unionByName(mended)
-    return elements.withColumn("payload", F.substr("text", F.instr("text", "{")))
 
 
-def _verdicts(elements: DataFrame) -> DataFrame:
-    """Whether each file that has any text is `readable`."""
+def _pieces(fragments: DataFrame, splits: DataFrame) -> DataFrame:
+    """What each split holds of each element.
 
-    def is_punctuation(text: Column, first: str, later: str) -> Column:
-        expected = F.when(F.col("position") == 1, first).otherwise(later)
-        return F.regexp_replace(text, f"[{_SPACE}]+", "") == expected
+    That is its `text`, whether it is `opened` and `closed` there, and how many elements `ended` before it there.
+    """
 
-    is_element = (
-        F.is_valid_utf8("text")
-        & is_punctuation(F.substring_index("text", "{", 1), first="[", later=",")
-        & json_values.is_object(F.col("payload"))
-    )
-    # The last fragment was given a brace that the file lacks. Any other length means that text went missing.
-    is_ending = is_punctuation(F.col("text"), first="[]}", later="]}")
-    is_complete = (F.count_if(~F.col("closed")) == 1) & (F.sum(F.octet_length("text")) == F.max("file_size") + 1)
-    return (
-        elements.withColumn("is_sound", F.when(F.col("closed"), is_element).otherwise(is_ending))
-        .groupBy("file_id")
-        .agg((F.bool_and("is_sound") & is_complete).alias("readable"))
+    # Defined here so that they are sent to the workers by value, and those need not import this package.
+    def by_split(batches):
+        for batch in batches:
+            changes = np.flatnonzero(np.diff(batch["file_id"].to_numpy()) | np.diff(batch["split"].to_numpy())) + 1
+            yield from (batch[start:end] for start, end in pairwise([0, *changes, len(batch)]))
+
+    def as_pieces(split, ended, texts, closed):
+        numbers = ended + np.arange(len(texts))
+        columns = {name: np.full(len(texts), value) for name, value in zip(_SPLIT, split)}
+        flags = {"opened": numbers > 0, "closed": np.full(len(texts), closed)}
+        return pa.record_batch(columns | {"ended": numbers, "text": texts} | flags)
+
+    def glue(texts, bounds):
+        return pc.binary_join(pa.LargeListArray.from_arrays(bounds, texts), pa.scalar(b"", texts.type))
+
+    def join_fragments(batches):
+        def start_of(run):
+            return [run[name][0].as_py() for name in (*_SPLIT, "start_quotes", "start_depth")]
+
+        for (*split, quotes, depth), runs in groupby(by_split(batches), start_of):
+            ended, waiting = 0, []
+            for run in runs:
+                own_quotes, brackets, deepens = (run[name].to_numpy() for name in ("quotes", "brackets", "deepens"))
+                quotes_after = quotes + np.cumsum(own_quotes)
+                depths = depth + np.cumsum(np.where((quotes_after - own_quotes) % 2, brackets - deepens, deepens))
+                texts = pa.concat_arrays([*waiting, run["text"]])
+                ends = np.flatnonzero((quotes_after % 2 == 0) & (depths == 1)) + 1 + len(texts) - len(run)
+                bounds = np.concatenate([[0], ends])
+                yield as_pieces(split, ended, glue(texts, bounds), closed=True)
+                quotes, depth, ended, waiting = quotes_after[-1], depths[-1], ended + len(ends), [texts[bounds[-1] :]]
+            if len(waiting[0]):
+                yield as_pieces(split, ended, glue(waiting[0], [0, len(waiting[0])]), closed=False)
+
+    # There is one row per split, as in the plan that Spark already holds. Broadcasting keeps fragments in order.
+    started = fragments.join(F.broadcast(splits), ["path", "split"])
+    counts = ["start_quotes", "start_depth", "quotes", "brackets", "deepens"]
+    counted = started.select(*_SPLIT, *counts, F.col("text").cast("binary"))
+    return counted.mapInArrow(join_fragments, _PIECES).withColumn("text", F.col("text").cast("string"))
+
+
+def _elements(pieces: DataFrame, parse: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """The parsed and numbered elements, and those too long to be put together. A file's end is one more row."""
+    is_whole = F.col("opened") & F.col("closed")
+    pieces = pieces.withColumns({"part": F.when(~is_whole, F.col("text")), "text": F.when(is_whole, F.col("text"))})
+    parsed = materialize(_parsed(pieces, parse, is_first=F.lit(False)))
+
+    ended_earlier = _sum_before("ended", Window.partitionBy("file_id").orderBy("split")).alias("ended_earlier")
+    totals = parsed.groupBy(*_SPLIT).agg(F.count_if("closed").alias("ended")).select(*_SPLIT, ended_earlier)
+    numbered = parsed.join(F.broadcast(materialize(totals)), _SPLIT)
+    numbered = numbered.withColumn("position", F.col("ended_earlier") + F.col("ended") + 1)
+
+    fits = F.sum(F.octet_length("part")).over(Window.partitionBy("file_id", "position")) <= MAX_ELEMENT_BYTES
+    in_order = F.sort_array(F.collect_list(F.when(F.col("fits"), F.struct("split", "part"))))
+    gathered = (
+        numbered.where(~is_whole)
+        .withColumn("fits", fits)
+        .groupBy("file_id", "position", "fits")
+        .agg(F.array_join(in_order["part"], "").alias("text"), F.max("closed").alias("closed"))
     )
+    mended = materialize(_parsed(gathered, parse, is_first=F.col("position") == 1))
+    elements = mended.drop("fits")
+    return numbered.where(is_whole).select(*elements.columns).union(elements), mended.where(~F.col("fits"))
 
 
-def _in_block() -> WindowSpec:
-    return Window.partitionBy(*_BLOCK).orderBy("turn")
+def _parsed(pieces: DataFrame, parse: Callable[[DataFrame], DataFrame], is_first: Column) -> DataFrame:
+    """Parse the `payload` in each `text`, which starts with the bracket or comma before it, and add `is_sound`."""
 
+    def is_punctuation(text: Column, first: str, later: str) -> Column:
+        return F.regexp_replace(text, f"[{_SPACE}]+", "") == F.when(is_first, first).otherwise(later)
 
-def _in_file() -> WindowSpec:
-    return Window.partitionBy("file_id").orderBy("split", "block")
+    is_framed = F.when(
+        F.col("closed"), F.is_valid_utf8("text") & is_punctuation(F.substring_index("text", "{", 1), "[", ",")
+    ).otherwise(is_punctuation(F.col("text"), "[]}", "]}"))
+    framed = pieces.withColumns({"is_sound": is_framed, "payload": F.substr("text", F.instr("text", "{"))}).drop("text")
+    return parse(framed).withColumn("is_sound", F.col("is_sound") & (F.col("is_object") | ~F.col("closed")))
 
 
 def _sum_before(value: Column | str, window: WindowSpec) -> Column:

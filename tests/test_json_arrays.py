@@ -7,7 +7,8 @@ import pytest
 
 from roomreel.plans.housing.intake import list_delivered_names
 from roomreel.sources import json_arrays
-from roomreel.sources.json_arrays import read_json_arrays
+from roomreel.sources.json_arrays import HIDDEN, OVERSIZED, read_json_arrays
+from tests.awkward_rows import BEYOND_PARSER_LIMITS
 from tests.support import ordered, settings
 
 HANDMADE = [
@@ -60,7 +61,8 @@ def test_verdicts_and_elements_equal_pythons_wherever_blocks_are_cut(spark, tmp_
     for number, content in enumerate(contents):
         (folder / f"{number:03d}.json").write_bytes(content)
 
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": block_bytes, "spark.sql.files.maxPartitionNum": 16}):
+    cuts = {"spark.sql.files.maxPartitionBytes": block_bytes, "spark.sql.execution.arrow.maxRecordsPerBatch": 7}
+    with settings(spark, cuts | {"spark.sql.files.maxPartitionNum": 16}):
         arrays = read_json_arrays(spark, str(folder))
     found = {
         file_id: [] if readable else None for file_id, readable in ordered(arrays.files.select("file_id", "readable"))
@@ -81,7 +83,26 @@ def test_an_element_beyond_the_limit_makes_only_its_file_unreadable(spark, tmp_p
     (tmp_path / "c.json").write_text(json.dumps([{}, {"name": "x" * 1000}, {}]))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 100, "spark.sql.files.maxPartitionNum": 16}):
         arrays = read_json_arrays(spark, str(tmp_path))
-    assert ordered(arrays.files.select("file_id", "readable")) == [(1, True), (2, False), (3, False)]
+    assert ordered(arrays.files.select("file_id", "cause")) == [(1, None), (2, OVERSIZED), (3, OVERSIZED)]
+    assert arrays.elements.count() == 100
+
+
+def test_a_record_beyond_the_limits_of_sparks_parser_leaves_its_file_readable(spark, tmp_path):
+    (tmp_path / "a.json").write_text(f"[{','.join(f'{{{member}}}' for member in BEYOND_PARSER_LIMITS)}]")
+    assert read_json_arrays(spark, str(tmp_path)).elements.count() == 4
+
+
+@pytest.mark.parametrize(
+    "pattern, held", [("", {"_held": HIDDEN}), ("*", {"_held/b.json": None, "_held/_c.json": HIDDEN})]
+)
+def test_files_that_spark_skips_for_their_names_are_reported_unless_they_are_markers(spark, tmp_path, pattern, held):
+    for name in ("a.json", "_late.json", "more/.draft.json", "_held/b.json", "_held/_c.json"):
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text("[{}]")
+    (tmp_path / "_SUCCESS").touch()
+    listed = ordered(read_json_arrays(spark, str(tmp_path / pattern)).files.select("path", "cause"))
+    causes = {path.partition(f"{tmp_path}/")[2]: cause for path, cause in listed}
+    assert causes == {"a.json": None, "_late.json": HIDDEN, "more/.draft.json": HIDDEN} | held
 
 
 def test_the_listing_names_each_element_and_each_unreadable_file(spark, tmp_path):
