@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,6 +16,24 @@ def xml_safe(text: Column | str) -> Column:
     return F.regexp_replace(text, _FORBIDDEN_IN_XML, "\N{REPLACEMENT CHARACTER}")
 
 
+def xml_name(name: str) -> str:
+    """`name` as an element's name. What may not stand there is escaped as in SQL/XML: `a b` is `a_x0020_b`."""
+    return re.sub(r"^[\W\d]|[^\w.-]", lambda found: f"_x{ord(found[0]):04X}_", name) or "_"
+
+
+def float_text(number: Column) -> Column:
+    """A floating-point number as Python writes one: with an exponent only below 0.0001 and from 10 ** 16 on."""
+    text, size = number.cast("string"), F.abs(number)
+    plain = F.regexp_replace(text.try_cast("decimal(38,21)").cast("string"), r"(\.\d+?)0*\z", "$1")
+    signed = F.regexp_replace(F.regexp_replace(text, r"(?:\.0)?E", "e"), r"e(?=\d)", "e+")
+    return (
+        F.when(size >= float("inf"), F.replace(F.lower(text), F.lit("inity")))
+        .when(~text.contains("E"), text)
+        .when((size >= 1e-4) & (size < 1e16), plain)
+        .otherwise(F.regexp_replace(signed, r"(?<=e-)(?=\d\z)", "0"))
+    )
+
+
 def name_key(name: Column | str) -> Column:
     """A name in lower case, without outer or doubled spaces. Accents and other white space are kept."""
     return F.trim(F.regexp_replace(F.lower(name), " {2,}", " "))

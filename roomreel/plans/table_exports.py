@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomreel.functions.temporal import day_of
+from roomreel.functions.temporal import day_of, microseconds_between
 from roomreel.operators.joins import union_all
 from roomreel.plans.rentals.building_blocks import unique_payments
 from roomreel.sources import files
@@ -17,6 +17,7 @@ from roomreel.sources.scratch import materialize, new_folder
 
 _EXPORTED_STUDENTS = "id bigint, name string, birthday string, sex string, room bigint"
 _EXPORTED_PAYMENTS = "payment_id bigint, rental_id bigint, amount double, payment_date string, payment_day string"
+_EXPORTED_DURATIONS = "rental_id bigint, duration string, millis string, returned string"
 
 
 def _export_table(rows: DataFrame, name: str, format_name: str, output: str | None, schema: str) -> DataFrame:
@@ -49,3 +50,28 @@ def export_payments_by_format(
         )
         for format_name in formats
     )
+
+
+def export_loan_durations(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+    """Export how long each rental lasted, to `loan_durations.json` and `loan_durations.xml` in the folder `output`.
+
+    `millis_text` shows how XML spells the number.
+    """
+    microseconds = microseconds_between("rental_date", "return_date").cast("decimal(19,0)")
+    durations = read_table(spark, source, "rental").select(
+        "rental_id",
+        (F.col("return_date") - F.col("rental_date")).alias("duration"),
+        (microseconds / 1000).cast("double").alias("millis"),
+        F.col("return_date").isNotNull().alias("returned"),
+    )
+    return union_all(
+        _export_table(durations, "loan_durations", format_name, output, _EXPORTED_DURATIONS).select(
+            F.lit(format_name).alias("format"),
+            "rental_id",
+            "duration",
+            F.col("millis").cast("double"),
+            F.when(F.lit(format_name == "xml"), F.col("millis")).alias("millis_text"),
+            "returned",
+        )
+        for format_name in ("json", "xml")
+    )

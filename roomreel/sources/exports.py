@@ -1,13 +1,15 @@
 """Export of results as JSON or XML documents.
 
 An export is a folder of complete documents of bounded size, written in parallel. Taken in the order of their
-names, the documents hold the rows in the order of the result.
+names, the documents hold the rows in the order of the result. They are written to a hidden folder, which takes
+the export's name only once it is complete, so a failure leaves an earlier export as it was.
 """
 
 from __future__ import annotations
 
 import json
 from abc import ABC, abstractmethod
+from datetime import UTC, datetime
 from itertools import chain, pairwise
 
 import numpy as np
@@ -17,13 +19,16 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from roomreel.functions.temporal import timestamp_text
-from roomreel.functions.text import xml_safe
-from roomreel.sources import files
+from roomreel.functions.temporal import interval_text, timestamp_text
+from roomreel.functions.text import float_text, xml_name, xml_safe
+from roomreel.sources import files, scratch
 
 # Most readers hold a whole document in memory.
 ROWS_PER_DOCUMENT = 250_000
 
+# The hidden folder beside an export that receives its earlier versions, for their owner to expire.
+REPLACED = ".replaced"
+
 _TIMESTAMPS = (T.TimestampNTZType, T.TimestampType)
 _NESTED = (T.ArrayType, T.MapType, T.StructType)
 
@@ -33,6 +38,10 @@ class ExportFormat(ABC):
 
     empty_document: str
 
+    def field_name(self, column_name: str) -> str:
+        """What a column is called in this format."""
+        return column_name
+
     @abstractmethod
     def spell(self, value: Column, kind: T.DataType) -> Column:
         """The text that stands for `value` in this format; null for a null."""
@@ -56,10 +65,13 @@ class JsonFormat(ExportFormat):
             return value.cast("string")
         if isinstance(kind, _TIMESTAMPS):
             return F.concat(F.lit('"'), timestamp_text(value, separator="T"), F.lit('"'))
-        if isinstance(kind, T.DecimalType):
-            return value.cast("double").cast("string")
+        if isinstance(kind, T.FractionalType):
+            # JSON has no number for what is not finite, so that is written as text.
+            is_finite = F.abs(value.cast("double")) < float("inf")
+            number = float_text(value.cast("double") if isinstance(kind, T.DecimalType) else value)
+            return F.when(is_finite, number).otherwise(F.concat(F.lit('"'), value.cast("string"), F.lit('"')))
         # Spark's encoder takes no single value, so the value is put into an array whose brackets are then cut off.
-        encodable = value if isinstance(kind, (T.NumericType, *_NESTED)) else value.cast("string")
+        encodable = value if isinstance(kind, _NESTED) else _text(value, kind)
         bracketed = F.to_json(F.array(encodable), {"ignoreNullFields": "false"})
         return F.regexp_extract(bracketed, r"(?s)^.(.*).\z", 1)
 
@@ -93,24 +105,31 @@ class XmlFormat(ExportFormat):
     """UTF-8 documents of `item` elements under `results`. Null and empty text are both an empty element."""
 
     _declaration = "version='1.0' encoding='utf-8'"
+    # Spark would turn a column whose name starts with an underscore into an attribute. No element has these names.
+    _layout = {"rowTag": "item", "nullValue": "", "attributePrefix": "@", "valueTag": "#text"}
     empty_document = f"<?xml {_declaration}?>\n<results />\n"
 
+    def field_name(self, column_name: str) -> str:
+        return xml_name(column_name)
+
     def spell(self, value: Column, kind: T.DataType) -> Column:
         if isinstance(kind, _TIMESTAMPS):
             return timestamp_text(value, separator=" ")
         if isinstance(kind, T.BooleanType):
             return F.when(value, "True").when(~value, "False")
+        if isinstance(kind, (T.DoubleType, T.FloatType)):
+            return float_text(value)
         if isinstance(kind, (T.NumericType, T.DateType)):
             return value.cast("string")
-        return xml_safe(F.to_json(value) if isinstance(kind, _NESTED) else value.cast("string"))
+        return xml_safe(F.to_json(value) if isinstance(kind, _NESTED) else _text(value, kind))
 
     def write(self, rows: DataFrame, path: str) -> None:
-        writer = _writer(rows).format("xml").options(rootTag="results", rowTag="item")
-        writer.options(declaration=self._declaration, indent="  ", nullValue="").save(path)
+        writer = _writer(rows).format("xml").options(**self._layout)
+        writer.options(rootTag="results", declaration=self._declaration, indent="  ").save(path)
 
     def read(self, spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame:
-        reader = spark.read.schema(schema).format("xml").options(rowTag="item", mode="FAILFAST")
-        return reader.options(nullValue="", ignoreSurroundingSpaces=False).load(path)
+        reader = spark.read.schema(schema).format("xml").options(**self._layout)
+        return reader.options(mode="FAILFAST", ignoreSurroundingSpaces=False).load(path)
 
 
 _FORMATS = {"json": JsonFormat(), "xml": XmlFormat()}
@@ -132,15 +151,19 @@ def export(rows: DataFrame, path: str, format_name: str) -> None:
     # Columns are addressed by position, since a query may give them any names. Of equal names the last stays.
     numbered = rows.toDF(*(f"c{index}" for index in range(len(rows.columns))))
     spelled = {
-        field.name: export_format.spell(numbered[index], field.dataType).alias(field.name)
+        export_format.field_name(field.name): export_format.spell(numbered[index], field.dataType)
         for index, field in enumerate(rows.schema)
     }
-    export_format.write(numbered.select(*spelled.values()), path)
-
-    # Spark writes a file for the first partition even if it has no rows, and leaves that file blank.
-    for first_part in files.find(spark, path, "part-00000-*"):
-        if files.size(spark, first_part) == 0:
-            files.write_text(spark, first_part, export_format.empty_document)
+    with scratch.staging_folder(spark, beside=path) as staged:
+        export_format.write(numbered.select(*(text.alias(name) for name, text in spelled.items())), staged)
+        # Spark writes a file for the first partition even if it has no rows, and leaves that file blank.
+        for first_part in files.find(spark, staged, "part-00000-*"):
+            if files.size(spark, first_part) == 0:
+                files.write_text(spark, first_part, export_format.empty_document)
+        if files.exists(spark, path):
+            folder, _, name = files.qualified(spark, path).rpartition("/")
+            files.move(spark, path, files.join(folder, REPLACED, f"{name}-{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"))
+        files.move(spark, staged, path)
 
 
 def read_export(spark: SparkSession, path: str, format_name: str, schema: str | T.StructType) -> DataFrame:
@@ -154,8 +177,16 @@ def require_replaceable(spark: SparkSession, path: str, own_entries: str) -> Non
         raise FileExistsError(f"{path} holds something other than an earlier output and is left as it is.")
 
 
+def _text(value: Column, kind: T.DataType) -> Column:
+    if isinstance(kind, T.YearMonthIntervalType):
+        # As PostgreSQL's Python clients count them, a year is 365 days and a month 30.
+        years, months = (F.extract(F.lit(unit), value) for unit in ("year", "month"))
+        return interval_text(F.make_dt_interval(years * 365 + months * 30))
+    return interval_text(value) if isinstance(kind, T.DayTimeIntervalType) else value.cast("string")
+
+
 def _writer(rows: DataFrame) -> DataFrameWriter:
-    return rows.write.mode("overwrite").option("maxRecordsPerFile", ROWS_PER_DOCUMENT)
+    return rows.write.option("maxRecordsPerFile", ROWS_PER_DOCUMENT)
 
 
 def _named(name: str) -> Column:

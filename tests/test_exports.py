@@ -1,9 +1,10 @@
 import json
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 from xml.etree import ElementTree
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from roomreel.sources.exports import export, read_export
@@ -74,10 +75,44 @@ def test_any_column_name_and_nested_values_survive_in_json(spark, tmp_path):
     )
     export(rows, str(tmp_path / "odd.json"), "json")
     assert exported_json(tmp_path / "odd.json") == [
-        {"a.b": 1, "x y": 3, '"list"': ["p", None], "span": "INTERVAL '2' DAY"}
+        {"a.b": 1, "x y": 3, '"list"': ["p", None], "span": "2 days, 0:00:00"}
     ]
 
 
+def test_intervals_and_doubles_are_spelled_as_python_spells_them(spark, tmp_path):
+    spans = [timedelta(hours=hours) for hours in (0, 1, 24, 49, -1, -24, -25, 1e-9, -1e-9, 8e7)]
+    numbers = [0.0, -0.0, 0.1, 12345678.5, -1e7, 1e15, 1e16, 1.5e300, 0.0001, 0.00012345678912345678, 1e-5, -2.5e-100]
+    rows = list(zip(spans * 2, numbers))
+    values = frame(spark, "span interval day to second, number double", rows).coalesce(1)
+    values = values.withColumn("months", F.expr("INTERVAL '-1-2' YEAR TO MONTH"))
+    export(values, str(tmp_path / "xml"), "xml")
+    export(values, str(tmp_path / "json"), "json")
+    expected = [[str(span), repr(number), "-425 days, 0:00:00"] for span, number in rows]
+    assert [
+        [child.text for child in item] for item in ElementTree.fromstring(*exported_parts(tmp_path / "xml"))
+    ] == expected
+    assert [list(row.values()) for row in json.loads(*exported_parts(tmp_path / "json"), parse_float=str)] == expected
+
+
+def test_any_column_name_and_numbers_that_are_not_finite_survive_in_xml(spark, tmp_path):
+    rows = spark.sql("SELECT double('nan') AS `?column?`, double('-inf') AS `1 b`, double(NULL) AS `é.c`")
+    export(rows, str(tmp_path / "odd.xml"), "xml")
+    (item,) = ElementTree.fromstring(*exported_parts(tmp_path / "odd.xml"))
+    assert {child.tag: child.text for child in item} == {
+        "_x003F_column_x003F_": "nan", "_x0031__x0020_b": "-inf", "é.c": None
+    }
+
+
+@pytest.mark.parametrize("format_name", ["json", "xml"])
+def test_a_failed_write_leaves_the_earlier_export_and_nothing_else(spark, tmp_path, format_name):
+    export(spark.range(5), str(tmp_path / "ids"), format_name)
+    before = exported_parts(tmp_path / "ids")
+    for name in ("ids", "new"):
+        with pytest.raises(PySparkException):
+            export(spark.range(9).where("assert_true(id < 8) IS NULL"), str(tmp_path / name), format_name)
+    assert exported_parts(tmp_path / "ids") == before and [path.name for path in tmp_path.glob("[!.]*")] == ["ids"]
+
+
 def test_an_export_replaces_an_earlier_one_but_nothing_else(spark, tmp_path):
     export(spark.range(5), str(tmp_path / "ids.json"), "json")
     export(spark.range(1), str(tmp_path / "ids.json"), "json")
