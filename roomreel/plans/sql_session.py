@@ -5,8 +5,8 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from datetime import date, datetime
-from functools import partial
 from typing import Any
 
 from pyspark.errors import AnalysisException
@@ -18,11 +18,12 @@ from roomreel.sources.postgres_dialect import to_spark_sql
 
 Parameters = Mapping[str, Any] | Sequence[Any]
 
-# As in PostgreSQL, TIMESTAMP has no zone, and an overflow or a bad cast is an error.
+# As in PostgreSQL, TIMESTAMP has no zone, an overflow or a bad cast is an error, and ${...} is plain text.
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.timestampType": "TIMESTAMP_NTZ",
     "spark.sql.ansi.enabled": "true",
+    "spark.sql.variable.substitute": "false",
 }
 
 
@@ -43,28 +44,46 @@ class SqlSession:
 
     def query(self, text: str, parameters: Parameters | None = None) -> DataFrame:
         """The result of `text`. Parameters are bound as typed values, by name or by position."""
-        if isinstance(parameters, Mapping):
-            arguments = {name: _literal(value) for name, value in parameters.items()}
-        else:
-            arguments = [_literal(value) for value in parameters or ()]
-        result = self._resolve(to_spark_sql(text, partial(self._is_well_typed, arguments), self.today), arguments)
-        return _hand_over(_without_zones(result), self.spark).toDF(*map(_column_name, result.columns))
-
-    def _resolve(self, sql: str, arguments: Parameters) -> DataFrame:
+        if not isinstance(parameters, Mapping):
+            parameters = {f"p{place}": value for place, value in enumerate(parameters or ())}
+        analyser = _Analyser(self._private, {name: _literal(value) for name, value in parameters.items()})
+        result = analyser.resolve(to_spark_sql(text, analyser, self.today))
+        names = (_column_name(name, text) for name in result.columns)
+        return _hand_over(_without_zones(result), self.spark).toDF(*names)
+
+
+@dataclass(frozen=True)
+class _Analyser:
+    session: SparkSession
+    arguments: dict[str, Any]
+
+    def resolve(self, sql: str) -> DataFrame:
         # Only a query may stand in parentheses, so a statement that would change anything fails to parse.
-        return self._private.sql(f"({sql})", args=arguments)
+        return self.session.sql(f"({sql})", args=self.arguments)
+
+    def has_function(self, name: str) -> bool:
+        return self.session.sql(f"SHOW SYSTEM FUNCTIONS LIKE '{name}'").first() is not None
+
+    def mistyped_part(self, sql: str) -> str | None:
+        error = self._try(sql)
+        if isinstance(error, DataFrame) or not (error.getCondition() or "").startswith("DATATYPE_MISMATCH"):
+            return None
+        return "".join(context.fragment() for context in error.getQueryContext())
+
+    def subtracts_dates(self, sql: str) -> bool:
+        result = self._try(sql)
+        return isinstance(result, DataFrame) and ".SubtractDates" in result._jdf.queryExecution().analyzed().toJSON()
 
-    def _is_well_typed(self, arguments: Parameters, sql: str) -> bool:
+    def _try(self, sql: str) -> DataFrame | AnalysisException:
         # A trial is expected to fail at times, so PySpark is kept from logging that as an error.
         error_log = PySparkLogger.getLogger("SQLQueryContextLogger")
         was_disabled, error_log.disabled = error_log.disabled, True
         try:
-            self._resolve(sql, arguments)
+            return self.resolve(sql)
         except AnalysisException as error:
-            return not (error.getCondition() or "").startswith("DATATYPE_MISMATCH")
+            return error
         finally:
             error_log.disabled = was_disabled
-        return True
 
 
 def _without_zones(rows: DataFrame) -> DataFrame:
@@ -90,7 +109,9 @@ def _literal(value: Any) -> Any:
     return value
 
 
-def _column_name(name: str) -> str:
-    """An unnamed function call is named after its function, as in PostgreSQL: `count`, not `count(1)`."""
+def _column_name(name: str, query: str) -> str:
+    """As in PostgreSQL, an unnamed call is named after its function, and any other unnamed expression `?column?`."""
+    if name.isidentifier() or f'"{name.replace('"', '""')}"' in query:
+        return name
     call = re.fullmatch(r"(\w+)\(.*\)", name, re.DOTALL)
-    return call[1].lower() if call else name
+    return call[1].lower() if call else "?column?"

@@ -8,6 +8,7 @@ from roomreel.plans.batch import run_query_file
 from roomreel.plans.housing import reports, user_queries
 from roomreel.plans.housing.user_queries import housing_sql, run_user_query_file
 from roomreel.plans.rentals import user_queries as rental_queries
+from roomreel.sources.postgres_dialect import UnsupportedSql
 from roomreel.sources.query_files import read_named_queries, split_named_queries
 from tests.support import at, exported_json, ordered, run_sql, tuples
 
@@ -80,12 +81,74 @@ def test_a_query_file_is_split_at_its_markers():
         ("SELECT to_char(birthday, 'DD Mon YYYY, HH24:MI:SS') FROM students WHERE id = 4", "01 Jan 2002, 09:15:00"),
         ("SELECT id FROM students WHERE name ~ '^Ada' AND name !~ 'll$' ORDER BY sex FETCH FIRST 1 ROW ONLY", 3),
         ("SELECT string_agg(name, '+' ORDER BY sex DESC) FROM students WHERE room = 2", "Bo\t+Bo"),
+        ("SELECT DATE '2026-01-10' - DATE '2026-01-01'", 9),
+        ("SELECT (CURRENT_DATE - s.birthday::date) / 7 - id FROM students s WHERE id = 5 - 1", 1248),
+        (
+            "SELECT max(birthday::date) - min(birthday)::date - 1 FROM students "
+            "WHERE room = 2 HAVING -1 < count(*) - 1",
+            -1,
+        ),
+        ("SELECT CURRENT_DATE - 1 FROM rooms WHERE CURRENT_DATE - DATE '2025-12-01' > id - 2", date(2025, 12, 31)),
+        ("SELECT ltrim('00120', '0') || rtrim('Room #1##', '#') || btrim('xyax', 'yx')", "120Room #1a"),
+        ("SELECT 1 - 2 ^ 3 * 2", -15),
+        ("SELECT (array_agg(id ORDER BY id DESC))[1] FROM students WHERE room = 2", 5),
+        ("SELECT array_agg(sex) FROM students WHERE id = 5", [None]),
+        ("SELECT coalesce((ARRAY[7, 8])[0], (ARRAY[7, 8])[3], (ARRAY[7, 8])[2])", 8),
+        ("SELECT regexp_replace('a-b-c', '-', '+')", "a+b-c"),
+        (r"SELECT regexp_replace('a-B-c', '([ab])-', '\1$', 'gi') || '${x}'", "a$B$c${x}"),
+        ("SELECT left('abcde', -1) || '|' || right('abcde', -2) || '|' || left('ab', -3)", "abcd|cde|"),
+        (
+            "SELECT substr('abcde', 0, 3) || '|' || substring('abcde' FROM -1) || '|' || substr('abcde', -3, 2)",
+            "ab|abcde|",
+        ),
+        ("SELECT 'abcdef'::varchar(3) || CAST(12345 AS character varying(2))", "abc12"),
+        ("SELECT 2.5::smallint", 3),
+        ("SELECT to_char(TIMESTAMP '2026-01-20 15:04', 'HH:MI pm')", "03:04 pm"),
+        ("SELECT to_char(DATE '2026-05-02', 'Month YYYY, FMDay FMDD MON')", "May       2026, Saturday 2 MAY"),
+        ("SELECT to_date('20.01.2026', 'DD.MM.YYYY')", date(2026, 1, 20)),
+        ("SELECT to_timestamp('2026-01-20 15:04', 'YYYY-MM-DD HH24:MI')", at("2026-01-20 15:04")),
+        (
+            "SELECT EXTRACT(EPOCH FROM TIMESTAMP '1970-01-02 00:00:00.5') + EXTRACT(EPOCH FROM DATE '1970-01-02')",
+            172800.5,
+        ),
+        ("SELECT EXTRACT(DAY FROM AGE(DATE '2001-04-10', DATE '1957-06-13'))", 27),
+        ("SELECT EXTRACT(DAY FROM AGE(TIMESTAMP '2026-01-01 12:00', DATE '2026-03-05'))", -3),
+        ("SELECT trunc(-2.7) + trunc(1.239, 2)", Decimal("-0.77")),
+        ("SELECT 'Ada' ~* '^a' AND 'Ada' !~* '^b' AND NOT 'Ada' ~ '^a'", True),
+        ("SELECT count(*) FROM students WHERE id = ANY(ARRAY[1, 2, 99]) AND id <> ALL(SELECT 2)", 1),
+        ("SELECT string_to_array('a.b..c', '.')", ["a", "b", "", "c"]),
+        ("WITH t(a) AS (SELECT 3) SELECT sum(a) FILTER (WHERE a > 1) - b FROM t, (VALUES (1)) v(b) GROUP BY b", 2),
     ],
 )
 def test_postgres_spellings_keep_their_meaning(session, query, expected):
     assert tuples(session.query(query))[0] == (expected,)
 
 
+@pytest.mark.parametrize(
+    "query, named",
+    [
+        ("SELECT AGE(DATE '2026-01-20', DATE '2008-01-01') > INTERVAL '18 years'", "AGE"),
+        ("SELECT age(birthday)::text FROM students", "AGE"),
+        ("SELECT CURRENT_DATE + 1 - DATE '2026-01-01'", "difference of dates"),
+        ("SELECT -2 ^ 2", "parentheses"),
+        ("SELECT DISTINCT ON (room) id FROM students", "DISTINCT ON"),
+        ("SELECT initcap('a-b')", "initcap"),
+        ("SELECT to_char(12.5, '999D99')", "to_char"),
+        ("SELECT 'a' ~ '[[:alpha:]]'", "POSIX"),
+        ("SELECT (ARRAY[1, 2])[1:2]", "Slices"),
+    ],
+)
+def test_what_spark_would_answer_differently_is_refused_by_name(session, query, named):
+    with pytest.raises(UnsupportedSql, match=named):
+        session.query(query)
+
+
+def test_unnamed_columns_get_postgres_names(session):
+    assert session.query(
+        'SELECT id + 1, upper(name), id, 2 AS "a b" FROM rooms'
+    ).columns == ["?column?", "upper", "id", "a b"]
+
+
 @pytest.mark.parametrize(
     "text", ["DROP VIEW rooms", "SELECT 1; DROP VIEW rooms", "SELECT 1) UNION (SELECT 2", "SELECT (1", ";"]
 )
@@ -187,6 +250,13 @@ def test_failing_queries_are_recorded_and_leave_earlier_exports_alone(session, t
     assert exported_json(output / "ratio.Json") == [{"ratio": 1}]
 
 
+def test_a_failure_in_the_writer_is_recorded_with_its_innermost_cause(session, tmp_path):
+    (tmp_path / "queries.sql").write_text("-- @rooms\nSELECT id + 1 FROM rooms")
+    (tmp_path / "a file").touch()
+    run = run_query_file(session, str(tmp_path / "queries.sql"), str(tmp_path / "a file"), "xml")
+    assert "not a directory" in run.errors["rooms"]
+
+
 def test_a_folder_of_plain_sql_files_is_a_batch_too(spark, tmp_path):
     (tmp_path / "b.sql").write_text("-- @first\nSELECT 1\n-- @second\nSELECT 2")
     (tmp_path / "a_report.sql").write_text("-- a note\nSELECT 0;\n")
