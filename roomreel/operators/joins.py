@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +25,11 @@ def join_skewed(
     A plain join is enough when neither side is partitioned by the key already.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    if not nulls_match:
+        # Spark would add these filters itself, and push them to the scans, if it recognised the keys.
+        has_key = reduce(and_, (F.col(key).isNotNull() for key in keys))
+        lookup = lookup.where(has_key)
+        rows = rows.where(has_key) if how in ("inner", "left_semi") else rows
     renamed = {key: f"_lookup_{key}" for key in keys}
     sides = [(F.greatest(key, key), F.greatest(other, other)) for key, other in renamed.items()]
     conditions = [left.eqNullSafe(right) if nulls_match else left == right for left, right in sides]

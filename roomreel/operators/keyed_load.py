@@ -45,9 +45,13 @@ def classify_first_wins(
     A record whose key is in the table by its turn is a 'duplicate'. Otherwise it is 'inserted' if it is
     `insertable`, and else an 'orphan', which leaves the key free. `winner` is the `order` value of the record
     that was inserted for the key; it is null if the key was `stored` or nothing was inserted.
+
+    Only the stored keys that the records name are aggregated. Few records are broadcast for that, so the others
+    are not even shuffled.
     """
     claims = records.where(insertable).select(key, F.col(order).alias("winner"), F.lit(False).alias("_stored"))
-    holders = stored.select(key, F.lit(True).alias("_stored"))
+    named = stored.select(key).join(records.select(key).distinct(), key, "left_semi")
+    holders = named.withColumn("_stored", F.lit(True))
     owners = (
         claims.unionByName(holders, allowMissingColumns=True)
         .groupBy(key)

@@ -21,15 +21,18 @@ def _order_in_room() -> list[Column]:
     return [F.asc_nulls_last("birthday"), F.asc("id")]
 
 
-def organise_by_room(students: Table) -> bool:
-    """Sort what was loaded by room, birthday and id, and say whether that worked.
+def organise_by_room(students: Table, only_latest: bool = False) -> bool:
+    """Sort the students by room, birthday and id, and say whether that worked.
 
     Each file then covers a narrow range of rooms, so a lookup skips the others by their Parquet statistics.
     A very large room spans several files, divided by birthday. This only saves time, so a failure is just a
     warning, and readers go on seeing the table as it was.
+
+    With `only_latest`, a small delivery is sorted by itself, and a room then lies in a few places instead of one.
     """
+    sort = students.sort_latest if only_latest else students.sort_all
     try:
-        students.sort_files("room", *_order_in_room())
+        sort("room", *_order_in_room())
     except Exception as error:
         log.warning("The students could not be organised by room and stay as loaded: %s", error)
         return False

@@ -5,8 +5,9 @@ from __future__ import annotations
 import logging
 from enum import StrEnum
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from roomreel.operators import keyed_load
@@ -16,7 +17,7 @@ from roomreel.operators.validation import NOT_OBJECT, breaks_only_limits, is_val
 from roomreel.plans.housing.records import FIELDS, ROOMS, STUDENTS, checked_records
 from roomreel.session import configure, side_by_side
 from roomreel.sources import files, scratch
-from roomreel.sources.dataset import SCHEMAS, Source, read_table
+from roomreel.sources.dataset import SCHEMAS, SchemaMismatch, Source, read_table
 from roomreel.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -37,6 +38,7 @@ _REFUSED_FILES = (
 )
 _HELD = f"{SCHEMAS[STUDENTS]}, record_id bigint, held_in string"
 _SETTLED = "record_id bigint, id bigint, room bigint, held_in string, outcome string, delivery string"
+_CHANGES = "label string, entity string, description string, status string, row_count bigint, cause string"
 
 
 class Policy(StrEnum):
@@ -50,11 +52,18 @@ class Policy(StrEnum):
     """As QUARANTINE, but keep students whose room is unknown and try them again with each later delivery."""
 
 
+class Load(NamedTuple):
+    """Every record of a load with its `outcome`, and the load's counts."""
+
+    rows: DataFrame
+    measures: dict[str, int]
+
+
 class HousingStore:
     """The tables in one folder.
 
     Records are rows with `record_id` (lower is earlier), `file_id`, `entity`, `payload` and perhaps `path`.
-    They come in named deliveries. Each step of a delivery writes its entity's table last, and a step whose
+    They come in named deliveries. Each step of a delivery finishes its entity's table last, and a step whose
     table already carries the delivery's name is skipped, so a stopped load is resumed by running it again.
     """
 
@@ -67,8 +76,17 @@ class HousingStore:
         self.refused_files = self._table("refused_files", _REFUSED_FILES)
         self.held = self._table("held_students", _HELD)
         self.settled = self._table("settled_students", _SETTLED)
+        self.changes = self._table("changes", _CHANGES)
         self.tables = {ROOMS: self.rooms, STUDENTS: self.students}
 
+    @classmethod
+    def loaded(cls, spark: SparkSession, folder: str) -> HousingStore:
+        """The store that earlier loads left in `folder`. Raises `SchemaMismatch` if there is none."""
+        store = cls(spark, folder)
+        if not any(table.labels() for table in store.tables.values()):
+            raise SchemaMismatch(f"{folder} holds no loaded rooms or students.")
+        return store
+
     def _table(self, name: str, schema: str) -> Table:
         return Table(self.spark, files.join(self.folder, name), schema)
 
@@ -87,6 +105,12 @@ class HousingStore:
         """The rooms and students with their declared columns only, as the reports take them."""
         return {entity: table.read().select(*FIELDS[entity]) for entity, table in self.tables.items()}
 
+    def has_loaded(self, entity: str, delivery: str) -> bool:
+        """Whether this step of a delivery has finished."""
+        if finished := self.tables[entity].has(delivery):
+            log.info("The %s of delivery %s are already loaded.", entity, delivery)
+        return finished
+
     def load(self, records: DataFrame, delivery: str, policy: Policy = Policy.QUARANTINE) -> None:
         """Load a delivery's rooms, and then its students, who may live in those rooms."""
         for entity in (ROOMS, STUDENTS):
@@ -95,39 +119,40 @@ class HousingStore:
 
     def load_entity(
         self, records: DataFrame, entity: str, delivery: str, policy: Policy = Policy.QUARANTINE
-    ) -> scratch.Saved | None:
+    ) -> Load | None:
         """Insert an entity's valid records whose id is new, the first of each id winning.
 
-        Returns every record with its `outcome`, and the load's counts as measures; or None if this step had
-        already finished.
+        Returns None if this step had already finished.
         """
-        table = self.tables[entity]
-        if table.has(delivery):
-            log.info("The %s of delivery %s are already loaded.", entity, delivery)
+        if self.has_loaded(entity, delivery):
             return None
+        table, holding = self.tables[entity], policy is Policy.HOLD and entity == STUDENTS
+        saved = self._check(records, entity, delivery, also=self._held_before(delivery) if holding else None)
+        checked = self._mark_refused(saved.rows, entity, delivery, policy)
+        # Stored files whose ids all lie outside those of the delivery are skipped.
+        stored = table.read().where(F.col("id").between(saved.measures["lowest_id"], saved.measures["highest_id"]))
 
-        holding = policy is Policy.HOLD and entity == STUDENTS
-        checked = self._check(records, entity, delivery, also=self._held_before(delivery) if holding else None)
-        checked = self._mark_refused(checked, entity, delivery, policy)
-        considered = is_valid() & ~F.col("refused")
-        classified = keyed_load.classify_first_wins(
-            checked.where(considered), table.read(), "id", "record_id", insertable=F.col("room_known")
-        )
-        left_out = checked.where(~considered).withColumn("outcome", F.when(is_valid(), REFUSED).otherwise(REJECTED))
-        load = scratch.save(
-            union_all([classified, left_out]),
-            read=F.count("*"),
-            valid=F.count_if(is_valid()),
-            **{name: F.count_if(_outcome_is(name)) for name in (REJECTED, REFUSED, DUPLICATE, ORPHAN, INSERTED)},
-        )
-
+        classified = _classify(checked, stored)
         if holding:
-            self._hold_orphans(load.rows, delivery)
-        homeless = _outcome_is(ORPHAN, REFUSED) & ~F.col("room_known") & F.lit(not holding)
-        self._set_aside(load.rows.where(_outcome_is(REJECTED) | homeless), entity, delivery)
-        table.append(load.rows.where(_outcome_is(INSERTED)).withColumn("change", F.col("outcome")), delivery)
-        log.info("Loaded the %s of delivery %s: %s.", entity, delivery, load.measures)
-        return load
+            classified = scratch.materialize(classified)
+            self._hold_orphans(classified, delivery)
+
+        def set_faulty_aside() -> None:
+            has_orphans = saved.measures["homeless"] and not holding
+            orphans = [_orphans(checked, stored)] if has_orphans else []
+            self._set_aside(union_all([checked.where(~is_valid()), *orphans]), entity, delivery)
+
+        counts = Observation()
+        counted = classified.observe(
+            counts,
+            F.count("*").alias("read"),
+            F.count_if(is_valid()).alias("valid"),
+            *(F.count_if(_outcome_is(name)).alias(name) for name in (REJECTED, REFUSED, DUPLICATE, ORPHAN, INSERTED)),
+        )
+        inserted = counted.where(_outcome_is(INSERTED)).withColumn("change", F.col("outcome"))
+        table.append_with(inserted, delivery, set_faulty_aside)
+        log.info("Loaded the %s of delivery %s: %s.", entity, delivery, counts.get)
+        return Load(classified, counts.get)
 
     def correct_students(self, records: DataFrame, delivery: str) -> None:
         """Apply student records as corrections: per id, the latest `arrived_at` replaces the stored row."""
@@ -135,13 +160,11 @@ class HousingStore:
             log.info("The corrections of delivery %s are already applied.", delivery)
             return
         with scratch.cleared_afterwards(self.spark):
-            self._apply_corrections(self._check(records, STUDENTS, delivery), delivery)
+            self._apply_corrections(self._check(records, STUDENTS, delivery).rows, delivery)
 
     def refuse_unreadable(self, unreadable: DataFrame, entity: str, delivery: str) -> None:
-        """Record files, given by `file_id` and `path`, that are no JSON array of objects."""
-        refused = unreadable.withColumns(
-            {"delivery": F.lit(delivery), "entity": F.lit(entity), "cause": F.lit("unreadable")}
-        )
+        """Record the files, given by `file_id`, `path` and `cause`, that could not be read."""
+        refused = unreadable.withColumns({"delivery": F.lit(delivery), "entity": F.lit(entity)})
         self._refuse(refused, f"{delivery}.{entity}.unreadable")
 
     def _refuse(self, refused: DataFrame, label: str) -> DataFrame:
@@ -152,7 +175,7 @@ class HousingStore:
             log.warning("Refused the %s file %s: %s.", file.entity, file.path or file.file_id, file.cause)
         return recorded
 
-    def _check(self, records: DataFrame, entity: str, delivery: str, also: DataFrame | None = None) -> DataFrame:
+    def _check(self, records: DataFrame, entity: str, delivery: str, also: DataFrame | None = None) -> scratch.Saved:
         """Parse records once, add `room_known`, and keep the original text only of those that are at fault."""
         if "path" not in records.columns:
             records = records.withColumn("path", F.lit(None).cast("string"))
@@ -165,7 +188,12 @@ class HousingStore:
             checked = checked.withColumn("room_known", F.lit(True))
         at_fault = ~is_valid() | ~F.col("room_known")
         evidence = {name: F.when(at_fault, F.col(name)) for name in ("payload", "path")}
-        return scratch.materialize(checked.withColumns({**evidence, "delivery": F.lit(delivery)}))
+        return scratch.save(
+            checked.withColumns({**evidence, "delivery": F.lit(delivery)}),
+            lowest_id=F.min("id"),
+            highest_id=F.max("id"),
+            homeless=F.count_if(is_valid() & ~F.col("room_known")),
+        )
 
     def _mark_refused(self, checked: DataFrame, entity: str, delivery: str, policy: Policy) -> DataFrame:
         if policy is not Policy.FAIL:
@@ -202,6 +230,23 @@ class HousingStore:
         self.held.replace(waiting, delivery)
 
 
+def _classify(checked: DataFrame, stored: DataFrame) -> DataFrame:
+    """Add each record's `outcome`, which depends only on the records and the stored row with the same id."""
+    considered = is_valid() & ~F.col("refused")
+    classified = keyed_load.classify_first_wins(
+        checked.where(considered), stored, "id", "record_id", F.col("room_known")
+    )
+    left_out = checked.where(~considered).withColumn("outcome", F.when(is_valid(), REFUSED).otherwise(REJECTED))
+    return union_all([classified, left_out])
+
+
+def _orphans(checked: DataFrame, stored: DataFrame) -> DataFrame:
+    """The records that an unknown room keeps out. Only the few ids that have such a record are classified."""
+    ids = checked.where(is_valid() & ~F.col("room_known")).select("id").distinct()
+    classified = _classify(join_skewed(checked, ids, "id", "left_semi"), stored)
+    return classified.where(_outcome_is(ORPHAN, REFUSED) & ~F.col("room_known"))
+
+
 def _outcome_is(*outcomes: str) -> Column:
     return F.col("outcome").isin(*outcomes)
 

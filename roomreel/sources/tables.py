@@ -1,6 +1,6 @@
 """Persistent tables as folders of Parquet writes that are safe to repeat.
 
-Every write goes to a new subfolder and counts once Spark has put its success marker there, so readers
+Every write goes to a new subfolder and counts once it has its success marker, so readers
 never see half a write and nothing is changed in place. A write has a label, such as the name of a
 delivery or the number of a micro-batch; writing a finished label again does nothing. That is all the
 progress a job needs in order to resume. A table has one writer at a time.
@@ -10,14 +10,17 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, TimestampNTZType
 
+from roomreel.functions.temporal import epoch_microseconds
+from roomreel.session import shuffle_partitions, side_by_side
 from roomreel.sources import files
 
 _LABEL = r"[\w.-]+"
@@ -25,6 +28,8 @@ _FINISHED_WRITE = re.compile(rf"(.*/(\d+)-from(\d+)-({_LABEL})-[0-9a-f]+)/_SUCCE
 _SORTED = "sorted-"
 # A sorted write is sorted again only once the writes after it have grown to this share of its size.
 _GROWTH_BEFORE_RESORTING = 0.25
+# A sorted copy gathers its latest writes once it has more than so many.
+_SORTED_RUNS = 8
 
 
 class _Write(NamedTuple):
@@ -41,15 +46,25 @@ def unique_label() -> str:
     return f"run-{uuid.uuid4().hex[:12]}"
 
 
+def search_key(time: str) -> Column:
+    """One of a table's `searched_times` as `epoch_microseconds`, for the condition of `Table.read`."""
+    return F.col(f"_{time}_key")
+
+
 class Table:
-    """A table that grows by appends, or is replaced as a whole."""
+    """A table that grows by appends, or is replaced as a whole.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    Spark cannot skip Parquet files by a timestamp without a zone. So each of `searched_times` is also stored as a
+    number, its `search_key`.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, searched_times: Sequence[str] = ()):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.columns = StructType.fromDDL(schema).names
-        self._stored_schema = schema
+        self._search_keys = {f"_{time}_key": time for time in searched_times}
+        self._stored_schema = ", ".join([schema, *(f"{key} bigint" for key in self._search_keys)])
 
     def labels(self) -> list[str]:
         """The labels of the finished writes, oldest first."""
@@ -58,9 +73,9 @@ class Table:
     def has(self, label: str) -> bool:
         return label in self.labels()
 
-    def read(self, before: str | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before the write labelled `before`."""
-        return self._scan(self._current_writes(before))
+    def read(self, before: str | None = None, where: Column | str = "true") -> DataFrame:
+        """The current rows that meet a condition, or the rows as they were before the write labelled `before`."""
+        return self._scan(self._current_writes(before), where)
 
     def written_as(self, label: str) -> DataFrame:
         """The rows of one write."""
@@ -71,25 +86,36 @@ class Table:
         absent = (field for field in StructType.fromDDL(self.schema) if field.name not in rows.columns)
         return rows.withColumns({field.name: F.lit(None).cast(field.dataType) for field in absent})
 
+    def one_row(self, values: Mapping[str, object]) -> DataFrame:
+        """A row for this table, from a plain value for each column."""
+        fields = StructType.fromDDL(self.schema)
+        row = (F.lit(values[field.name]).cast(field.dataType).alias(field.name) for field in fields)
+        return self.spark.range(0, 1, 1, 1).select(*row)
+
     def append(self, rows: DataFrame, label: str) -> None:
         self._write(rows.select(*self.columns), label)
 
+    def append_with(self, rows: DataFrame, label: str, other_step: Callable[[], None]) -> None:
+        """Append `rows` while `other_step` runs. They count only once both have succeeded."""
+        self._write(rows.select(*self.columns), label, other_steps=[other_step])
+
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make `rows` the whole content. They may be computed from the table itself."""
         self._write(rows.select(*self.columns), label or unique_label(), replaces_from=1)
 
-    def sort_files(self, *order: Column | str) -> None:
-        """Gather the latest writes into one whose files cover consecutive ranges of `order`.
+    def sort_all(self, *order: Column | str) -> None:
+        """Gather all rows into one write whose files cover consecutive ranges of `order`."""
+        if writes := self._current_writes():
+            self._sort(writes, order)
 
-        Large parts that were sorted before stay as they are, so a small addition never rewrites a large table.
-        """
+    def sort_latest(self, *order: Column | str) -> None:
+        """As `sort_all`, but large parts that were sorted before stay, so a small addition never rewrites them."""
         writes = self._current_writes()
         sizes = [files.size(self.spark, write.folder) for write in writes]
         for place, write in enumerate(writes):
             has_grown = sum(sizes[place + 1 :]) > _GROWTH_BEFORE_RESORTING * sizes[place]
             if has_grown or not write.label.startswith(_SORTED):
-                rows = self._scan(writes[place:]).repartitionByRange(*order).sortWithinPartitions(*order)
-                self._write(rows, _SORTED + unique_label(), replaces_from=write.number)
+                self._sort(writes[place:], order)
                 return
 
     def superseded_folders(self) -> list[str]:
@@ -97,6 +123,14 @@ class Table:
         current = self._current_writes()
         return [write.folder for write in self._writes() if write not in current]
 
+    def _sort(self, writes: Sequence[_Write], order: Sequence[Column | str]) -> None:
+        rows = self._gathered(writes).repartitionByRange(*order).sortWithinPartitions(*order)
+        self._write(rows, _SORTED + unique_label(), replaces_from=writes[0].number)
+
+    def _gathered(self, writes: Sequence[_Write]) -> DataFrame:
+        """The rows of one write that can take the place of these latest ones."""
+        return self._scan(writes)
+
     def _writes(self) -> list[_Write]:
         matches = map(_FINISHED_WRITE.fullmatch, files.find(self.spark, self.path, "*/_SUCCESS"))
         writes = [_Write(match[1], int(match[2]), int(match[3]), match[4]) for match in matches if match]
@@ -108,44 +142,53 @@ class Table:
             current = [*(kept for kept in current if kept.number < write.replaces_from), write]
         return current
 
-    def _scan(self, writes: Sequence[_Write]) -> DataFrame:
-        if not writes:
-            return empty(self.spark, self._stored_schema)
-        return self.spark.read.schema(self._stored_schema).parquet(*(write.folder for write in writes))
+    def _scan(self, writes: Sequence[_Write], where: Column | str = "true") -> DataFrame:
+        if writes:
+            rows = self.spark.read.schema(self._stored_schema).parquet(*(write.folder for write in writes))
+        else:
+            rows = empty(self.spark, self._stored_schema)
+        return rows.where(where).drop(*self._search_keys) if self._search_keys else rows.where(where)
+
+    def _with_search_keys(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumns({key: epoch_microseconds(time) for key, time in self._search_keys.items()})
 
     def _next_number(self) -> int:
         return max((write.number for write in self._writes()), default=0) + 1
 
-    def _write(self, rows: DataFrame, label: str, replaces_from: int | None = None) -> None:
+    def _write(
+        self, rows: DataFrame, label: str, replaces_from: int | None = None, other_steps: Sequence[Callable] = ()
+    ) -> None:
         if not re.fullmatch(_LABEL, label):
             raise ValueError(f"A label holds only letters, digits, '_', '.' and '-', unlike {label!r}.")
         if self.has(label):
             return
         number = self._next_number()
-        name = f"{number:06d}-from{replaces_from or number}-{label}-{uuid.uuid4().hex[:8]}"
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(files.join(self.path, name))
+        folder = files.join(self.path, f"{number:06d}-from{replaces_from or number}-{label}-{uuid.uuid4().hex[:8]}")
+        writer = self._with_search_keys(rows).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+        side_by_side(self.spark, [partial(writer.parquet, folder), *other_steps])
+        files.write_text(self.spark, files.join(folder, "_SUCCESS"), "")
 
 
 class KeyedTable(Table):
     """A table with one row per key, where a change costs only the changed rows.
 
-    Changes are appended with a version and readers keep each key's latest. After `fold_after` writes they
-    are folded into one, so a reader never meets more than that many versions of a key.
+    Changes are appended with a version and readers keep each key's latest. Every `fold_after` writes, the latest
+    ones are folded into one that is sorted by the key, so a filter on its first column skips most files.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], fold_after: int = 16):
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, _times_among(key, schema))
         self.key = list(key)
         self.fold_after = fold_after
-        self._stored_schema = f"{schema}, _version bigint, _removed boolean"
+        self._stored_schema += ", _version bigint, _removed boolean"
 
-    def read(self, before: str | None = None) -> DataFrame:
-        return self._latest(super().read(before))
+    def read(self, before: str | None = None, where: Column | str = "true") -> DataFrame:
+        """As for any table, but the condition may only be about the key, whose times all have a `search_key`."""
+        return self._latest(super().read(before, where))
 
-    def read_matching(self, keys: DataFrame) -> DataFrame:
-        """The current rows that match a row of `keys`, which holds some or all of the key columns."""
-        return self._latest(super().read().join(keys, keys.columns, "left_semi"))
+    def read_matching(self, keys: DataFrame, where: Column | str = "true") -> DataFrame:
+        """The current rows that also match a row of `keys`, which holds some or all of the key columns."""
+        return self._latest(super().read(where=where).join(keys, keys.columns, "left_semi"))
 
     def append(self, rows: DataFrame, label: str) -> None:
         self.upsert(rows, label)
@@ -155,11 +198,9 @@ class KeyedTable(Table):
 
     def upsert(self, changes: DataFrame, label: str, removed: str | None = None) -> None:
         """Insert or overwrite one row per key; delete the keys for which the column `removed` is true."""
-        stamped = self._stamped(changes, removed)
-        if len(self._current_writes()) < self.fold_after:
-            self._write(stamped, label)
-        else:
-            self.replace(self._latest(stamped.unionByName(super().read())), label)
+        self._write(self._stamped(changes, removed), label)
+        if sum(not write.label.startswith(_SORTED) for write in self._current_writes()) >= self.fold_after:
+            self.sort_latest(*self.key)
 
     def _stamped(self, rows: DataFrame, removed: str | None) -> DataFrame:
         return rows.select(
@@ -168,10 +209,60 @@ class KeyedTable(Table):
             (F.col(removed) if removed else F.lit(False)).alias("_removed"),
         )
 
+    def _gathered(self, writes: Sequence[_Write]) -> DataFrame:
+        latest = self._latest_versions(self._scan(writes))
+        # A removal has to be kept for as long as an earlier write may hold its key.
+        return latest.where(~F.col("_removed")) if writes == self._current_writes() else latest
+
     def _latest(self, versions: DataFrame) -> DataFrame:
-        values = [name for name in (*self.columns, "_removed") if name not in self.key]
-        latest = versions.groupBy(*self.key).agg(*(F.max_by(name, "_version").alias(name) for name in values))
-        return latest.where(~F.col("_removed")).select(*self.columns)
+        return self._latest_versions(versions).where(~F.col("_removed")).select(*self.columns)
+
+    def _latest_versions(self, versions: DataFrame) -> DataFrame:
+        values = [name for name in versions.columns if name not in self.key]
+        return versions.groupBy(*self.key).agg(*(F.max_by(name, "_version").alias(name) for name in values))
+
+
+class SortedCopy:
+    """Some columns of the table `original`, kept in `path` in another `order`. Readers never see it lag behind."""
+
+    def __init__(self, original: Table, path: str, schema: str, order: Sequence[str]):
+        self.original = original
+        self.table = Table(original.spark, path, schema, _times_among(order, schema))
+        self.order = order
+
+    def read(self, where: Column | str = "true") -> DataFrame:
+        """The original's current rows that meet a condition, as far as possible from the copy."""
+        lacking, is_outdated = self._lacking()
+        rows = self.table._with_search_keys(self.original._scan(lacking)).where(where).select(*self.table.columns)
+        return rows if is_outdated else rows.union(self.table.read(where=where))
+
+    def catch_up(self) -> None:
+        lacking, is_outdated = self._lacking()
+        if not lacking:
+            return
+        rows = self.original._scan(lacking).select(*self.table.columns)
+        # A fixed number of ranges keeps Spark from gathering a small table into one file, which nothing could skip.
+        ranges = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *self.order)
+        label = f"{_SORTED}through-{self.original._next_number() - 1}"
+        self.table._write(ranges.sortWithinPartitions(*self.order), label, replaces_from=1 if is_outdated else None)
+        if len(self.table._current_writes()) > _SORTED_RUNS:
+            self.table.sort_latest(*self.order)
+
+    def _lacking(self) -> tuple[list[_Write], bool]:
+        """The original's writes that the copy lacks, and whether they replace it rather than add to it."""
+        numbers = (re.fullmatch(rf"{_SORTED}through-(\d+)", label) for label in self.table.labels())
+        copied = max((int(number[1]) for number in numbers if number), default=0)
+        later = [write for write in self.original._writes() if write.number > copied]
+        added = [write for write in later if not write.label.startswith(_SORTED)]
+        none_expired = [write.number for write in later] == list(range(copied + 1, copied + 1 + len(later)))
+        if copied and none_expired and all(write.replaces_from == write.number for write in added):
+            return added, False
+        return self.original._current_writes(), True
+
+
+def _times_among(names: Sequence[str], schema: str) -> list[str]:
+    fields = StructType.fromDDL(schema)
+    return [name for name in names if fields[name].dataType == TimestampNTZType()]
 
 
 def empty(spark: SparkSession, schema: str) -> DataFrame:

@@ -16,11 +16,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from roomreel.functions.temporal import moment
+from roomreel.functions.temporal import day_of, epoch_microseconds, moment
 from roomreel.session import configure, set_defaults
 from roomreel.sources import files, scratch
 from roomreel.sources.dataset import SCHEMAS, Source
-from roomreel.sources.tables import Table
+from roomreel.sources.tables import Table, search_key
 
 FILES_PER_BATCH = 1000
 
@@ -104,7 +104,7 @@ class StreamJob(ABC):
             self.store(scratch.materialize(batch) if self.aggregates_in_state else batch, f"batch-{number}")
         if (number + 1) % self.batches_between_sorts == 0:
             for table, column in self.history().items():
-                table.sort_files(column)
+                table.sort_latest(column)
 
 
 @dataclass(frozen=True)
@@ -123,7 +123,13 @@ class TimeSpan:
         return self.meets(time, time, margin)
 
     def meets(self, start: str, end: str, margin: timedelta = timedelta(0)) -> Column:
-        """Whether an interval comes within `margin` of the span. Parquet statistics let a scan skip other files."""
+        """Whether an interval comes within `margin` of the span. Parquet statistics let a scan skip other files.
+
+        Timestamps are compared by their search keys, so for them this is a condition of `Table.read`.
+        """
         if self.earliest is None:
             return F.lit(False)
-        return (F.col(end) >= moment(self.earliest) - margin) & (F.col(start) <= moment(self.latest) + margin)
+        first, last = moment(self.earliest) - margin, moment(self.latest) + margin
+        if isinstance(self.earliest, datetime):
+            return (search_key(end) >= epoch_microseconds(first)) & (search_key(start) <= epoch_microseconds(last))
+        return (F.col(end) >= day_of(first)) & (F.col(start) <= day_of(last))

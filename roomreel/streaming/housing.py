@@ -23,25 +23,43 @@ class StudentLoad(StreamJob):
     """Loads the student records of `intake_records` into the housing store in the job's folder.
 
     The store holds the rooms already. Each micro-batch is a delivery, checked against the table itself, so an
-    id is inserted once however long ago it came. Files must land in the order of their record ids.
+    id is inserted once however long ago it came. The table is kept sorted by id, and a batch reads only the files
+    in its own range of ids.
+
+    The first record of an id wins, so files must land in the order of their record ids. A batch that goes back
+    in them stops the job before anything of it is stored.
     """
 
     @cached_property
     def housing(self) -> HousingStore:
         return HousingStore(self.spark, self.folder)
 
+    @cached_property
+    def read_so_far(self) -> Table:
+        return Table(self.spark, self.path("read_so_far"), "record_id bigint")
+
     def history(self) -> dict[Table, str]:
-        return {self.housing.students: "room", self.housing.quarantine: "record_id"}
+        return {self.housing.students: "id", self.housing.quarantine: "record_id"}
 
     def changes(self) -> DataFrame:
         return records_of(self.feed("intake_records"), STUDENTS)
 
     def store(self, batch: DataFrame, label: str) -> None:
+        self._require_order(batch, label)
         self.housing.load_entity(batch, STUDENTS, label)
 
     def result(self) -> DataFrame:
         return self.housing.students.read().select(*FIELDS[STUDENTS], "record_id")
 
+    def _require_order(self, batch: DataFrame, label: str) -> None:
+        earlier = self.read_so_far.read(before=label).select(F.max("record_id")).scalar()
+        first, last, reached = batch.agg(F.min("record_id"), F.max("record_id")).select("*", earlier).first()
+        if first is None:
+            return
+        if reached is not None and first <= reached:
+            raise ValueError(f"Record {first} landed after record {reached}; files must land in record order.")
+        self.read_so_far.replace(self.read_so_far.one_row({"record_id": last}), label)
+
 
 class IntakeQuality(StreamJob):
     """Counts the rejected among the `intake_records` per entity and day of arrival."""

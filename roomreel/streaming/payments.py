@@ -24,7 +24,7 @@ class PaymentJob(StreamJob):
     @cached_property
     def ledger(self) -> Table:
         schema = "payment_id bigint, rental_id bigint, amount decimal(18,2), payment_date timestamp_ntz"
-        return Table(self.spark, self.path("ledger"), schema)
+        return Table(self.spark, self.path("ledger"), schema, searched_times=["payment_date"])
 
     def history(self) -> dict[Table, str]:
         return {self.ledger: "payment_date"}
@@ -35,7 +35,7 @@ class PaymentJob(StreamJob):
     def admit(self, payments: DataFrame, span: TimeSpan, label: str) -> DataFrame:
         """Enter the `payments` that are new in the ledger, and return them. Their dates lie in `span`."""
         # A repeat is an exact copy, so its first delivery has the same date.
-        seen = self.ledger.read().where(span.holds("payment_date")).select("payment_id")
+        seen = self.ledger.read(where=span.holds("payment_date")).select("payment_id")
         unique = payments.select(*self.ledger.columns).dropDuplicates(["payment_id"])
         self.ledger.append(unique.join(seen, "payment_id", "left_anti"), label)
         return self.ledger.written_as(label)
@@ -59,7 +59,7 @@ class HourlyTakings(PaymentJob):
             F.when(amount < 0, amount).alias("refunds"),
             F.lit(True).alias("changed"),
         )
-        earlier = self.totals.read().where(span.holds("hour_start", margin=timedelta(hours=1)))
+        earlier = self.totals.read(where=span.holds("hour_start", margin=timedelta(hours=1)))
         totals = union_all([added, earlier]).groupBy("hour_start").agg(
             F.sum("payments").alias("payments"),
             money_or_zero(F.sum("takings")).alias("takings"),
@@ -86,13 +86,23 @@ class CityRevenueLeaders(PaymentJob):
     def leaders(self) -> Table:
         return Table(self.spark, self.path("leaders"), self._SCHEMA)
 
+    @cached_property
+    def rental_places(self) -> Table:
+        """Each rental's city and categories. It is built once and sorted by id, so a batch reads only its range."""
+        table = Table(self.spark, self.path("rental_places"), "rental_id bigint, city string, category_name string")
+        if not table.labels():
+            rentals = read_table(self.spark, self.source, "rental")
+            places = per_category(rentals.join(customer_cities(self.spark, self.source), "customer_id"), self.source)
+            table.replace(places.select(*table.columns).orderBy("rental_id"))
+        return table
+
     def changes(self) -> DataFrame:
         return super().changes().dropna(subset=["rental_id", "amount"])
 
     def store(self, batch: DataFrame, label: str) -> None:
         payments = self.admit(batch, TimeSpan.of(batch, "payment_date"), label)
-        paid_rentals = payments.join(read_table(self.spark, self.source, "rental"), "rental_id")
-        added = per_category(paid_rentals.join(customer_cities(self.spark, self.source), "customer_id"), self.source)
+        lowest, highest = payments.agg(F.min("rental_id"), F.max("rental_id")).first()
+        added = payments.join(self.rental_places.read().where(F.col("rental_id").between(lowest, highest)), "rental_id")
         totals = (
             added.select("city", "category_name", F.col("amount").alias("revenue"))
             .unionByName(self.totals.read())
@@ -118,7 +128,7 @@ class RentalPaymentMatch(PaymentJob):
     @cached_property
     def rentals(self) -> Table:
         schema = "rental_id bigint, customer_id bigint, rental_date timestamp_ntz"
-        return Table(self.spark, self.path("rentals"), schema)
+        return Table(self.spark, self.path("rentals"), schema, searched_times=["rental_date"])
 
     @cached_property
     def matches(self) -> Table:
@@ -141,8 +151,8 @@ class RentalPaymentMatch(PaymentJob):
         self.rentals.append(batch.where(~is_payment), label)
 
         # A pair is found once, by the batch that brings the later of its two rows.
-        all_rentals = self.rentals.read().where(span.holds("rental_date", self.time_to_pay))
-        earlier_payments = self.ledger.read(before=label).where(span.holds("payment_date", self.time_to_pay))
+        all_rentals = self.rentals.read(where=span.holds("rental_date", self.time_to_pay))
+        earlier_payments = self.ledger.read(before=label, where=span.holds("payment_date", self.time_to_pay))
         found = [self._match(all_rentals, new_payments), self._match(self.rentals.written_as(label), earlier_payments)]
         self.matches.append(union_all(found), label)
 

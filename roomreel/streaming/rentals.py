@@ -30,7 +30,7 @@ class CustomerVisits(StreamJob):
     @cached_property
     def visits(self) -> KeyedTable:
         schema = "customer_id bigint, start timestamp_ntz, end timestamp_ntz, events bigint"
-        return KeyedTable(self.spark, self.path("visits"), schema, key=["customer_id", "start", "end"])
+        return KeyedTable(self.spark, self.path("visits"), schema, key=["start", "end", "customer_id"])
 
     def changes(self) -> DataFrame:
         time = F.col("rental_date")
@@ -39,7 +39,7 @@ class CustomerVisits(StreamJob):
 
     def store(self, batch: DataFrame, label: str) -> None:
         is_near = TimeSpan.of(batch, "start").meets("start", "end", margin=timedelta(minutes=self.gap_minutes))
-        before = materialize(self.visits.read_matching(batch.select("customer_id").distinct()).where(is_near))
+        before = materialize(self.visits.read_matching(batch.select("customer_id").distinct(), is_near))
         after = sessions(before.unionByName(batch), "customer_id", self.gap_minutes)
         changes = (
             after.join(before.withColumnRenamed("events", "had"), self.visits.key, "full")

@@ -1,13 +1,15 @@
 """What loads leave behind besides their tables. The broken records are made up for the tests."""
 
 import random
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from roomreel.plans.housing import loads
-from roomreel.plans.housing.layout import organise_by_room
+from roomreel.plans.housing.layout import organise_by_room, students_layout_by_room
 from roomreel.plans.housing.store import HousingStore, Policy
+from roomreel.sources import files
 from roomreel.sources.tables import Table
 from tests.awkward_rows import intake, room, student
 from tests.support import ordered, settings, tables, tuples
@@ -96,13 +98,14 @@ def test_a_crash_just_before_the_students_are_stored_loses_and_repeats_nothing(s
     )
     second = records(spark, ("rooms", [room(1)] * 2), ("students", ["7"]))
 
-    def crash(*_):
-        raise ConnectionError("lost the cluster")
+    def crash_at_the_students_marker(session, path, text, write_text=files.write_text):
+        if "/students/" in path:
+            raise ConnectionError("lost the cluster")
+        write_text(session, path, text)
 
-    crashing = HousingStore(spark, str(tmp_path))
-    monkeypatch.setattr(crashing.students, "append", crash)
-    with pytest.raises(ConnectionError):
-        crashing.load(second, "2", Policy.HOLD)
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(files, "write_text", crash_at_the_students_marker)
+        HousingStore(spark, str(tmp_path)).load(second, "2", Policy.HOLD)
 
     store = HousingStore(spark, str(tmp_path))
     store.load(second, "2", Policy.HOLD)
@@ -129,11 +132,19 @@ def test_organised_files_hold_consecutive_ranges_and_a_large_room_spans_several(
     assert ordered(store.students.read()) == before
 
 
+def test_the_layout_is_one_sorted_run_even_after_a_small_delivery(spark, supplied, tmp_path):
+    store = HousingStore(spark, str(tmp_path)).adopt(supplied, "students")
+    organise_by_room(store.students)
+    store.load(records(spark, ("rooms", [room(1)]), ("students", [student(-5, 1)])), "small")
+    assert students_layout_by_room(spark, supplied, str(tmp_path)).where("id = -5").count() == 1
+    assert len({Path(file).parent for file in store.students.read().inputFiles()}) == 1
+
+
 def test_a_failed_reorganisation_only_warns(spark, awkward, tmp_path, monkeypatch, caplog):
     store = HousingStore(spark, str(tmp_path)).adopt(awkward, "students")
     with monkeypatch.context() as patch:
         failing = store.students.read().where("assert_true(id < 5) IS NULL")
-        patch.setattr(Table, "_scan", lambda _table, _writes: failing)
+        patch.setattr(Table, "_scan", lambda *_: failing)
         assert not organise_by_room(store.students)
     assert "stay as loaded" in caplog.text
     assert store.students.read().count() == 13

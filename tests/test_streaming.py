@@ -1,6 +1,8 @@
 """The streaming jobs end with the batch result however files are cut, and whatever stops in between."""
 
+import os
 import random
+from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,8 +14,20 @@ from roomreel.streaming import housing_sql, payments_sql, rentals_sql
 from roomreel.streaming.housing import IntakeQuality, RoomStatistics, StudentLoad
 from roomreel.streaming.payments import CityRevenueLeaders, HourlyTakings, RentalPaymentMatch
 from roomreel.streaming.rentals import CustomerVisits, TrendingFilms
-from tests.awkward_rows import payment, rental
-from tests.support import assert_matches_sql, at, ordered, plan_of, run_sql, tuples, write_rows
+from tests.awkward_rows import payment, rental, student
+from tests.support import (
+    assert_matches_sql,
+    at,
+    ordered,
+    plan_of,
+    rows_scanned,
+    run_sql,
+    settings,
+    tables,
+    tuples,
+    write_rows,
+    write_tables,
+)
 
 # Each job with the tables that it streams and its expected result.
 JOBS = {
@@ -29,7 +43,9 @@ JOBS = {
 
 
 def land(landing, table, rows):
-    write_rows(landing / table / f"{len(list(landing.glob('*/*')))}.parquet", table, rows)
+    number = len(list(landing.glob("*/*")))
+    write_rows(landing / table / f"{number}.parquet", table, rows)
+    os.utime(landing / table / f"{number}.parquet", (number + 1, number + 1))
 
 
 def crashing_after_its_second_batch(job_type):
@@ -42,10 +58,10 @@ def crashing_after_its_second_batch(job_type):
     return Crashing
 
 
-@pytest.mark.parametrize("tables", ["supplied", "awkward"])
+@pytest.mark.parametrize("given", ["supplied", "awkward"])
 @pytest.mark.parametrize("job_type", JOBS)
-def test_a_batch_that_is_replayed_after_a_crash_counts_once(spark, request, tmp_path, job_type, tables):
-    source, (streamed, sql) = request.getfixturevalue(tables), JOBS[job_type]
+def test_a_batch_that_is_replayed_after_a_crash_counts_once(spark, request, tmp_path, job_type, given):
+    source, (streamed, sql) = request.getfixturevalue(given), JOBS[job_type]
     landing, folder = tmp_path / "landing", str(tmp_path / "job")
     for table in streamed:
         rows = tuples(run_sql(f"SELECT * FROM {table} ORDER BY 1", source))
@@ -124,3 +140,64 @@ def test_payments_from_both_ends_of_the_calendar_count_once(spark, tmp_path):
         land(tmp_path / "landing", "payment", extremes)
     job.catch_up()
     assert ordered(job.result()) == [(at("0001-01-01"), 1, 1, 0), (at("9999-12-31 23:00"), 1, 0, -1)]
+
+
+def student_record(id):
+    return id, 1, "students", at("2025-01-01"), student(id, 1)
+
+
+def test_student_records_that_land_out_of_order_stop_the_job_and_are_not_loaded(spark, tmp_path):
+    job = StudentLoad(spark, str(tmp_path / "landing"), str(tmp_path / "job"))
+    job.housing.adopt(tables(spark, rooms=[(1, "")]), "rooms")
+    land(tmp_path / "landing", "intake_records", [student_record(5)])
+    job.catch_up()
+    land(tmp_path / "landing", "intake_records", [student_record(4), student_record(6)])
+    with pytest.raises(StreamingQueryException, match="Record 4 landed after record 5"):
+        job.catch_up()
+    assert tuples(job.result().select("id")) == [(5,)]
+
+
+HISTORY = 30_000
+
+
+def hour(number):
+    return str(at("2020-01-01") + timedelta(hours=number))
+
+
+@pytest.mark.parametrize(
+    "job_type, table, row",
+    [
+        (StudentLoad, "intake_records", student_record),
+        (CustomerVisits, "rental", lambda id: rental(id, 1, 1, hour(id), None)),
+        (CityRevenueLeaders, "payment", lambda id: payment(id, id, "1", hour(id))),
+    ],
+    ids=["students", "visits", "leaders"],
+)
+def test_small_batches_neither_read_nor_rewrite_the_history_that_they_do_not_touch(
+    spark, tmp_path, job_type, table, row
+):
+    """One large batch is followed by so many small ones that the tables are gathered twice."""
+    rows = [row(id) for id in range(HISTORY + 32)]
+    static = {
+        "rooms": [(1, "")],
+        "rental": [rental(id, 1, 1, hour(id), None) for id in range(len(rows))],
+        "rental_customer": [(1, 1, 1, 1)],
+        "city": [(1, "Town")],
+        "inventory": [(1, 1)],
+        "film": [(1, "", ["a"])],
+        "category": [("a", "Action")],
+    }
+    source = write_tables(tmp_path / "source", **static | {table: rows})
+    HousingStore(spark, str(tmp_path / "job")).adopt(source, "rooms")
+    job = job_type(spark, str(tmp_path / "landing"), str(tmp_path / "job"), source, files_per_batch=1)
+
+    def run(*batches):
+        for batch in batches:
+            land(tmp_path / "landing", table, batch)
+        job.catch_up()
+
+    # A page is the least that a scan can skip.
+    with settings(spark, {"parquet.page.row.count.limit": 100}):
+        run(rows[:HISTORY], *([small] for small in rows[HISTORY:-17]))
+    assert rows_scanned(spark, lambda: run(*([small] for small in rows[-17:]))) < HISTORY / 10
+    assert_matches_sql(job.result(), JOBS[job_type][1], source)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roomreel.sources import scratch
 from roomreel.sources.dataset import SchemaMismatch, check_tables
-from roomreel.sources.tables import KeyedTable, Table
+from roomreel.sources.tables import KeyedTable, SortedCopy, Table
 from tests.support import frame, ordered
 
 
@@ -36,7 +36,7 @@ def test_sorting_leaves_a_large_sorted_part_alone_until_enough_has_been_added(sp
 
     def add_and_sort(start, end):
         table.append(spark.range(start, end, 1, 1), f"up-to-{end}")
-        table.sort_files("id")
+        table.sort_latest("id")
         assert table.read().agg(F.count("id"), F.count_distinct("id")).first() == (end, end)
         return {Path(file).parent.name for file in table.read().inputFiles()}
 
@@ -78,6 +78,32 @@ def test_a_keyed_table_follows_a_dictionary_across_folds(spark, tmp_path):
     assert ordered(table.read_matching(frame(spark, "key int", [(9,), (77,)]))) == [(9, 5)]
 
 
+def test_a_removal_outlives_a_fold_that_leaves_its_row_alone(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id bigint", key=["id"], fold_after=1)
+    table.upsert(spark.range(50_000), "large")
+    large = set(table.read().inputFiles())
+    table.upsert(spark.range(1).withColumn("gone", F.lit(True)), "removal", removed="gone")
+    assert large < set(table.read().inputFiles()) and table.read().agg(
+        F.min("id"), F.count("id")
+    ).first() == (1, 49_999)
+
+
+def test_a_sorted_copy_equals_its_original_whether_or_not_it_has_caught_up(spark, tmp_path):
+    table = Table(spark, str(tmp_path / "ids"), "id bigint")
+    copy = SortedCopy(table, str(tmp_path / "sorted"), "id bigint", ["id"])
+    steps = [
+        lambda: table.append(spark.range(5), "first"),
+        lambda: (table.append(spark.range(5, 7), "second"), table.sort_all("id")),
+        lambda: table.replace(table.read().where("id > 2")),
+    ]
+    for step in steps:
+        step()
+        assert ordered(copy.read()) == ordered(table.read())
+        copy.catch_up()
+        assert ordered(copy.read()) == ordered(table.read())
+        assert all("/sorted/" in file for file in copy.read().inputFiles())
+
+
 def test_intermediate_results_go_to_the_sessions_folder_and_only_they_are_cleared(spark, tmp_path, monkeypatch):
     (tmp_path / "someone else's").mkdir()
     monkeypatch.setattr(scratch, "shared_folder", lambda _spark: str(tmp_path))
