@@ -11,7 +11,7 @@ from functools import partial
 from roomreel.models import demand, inactivity, loan_length, recommendations, segments
 from roomreel.plans import table_exports
 from roomreel.plans.housing import audits as load_audits
-from roomreel.plans.housing import intake, layout, loads, people
+from roomreel.plans.housing import intake, layout, loads, lookups, people, user_queries
 from roomreel.plans.housing import reports as room_reports
 from roomreel.plans.rentals import actors, audits, customers, estimates, fact_table, films, reports, revenue, stock
 from roomreel.streaming.housing import IntakeQuality, RoomStatistics, StudentLoad
@@ -81,10 +81,13 @@ BUILDS = _by_name(
     intake.quarantine_rejected_records,
     load_audits.orphan_student_records,
     layout.students_layout_by_room,
+    lookups.indexed_student_lookups,
+    user_queries.query_loaded_tables,
     people.student_room_history,
     table_exports.export_students_json,
     table_exports.export_students_xml,
     table_exports.export_payments_by_format,
+    table_exports.export_loan_durations,
     fact_table.rental_fact_table,
     revenue.incremental_category_revenue,
     customers.sample_customer_histories,

@@ -7,7 +7,7 @@ import os
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Mapping, Sequence
 from dataclasses import fields
-from datetime import date
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.errors import AnalysisException
@@ -15,21 +15,25 @@ from pyspark.sql import SparkSession
 
 from roomreel import catalog
 from roomreel.plans.batch import JobFailed, raise_on, run_query_file, run_reports
+from roomreel.plans.housing.changes import Change, apply_change
 from roomreel.plans.housing.database_sync import extract_students, send_rooms, send_tables
 from roomreel.plans.housing.job import HousingOptions, run_housing_job
+from roomreel.plans.housing.lookups import Lookup, StudentIndexes
+from roomreel.plans.housing.records import FIELDS
 from roomreel.plans.housing.store import HousingStore, Policy
 from roomreel.plans.housing.user_queries import housing_sql
 from roomreel.plans.rentals.job import rental_report_batch
 from roomreel.plans.rentals.user_queries import rental_sql
 from roomreel.session import build_session
 from roomreel.sources.database import Database
-from roomreel.sources.dataset import SchemaMismatch
+from roomreel.sources.dataset import SchemaMismatch, Source
 from roomreel.sources.exports import format_named
 from roomreel.sources.scratch import cleared_afterwards
 
 log = logging.getLogger(__name__)
 
 _SQL_SESSIONS = {"housing": housing_sql, "rentals": rental_sql}
+_LOOKUP_TYPES = {"room": int, "birthday": datetime.fromisoformat, "sex": str}
 _NAMED_JOBS = {"report": catalog.REPORTS, "build": catalog.BUILDS, "stream": catalog.STREAMS}
 
 
@@ -80,6 +84,12 @@ def build_parser(environment: Mapping[str, str]) -> ArgumentParser:
     setting(exporting, "--format", "EXPORT_DATA_FORMAT", "json", "json or xml", dest="format_name", type=_format_name)
     reading = ArgumentParser(add_help=False)
     reading.add_argument("--input", required=True, help="folder that holds <table>.parquet for each input table")
+    querying = ArgumentParser(add_help=False)
+    either = querying.add_mutually_exclusive_group(required=True)
+    either.add_argument("--input", help="folder that holds <table>.parquet for each input table")
+    either.add_argument("--store", help="folder of the tables that the housing job keeps")
+    stored = ArgumentParser(add_help=False)
+    stored.add_argument("--store", required=True, help="folder of the tables that the housing job keeps")
     dated = ArgumentParser(add_help=False)
     dated.add_argument("--as-of", type=date.fromisoformat, help="the date that stands for today, as YYYY-MM-DD")
     tunable = ArgumentParser(add_help=False)
@@ -98,11 +108,11 @@ def build_parser(environment: Mapping[str, str]) -> ArgumentParser:
 
     command("rental-reports", _rental_reports, reading, exporting)
 
-    queries = command("queries", _queries, reading, exporting, dated)
+    queries = command("queries", _queries, querying, exporting, dated)
     queries.add_argument("tables", choices=_SQL_SESSIONS, help="the tables that the queries see")
     queries.add_argument("query_file", help="file of named queries, or folder of .sql files")
 
-    report = command("report", _report, reading, exporting, tunable)
+    report = command("report", _report, querying, exporting, tunable)
     report.add_argument("names", nargs="+", choices=catalog.REPORTS, metavar="name", help="%(choices)s")
 
     build = command("build", _build, reading, tunable)
@@ -120,8 +130,20 @@ def build_parser(environment: Mapping[str, str]) -> ArgumentParser:
     extract = command("extract-students", _extract_students, connecting)
     extract.add_argument("--folder", required=True, help="where the extract is kept")
     command("send-rooms", _send_rooms, reading, connecting)
-    send = command("send-store", _send_store, connecting)
-    send.add_argument("--store", required=True, help="folder of the tables that the housing job keeps")
+    command("send-store", _send_store, stored, connecting)
+
+    changing = ArgumentParser(add_help=False, parents=[stored])
+    changing.add_argument("table", choices=FIELDS)
+    changing.add_argument("--where", required=True, help="a PostgreSQL condition that selects the rows")
+    update = command("update", _update, changing)
+    update.add_argument("--set", action="append", required=True, metavar="COLUMN=EXPRESSION", help="a new value")
+    command("delete", _delete, changing)
+
+    command("index", _index, stored)
+    find = command("find-students", _find_students, stored, exporting)
+    find.add_argument("column", choices=_LOOKUP_TYPES)
+    find.add_argument("value", nargs="?", help="the value, or the start of a range; leave it out to find nulls")
+    find.add_argument("--below", help="the end of the range, which is not part of it")
 
     commands.add_parser("list", help="Show every report, build and stream with its purpose and settings.")
     return parser
@@ -137,9 +159,14 @@ def _listing() -> str:
 
 
 def _prepare(parsed: Namespace, environment: Mapping[str, str]) -> None:
-    """Add the `jobs` or the `database` that the options name. Raises `ValueError` if they make no sense."""
+    """Add the objects that the options describe. Raises `ValueError` if they make no sense."""
     if "url" in parsed:
         parsed.database = Database.from_environment(parsed.url, environment)
+    if parsed.command == "update":
+        parsed.change = Change(parsed.table, parsed.where, dict(text.partition("=")[::2] for text in parsed.set))
+    if parsed.command == "find-students":
+        bounds = (text and _LOOKUP_TYPES[parsed.column](text) for text in (parsed.value, parsed.below))
+        parsed.lookup = Lookup(parsed.column, *bounds)
     if parsed.command in _NAMED_JOBS:
         texts = dict(text.partition("=")[::2] for text in parsed.set)
         chosen = {name: _NAMED_JOBS[parsed.command][name] for name in parsed.names}
@@ -161,6 +188,10 @@ def _as_housing_options(parsed: Namespace) -> HousingOptions:
     return HousingOptions(**{name: value for name, value in given.items() if value is not None})
 
 
+def _source(spark: SparkSession, parsed: Namespace) -> Source:
+    return parsed.input or HousingStore.loaded(spark, parsed.store).as_source()
+
+
 def _housing(spark: SparkSession, parsed: Namespace) -> None:
     """Load room and student JSON files into persistent tables and export the room reports."""
     run_housing_job(spark, _as_housing_options(parsed))
@@ -173,13 +204,14 @@ def _rental_reports(spark: SparkSession, parsed: Namespace) -> None:
 
 def _queries(spark: SparkSession, parsed: Namespace) -> None:
     """Run a file of named PostgreSQL queries and export each result."""
-    session = _SQL_SESSIONS[parsed.tables](spark, parsed.input, parsed.as_of)
+    session = _SQL_SESSIONS[parsed.tables](spark, _source(spark, parsed), parsed.as_of)
     raise_on(run_query_file(session, parsed.query_file, parsed.output, parsed.format_name).failures)
 
 
 def _report(spark: SparkSession, parsed: Namespace) -> None:
     """Export reports by name."""
-    reports = {name: partial(report, spark, parsed.input) for name, report in parsed.jobs.items()}
+    source = _source(spark, parsed)
+    reports = {name: partial(report, spark, source) for name, report in parsed.jobs.items()}
     raise_on(run_reports(spark, reports, parsed.output, parsed.format_name, at_once=4).failures)
 
 
@@ -213,4 +245,30 @@ def _send_rooms(spark: SparkSession, parsed: Namespace) -> None:
 
 def _send_store(spark: SparkSession, parsed: Namespace) -> None:
     """Insert the loaded rooms and students that a relational database lacks."""
-    send_tables(spark, HousingStore(spark, parsed.store).as_source(), parsed.database)
+    send_tables(spark, HousingStore.loaded(spark, parsed.store).as_source(), parsed.database)
+
+
+def _update(spark: SparkSession, parsed: Namespace) -> None:
+    """Set columns of the stored rooms or students that meet a condition, unless that breaks a constraint."""
+    _apply(spark, parsed.store, parsed.change)
+
+
+def _delete(spark: SparkSession, parsed: Namespace) -> None:
+    """Delete the stored rooms or students that meet a condition, unless a student lives in such a room."""
+    _apply(spark, parsed.store, Change(parsed.table, parsed.where))
+
+
+def _apply(spark: SparkSession, store: str, change: Change) -> None:
+    if cause := apply_change(HousingStore.loaded(spark, store), change):
+        raise JobFailed(f"the change was refused: {cause}")
+
+
+def _index(spark: SparkSession, parsed: Namespace) -> None:
+    """Organise the stored students for lookups by room, birthday and sex. Later housing runs keep that up."""
+    StudentIndexes(HousingStore.loaded(spark, parsed.store)).refresh()
+
+
+def _find_students(spark: SparkSession, parsed: Namespace) -> None:
+    """Export the stored students who have a room, a birthday or a sex."""
+    find = partial(StudentIndexes(HousingStore.loaded(spark, parsed.store)).find, parsed.lookup)
+    raise_on(run_reports(spark, {f"students_by_{parsed.column}": find}, parsed.output, parsed.format_name).failures)

@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomreel.operators.joins import union_all
+from roomreel.operators.validation import validate
 from roomreel.plans.batch import BatchRun, raise_on, run_query_file
 from roomreel.plans.housing.layout import organise_by_room
+from roomreel.plans.housing.lookups import StudentIndexes
 from roomreel.plans.housing.records import FIELDS, ROOMS, STUDENTS
 from roomreel.plans.housing.store import HousingStore, Policy
 from roomreel.plans.housing.user_queries import ROOM_REPORTS_FILE, housing_sql
@@ -20,7 +22,7 @@ from roomreel.session import side_by_side
 from roomreel.sources import files, scratch
 from roomreel.sources.dataset import Source
 from roomreel.sources.exports import format_named
-from roomreel.sources.json_arrays import read_json_arrays
+from roomreel.sources.json_arrays import JsonArrays, read_json_arrays
 from roomreel.sources.tables import unique_label
 
 log = logging.getLogger(__name__)
@@ -82,7 +84,9 @@ def run_housing_job(spark: SparkSession, options: HousingOptions) -> HousingRun:
     store = HousingStore(spark, options.store or files.join(options.output, "tables"))
     with scratch.cleared_afterwards(spark):
         counts = _load_files(store, options)
-    organise_by_room(store.students)
+    organise_by_room(store.students, only_latest=True)
+    if (indexes := StudentIndexes(store)).exist():
+        indexes.refresh()
     session = housing_sql(spark, store.as_source(), options.as_of)
     exports = run_query_file(session, options.query_file, options.output, options.format_name)
     raise_on(_refusals(store, options) + exports.failures)
@@ -90,9 +94,14 @@ def run_housing_job(spark: SparkSession, options: HousingOptions) -> HousingRun:
 
 
 def _load_files(store: HousingStore, options: HousingOptions) -> dict[str, dict[str, int]]:
-    """Both inputs are read before any table is touched, so a wrong path changes nothing."""
-    paths = {ROOMS: options.rooms, STUDENTS: options.students}
-    delivered = side_by_side(store.spark, (partial(read_json_arrays, store.spark, path) for path in paths.values()))
+    """Both inputs are read before any table is touched, so a wrong path changes nothing. A finished step reads none."""
+    given = {ROOMS: options.rooms, STUDENTS: options.students}
+    paths = {entity: path for entity, path in given.items() if not store.has_loaded(entity, options.delivery)}
+
+    def read(entity: str) -> JsonArrays:
+        return read_json_arrays(store.spark, paths[entity], partial(validate, fields=FIELDS[entity]))
+
+    delivered = side_by_side(store.spark, (partial(read, entity) for entity in paths))
     if options.stored is not None:
         store.adopt(options.stored, *FIELDS)
 

@@ -10,15 +10,19 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roomreel.functions.temporal import in_period, periods
 from roomreel.operators.joins import union_all
-from roomreel.plans.batch import run_query_file
+from roomreel.plans.batch import BatchRun, raise_on, run_query_file
 from roomreel.plans.housing.records import FIELDS
 from roomreel.plans.housing.reports import AS_OF
+from roomreel.plans.housing.store import HousingStore
 from roomreel.plans.sql_session import SqlSession
+from roomreel.sources import files
 from roomreel.sources.dataset import Source, read_table
 from roomreel.sources.scratch import new_folder
 
 ROOM_REPORTS_FILE = f"file://{Path(__file__).resolve().with_name('room_reports.sql')}"
+ROOM_OVERVIEW_FILE = f"file://{Path(__file__).resolve().with_name('room_overview.sql')}"
 EXAMPLE_QUERIES_FILE = f"file://{Path(__file__).resolve().with_name('example_queries.sql')}"
 
 STUDENT_SEARCH = """
@@ -53,6 +57,33 @@ def run_user_query_file(
     return run_query_file(session, query_file, output or new_folder(spark, "exports"), format_name).statuses()
 
 
+def query_store(
+    spark: SparkSession, store: str, query_file: str, output: str, format_name: str = "json", as_of: date | None = None
+) -> BatchRun:
+    """Export each named query's result on the tables that earlier loads left in `store`, which stay unchanged."""
+    session = housing_sql(spark, HousingStore.loaded(spark, store).as_source(), as_of)
+    return run_query_file(session, query_file, output, format_name)
+
+
+def query_loaded_tables(
+    spark: SparkSession, source: Source, folder: str | None = None, cutoffs: Sequence[date] = (date(2025, 7, 1),)
+) -> DataFrame:
+    """Load successive deliveries, and after each export an overview of the rooms from the stored tables alone.
+
+    Returns the exports as read back, each under its `run_no`.
+    """
+    folder = folder or new_folder(spark, "housing")
+    housing = HousingStore(spark, files.join(folder, "tables")).adopt(source, *FIELDS)
+    records, overviews = read_table(spark, source, "intake_records"), []
+    for run_no, period in enumerate(periods(cutoffs), start=1):
+        housing.load(records.where(in_period("arrived_at", *period)), str(run_no))
+        run = query_store(spark, housing.folder, ROOM_OVERVIEW_FILE, files.join(folder, f"run-{run_no}"))
+        raise_on(run.failures)
+        overview = run.read("room_overview", "id bigint, name string, students_count bigint, latest_birthday string")
+        overviews.append(overview.select(F.lit(run_no).alias("run_no"), "*"))
+    return union_all(overviews).withColumn("latest_birthday", F.col("latest_birthday").cast("timestamp_ntz"))
+
+
 def parameterised_student_search(
     spark: SparkSession, source: Source, searches: Sequence[Mapping[str, Any]] = SEARCHES
 ) -> DataFrame:

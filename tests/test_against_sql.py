@@ -6,12 +6,16 @@ from roomreel.plans import table_exports, table_exports_sql
 from roomreel.plans.housing import (
     audits as housing_audits,
     audits_sql as housing_audits_sql,
+    changes,
+    changes_sql,
     intake,
     intake_sql,
     layout,
     layout_sql,
     loads,
     loads_sql,
+    lookups,
+    lookups_sql,
     people,
     people_sql,
     reports as housing_reports,
@@ -96,6 +100,10 @@ EXPECTED = {
     actors.frequent_costars: actors_sql.FREQUENT_COSTARS,
     films.co_rented_films: films_sql.CO_RENTED_FILMS,
     films.similar_films_by_cast: films_sql.SIMILAR_FILMS_BY_CAST,
+    housing_user_queries.query_loaded_tables: user_queries_sql.QUERY_LOADED_TABLES,
+    changes.update_and_delete_stored_rows: changes_sql.UPDATE_AND_DELETE_STORED_ROWS,
+    table_exports.export_loan_durations: table_exports_sql.EXPORT_LOAN_DURATIONS,
+    lookups.indexed_student_lookups: lookups_sql.INDEXED_STUDENT_LOOKUPS,
 }
 
 SORTED_REPORTS = {

@@ -41,6 +41,9 @@ def test_a_flag_overrides_the_environment_which_overrides_the_default():
         "report room_profile --input i --set as_of=yesterday",
         "report room_profile --input i --set colour=red",
         "send-store --store s",
+        "queries housing q.sql",
+        "update rooms --store s --where true --set colour=1",
+        "find-students birthday yesterday --store s",
     ],
 )
 def test_wrong_options_fail_before_spark_starts(command, monkeypatch):
@@ -92,6 +95,36 @@ def test_the_housing_job_finishes_its_work_and_then_fails_on_a_refusal_or_a_bad_
     assert exported_json(tmp_path / "out" / "size.json") == [{"count": 0}]
 
 
+def test_loaded_tables_are_queried_changed_and_searched_later_without_the_files(spark, tmp_path):
+    arguments = deliver(tmp_path, rooms=[room(1, "One"), room(2, "Two")], students=[student(1, 1), student(2, 1)])
+    assert run(*arguments) == 0
+    store, later = ["--store", tmp_path / "out" / "tables"], tmp_path / "later"
+    (tmp_path / "own.sql").write_text("-- @some\nSELECT * FROM rooms LIMIT 5")
+
+    assert run("index", *store) == 0
+    assert run("delete", "rooms", "--where", "true", *store) == 1
+    assert run("delete", "rooms", "--where", "id = 2", *store) == 0
+    assert run("update", "students", "--set", "sex='X'", "--where", "id = 2", *store) == 0
+    assert run("queries", "housing", tmp_path / "own.sql", *store, "--output", later) == 0
+    assert run("report", "rooms_with_mixed_sexes", *store, "--output", later) == 0
+    assert run("find-students", "sex", "X", *store, "--output", later) == 0
+    for name in ("some", "rooms_with_mixed_sexes"):
+        assert exported_json(later / f"{name}.json") == [{"id": 1, "name": "One"}]
+    assert [row["id"] for row in exported_json(later / "students_by_sex.json")] == [2]
+
+
+def test_a_folder_without_loaded_tables_is_named_as_such(spark, tmp_path, caplog):
+    assert run("report", "preview_rooms", "--store", tmp_path, "--output", tmp_path) == 1
+    assert "holds no loaded rooms or students" in caplog.text
+
+
+def test_a_finished_delivery_reads_no_file(spark, tmp_path, monkeypatch):
+    arguments = deliver(tmp_path, rooms=[room(1)], students=[student(1, 1)])
+    assert run(*arguments, "--delivery", "monday") == 0
+    monkeypatch.setattr("roomreel.plans.housing.job.read_json_arrays", pytest.fail)
+    assert run(*arguments, "--delivery", "monday") == 0
+
+
 def test_a_failing_rental_report_does_not_stop_the_others(spark, awkward, tmp_path, monkeypatch):
     monkeypatch.setattr(reports, "payments_per_rental", lambda payment: payment.select("absent"))
     assert run("rental-reports", "--input", awkward, "--output", tmp_path, "--format", "XML") == 1
