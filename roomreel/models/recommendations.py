@@ -25,8 +25,6 @@ from roomreel.sources.tables import Table
 
 _TASTES = 16
 _PASSES = 3
-# An account with more rentals, such as the shared walk-in account, weighs only this much in all.
-_FULL_WEIGHT_RENTALS = 100
 # Every taste is pulled toward overall popularity by this many imagined rentals per film.
 _PRIOR_PER_FILM = 0.5
 # The chart under this number ranks films by their distinct customers. It serves as the baseline.
@@ -45,13 +43,16 @@ class TasteModel:
         self.customers = table("customers", "customer_id bigint, taste int, films bigint")
         self.charts = table("charts", "taste int, place bigint, film_id bigint, score double")
 
-    def train(self, history: DataFrame) -> None:
-        """Fit and save the model. `history` has the number of `rentals` per `customer_id` and `film_id`."""
+    def train(self, history: DataFrame, saturation: float) -> None:
+        """Fit and save the model. `history` has the number of `rentals` per `customer_id` and `film_id`.
+
+        Each of an account's n rentals weighs 1 / (1 + n / `saturation`). So no account, not even the shared
+        walk-in account, weighs as much as `saturation` in all.
+        """
         totals = history.groupBy("customer_id").agg(F.sum("rentals").alias("total"))
-        heavy = totals.where(F.col("total") > _FULL_WEIGHT_RENTALS)
-        weight = F.col("rentals") * F.coalesce(_FULL_WEIGHT_RENTALS / F.col("total"), F.lit(1.0))
+        weight = F.col("rentals") / (1 + F.col("total") / saturation)
         weighted = scratch.materialize(
-            join_skewed(history, heavy, "customer_id", "left").select("customer_id", "film_id", weight.alias("weight"))
+            join_skewed(history, totals, "customer_id").select("customer_id", "film_id", weight.alias("weight"))
         )
         assigned = weighted.withColumn("taste", F.pmod(F.xxhash64("customer_id"), F.lit(_TASTES)).cast("int"))
         for _ in range(_PASSES):
@@ -124,7 +125,12 @@ class _TasteCounts:
 
 
 def recommend_films(
-    spark: SparkSession, source: Source, output: str | None = None, cutoff: date = date(2025, 10, 1), count: int = 10
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    cutoff: date = date(2025, 10, 1),
+    count: int = 10,
+    saturation: float = 100.0,
 ) -> DataFrame:
     """Train on the rentals before `cutoff`, save the model at `output`, and offer each customer new films.
 
@@ -139,7 +145,7 @@ def recommend_films(
         rented.where(is_history).groupBy("customer_id", "film_id").agg(F.count("*").alias("rentals"))
     )
 
-    TasteModel(spark, output).train(history)
+    TasteModel(spark, output).train(history, saturation)
     model = TasteModel(spark, output)
     offers = scratch.materialize(model.recommend(history, count))
 

@@ -3,18 +3,16 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from roomreel.operators.joins import join_skewed
 from roomreel.sources import scratch
 from roomreel.sources.dataset import Source, read_tables
 from roomreel.sources.tables import empty, publish
 
-# A taste has one dimension per category, and dense vectors stop making sense beyond this many.
-_MAX_CATEGORIES = 1000
-
 
 def segment_customers_by_taste(
     spark: SparkSession, source: Source, output: str | None = None, segments: int = 8, seed: int = 0
@@ -25,37 +23,55 @@ def segment_customers_by_taste(
     votes per code. Every segment's size and mean taste are written to a table at `output`.
     """
     rental, inventory, film, category = read_tables(spark, source, "rental", "inventory", "film", "category")
-    codes = sorted(row.category_code for row in category.select("category_code").take(_MAX_CATEGORIES + 1))
-    if len(codes) > _MAX_CATEGORIES:
-        raise ValueError(f"Tastes cannot be compared over more than {_MAX_CATEGORIES} categories.")
-
+    dimension = (F.row_number().over(Window.orderBy("category_code")) - 1).alias("dimension")
+    codes = scratch.save(category.select("category_code", dimension), count=F.count("*"))
     tastes = scratch.save(_tastes(rental, inventory.join(film, "film_id"), codes), customers=F.count("*"))
     if not tastes.measures["customers"]:
         return empty(spark, "customer_id bigint, votes bigint, segment int, distance double")
-    points = tastes.rows.withColumn("features", array_to_vector("taste"))
+    as_vectors = StructType.fromDDL("customer_id bigint, votes bigint").add("features", VectorUDT())
+    points = spark.read.schema(as_vectors).parquet(tastes.folder)
     k_means = KMeans(k=segments, seed=seed, maxIter=50, tol=0.002, predictionCol="segment")
-    assigned = k_means.fit(points).transform(points)
+    taste = F.unwrap_udt("features")
+    shares = F.map_from_arrays(taste["indices"], taste["values"]).alias("shares")
+    clustered = k_means.fit(points).transform(points)
+    assigned = scratch.materialize(clustered.select("customer_id", "votes", "segment", shares))
 
-    mean_shares = F.array(*(F.avg(F.col("taste")[index]) for index in range(len(codes))))
-    summary = assigned.groupBy("segment").agg(
-        F.count("*").alias("customers"), F.map_from_arrays(F.lit(codes), mean_shares).alias("mean_taste")
+    sizes = assigned.groupBy("segment").agg(F.count("*").alias("customers"))
+    one_per_share = assigned.select("customer_id", "votes", "segment", F.explode("shares").alias("dimension", "share"))
+    totals = one_per_share.groupBy("segment", "dimension").agg(F.sum("share").alias("total"))
+    means = scratch.materialize(
+        totals.join(sizes, "segment")
+        .withColumn("mean", F.col("total") / F.col("customers"))
+        .withColumn("squared_length", F.sum(F.col("mean") ** 2).over(Window.partitionBy("segment")))
     )
-    summary = publish(summary, output or scratch.new_folder(spark, "segments"))
-    squares = F.zip_with("taste", F.map_values("mean_taste"), lambda share, mean: (share - mean) * (share - mean))
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    # The summary has one row per segment.
-    with_means = assigned.join(F.broadcast(summary), "segment")
-    return with_means.select("customer_id", "votes", "segment", distance.alias("distance"))
+    mean_taste = F.map_from_entries(F.sort_array(F.collect_list(F.struct("category_code", "mean")))).alias("mean_taste")
+    summary = means.join(codes.rows, "dimension").groupBy("segment", "customers").agg(mean_taste)
+    publish(summary, output or scratch.new_folder(spark, "segments"))
 
+    # In the categories that a customer never rented, the whole of the mean is distance. Rounding keeps
+    # the error of this difference out of the root.
+    elsewhere = F.greatest(F.max("squared_length") - F.sum(F.col("mean") ** 2), F.lit(0.0))
+    distance = F.sqrt(F.sum((F.col("share") - F.col("mean")) ** 2) + F.round(elsewhere, 15))
+    with_means = one_per_share.join(means, ["segment", "dimension"])
+    return with_means.groupBy("customer_id", "votes", "segment").agg(distance.alias("distance"))
 
-def _tastes(rental: DataFrame, copies: DataFrame, codes: list[str]) -> DataFrame:
-    """`customer_id`, `votes` and `taste`, the shares of `codes` in that order, for the customers with votes."""
-    per_code = F.array(*(F.count_if(F.array_contains("category_codes", code)) for code in codes)).cast("array<bigint>")
+
+def _tastes(rental: DataFrame, copies: DataFrame, codes: scratch.Saved) -> DataFrame:
+    """`customer_id`, `votes` and `features`, their shares laid out as MLlib stores a sparse vector."""
+    listed = copies.select("inventory_id", F.explode(F.array_distinct("category_codes")).alias("category_code"))
+    dimensions = listed.join(codes.rows, "category_code").select("inventory_id", "dimension")
+    per_code = F.sort_array(F.collect_list(F.struct("dimension", "count")))
+    vector = F.struct(
+        F.lit(0).cast("byte").alias("type"),
+        F.lit(codes.measures["count"]).alias("size"),
+        F.col("per_code.dimension").alias("indices"),
+        F.transform("per_code.count", lambda votes: votes / F.col("votes")).alias("values"),
+    )
     return (
-        join_skewed(rental, copies.select("inventory_id", "category_codes"), "inventory_id")
+        join_skewed(rental, dimensions, "inventory_id")
+        .groupBy("customer_id", "dimension")
+        .count()
         .groupBy("customer_id")
-        .agg(per_code.alias("per_code"))
-        .withColumn("votes", F.aggregate("per_code", F.lit(0).cast("bigint"), lambda total, votes: total + votes))
-        .where(F.col("votes") > 0)
-        .select("customer_id", "votes", F.transform("per_code", lambda votes: votes / F.col("votes")).alias("taste"))
+        .agg(F.sum("count").alias("votes"), per_code.alias("per_code"))
+        .select("customer_id", "votes", vector.alias("features"))
     )

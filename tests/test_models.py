@@ -15,7 +15,7 @@ from roomreel.models.recommendations import recommend_films
 from roomreel.models.segments import segment_customers_by_taste
 from roomreel.plans.rentals.building_blocks_sql import FILM_CATEGORIES, FILM_RENTALS, LOAN_MICROSECONDS
 from roomreel.sources.dataset import RENTAL_SCHEMAS, read_table
-from tests.support import ordered, run_sql, stored_rows, tuples
+from tests.support import at, ordered, run_sql, stored_rows, tables, tuples
 
 
 @pytest.fixture(params=["supplied", "awkward", "no_rows"])
@@ -124,6 +124,20 @@ def test_segments_are_tight_and_distances_exact(spark, folder, supplied, tmp_pat
         assert (own**2).sum() <= 0.7 * ((tastes - tastes.mean(axis=0)) ** 2).sum()
 
 
+def test_any_number_of_categories_can_be_segmented(spark):
+    ids = range(1001)
+    source = tables(
+        spark,
+        category=[(f"c{id}", "") for id in ids],
+        film=[(id, "", [f"c{id}", f"c{id % 2}"]) for id in ids],
+        inventory=[(id, id) for id in ids],
+        rental=[(id, id, id, at("2025-01-01"), None) for id in ids],
+    )
+    found = ordered(segment_customers_by_taste(spark, source))
+    assert [row[:2] for row in found] == [(id, 1 + (id > 1)) for id in ids]
+    assert not {row[2] for row in found[0::2]} & {row[2] for row in found[1::2]}
+
+
 def test_the_demand_forecast_beats_repeating_last_week(spark, folder, supplied):
     sql = f"""
         SELECT category_name, rental_date::DATE, count(*)
