@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roomreel.functions.money import MONEY_TOTAL, money_or_zero, money_sum
-from roomreel.functions.temporal import as_hours, day_of, in_period, month_of, total_microseconds
+from roomreel.functions.temporal import as_hours, day_of, in_period, moment, month_of, total_microseconds
 from roomreel.operators.joins import join_skewed
 from roomreel.plans.rentals.building_blocks import (
     copy_categories,
@@ -47,32 +47,36 @@ def _revenue_by_category(payment: DataFrame, source: Source, period: Column) ->
 class DailyRevenue:
     """A stored table of revenue per category and day, brought up to date from newly posted payments.
 
-    A run's write is labelled with the posting time up to which it went. Totals and progress are thus stored
+    A run's write is labelled with the last posting time that it covers. Totals and progress are thus stored
     in one step, and the next run starts where the last finished one ended.
     """
 
-    _LABEL = "posted-before-%Y%m%dT%H%M%S.%f"
+    _LABEL = "posted-through-"
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         schema = f"category_name string, payment_day date, payments bigint, revenue {MONEY_TOTAL}"
         self.table = Table(spark, folder, schema)
 
-    def complete_until(self) -> datetime | None:
-        """All payments posted before this time are counted."""
-        return max((datetime.strptime(label, self._LABEL) for label in self.table.labels()), default=None)
+    def complete_through(self) -> datetime | None:
+        """All payments posted at or before this time are counted."""
+        times = (datetime.fromisoformat(label.removeprefix(self._LABEL)) for label in self.table.labels())
+        return max(times, default=None)
 
     def advance(self, source: Source, posted_before: datetime | None = None) -> None:
         """Add the payments posted since the last run and before the given time, by default all of them.
 
         A payment that was posted late corrects the earlier day on which it was paid.
         """
-        start = self.complete_until()
-        payment = read_table(self.spark, source, "payment").where(in_period("posted_at", start, posted_before))
-        if posted_before is None and (latest := payment.agg(F.max("posted_at")).first()[0]):
-            posted_before = latest + timedelta(microseconds=1)
-        if posted_before is None or (start is not None and posted_before <= start):
-            log.info("Daily revenue is already complete until %s.", start)
+        counted = self.complete_through()
+        is_new = F.lit(True) if counted is None else F.col("posted_at") > moment(counted)
+        payment = read_table(self.spark, source, "payment").where(is_new & in_period("posted_at", None, posted_before))
+        if posted_before is None:
+            through = payment.agg(F.max("posted_at")).first()[0]
+        else:
+            through = None if posted_before == datetime.min else posted_before - timedelta(microseconds=1)
+        if through is None or (counted is not None and through <= counted):
+            log.info("Daily revenue is already complete through %s.", counted)
             return
 
         added = _revenue_by_category(payment, source, day_of("payment_date").alias("payment_day"))
@@ -81,7 +85,7 @@ class DailyRevenue:
             .groupBy("category_name", "payment_day")
             .agg(F.sum("payments").alias("payments"), money_sum("revenue").alias("revenue"))
         )
-        self.table.replace(merged, posted_before.strftime(self._LABEL))
+        self.table.replace(merged, self._LABEL + through.isoformat().replace(":", ""))
 
 
 def incremental_category_revenue(

@@ -14,7 +14,8 @@ from roomreel.plans.rentals.fact_table import rental_fact_table
 from roomreel.plans.rentals.revenue import DailyRevenue
 from roomreel.plans.rentals.revenue_sql import INCREMENTAL_CATEGORY_REVENUE
 from roomreel.sources.dataset import RENTAL_SCHEMAS, read_table
-from tests.support import assert_matches_sql, ordered, run_sql, tuples
+from tests.awkward_rows import TABLES, payment
+from tests.support import assert_matches_sql, ordered, run_sql, tuples, write_tables
 
 CATEGORY_RENTALS = f"{FILM_RENTALS} JOIN {FILM_CATEGORIES} USING (film_id)"
 
@@ -44,6 +45,18 @@ def test_daily_revenue_ignores_runs_that_are_repeated_or_out_of_date(spark, awkw
     assert_matches_sql(revenue.table.read(), INCREMENTAL_CATEGORY_REVENUE, awkward)
 
 
+def test_daily_revenue_counts_payments_that_are_posted_at_both_ends_of_the_calendar(spark, tmp_path):
+    extremes = [
+        payment(-id, 1, "7", "2025-01-01", str(posted)) for id, posted in enumerate([datetime.min, datetime.max], 1)
+    ]
+    source = write_tables(tmp_path / "source", **TABLES | {"payment": TABLES["payment"] + extremes})
+    revenue = DailyRevenue(spark, str(tmp_path / "revenue"))
+    for posted_before in (datetime.min, datetime(1, 1, 2), None, None):
+        revenue.advance(source, posted_before)
+    assert revenue.complete_through() == datetime.max
+    assert_matches_sql(revenue.table.read(), INCREMENTAL_CATEGORY_REVENUE, source)
+
+
 def test_a_sample_has_a_tenth_of_each_city_with_whole_histories(spark, folder, any_group_size):
     everyone = """
         SELECT customer_id, city_id, count(DISTINCT rental_id), count(DISTINCT payment_id)
