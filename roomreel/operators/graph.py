@@ -4,11 +4,13 @@ Networks of people who share a group are given as memberships, distinct pairs of
 are walked through the groups. A group of n members thus costs n rows and never n squared.
 
 Each pass is written to the shared folder. That keeps plans short, and a lost executor repeats only its own
-part of the current pass.
+part of the current pass. The memberships are partitioned once, and a pass moves only what has changed.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -17,6 +19,9 @@ from pyspark.sql import functions as F
 from roomreel.operators.joins import join_skewed
 from roomreel.sources import scratch
 
+# The memberships of one group, or of one node, are dealt out to tasks in shares of about so many.
+_MEMBERSHIPS_PER_SHARE = 50_000
+
 
 def links_within_groups(memberships: DataFrame) -> DataFrame:
     """Links `a`, `b` from each `node` to the lowest of its group. All other columns identify the group."""
@@ -73,18 +78,44 @@ def label_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
 def distances(memberships: DataFrame, origins: DataFrame) -> DataFrame:
     """Each `node` that can be reached from `origins`, with the fewest shared groups that lead to it as `distance`."""
-    levels = []
-    frontier = origins.select("node")
-    for distance in count():
-        level = scratch.save(frontier.withColumn("distance", F.lit(distance)), nodes=F.count("*"))
-        levels.append(level)
-        if not level.measures["nodes"]:
-            break
-        groups = memberships.join(level.rows, "node", "left_semi").select("group").distinct()
-        neighbours = join_skewed(memberships, groups, "group", "left_semi").select("node").distinct()
-        # A neighbour lies at most one level back, so older levels need not be read.
-        frontier = neighbours.join(_read_together(levels[-2:]), "node", "left_anti")
-    return _read_together(levels)
+    edges, levels, entered = _with_degrees(memberships), [], []
+    nodes = edges.select("node", "groups").distinct()
+    frontier = origins.select("node").join(nodes, "node", "left").fillna({"groups": 1})
+    with _joining(edges, "node", "groups") as by_node, _joining(edges, "group", "members") as by_group:
+        for distance in count():
+            level = scratch.save(frontier.withColumn("distance", F.lit(distance)), nodes=F.count("*"))
+            levels.append(level)
+            if not level.measures["nodes"]:
+                break
+            # A level's groups are new or were entered by the level before, and their members are new or its own.
+            groups = by_node(level.rows).select("group", "members").distinct()
+            entered.append(scratch.materialize(groups.join(entered[-1], "group", "left_anti") if entered else groups))
+            frontier = by_group(entered[-1]).select("node", "groups").distinct().join(level.rows, "node", "left_anti")
+    return _read_together(levels).drop("groups")
+
+
+def _with_degrees(memberships: DataFrame) -> DataFrame:
+    """The memberships, each with the number of its group's `members` and of its node's `groups`."""
+    members = memberships.groupBy("group").agg(F.count("*").alias("members"))
+    groups = memberships.groupBy("node").agg(F.count("*").alias("groups"))
+    return scratch.materialize(join_skewed(join_skewed(memberships, members, "group"), groups, "node"))
+
+
+@contextmanager
+def _joining(edges: DataFrame, key: str, degree: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that joins rows of `key` and its `degree` with `edges`, which stay where they are.
+
+    A key with many edges has them in several shares, and its row is sent to each.
+    """
+    shares = F.ceil(F.col(degree) / _MEMBERSHIPS_PER_SHARE)
+    dealt = edges.withColumn("share", F.pmod(F.xxhash64("node", "group"), shares))
+    with scratch.partitioned(dealt, key, "share") as kept:
+
+        def join(rows: DataFrame) -> DataFrame:
+            sent = rows.withColumn("share", F.explode(F.sequence(F.lit(0), shares - 1))).drop(degree)
+            return kept.join(sent, [key, "share"]).drop("share")
+
+        yield join
 
 
 def _read_together(steps: list[scratch.Saved]) -> DataFrame:
@@ -101,27 +132,27 @@ def walk_shares(memberships: DataFrame, damping: float, tolerance: float) -> Dat
     The walk is reversible, so the eigenvalues of its linear system lie between 1 - damping and 1. Chebyshev
     acceleration makes use of that and needs far fewer passes than following the walk step by step.
     """
-    sizes = memberships.groupBy("group").agg(F.count("*").alias("members"))
-    edges = scratch.materialize(join_skewed(memberships, sizes, "group"))
-    nodes = edges.groupBy("node").agg(F.count("*").alias("groups"))
+    edges = _with_degrees(memberships)
+    nodes = edges.select("node", "groups").distinct()
     # Scores are shares times the number of nodes.
     state = scratch.save(nodes.withColumns({"score": F.lit(1.0), "step": F.lit(0.0)}), nodes=F.count("*"))
     node_count = state.measures["nodes"]
 
-    for momentum, gain in _chebyshev_weights(1 - damping, 1.0):
-        scores = state.rows.withColumn("score", F.col("score") + F.col("step"))
-        leaving = edges.join(scores.select("node", (F.col("score") / F.col("groups")).alias("flow")), "node")
-        per_member = leaving.groupBy("group").agg(F.sum(F.col("flow") / F.col("members")).alias("flow"))
-        arriving = join_skewed(edges, per_member, "group").groupBy("node").agg(F.sum("flow").alias("flow"))
-        residual = (1 - damping) + damping * F.col("flow") - F.col("score")
-        step = momentum * F.col("step") + gain * residual
-        updated = scores.join(arriving, "node").withColumns({"residual": residual, "step": step}).drop("flow")
-        previous, state = state, scratch.save(updated, worst=F.max(F.abs("residual")))
-        previous.discard()
-        # Residuals spread through the walk just as the jumps do. Once each is below a fraction of the jump
-        # that its node receives, each score's error is below that fraction of the true score.
-        if (state.measures["worst"] or 0.0) <= tolerance * (1 - damping):
-            break
+    with _joining(edges, "node", "groups") as by_node, _joining(edges, "group", "members") as by_group:
+        for momentum, gain in _chebyshev_weights(1 - damping, 1.0):
+            scores = state.rows.withColumn("score", F.col("score") + F.col("step"))
+            leaving = by_node(scores.select("node", "groups", (F.col("score") / F.col("groups")).alias("flow")))
+            per_member = leaving.groupBy("group", "members").agg(F.sum(F.col("flow") / F.col("members")).alias("flow"))
+            arriving = by_group(per_member).groupBy("node").agg(F.sum("flow").alias("flow"))
+            residual = (1 - damping) + damping * F.col("flow") - F.col("score")
+            step = momentum * F.col("step") + gain * residual
+            updated = scores.join(arriving, "node").withColumns({"residual": residual, "step": step}).drop("flow")
+            previous, state = state, scratch.save(updated, worst=F.max(F.abs("residual")))
+            previous.discard()
+            # Residuals spread through the walk just as the jumps do. Once each is below a fraction of the jump
+            # that its node receives, each score's error is below that fraction of the true score.
+            if (state.measures["worst"] or 0.0) <= tolerance * (1 - damping):
+                break
     share = (F.col("score") + F.col("residual")) / max(node_count, 1)
     return state.rows.select("node", "groups", share.alias("share"))
 

@@ -9,6 +9,7 @@ are the items set aside looked up and counted. No pair is lost and every count i
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +20,9 @@ from roomreel.operators.ordered import OrderedGroups
 from roomreel.session import shuffle_partitions
 from roomreel.sources.scratch import materialize
 
+# Pairs of lanes reach their tasks by hash, which evens out only if each task gets several.
+_LANE_PAIRS_PER_TASK = 4
+
 
 def sets_sharing_items(
     members: DataFrame,
@@ -50,55 +54,68 @@ def sets_sharing_items(
     kept = shareable.where(~is_widespread).unionByName(common.where(~F.col("aside")).drop("place", "aside"))
     holders = join_skewed(kept, set_aside, "set", "left").fillna({"unseen": 0})
 
-    enough = F.greatest(needed(F.col("size_a")), needed(F.col("size_b")))
-    candidates = materialize(
-        _meetings(holders, tile)
-        .groupBy("set_a", "set_b", "size_a", "size_b", "unseen")
-        .agg(F.count("*").alias("shared"), F.sum("weight").alias("weight"))
-        .where(F.col("shared") + F.col("unseen") >= enough)
-        .drop("unseen")
-    )
-    return (
+    candidates = materialize(_possible_pairs(holders.withColumn("needed", needed(F.col("size"))), tile))
+    pairs = (
         candidates.unionByName(_shared_items_set_aside(candidates, common))
-        .groupBy("set_a", "set_b", "size_a", "size_b")
+        .groupBy("set_a", "set_b", "needed")
         .agg(F.sum("shared").alias("shared"), F.sum("weight").alias("weight"))
-        .where(F.col("shared") >= enough)
+        .where(F.col("shared") >= F.col("needed"))
     )
+    for side in "ab":
+        pairs = join_skewed(pairs, sizes.toDF(f"set_{side}", f"size_{side}"), f"set_{side}")
+    return pairs.select("set_a", "set_b", "size_a", "size_b", "shared", "weight")
+
 
+def _possible_pairs(holders: DataFrame, tile: int) -> DataFrame:
+    """The pairs that can still reach what is `needed`, with the items that both have kept as `shared`.
 
-def _meetings(holders: DataFrame, tile: int) -> DataFrame:
-    """One row for each item that two sets both kept. An item's holders meet block by block."""
-    large = holders.where(F.col("spread") > tile).groupBy("item").agg(F.ceil(F.count("*") / tile).alias("blocks"))
-    blocked = join_skewed(holders, large, "item", "left").fillna({"blocks": 1})
-    block = F.pmod(F.xxhash64("set"), F.col("blocks"))
+    Sets are dealt into lanes, and an item's holders into one list per lane, or several of about `tile`. All pairs
+    between two lanes are made and counted in one task. So lists are shuffled, but never the pairs in them.
+    """
     tasks = shuffle_partitions(holders.sparkSession)
+    lanes = math.isqrt(2 * _LANE_PAIRS_PER_TASK * tasks)
+    lane = F.pmod(F.xxhash64("set"), F.lit(lanes))
+    part = F.pmod(F.hash("set"), F.ceil(F.col("spread") / (lanes * tile)))
+    lists = materialize(
+        holders.withColumns({name: F.col(name).cast("int") for name in ("needed", "unseen")})
+        .groupBy("item", "weight", lane.alias("lane"), part.alias("part"))
+        .agg(F.collect_list(F.struct("set", "needed", "unseen")).alias("all"))
+        .select("item", "weight", "lane", "all.set", "all.needed", "all.unseen")
+    )
+
+    def side(name: str) -> DataFrame:
+        return lists.withColumnsRenamed({column: f"{column}_{name}" for column in ("lane", "set", "needed", "unseen")})
 
-    def side(name: str, row: Column, column: Column) -> DataFrame:
-        holder = F.struct("set", "size", "unseen", "weight").alias(name)
-        tiled = blocked.select("item", row.alias("row"), column.alias("column"), holder)
-        return tiled.repartition(tasks, "item", "row", "column")
+    def each_holder(name: str) -> Column:
+        fields = (F.col(f"{field}_{name}").alias(field) for field in ("set", "needed", "unseen"))
+        return F.explode(F.arrays_zip(*fields))
 
-    left = side("x", block, F.explode(F.sequence(block, F.col("blocks") - 1)))
-    right = side("y", F.explode(F.sequence(F.lit(0), block)), block)
-    in_order = F.col("x.set") < F.col("y.set")
+    across_lanes, in_one_lane = F.col("lane_a") < F.col("lane_b"), F.col("lane_a") == F.col("lane_b")
+    pair = F.least("x.set", "y.set").alias("set_a"), F.greatest("x.set", "y.set").alias("set_b")
     return (
-        left.join(never_broadcast(right), ["item", "row", "column"])
-        .where((F.col("row") < F.col("column")) | in_order)
-        .select(
-            F.least("x.set", "y.set").alias("set_a"),
-            F.greatest("x.set", "y.set").alias("set_b"),
-            F.when(in_order, F.col("x.size")).otherwise(F.col("y.size")).alias("size_a"),
-            F.when(in_order, F.col("y.size")).otherwise(F.col("x.size")).alias("size_b"),
+        side("a")
+        .join(never_broadcast(side("b").drop("weight")), "item")
+        .where(across_lanes | (in_one_lane & (F.array_min("set_a") < F.array_max("set_b"))))
+        .repartition(tasks, "lane_a", "lane_b")
+        .withColumn("x", each_holder("a"))
+        .withColumn("y", each_holder("b"))
+        .where(across_lanes | (F.col("x.set") < F.col("y.set")))
+        .groupBy("lane_a", "lane_b", *pair)
+        .agg(
+            F.count("*").alias("shared"),
+            F.sum("weight").alias("weight"),
+            F.max(F.greatest("x.needed", "y.needed")).alias("needed"),
             # Both sets order items alike, so the shared items not seen here were all set aside by one of them.
-            F.greatest("x.unseen", "y.unseen").alias("unseen"),
-            F.col("x.weight").alias("weight"),
+            F.max(F.greatest("x.unseen", "y.unseen")).alias("unseen"),
         )
+        .where(F.col("shared") + F.col("unseen") >= F.col("needed"))
+        .select("set_a", "set_b", "needed", "shared", "weight")
     )
 
 
 def _shared_items_set_aside(candidates: DataFrame, common: DataFrame) -> DataFrame:
     """One row per candidate pair and shared item that at least one of the two sets has set aside."""
-    pair = ["set_a", "set_b", "size_a", "size_b"]
+    pair = ["set_a", "set_b", "needed"]
     askers = candidates.select(*pair, F.explode(F.array("set_a", "set_b")).alias("set"))
     questions = join_skewed(askers, common.where("aside").select("set", "item"), "set").select(
         *pair, "item", F.when(F.col("set") == F.col("set_a"), F.col("set_b")).otherwise(F.col("set_a")).alias("set")

@@ -10,6 +10,8 @@ from roomreel.operators.ordered import SLICE_ROWS_SETTING, OrderedGroups
 from roomreel.plans.housing import intake
 from roomreel.plans.housing import reports as room_reports
 from roomreel.plans.rentals import actors, reports
+from roomreel.sources import scratch
+from roomreel.sources.dataset import read_tables
 from roomreel.sources.json_arrays import read_json_arrays
 from tests.support import plan_of, settings, tuples
 
@@ -73,10 +75,23 @@ def test_work_is_cut_down_as_early_as_it_can_be(spark, supplied, report, expecte
     assert re.search(expected, plan_of(report(spark, supplied)))
 
 
-def test_validation_is_one_stage_of_compiled_code(spark, supplied):
-    plan = plan_of(intake.validate_student_records(spark, supplied), "codegen")
-    (longest_method,) = re.findall(r"maxMethodCodeSize:(\d+)", plan)
-    assert int(longest_method) < LONGEST_COMPILED_METHOD
+def test_validation_is_compiled_code_without_a_shuffle(spark, supplied):
+    validated = intake.validate_student_records(spark, supplied)
+    longest_methods = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(validated, "codegen"))
+    # One part runs before the exact parser gets its few records, and one after.
+    assert len(longest_methods) == 2 and max(map(int, longest_methods)) < LONGEST_COMPILED_METHOD
+    assert "Exchange" not in plan_of(validated)
+
+
+def test_a_skewed_join_keeps_rows_without_a_key_out_of_its_shuffle(spark, supplied):
+    students, rooms = read_tables(spark, supplied, "students", "rooms")
+    assert "PushedFilters: [IsNotNull(room)]" in plan_of(join_skewed(students, rooms.toDF("room", "room_name"), "room"))
+
+
+def test_partitioned_rows_are_not_shuffled_again_by_a_join(spark):
+    with settings(spark, NO_BROADCAST), scratch.partitioned(spark.range(9000), "id") as kept:
+        outline = plan_of(kept.join(spark.range(5), "id"), "simple")
+    assert outline.count("ENSURE_REQUIREMENTS") == 1
 
 
 def test_a_hot_key_is_split_even_when_it_meets_its_own_aggregate(spark):
@@ -102,6 +117,7 @@ def test_a_large_group_is_numbered_by_many_tasks(spark):
 def test_a_large_json_file_is_read_by_many_tasks_in_order(spark, tmp_path):
     elements = (f'{{"id": {id}}}' if id % 5 else f'{{"id": {id}, "more": {{"a": "}}"}}}}' for id in range(1, 200_001))
     (tmp_path / "large.json").write_text(f"[{','.join(elements)}]")
-    found = read_json_arrays(spark, str(tmp_path)).elements
-    assert found.where(F.get_json_object("payload", "$.id") == F.col("position")).count() == 200_000
-    assert largest_share_of_a_task(found) < 1 / 3
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "256KB"}):
+        found = read_json_arrays(spark, str(tmp_path)).elements
+        assert found.where(F.get_json_object("payload", "$.id") == F.col("position")).count() == 200_000
+        assert largest_share_of_a_task(found) < 1 / 3
