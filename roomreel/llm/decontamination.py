@@ -79,7 +79,8 @@ def _scanned(docs: DataFrame, benchmark: DataFrame, window: int, max_broadcast_b
         function = tasks.text_function(spark, lambda texts, runs: windows.value.scan(texts, runs), _LEAKS)
         return function("row.text", known_runs).alias("leaks")
 
-    parts = (spark.sparkContext.broadcast(BenchmarkWindows(*part, window)) for part in _parts(benchmark, max_broadcast_bytes))
+    window_sets = (BenchmarkWindows(*part, window) for part in _parts(benchmark, max_broadcast_bytes))
+    parts = map(spark.sparkContext.broadcast, window_sets)
     current, earlier = next(parts), []
     for following in parts:
         hits = rows.select("key", scan(current, no_runs)).where(F.col("leaks.n_hit") > 0)

@@ -13,7 +13,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from roomreel.llm import arrays, tasks
 from roomreel.llm.corpus import binary_labels, texts_of

@@ -133,5 +133,5 @@ def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _predictions(scores: DataFrame, threshold: float) -> DataFrame:
-    predicted = (F.col("score") >= threshold).cast("int")
-    return scores.select("doc_id", in_fold(CLASSIFIER_TEST_FOLD).alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scores.select("doc_id", in_fold(CLASSIFIER_TEST_FOLD).alias("held_out"), "score", predicted)

@@ -46,7 +46,9 @@ class ShingleSets:
         """The two halves of a 128-bit digest of each set."""
         return tuple(arrays.sums(half, self.offsets).view(np.int64) for half in (self.hashes, arrays.mix(self.hashes)))
 
-    def similar(self, left: np.ndarray, right: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def similar(
+        self, left: np.ndarray, right: np.ndarray, threshold: float
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Those of the pairs of sets whose similarity is at least `threshold`, and that similarity."""
 
         def jaccard(overlaps: np.ndarray) -> np.ndarray:

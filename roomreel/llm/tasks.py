@@ -74,7 +74,9 @@ def map_texts(
     return map_partitions(rows, lambda batches: map(function, text_chunks(batches, chunk_bytes)), schema)
 
 
-def map_groups(rows: DataFrame, keys: list[str], function: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
+def map_groups(
+    rows: DataFrame, keys: list[str], function: Callable[[pa.RecordBatch], Columns], schema: str
+) -> DataFrame:
     """The rows that `function` makes of each group. The caller sees to it that every group is small."""
     prepare(rows.sparkSession)
     target = arrow_schema(schema)

@@ -79,7 +79,8 @@ class TokenStore:
         locations = scratch.save(tasks.map_partitions(ascending, write_shard, schema))
         shard_files = _listed(locations.rows.groupBy("shard", "name").sum("length"), count)
         parted = locations.rows.select("doc_id", *_LOCATION, _index_part(count).alias("part"))
-        written = tasks.map_groups(parted, ["part"], partial(_write_index_part, folder), "part int, name string, keys long")
+        write_part = partial(_write_index_part, folder)
+        written = tasks.map_groups(parted, ["part"], write_part, "part int, name string, keys long")
         store = cls(folder, id_type, shard_files, _listed(written, count))
         locations.discard()
 

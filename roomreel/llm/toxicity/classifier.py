@@ -110,7 +110,7 @@ def _fit_label_model(panel: Panel, texts: DataFrame, known: DataFrame) -> LabelM
         return {"doc_id": chunk["doc_id"], "votes": panel.votes(chunk["text"])}
 
     ballots = join_skewed(tasks.map_texts(texts, vote, "doc_id long, votes long"), known, "doc_id", "left")
-    patterns = ballots.groupBy("votes", "label").count().toArrow().sort_by([("votes", "ascending"), ("label", "ascending")])
+    patterns = ballots.groupBy("votes", "label").count().orderBy("votes", "label").toArrow()
     votes, labels, counts = (column.to_numpy() for column in patterns.columns)
     return LabelModel.fit(votes, counts, labels.astype(float), [voter.toxic for voter in panel.voters])
 

@@ -38,7 +38,9 @@ class LabelModel:
     chances: np.ndarray
 
     @classmethod
-    def fit(cls, votes: np.ndarray, counts: np.ndarray, labels: np.ndarray, suggests_toxic: Sequence[bool]) -> LabelModel:
+    def fit(
+        cls, votes: np.ndarray, counts: np.ndarray, labels: np.ndarray, suggests_toxic: Sequence[bool]
+    ) -> LabelModel:
         """Learn from `counts` of texts by their bits of `votes` and their label, which is NaN where unknown."""
         suggests_toxic = np.array(suggests_toxic)
         fired = _unpack(votes, len(suggests_toxic))
