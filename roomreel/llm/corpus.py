@@ -25,7 +25,13 @@ def texts_of(docs: DataFrame) -> DataFrame:
 
 def row_key() -> Column:
     """Identifies a document even if its id is null or shared with another text. It sorts by id, nulls first."""
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("text"))
+    text_hash = F.xxhash64(F.coalesce("text", F.lit("")))
+    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), text_hash.alias("text"))
+
+
+def join_texts(texts: DataFrame, findings: DataFrame, how: str) -> DataFrame:
+    """Join on `key`. The findings grow with the corpus, so they are never broadcast, and the texts are not sorted."""
+    return texts.join(findings.hint("shuffle_hash"), "key", how)
 
 
 def in_fold(number: int) -> Column:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomreel.llm import arrays, tasks
-from roomreel.llm.corpus import row_key
+from roomreel.llm.corpus import join_texts, row_key
 from roomreel.llm.text import RUNS, Spans, Texts
 from roomreel.operators.joins import join_skewed
 from roomreel.sources import scratch
@@ -30,6 +30,7 @@ _FINGERPRINTS = (
     "key struct<doc_id: long, text: long>, fingerprint long, "
     "extensions array<struct<left: long, right: long, first: long, end: long>>"
 )
+_RESULT = f"doc_id long, text string, runs {RUNS}, n_lines long, n_deleted_lines long"
 
 
 def delete_repeated_runs(docs: DataFrame, min_lines: int = 3, min_words: int = 50) -> DataFrame:
@@ -55,15 +56,15 @@ def delete_repeated_runs(docs: DataFrame, min_lines: int = 3, min_words: int = 5
     later = join_skewed(extended, matches.where(F.col("count") > 1), agreeing).where(place > F.col("earliest"))
     repeats = later.groupBy("key").agg(F.collect_set(F.struct("first", "end")).alias("repeats"))
 
-    marked = keyed.join(scratch.materialize(repeats), "key", "left").select("key.doc_id", "text", "repeats")
-    return tasks.map_texts(marked, _delete, f"doc_id long, text string, runs {RUNS}, n_lines long, n_deleted_lines long")
+    marked = join_texts(keyed, scratch.materialize(repeats), "left").select("key.doc_id", "text", "repeats")
+    return tasks.map_texts(marked, _delete, _RESULT)
 
 
 def _windows(lines: Spans, words: np.ndarray, min_lines: int, min_words: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shortest runs that count: from each line onwards, and up to each line."""
-    words_before, numbers = arrays.offsets_of(words), np.arange(len(lines))
-    ends = np.minimum(numbers + min_lines, np.searchsorted(words_before, words_before[:-1] + min_words))
-    firsts = np.maximum(numbers - min_lines + 1, np.searchsorted(words_before, words_before[1:] - min_words, "right") - 1)
+    before, numbers = arrays.offsets_of(words), np.arange(len(lines))
+    ends = np.minimum(numbers + min_lines, np.searchsorted(before, before[:-1] + min_words))
+    firsts = np.maximum(numbers - min_lines + 1, np.searchsorted(before, before[1:] - min_words, "right") - 1)
     onwards, up_to = ends <= lines.offsets[lines.owners + 1], firsts >= lines.offsets[lines.owners]
     up_to[up_to] = ends[firsts[up_to]] != numbers[up_to] + 1
     return np.concatenate([numbers[onwards], firsts[up_to]]), np.concatenate([ends[onwards], numbers[up_to] + 1])
