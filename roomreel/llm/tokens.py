@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import os
+import re
+import string
+from collections.abc import Callable
 from functools import cached_property
 
 import numpy as np
@@ -11,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from roomreel.llm.text import Texts, utf8
+from roomreel.llm.text import Spans, Texts, utf8
 from roomreel.sources import files
 
 # In a DataFrame, token ids are a binary value of numbers of this type.
@@ -22,15 +25,21 @@ DEFAULT_END_ID = 1
 
 # So many words and their ids take about 100 MB in a worker.
 _REMEMBERED_WORDS = 650_000
-_SPACING_PROBE = " It's  a\tprobe:\r\n12 34 ,\x0b. naïve\x0c'll end "
+# A way of cutting texts is used only if it leaves the ids of this text as they are.
+_PROBE = " It's  a\tprobe:\r\n12 34 ,\x0b. naïve\x0c'll " + "".join(
+    f"{letter}ab{letter.lower()}. {letter}{letter}, " for letter in string.ascii_uppercase
+)
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
+
+Cutter = Callable[[Texts], Spans]
 
 
 class Encoder:
     """Gives each text its ids and then `end_id`, without any other special token.
 
     A tokenizer that drops white space treats a word alike wherever it stands. Each worker then asks it only
-    about words that it has not seen yet, which gives the same ids several times faster. Any other tokenizer is
-    handed whole texts.
+    about words that it has not seen yet, which gives the same ids several times faster. If it also ignores case
+    and splits off punctuation, `Word,` needs no more than `word` did. Any other tokenizer is handed whole texts.
     """
 
     def __init__(self, definition: str, end_id: int = DEFAULT_END_ID):
@@ -57,13 +66,15 @@ class Encoder:
     def encode(self, column: pa.Array) -> list[bytes]:
         """The ids of each text as `ID_TYPE`. A null or empty text has only the end id."""
         end = np.array([self._end_id], ID_TYPE).tobytes()
-        if not self._drops_white_space:
-            return [self._encode_whole(text) + end for text in utf8(column)]
-        words = Texts.of(column).words()
+        encoded = self._encode_by_word(self._cutter, column) if self._cutter else map(self._encode_whole, utf8(column))
+        return [ids + end for ids in encoded]
+
+    def _encode_by_word(self, cutter: Cutter, column: pa.Array) -> list[bytes]:
+        words = cutter(Texts.of(column))
         coded = words.strings().dictionary_encode()
         word_ids = pa.array(self._recall(utf8(coded.dictionary)), pa.large_binary()).take(coded.indices)
-        joined = pc.binary_join(pa.LargeListArray.from_arrays(words.offsets, word_ids), pa.scalar(b"", word_ids.type))
-        return [ids + end for ids in utf8(joined)]
+        by_text = pa.LargeListArray.from_arrays(words.offsets, word_ids)
+        return utf8(pc.binary_join(by_text, pa.scalar(b"", word_ids.type)))
 
     def _recall(self, words: list[bytes]) -> list[bytes]:
         """The ids of distinct words. Frequent words turn up early, so the first to come are those remembered."""
@@ -82,11 +93,16 @@ class Encoder:
         return tokenizer
 
     @cached_property
-    def _drops_white_space(self) -> bool:
+    def _cutter(self) -> Cutter | None:
+        """The finest way of cutting texts that this tokenizer does not notice."""
         added = self._tokenizer.get_added_tokens_decoder().values()
-        probe = _SPACING_PROBE.encode()
-        same_ids = self._encode_whole(probe) == b"".join(self._encode_words(probe.split()))
-        return same_ids and all(token.content.split() == [token.content] for token in added)
+        if not all(re.fullmatch(r"[^\w\s][^\s.,]*", token.content) for token in added):
+            return None
+        expected = [self._encode_whole(_PROBE.encode())]
+        for cutter in (_bare_words, Texts.words):
+            if self._encode_by_word(cutter, pa.array([_PROBE])) == expected:
+                return cutter
+        return None
 
     def _encode_whole(self, whole: bytes) -> bytes:
         encoding = self._tokenizer.encode(whole.decode(errors="replace"), add_special_tokens=False)
@@ -101,3 +117,13 @@ class Encoder:
             bounds = (np.searchsorted(encoding.word_ids, np.arange(len(some) + 1)) * ID_TYPE.itemsize).tolist()
             encoded += [ids[first:last] for first, last in zip(bounds, bounds[1:])]
         return encoded
+
+
+def _bare_words(texts: Texts) -> Spans:
+    """The words, with a first letter in lower case and a last comma or point apart, if next to an ASCII letter."""
+    words, codes = texts.words(), texts.codes.copy()
+    codes[words.starts[_IS_LETTER[codes[words.starts]] & _IS_LETTER[codes[words.starts + 1]]]] |= ord("a") - ord("A")
+    lasts = words.ends - 1
+    marks = np.flatnonzero(np.isin(codes[lasts], list(b".,")) & _IS_LETTER[codes[lasts - 1]])
+    starts, ends = np.insert(words.starts, marks + 1, lasts[marks]), np.insert(words.ends, marks, lasts[marks])
+    return Spans(Texts(codes.tobytes(), texts.offsets), starts, ends)
