@@ -109,6 +109,6 @@ def logistic(log_odds: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -log_odds))
 
 
-def scale(hashes: np.ndarray, count: int) -> np.ndarray:
+def scale(hashes: np.ndarray, count: np.ndarray | int) -> np.ndarray:
     """Map 64-bit hashes evenly to the numbers below `count`, keeping their order. `count` fits 32 bits."""
     return ((hashes >> 32) * np.uint64(count) >> 32).view(np.int64)

@@ -8,8 +8,10 @@ chance of one that is too high falls exponentially with the error.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 
@@ -55,20 +57,26 @@ class FrequencyCode:
             np.bitwise_or.at(cells, *_events(keys, level, len(cells)))
         return cells
 
-    def probe(self, cells: np.ndarray, keys: np.ndarray) -> np.ndarray:
-        """The level of each key, 0 for an absent one."""
+    def probe(self, filters: Sequence[np.ndarray], keys_by_filter: Sequence[np.ndarray]) -> np.ndarray:
+        """The level of each key in its own filter, 0 for an absent one. All filters are probed in step."""
+        keys, counts = np.concatenate(keys_by_filter), [len(some) for some in keys_by_filter]
+        cell_counts = np.repeat([len(cells) for cells in filters], counts)
         levels, climbing = np.zeros(len(keys), np.uint8), np.arange(len(keys))
         reached, highest = 0, len(self._lowest_counts) - 2
         while len(climbing) and reached < highest:
             tried = np.arange(reached, min(reached + _PROBES_PER_PASS // len(climbing) + 1, highest)) + 1
-            places, bits = _events(keys[climbing], tried[:, None], len(cells))
-            unbroken = np.logical_and.accumulate(cells[places] & bits == bits)
+            places, bits = _events(keys[climbing], tried[:, None], cell_counts[climbing])
+            bounds = pairwise(np.searchsorted(climbing, arrays.offsets_of(counts)).tolist())
+            found = np.concatenate([cells[places[:, start:end]] for cells, (start, end) in zip(filters, bounds)], 1)
+            unbroken = found & bits == bits
+            for lower, higher in pairwise(unbroken):
+                higher &= lower
             levels[climbing] += unbroken.sum(axis=0, dtype=np.uint8)
             reached, climbing = tried[-1], climbing[unbroken[-1]]
         return levels
 
 
-def _events(keys: np.ndarray, levels: np.ndarray | int, cell_count: int) -> tuple[np.ndarray, np.ndarray]:
+def _events(keys: np.ndarray, levels: np.ndarray | int, cell_count: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
     """The cell of each event, and its bits there."""
     hashes = arrays.rehash(keys, levels)
     bits = np.zeros_like(hashes)

@@ -10,7 +10,7 @@ the probes travel to it. Both ways give the same scores.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -34,6 +34,7 @@ MAX_BROADCAST_BYTES = 192 << 20
 # The keys of tokens are odd. All others are even: those of longer n-grams, and the start of a text.
 _START, _END = np.uint64(0x5BD1E9955BD1E994), np.uint64(0xC2B2AE3D27D4EB4F)
 _TEXT_BYTES_PER_SHARD = 8 << 20
+# N-grams that are shuffled are first gathered from so much text.
 _CHUNK_BYTES = 2 << 20
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 _ANSWER = np.dtype([("level", "u1"), ("exact_count", "<i8")])
@@ -88,13 +89,12 @@ class LanguageModel:
 
         def score_chunk(chunk: pa.RecordBatch) -> tasks.Columns:
             ngrams = _NGrams(chunk["text"], scorer.order)
-            answers = (
-                (shared[number].value if number in shared else _Shard()).look_up(keys, scorer.code)
-                for number, keys in ngrams.by_shard(scorer.shard_count)
-            )
+            numbers, keys = zip(*ngrams.by_shard(scorer.shard_count))
+            shards = [shared[number].value if number in shared else _Shard() for number in numbers]
+            answers = _look_up(shards, keys, scorer.code)
             return {"doc_id": chunk["doc_id"]} | scorer.score(ngrams, answers)
 
-        return tasks.map_texts(texts, score_chunk, _SCORES, _CHUNK_BYTES)
+        return tasks.map_texts(texts, score_chunk, _SCORES)
 
     def _score_by_shuffle(self, texts: DataFrame) -> DataFrame:
         """Each block of texts asks each shard once about its distinct n-grams, so a frequent one is no hot key."""
@@ -110,7 +110,7 @@ class LanguageModel:
         def answer(questions, stored):
             shard = _Shard(*(stored[field][0].as_py() for field in _Shard._fields)) if len(stored) else _Shard()
             asked = questions["keys"].to_pylist()
-            found = shard.look_up(np.frombuffer(b"".join(asked), np.uint64), scorer.code)
+            found = _look_up([shard], [np.frombuffer(b"".join(asked), np.uint64)], scorer.code)
             bounds = pairwise(arrays.offsets_of([len(keys) // 8 for keys in asked]))
             answers = [found[first:end].tobytes() for first, end in bounds]
             return pa.table([questions["block"], questions["shard"], answers], schema=answer_type)
@@ -118,7 +118,7 @@ class LanguageModel:
         def score_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
             for batch in batches:
                 for doc_ids, block_texts, answers in zip(batch["doc_id"], batch["text"], batch["answers"]):
-                    found = (np.frombuffer(some, _ANSWER) for some in answers.as_py())
+                    found = np.frombuffer(b"".join(answers.as_py()), _ANSWER)
                     yield {"doc_id": doc_ids.values} | scorer.score(_NGrams(block_texts.values, scorer.order), found)
 
         packed = tasks.map_texts(texts, _as_one_row, "doc_id array<long>, text array<string>", _CHUNK_BYTES)
@@ -145,11 +145,10 @@ class Scorer:
     tokens: int
     vocabulary: int
 
-    def score(self, ngrams: _NGrams, answers: Iterable[np.ndarray]) -> dict[str, np.ndarray]:
+    def score(self, ngrams: _NGrams, answers: np.ndarray) -> dict[str, np.ndarray]:
         """The scores of some texts, from the shards' answers about their n-grams."""
-        found = np.concatenate(list(answers))
-        levels, places = found["level"], ngrams.places()
-        exact = found["exact_count"][places[0]]
+        levels, places = answers["level"], ngrams.places()
+        exact = answers["exact_count"][places[0]]
         total = self.tokens + (self.vocabulary + 1) / 2
 
         counts = self.code.counts_of(levels[places[0]])
@@ -214,16 +213,23 @@ class _Shard(NamedTuple):
     token_keys: bytes = b""
     token_counts: bytes = b""
 
-    def look_up(self, keys: np.ndarray, code: FrequencyCode) -> np.ndarray:
-        """An `_ANSWER` for each key."""
-        answers = np.zeros(len(keys), _ANSWER)
-        answers["level"] = code.probe(np.frombuffer(self.cells, np.uint64), keys)
+    def exact_counts(self, keys: np.ndarray) -> np.ndarray:
+        """The count of each key that is a token, else 0."""
+        found = np.zeros(len(keys), np.int64)
         if len(known := np.frombuffer(self.token_keys, np.uint64)):
             counts = np.frombuffer(self.token_counts, f"u{len(self.token_counts) // len(known)}")
             tokens = np.flatnonzero(keys & 1)
             nearest = np.minimum(np.searchsorted(known, keys[tokens]), len(known) - 1)
-            answers["exact_count"][tokens] = np.where(known[nearest] == keys[tokens], counts[nearest], 0)
-        return answers
+            found[tokens] = np.where(known[nearest] == keys[tokens], counts[nearest], 0)
+        return found
+
+
+def _look_up(shards: Sequence[_Shard], keys_by_shard: Sequence[np.ndarray], code: FrequencyCode) -> np.ndarray:
+    """An `_ANSWER` for each key."""
+    answers = np.empty(sum(map(len, keys_by_shard)), _ANSWER)
+    answers["level"] = code.probe([np.frombuffer(shard.cells, np.uint64) for shard in shards], keys_by_shard)
+    answers["exact_count"] = np.concatenate(list(map(_Shard.exact_counts, shards, keys_by_shard)))
+    return answers
 
 
 def _count_ngrams(order: int, shard_count: int, chunk: pa.RecordBatch) -> tasks.Columns:
