@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomreel.llm import arrays, lsh_forest, tasks
-from roomreel.llm.corpus import row_key
+from roomreel.llm.corpus import join_texts, row_key
 from roomreel.llm.shingles import ShingleSets
 from roomreel.operators.graph import connected_components
 from roomreel.operators.joins import join_skewed, never_broadcast
@@ -32,7 +32,7 @@ from roomreel.sources import scratch
 _DIGEST = ["digest_high", "digest_low"]
 _SIGNED = "key struct<doc_id: long, text: long>, digest_high long, digest_low long, shingles long, labels array<long>"
 # A node weighs at least this much in a block, which bounds the pairs of a tile as well as its bytes.
-_LEAST_SHINGLES = 512
+_LEAST_SHINGLES = 2048
 
 Links = tuple[np.ndarray, np.ndarray, np.ndarray]
 
@@ -75,7 +75,7 @@ class JaccardJoin:
         classified = self._classify(docs, self._sign(docs)[1])
         firsts = scratch.materialize(classified.where(F.col("key") == F.col("first_key")).select("key"))
         rows = docs.select(row_key().alias("key"), F.struct("*").alias("row"))
-        return rows.join(firsts, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
+        return join_texts(rows, firsts, "left_semi").dropDuplicates(["key"]).select("row.*")
 
     def pairs(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The links `left_id`, `right_id`, `similarity` between representatives, and each row's representative.
@@ -129,14 +129,14 @@ class JaccardJoin:
     ) -> DataFrame:
         """What `report` makes of each tile and its links."""
         seats = scratch.materialize(self._seats(nodes).join(nodes.select("node", "key", "copies", "labels"), "node"))
-        texts = docs.select(row_key().alias("key"), "text").join(seats, "key", "left_semi").dropDuplicates(["key"])
+        texts = join_texts(docs.select(row_key().alias("key"), "text"), seats, "left_semi").dropDuplicates(["key"])
         tile = {"low_block": F.least("block", "other_block"), "high_block": F.greatest("block", "other_block")}
         # A tile's work is not in proportion to its bytes, so the number of tasks is fixed.
         tiles = seats.join(texts, "key").withColumns(tile).repartition(shuffle_partitions(docs.sparkSession), *tile)
         return tasks.map_groups(tiles, list(tile), lambda rows: report(rows, self._links_in(rows)), schema)
 
     def _links_in(self, tile: pa.RecordBatch) -> Links:
-        """Pairs of a row of the tile's one block and a row of its other, which may be the same, with their similarity."""
+        """The linked rows of the tile's two blocks, which may be the same block, with their similarity."""
         sets = ShingleSets.of(tile["text"], self.shingle_words)
         labels, blocks = arrays.to_matrix(tile["labels"], self.trees), tile["block"].to_numpy()
         queries, members = np.flatnonzero(blocks == blocks.min()), np.flatnonzero(blocks == blocks.max())
