@@ -1,4 +1,8 @@
-"""Counting terms in texts. A term is a word in lower case, or its first letters followed by `*`."""
+"""Counting terms in texts.
+
+A term is a `word` in lower case, a `stem*` that any word may begin with, or a `stem+` that a text has only if at
+least two different words begin with it. Different words are counted, so repeating one adds nothing.
+"""
 
 from __future__ import annotations
 
@@ -14,7 +18,10 @@ from roomreel.llm import arrays, tasks
 from roomreel.llm.text import ALPHANUMERIC, Texts
 
 # Cutting a word short finds its inflected forms in any language that inflects at the end.
-STEM_LENGTHS = (4, 5)
+STEM_LENGTHS = (3, 4, 5, 6)
+
+# A telling term is in so many toxic texts, which outweigh the clean ones, each counted several times, by so much.
+_LEAST_SUPPORT, _CLEAN_WEIGHT, _LEAST_EVIDENCE = 3, 4, 4
 
 # Punctuation beyond ASCII that clings to words.
 _MARKS = "«»‹›“”„‘’‚…–—¿¡"
@@ -29,9 +36,8 @@ class TermCounts(NamedTuple):
     counts: np.ndarray
 
 
-def stem_length(term: str) -> int | None:
-    """The letters of a stem, or None for a whole word."""
-    return len(term) - 1 if term.endswith("*") else None
+def kind_of(term: str) -> str:
+    return {"*": "stems", "+": "repeated stems"}.get(term[-1:], "words")
 
 
 def count_terms(column: pa.Array, vocabulary: pa.Array | None = None) -> TermCounts:
@@ -40,14 +46,30 @@ def count_terms(column: pa.Array, vocabulary: pa.Array | None = None) -> TermCou
     coded = words.strings().dictionary_encode()
     distinct = pc.utf8_trim(pc.utf8_lower(coded.dictionary.cast(pa.string())), _MARKS)
     forms = pa.concat_arrays([distinct, *(_stems(distinct, length) for length in STEM_LENGTHS)])
-    vocabulary = forms.drop_null().unique() if vocabulary is None else vocabulary
-    terms = pc.index_in(forms, vocabulary).fill_null(-1).to_numpy().reshape(1 + len(STEM_LENGTHS), -1)
+    sought = (forms.drop_null() if vocabulary is None else pc.replace_substring(vocabulary, "+", "*")).unique()
+    numbers = pc.index_in(forms, sought).fill_null(-1).to_numpy().reshape(1 + len(STEM_LENGTHS), -1)
 
     spellings = coded.indices.to_numpy()
-    listed = np.flatnonzero((terms >= 0).any(axis=0)[spellings])
-    found, width = terms[:, spellings[listed]], max(len(vocabulary), 1)
-    cells, counts = arrays.tally((words.owners[listed] * width + found)[found >= 0])
-    return TermCounts(vocabulary, *np.divmod(cells, width), counts)
+    listed = np.flatnonzero((numbers >= 0).any(axis=0)[spellings])
+    texts, spellings, _ = _tally_pairs(words.owners[listed], spellings[listed])
+    found = numbers[:, spellings]
+    texts, terms, counts = _tally_pairs(np.broadcast_to(texts, found.shape)[found >= 0], found[found >= 0])
+
+    repeated = np.flatnonzero(counts > 1)
+    stems, stem_numbers = np.unique(terms[repeated], return_inverse=True)
+    names = pa.concat_arrays([sought, pc.replace_substring(sought.take(stems), "*", "+")])
+    texts = np.insert(texts, repeated, texts[repeated])
+    terms = np.insert(terms, repeated, len(sought) + stem_numbers)
+    counts = np.insert(counts, repeated, counts[repeated] - 1)
+    if vocabulary is None:
+        return TermCounts(names, texts, terms, counts)
+    terms = pc.index_in(names, vocabulary).fill_null(-1).to_numpy()[terms]
+    return TermCounts(vocabulary, texts[terms >= 0], terms[terms >= 0], counts[terms >= 0])
+
+
+def _tally_pairs(firsts: np.ndarray, seconds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    pairs, counts = arrays.tally(firsts << 32 | seconds)
+    return pairs >> 32, pairs & 0xFFFFFFFF, counts
 
 
 def _stems(words: pa.Array, length: int) -> pa.Array:
@@ -55,18 +77,25 @@ def _stems(words: pa.Array, length: int) -> pa.Array:
     return pc.if_else(pc.greater_equal(pc.utf8_length(words), length), stems, None)
 
 
-def telling_terms(examples: DataFrame, most: int, min_support: float = 2.5, min_precision: float = 0.9) -> list[str]:
-    """The `most` frequent of the terms that occur almost only in toxic texts.
+def telling_terms(examples: DataFrame, most: int) -> list[str]:
+    """The `most` telling of the terms that occur mainly in toxic texts, best first.
 
-    `examples` has `text` and `target`, the chance that it is toxic.
+    `examples` has `text` and `target`, the chance that it is toxic. A text weighs more the more often it has a term.
     """
 
     def weigh_terms(chunk: pa.RecordBatch) -> tasks.Columns:
-        vocabulary, texts, terms, _ = count_terms(chunk["text"])
-        toxic = np.bincount(terms, chunk["target"].to_numpy()[texts], len(vocabulary))
-        return {"term": vocabulary, "toxic": toxic, "texts": np.bincount(terms, minlength=len(vocabulary))}
-
-    partial = tasks.map_texts(examples, weigh_terms, "term string, toxic double, texts long", 8 * tasks.CHUNK_BYTES)
-    totals = partial.groupBy("term").agg(F.round(F.sum("toxic"), 4).alias("toxic"), F.sum("texts").alias("texts"))
-    telling = totals.where((F.col("toxic") >= min_support) & (F.col("toxic") >= min_precision * F.col("texts")))
-    return [row.term for row in telling.orderBy(F.desc("toxic"), "term").limit(most).collect()]
+        vocabulary, texts, terms, counts = count_terms(chunk["text"])
+        toxic, weight = chunk["target"].to_numpy()[texts], np.log2(1 + counts)
+        weights = {"support": toxic, "toxic": toxic * weight, "clean": (1 - toxic) * weight}
+        sums = {name: np.bincount(terms, each, len(vocabulary)) for name, each in weights.items()}
+        return {"term": vocabulary} | sums
+
+    schema = "term string, support double, toxic double, clean double"
+    totals = (
+        tasks.map_texts(examples, weigh_terms, schema, 4 * tasks.CHUNK_BYTES)
+        .groupBy("term")
+        .agg(*(F.round(F.sum(name), 4).alias(name) for name in ("support", "toxic", "clean")))
+    )
+    evidence = F.col("toxic") - _CLEAN_WEIGHT * F.col("clean")
+    telling = totals.where((F.round("support") >= _LEAST_SUPPORT) & (evidence >= _LEAST_EVIDENCE))
+    return [row.term for row in telling.orderBy(evidence.desc(), F.length("term").desc(), "term").limit(most).collect()]

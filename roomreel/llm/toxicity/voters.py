@@ -12,26 +12,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomreel.llm import arrays, tasks
-from roomreel.llm.toxicity.terms import STEM_LENGTHS, TermCounts, count_terms, stem_length, telling_terms
+from roomreel.llm.toxicity.terms import TermCounts, count_terms, kind_of, telling_terms
 
 # A corpus shows at most two to the power of this many patterns of votes, which bounds the label model's input.
 MAX_VOTERS = 24
 
 _INDUCTION_FOLDS = 3
-_CANDIDATE_TERMS = 5_000
+_CANDIDATE_TERMS = 4_000
 # An induced term must explain so many more toxic examples, less `_CLEAN_PENALTY` for each clean one that has it.
 _LEAST_GAIN = 3
-_CLEAN_PENALTY = 3
+_CLEAN_PENALTY = 2
 
 
 @dataclass(frozen=True)
 class Voter:
-    """Fires on a text that has one of its `terms` or matches its RE2 `pattern`, and then suggests `toxic`."""
+    """Suggests `toxic` for a text with at `least` so many hits: its `terms`, and matches of its RE2 `pattern`."""
 
     name: str
     terms: tuple[str, ...] = ()
     pattern: str | None = None
     toxic: bool = True
+    least: int = 1
 
 
 def _lexicon(name: str, terms: str, toxic: bool = True) -> Voter:
@@ -65,10 +66,10 @@ class Panel:
         self.voters = tuple(voters)
         terms = sorted({*further_terms, *(term for voter in voters for term in voter.terms)})
         self.vocabulary = pa.array(terms, pa.string())
-        self._lists = np.array([[term in listed for term in terms] for listed in (set(voter.terms) for voter in voters)]).T
+        self._lists = np.column_stack([np.isin(terms, voter.terms) for voter in voters])
 
     def read(self, column: pa.Array) -> tuple[np.ndarray, TermCounts]:
-        """How often each voter fires in each text, and how often each term occurs."""
+        """The hits of each voter in each text, and the counts of the terms."""
         found = count_terms(column, self.vocabulary)
         hits = np.zeros((len(column), len(self.voters)))
         np.add.at(hits, found.texts, self._lists[found.terms] * found.counts[:, None])
@@ -79,15 +80,16 @@ class Panel:
 
     def votes(self, column: pa.Array) -> np.ndarray:
         """For each text a number whose bits, from the lowest, say which voters fire."""
-        return (self.read(column)[0] > 0) @ (1 << np.arange(len(self.voters)))
+        fired = self.read(column)[0] >= [voter.least for voter in self.voters]
+        return fired @ (1 << np.arange(len(self.voters)))
 
 
 def induce_voters(examples: DataFrame) -> list[Voter]:
     """Word lists that explain a bounded set of labelled `examples` (text, target), in whatever language they are.
 
-    Each list is a greedy cover of the toxic examples. A word that merely stands in many copies of one toxic text
-    explains nothing that the abusive word beside it does not, so it is left out. The lists differ in the stems
-    that they may use and in the examples that they see, which lets the label model check them against each other.
+    Short lists each explain the toxic texts of another part of the examples with as few terms as they can. Long
+    lists hold all telling terms of one kind, and need two hits. Both leave out a word that merely stands in many
+    near copies of one toxic text, since it marks no text that the abusive word beside it does not.
     """
     candidates = telling_terms(examples, _CANDIDATE_TERMS)
     if not candidates:
@@ -107,15 +109,30 @@ def induce_voters(examples: DataFrame) -> list[Voter]:
     toxic, folds = listed["toxic"].to_numpy()[owners], listed["fold"].to_numpy()[owners]
 
     voters = []
-    for length in (None, *STEM_LENGTHS):
-        allowed = np.array([stem_length(term) in (None, length) for term in candidates])[terms]
-        for left_out in range(_INDUCTION_FOLDS):
-            seen = allowed & (folds != left_out)
-            costs = _CLEAN_PENALTY * np.bincount(terms[seen & ~toxic], minlength=len(candidates))
-            if chosen := _cover(owners[seen & toxic], terms[seen & toxic], costs):
-                name = f"induced {f'{length}-letter stems' if length else 'words'} {left_out + 1}"
-                voters.append(Voter(name, tuple(candidates[term] for term in chosen)))
-    return voters
+    for left_out in range(_INDUCTION_FOLDS):
+        seen = folds != left_out
+        costs = _CLEAN_PENALTY * np.bincount(terms[seen & ~toxic], minlength=len(candidates))
+        chosen = _cover(owners[seen & toxic], terms[seen & toxic], costs)
+        voters.append(Voter(f"induced short list {left_out + 1}", tuple(candidates[term] for term in chosen)))
+
+    marks = np.zeros((len(candidates), len(listed)), bool)
+    marks[terms[toxic], owners[toxic]] = True
+    marked = dict(zip(candidates, np.packbits(marks, axis=1)))
+    for kind in sorted(set(map(kind_of, candidates))):
+        chosen = _without_echoes({term: texts for term, texts in marked.items() if kind_of(term) == kind})
+        voters.append(Voter(f"induced {kind}", chosen, least=2))
+    return [voter for voter in voters if voter.terms]
+
+
+def _without_echoes(marked: dict[str, np.ndarray]) -> tuple[str, ...]:
+    """Given each term's texts as bits, drop the terms of which an earlier one has nearly all texts."""
+    kept = {}
+    for term, texts in marked.items():
+        count = int(np.bitwise_count(texts).sum())
+        shared = int(np.bitwise_count(np.array([*kept.values()]) & texts).sum(axis=1).max()) if kept else 0
+        if count - shared >= max(2, count / 4):
+            kept[term] = texts
+    return tuple(kept)
 
 
 def _cover(examples: np.ndarray, terms: np.ndarray, costs: np.ndarray) -> list[int]:
