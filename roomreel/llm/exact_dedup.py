@@ -21,7 +21,7 @@ Normaliser = Callable[[Column], Column]
 
 _PREFERENCES = {"smallest": (F.asc_nulls_last, F.min), "largest": (F.desc_nulls_last, F.max)}
 _SPLITTER_BYTES = 24
-_SAMPLES_PER_RANGE = 40
+_SAMPLES_PER_RANGE = 100
 
 
 def mark_exact_copies(
@@ -90,8 +90,9 @@ def _dealt_into_ranges(rows: DataFrame) -> DataFrame:
     keyed = keyed.withColumn("key", F.concat("text_key", F.hex(F.xxhash64("doc_id"))))
 
     wanted = ranges * _SAMPLES_PER_RANGE
-    drawn = keyed.where(F.pmod(F.hash("doc_id"), F.lit(max(rows.count() // wanted, 1))) == 0)
-    sample = sorted(drawn.select("key").distinct().toArrow()["key"].to_pylist()) or [""]
+    drawn = keyed.where(F.pmod(F.hash("doc_id"), F.lit(max(rows.count() // wanted, 1))) == 0).select("key")
+    # The limit matters only if very many rows share a drawn id. Any splitters give the same result.
+    sample = sorted(drawn.distinct().limit(4 * wanted).toArrow()["key"].to_pylist()) or [""]
     bounds = [sample[len(sample) * number // ranges] for number in range(1, ranges)]
     lowest_keys = F.split(F.lit(",".join(["", *bounds])), ",")
 
