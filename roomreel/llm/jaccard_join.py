@@ -9,6 +9,10 @@
 4. A tile sorts its labels into tries and shortens the matched prefix step by step, verifying each new pair. It
    goes at least to the depth of step 2, and further for as long as the links that a step adds show that the
    recall before it was short of the target.
+
+A large family of near copies would still need a tile for every two of its blocks. But the Jaccard distance is a
+metric, so all texts within half the allowed distance of the family's consensus are linked to each other. They
+form a clique, whose links are counted without visiting them, and only its links to other texts need tiles.
 """
 
 from __future__ import annotations
@@ -25,16 +29,22 @@ from roomreel.llm import arrays, lsh_forest, tasks
 from roomreel.llm.corpus import join_texts, row_key
 from roomreel.llm.shingles import ShingleSets
 from roomreel.operators.graph import connected_components
-from roomreel.operators.joins import join_skewed, never_broadcast
+from roomreel.operators.joins import join_skewed, never_broadcast, union_all
+from roomreel.operators.ranges import explode_range
 from roomreel.session import shuffle_partitions
 from roomreel.sources import scratch
 
 _DIGEST = ["digest_high", "digest_low"]
 _SIGNED = "key struct<doc_id: long, text: long>, digest_high long, digest_low long, shingles long, labels array<long>"
+_LISTED_LINKS = "left_id long, right_id long, similarity double"
+_SUMMARY = "node long, root long, links long"
 # A node weighs at least this much in a block, which bounds the pairs of a tile as well as its bytes.
 _LEAST_SHINGLES = 2048
+_NO_CLIQUE = -1
+_ROUNDING_ERROR = 1e-12
 
 Links = tuple[np.ndarray, np.ndarray, np.ndarray]
+Report = Callable[[pa.RecordBatch, Links], tasks.Columns]
 
 
 @dataclass(frozen=True)
@@ -83,7 +93,10 @@ class JaccardJoin:
         The second result has `doc_id` and `representative_id`, the smallest id among rows with the same shingles.
         """
         signed, nodes = self._sign(docs)
-        links = self._search(docs, nodes, _list_links, "left_id long, right_id long, similarity double")
+        branches = self._shared_branches(nodes)
+        candidates = self._candidates(docs, nodes, branches)
+        blocks = self._blocks(candidates.withColumn("clique", F.lit(_NO_CLIQUE)))
+        links = self._search(candidates, _seats(branches, blocks), _list_links, _LISTED_LINKS)
         representatives = nodes.select(*_DIGEST, F.col("key.doc_id").alias("representative_id"))
         return links, join_skewed(signed, representatives, _DIGEST).select("key.doc_id", "representative_id")
 
@@ -103,36 +116,64 @@ class JaccardJoin:
         nodes = signed.groupBy(*_DIGEST).agg(F.min("key").alias("key"), F.count("*").alias("copies"), *alike)
         return signed, scratch.materialize(nodes.withColumn("node", F.monotonically_increasing_id()))
 
-    def _seats(self, nodes: DataFrame) -> DataFrame:
-        """Each `node` that shares a branch, with its `block` and every `other_block` on its branches."""
+    def _shared_branches(self, nodes: DataFrame) -> DataFrame:
+        """Each `branch` that several nodes are on, with each such `node` and the lowest of them as `hub`."""
         depth = max(filter(self._meets_target, range(1, lsh_forest.DEPTH + 1)))
         labels = nodes.select("node", F.explode("labels").alias("label"))
         leaves = labels.select("node", F.shiftright("label", lsh_forest.bits_below(depth)).alias("branch"))
         branches = leaves.groupBy("branch").agg(F.min("node").alias("hub"), F.count("*").alias("leaves"))
         shared = branches.where(F.col("leaves") > 1).drop("leaves")
-        members = scratch.materialize(join_skewed(leaves, never_broadcast(shared), "branch"))
+        return scratch.materialize(join_skewed(leaves, never_broadcast(shared), "branch"))
 
-        # Any blocks give the same links. Those around the lowest node within two steps give few tiles.
-        hubs = members.groupBy("node").agg(F.min("hub").alias("hub"))
-        families = join_skewed(hubs, hubs.toDF("hub", "family"), "hub").join(nodes.select("node", "shingles"), "node")
-        weight = F.sum(F.greatest("shingles", F.lit(_LEAST_SHINGLES)))
-        sizes = families.groupBy("family").agg(F.ceil(weight / self.block_shingles).alias("blocks"))
-        block = F.xxhash64("family", F.pmod(F.xxhash64("node"), "blocks"))
-        blocks = scratch.materialize(join_skewed(families, sizes, "family").select("node", block.alias("block")))
+    def _candidates(self, docs: DataFrame, nodes: DataFrame, branches: DataFrame) -> DataFrame:
+        """The nodes on those branches, with their `text` and `family`: the lowest node within two steps.
+
+        Any families give the same links. These keep most neighbours together, and so give few tiles.
+        """
+        hubs = branches.groupBy("node").agg(F.min("hub").alias("hub"))
+        families = nodes.drop(*_DIGEST).join(join_skewed(hubs, hubs.toDF("hub", "family"), "hub").drop("hub"), "node")
+        texts = docs.select(row_key().alias("key"), "text")
+        return scratch.materialize(join_texts(texts, families, "inner").dropDuplicates(["key"]))
 
-        placed = members.join(blocks, "node")
-        present = placed.select("branch", F.col("block").alias("other_block")).distinct()
-        return join_skewed(placed, present, "branch").select("node", "block", "other_block").distinct()
+    def _dealt(self, candidates: DataFrame, *group: str) -> DataFrame:
+        """Add the number of `blocks` that each candidate's group needs, and which `part` of those it is in."""
+        weight = F.sum(F.greatest("shingles", F.lit(_LEAST_SHINGLES)))
+        sizes = candidates.groupBy(*group).agg(F.ceil(weight / self.block_shingles).alias("blocks"))
+        return join_skewed(candidates, sizes, group).withColumn("part", F.pmod(F.xxhash64("node"), "blocks"))
+
+    def _blocks(self, candidates: DataFrame) -> DataFrame:
+        block = F.xxhash64("family", "clique", "part").alias("block")
+        return scratch.materialize(self._dealt(candidates, "family", "clique").select("node", "clique", block))
+
+    def _cliques(self, candidates: DataFrame) -> DataFrame:
+        """Each `node` that is close to the consensus of a family of several blocks, with that family as `clique`."""
+
+        def find_consensus(block: pa.RecordBatch) -> tasks.Columns:
+            consensus = ShingleSets.of(block["text"], self.shingle_words).consensus()
+            return {"family": block["family"][:1], "blocks": block["blocks"][:1], "consensus": [consensus.tobytes()]}
+
+        def keep_close(rows: pa.RecordBatch) -> tasks.Columns:
+            consensus = np.frombuffer(rows["consensus"].drop_null()[0].as_py(), np.uint64)
+            block = rows.filter(rows["node"].is_valid())
+            similarities = ShingleSets.of(block["text"], self.shingle_words).similarities_to(consensus)
+            close = block.filter(similarities > (1 + self.threshold) / 2 + _ROUNDING_ERROR)
+            return {"node": close["node"], "copies": close["copies"], "clique": close["family"]}
+
+        large = self._dealt(candidates, "family").where(F.col("blocks") > 1)
+        large = scratch.materialize(large.select("family", "blocks", "part", "node", "copies", "text"))
+        consensus = tasks.map_groups(
+            large.where(F.col("part") == 0), ["family"], find_consensus, "family long, blocks long, consensus binary"
+        )
+        with_consensus = union_all([large, explode_range(consensus, "part", F.lit(0), F.col("blocks") - 1)])
+        close = tasks.map_groups(with_consensus, ["family", "part"], keep_close, "node long, copies long, clique long")
+        return scratch.materialize(close)
 
-    def _search(
-        self, docs: DataFrame, nodes: DataFrame, report: Callable[[pa.RecordBatch, Links], tasks.Columns], schema: str
-    ) -> DataFrame:
+    def _search(self, candidates: DataFrame, seats: DataFrame, report: Report, schema: str) -> DataFrame:
         """What `report` makes of each tile and its links."""
-        seats = scratch.materialize(self._seats(nodes).join(nodes.select("node", "key", "copies", "labels"), "node"))
-        texts = join_texts(docs.select(row_key().alias("key"), "text"), seats, "left_semi").dropDuplicates(["key"])
+        seated = seats.join(candidates.select("node", "key", "copies", "labels", "text"), "node")
         tile = {"low_block": F.least("block", "other_block"), "high_block": F.greatest("block", "other_block")}
         # A tile's work is not in proportion to its bytes, so the number of tasks is fixed.
-        tiles = seats.join(texts, "key").withColumns(tile).repartition(shuffle_partitions(docs.sparkSession), *tile)
+        tiles = seated.withColumns(tile).repartition(shuffle_partitions(seats.sparkSession), *tile)
         return tasks.map_groups(tiles, list(tile), lambda rows: report(rows, self._links_in(rows)), schema)
 
     def _links_in(self, tile: pa.RecordBatch) -> Links:
@@ -153,7 +194,13 @@ class JaccardJoin:
 
     def _classify(self, docs: DataFrame, nodes: DataFrame) -> DataFrame:
         """Each node's digest and `key`, with the `first_key` of its class and the `n_links` of each of its rows."""
-        summaries = scratch.materialize(self._search(docs, nodes, _summarise_links, "node long, root long, links long"))
+        branches = self._shared_branches(nodes)
+        candidates = self._candidates(docs, nodes, branches)
+        cliques = self._cliques(candidates)
+        blocks = self._blocks(candidates.join(cliques, "node", "left").fillna({"clique": _NO_CLIQUE}))
+        searched = self._search(candidates, _seats(branches, blocks), _summarise_links, _SUMMARY)
+        summaries = scratch.materialize(searched.union(_summarise_cliques(cliques)))
+
         components = connected_components(summaries.select(F.col("node").alias("a"), F.col("root").alias("b")))
         linked = (
             summaries.groupBy("node")
@@ -171,6 +218,20 @@ class JaccardJoin:
         )
 
 
+def _seats(branches: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Each `node` with its `block` and every `other_block` on its branches, but for those of its own clique."""
+    placed = branches.join(blocks, "node")
+    present = placed.select("branch", "clique", "block").distinct().toDF("branch", "other_clique", "other_block")
+    is_settled = (F.col("clique") == F.col("other_clique")) & (F.col("clique") != _NO_CLIQUE)
+    unsettled = join_skewed(placed, present.drop("other_block").distinct(), "branch").where(~is_settled)
+    return join_skewed(unsettled, present, ["branch", "other_clique"]).select("node", "block", "other_block").distinct()
+
+
+def _summarise_cliques(cliques: DataFrame) -> DataFrame:
+    totals = cliques.groupBy("clique").agg(F.min("node").alias("root"), F.sum("copies").alias("rows"))
+    return join_skewed(cliques, totals, "clique").select("node", "root", F.col("rows") - F.col("copies"))
+
+
 def _list_links(tile: pa.RecordBatch, links: Links) -> tasks.Columns:
     left, right, similarity = links
     doc_ids = tile["key"].field("doc_id")

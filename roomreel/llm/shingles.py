@@ -46,6 +46,15 @@ class ShingleSets:
         """The two halves of a 128-bit digest of each set."""
         return tuple(arrays.sums(half, self.offsets).view(np.int64) for half in (self.hashes, arrays.mix(self.hashes)))
 
+    def consensus(self) -> np.ndarray:
+        """The shingles that most of the sets have."""
+        shingles, holders = arrays.tally(self.hashes)
+        return shingles[2 * holders > len(self.sizes)]
+
+    def similarities_to(self, shingles: np.ndarray) -> np.ndarray:
+        overlaps = arrays.sums(np.isin(self.hashes, shingles), self.offsets)
+        return overlaps / (self.sizes + len(shingles) - overlaps)
+
     def similar(
         self, left: np.ndarray, right: np.ndarray, threshold: float
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

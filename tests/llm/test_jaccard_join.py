@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from roomreel.llm import lsh_forest, queries
+from roomreel.llm import jaccard_join, lsh_forest, queries
 from roomreel.llm.jaccard_join import JaccardJoin
 from roomreel.llm.shingles import ShingleSets
 from tests.llm.support import LONG_TEXT, ODD_ROWS, documents, prose, table_rows, with_clashing_columns, words_of
@@ -64,6 +64,17 @@ def test_every_link_of_large_families_is_found_exactly_once(spark, block_shingle
     assert sorted((*sorted(ends), similarity) for *ends, similarity in tuples(links)) == between_firsts
 
 
+def test_a_third_of_all_rows_as_close_copies_are_linked_without_being_paired(spark, monkeypatch):
+    template, seats_made, seats = prose(1, 80), [], jaccard_join._seats
+    monkeypatch.setattr(jaccard_join, "_seats", lambda *tables: seats_made.append(seats(*tables)) or seats_made[0])
+    rows = [(doc_id, prose(doc_id + 2, 8) if doc_id % 3 else f"{template} {doc_id}") for doc_id in range(15_000)]
+    # This one is too far from the others to be part of their clique, but near enough for a link to each.
+    rows.append((15_000, f"{template} {prose(2, 15)}"))
+    expected = [(doc_id, doc_id, 0) if doc_id % 3 else (doc_id, 0, 5000) for doc_id, _ in rows]
+    assert ordered(JaccardJoin().classes(documents(spark, rows))) == expected
+    assert seats_made[0].count() < 5100
+
+
 def test_a_similarity_of_exactly_the_threshold_is_a_link(spark):
     rows = [(1, "a b c d e f g h"), (2, "A b c d e f g h i"), (3, "q r s t u v w"), (4, "q r s t u v w x")]
     assert ordered(JaccardJoin().classes(documents(spark, rows))) == [(1, 1, 1), (2, 1, 1), (3, 3, 0), (4, 4, 0)]
