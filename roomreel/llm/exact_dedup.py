@@ -92,7 +92,7 @@ def _dealt_into_ranges(rows: DataFrame) -> DataFrame:
     wanted = ranges * _SAMPLES_PER_RANGE
     drawn = keyed.where(F.pmod(F.hash("doc_id"), F.lit(max(rows.count() // wanted, 1))) == 0).select("key")
     # The limit matters only if very many rows share a drawn id. Any splitters give the same result.
-    sample = sorted(drawn.distinct().limit(4 * wanted).toArrow()["key"].to_pylist()) or [""]
+    sample = sorted(key for (key,) in drawn.distinct().take(4 * wanted)) or [""]
     bounds = [sample[len(sample) * number // ranges] for number in range(1, ranges)]
     lowest_keys = F.split(F.lit(",".join(["", *bounds])), ",")
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -32,10 +33,11 @@ def prefix_sums(rows: DataFrame, size: Column, order: Sequence[Column | str]) ->
     they are. Only the totals, one row per shuffle partition, are collected and broadcast.
     """
     spark = rows.sparkSession
+    hashable = (F.struct("*")[name] for name, kind in rows.dtypes if not re.search("map<|variant", kind))
     sized = rows.select(
         F.struct("*").alias("row"),
         F.coalesce(size.cast("long"), F.lit(0)).alias("size"),
-        F.struct(*order, F.xxhash64(F.struct("*")), F.monotonically_increasing_id()).alias("order"),
+        F.struct(*order, F.xxhash64(*hashable), F.monotonically_increasing_id()).alias("order"),
     )
     # Sampling for the range bounds would otherwise compute the input a second time.
     unsorted = scratch.save(sized)

@@ -54,7 +54,8 @@ def documents(spark: SparkSession, rows: list[tuple]) -> DataFrame:
 
 
 def with_clashing_columns(docs: DataFrame) -> DataFrame:
-    return docs.select("*", *(F.lit(name).alias(name) for name in CLASHING_NAMES), F.lit(None).cast("int").alias("nil"))
+    clashing = (F.lit(name).alias(name) for name in CLASHING_NAMES)
+    return docs.select("*", *clashing, F.lit(None).cast("map<string, int>").alias("tags"))
 
 
 def table_rows(folder: str, name: str, *columns: str) -> list[tuple]:
