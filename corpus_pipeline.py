@@ -7,6 +7,9 @@ All stages read a null text as an empty one and a long text whole, and give an e
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from roomreel.llm.corpus import read_corpus_table
@@ -15,7 +18,8 @@ from roomreel.llm.exact_dedup import drop_exact_copies
 from roomreel.llm.jaccard_join import JaccardJoin
 from roomreel.llm.queries import sequence_layout, training_labels
 from roomreel.llm.toxicity.classifier import ToxicityClassifier
-from roomreel.sources import scratch
+from roomreel.session import build_session
+from roomreel.sources import files, scratch
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,8 +60,29 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`. Each result is written to the shared folder and read back for the next."""
     docs, previous = read_corpus_table(spark, sf_dir, "documents"), None
     for _, stage in STAGES:
-        result = scratch.save_result(spark, lambda: stage(spark, docs, sf_dir))
+        result = scratch.save_result(spark, partial(stage, spark, docs, sf_dir))
         if previous:
             previous.discard()
         docs, previous = result.rows, result
     return docs
+
+
+def run_into(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """As `run`, but keep each stage's result in `<output>/<stage>`, and skip the stages that are already there."""
+    docs = read_corpus_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        folder = files.join(output, name)
+        if not files.exists(spark, folder):
+            with scratch.cleared_afterwards(spark), scratch.staging_folder(spark, beside=folder) as staged:
+                stage(spark, docs, sf_dir).write.parquet(staged)
+                files.move(spark, staged, folder)
+        docs = spark.read.parquet(folder)
+    return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Filter, deduplicate, decontaminate and pack a corpus.")
+    parser.add_argument("--input", required=True, help="folder that holds documents, labels and benchmark as Parquet")
+    parser.add_argument("--output", required=True, help="folder for the result of each stage")
+    parsed = parser.parse_args()
+    run_into(build_session("corpus pipeline"), parsed.input, parsed.output)
