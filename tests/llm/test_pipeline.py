@@ -1,6 +1,7 @@
 """The stages and the whole pipeline. The planted documents are made up for the tests."""
 
 import pytest
+from pyspark.errors import PySparkException
 
 import corpus_pipeline
 from roomreel.llm.corpus import read_corpus_table
@@ -39,6 +40,21 @@ def test_each_stage_removes_its_own_planted_cases_and_no_clean_document(spark, s
     assert ordered(packed.select("doc_id", "length")) == [(doc_id, len(token_ids(text))) for doc_id, text in clean]
 
 
+def test_a_stopped_run_goes_on_with_the_stage_that_did_not_finish(spark, supplied, tmp_path, monkeypatch):
+    def halve(_spark, docs, _folder):
+        return docs.where("doc_id % 2 = 0")
+
+    def fail(_spark, docs, _folder):
+        return docs.where("assert_true(doc_id < 5) IS NULL")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", halve), ("second", fail)])
+    with pytest.raises(PySparkException):
+        corpus_pipeline.run_into(spark, supplied, str(tmp_path))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", fail), ("second", halve)])
+    even_ids = [row for row in table_rows(supplied, "documents", "doc_id") if row[0] % 2 == 0]
+    assert ordered(corpus_pipeline.run_into(spark, supplied, str(tmp_path)).select("doc_id")) == sorted(even_ids)
+
+
 @pytest.mark.parametrize("name", STAGES)
 def test_a_stage_takes_odd_rows_and_an_empty_table(spark, supplied, name):
     rows = [(4, "so long " * 200_000) if row[0] == 4 else row for row in ODD_ROWS]
