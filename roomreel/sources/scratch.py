@@ -5,6 +5,8 @@ A result written there outlives the executors that computed it, so losing one ne
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -22,13 +24,15 @@ _to_clear: ContextVar[list[str]] = ContextVar("folders to clear")
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a single-machine session may leave it unset."""
+    """The session's checkpoint folder. Only a single-machine session may leave it unset, and gets a temporary one."""
     folder = spark.conf.get(_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
     if spark.sparkContext.master.split("[")[0] != "local":
         raise RuntimeError(f"Set {_SETTING} to a folder that every executor can reach.")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="roomreel-"))
+    own_folder = tempfile.mkdtemp(prefix="roomreel-")
+    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+    spark.sparkContext.setCheckpointDir(own_folder)
     return spark.sparkContext.getCheckpointDir()
 
 

@@ -90,6 +90,7 @@ def test_a_query_file_is_split_at_its_markers():
         ),
         ("SELECT CURRENT_DATE - 1 FROM rooms WHERE CURRENT_DATE - DATE '2025-12-01' > id - 2", date(2025, 12, 31)),
         ("SELECT ltrim('00120', '0') || rtrim('Room #1##', '#') || btrim('xyax', 'yx')", "120Room #1a"),
+        ("SELECT CASE WHEN true THEN CURRENT_DATE - DATE '2025-12-01' END - 1", 30),
         ("SELECT 1 - 2 ^ 3 * 2", -15),
         ("SELECT (array_agg(id ORDER BY id DESC))[1] FROM students WHERE room = 2", 5),
         ("SELECT array_agg(sex) FROM students WHERE id = 5", [None]),
