@@ -1,3 +1,3 @@
 """Spark jobs for student-housing intake and film-rental analytics."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
