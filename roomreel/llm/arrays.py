@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -60,6 +61,11 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(differs)
 
 
+def run_slices(values: np.ndarray) -> list[slice]:
+    """The longest stretches of equal values."""
+    return [slice(start, end) for start, end in pairwise([*run_starts(values).tolist(), len(values)])]
+
+
 def tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct values in ascending order, and how often each occurs."""
     ascending = np.sort(values)

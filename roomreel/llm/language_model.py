@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 from roomreel.llm import arrays, tasks
 from roomreel.llm.corpus import texts_of
 from roomreel.llm.frequency_filter import FrequencyCode
-from roomreel.llm.text import Texts, ngram_hashes
-from roomreel.operators.joins import never_broadcast
+from roomreel.llm.text import Texts, bytes_of, ngram_hashes
+from roomreel.operators.joins import never_broadcast, union_all
+from roomreel.session import shuffle_partitions
 from roomreel.sources import scratch
 
 # The most that is broadcast. Every Python worker holds a copy.
@@ -61,7 +62,7 @@ class LanguageModel:
         counted = tasks.map_texts(texts, count, "shard int, keys binary, counts binary", _CHUNK_BYTES)
         schema = "shard int, cells binary, token_keys binary, token_counts binary, tokens long, vocabulary long"
         shards = scratch.save(
-            tasks.map_groups(counted, ["shard"], partial(_build_shard, code), schema),
+            tasks.stream_groups(counted, "shard", partial(_build_shard, code), schema),
             tokens=F.sum("tokens"),
             vocabulary=F.sum("vocabulary"),
             size=F.sum(sum(F.octet_length(field) for field in _Shard._fields)),
@@ -97,9 +98,11 @@ class LanguageModel:
         return tasks.map_texts(texts, score_chunk, _SCORES)
 
     def _score_by_shuffle(self, texts: DataFrame) -> DataFrame:
-        """Each block of texts asks each shard once about its distinct n-grams, so a frequent one is no hot key."""
-        scorer, answer_schema = self.scorer, "block long, shard int, answers binary"
-        answer_type = tasks.arrow_schema(answer_schema)
+        """Each block of texts asks each shard once about its distinct n-grams, so a frequent one is no hot key.
+
+        Where there is more text to score than the model was trained on, copies of each shard share its questions.
+        """
+        scorer = self.scorer
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
             for batch in batches:
@@ -107,13 +110,16 @@ class LanguageModel:
                     numbers, keys = zip(*_NGrams(block_texts.values, scorer.order).by_shard(scorer.shard_count))
                     yield {"block": [block] * len(keys), "shard": numbers, "keys": [some.tobytes() for some in keys]}
 
-        def answer(questions, stored):
-            shard = _Shard(*(stored[field][0].as_py() for field in _Shard._fields)) if len(stored) else _Shard()
-            asked = questions["keys"].to_pylist()
-            found = _look_up([shard], [np.frombuffer(b"".join(asked), np.uint64)], scorer.code)
-            bounds = pairwise(arrays.offsets_of([len(keys) // 8 for keys in asked]))
-            answers = [found[first:end].tobytes() for first, end in bounds]
-            return pa.table([questions["block"], questions["shard"], answers], schema=answer_type)
+        def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
+            shard = _Shard()
+            for batch in batches:
+                if batch["cells"][0].is_valid:
+                    shard, batch = _Shard(*(batch[field][0].as_py() for field in _Shard._fields)), batch[1:]
+                asked = bytes_of(batch["keys"])
+                found = _look_up([shard], [np.frombuffer(b"".join(asked), np.uint64)], scorer.code)
+                bounds = pairwise(arrays.offsets_of([len(keys) // 8 for keys in asked]))
+                answers = [found[first:end].tobytes() for first, end in bounds]
+                yield {"block": batch["block"], "shard": batch["shard"], "answers": answers}
 
         def score_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
             for batch in batches:
@@ -122,9 +128,19 @@ class LanguageModel:
                     yield {"doc_id": doc_ids.values} | scorer.score(_NGrams(block_texts.values, scorer.order), found)
 
         packed = tasks.map_texts(texts, _as_one_row, "doc_id array<long>, text array<string>", _CHUNK_BYTES)
-        blocks = scratch.materialize(packed.withColumn("block", F.monotonically_increasing_id()))
+        saved = scratch.save(packed.withColumn("block", F.monotonically_increasing_id()), blocks=F.count("*"))
+        blocks = saved.rows
+        copies = max(saved.measures["blocks"] * _CHUNK_BYTES // (scorer.shard_count * _TEXT_BYTES_PER_SHARD), 1)
+        copies = min(copies, shuffle_partitions(texts.sparkSession))
         questions = tasks.map_partitions(blocks.drop("doc_id"), ask, "block long, shard int, keys binary")
-        answers = questions.groupBy("shard").cogroup(self.shards.groupBy("shard")).applyInArrow(answer, answer_schema)
+        meeting = union_all(
+            [
+                self.shards.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1)))),
+                questions.withColumn("copy", F.pmod(F.hash("block"), F.lit(copies))),
+            ]
+        ).withColumn("venue", F.col("shard").cast("long") * copies + F.col("copy"))
+        # A shard has no block, so it comes before its questions.
+        answers = tasks.stream_groups(meeting, "venue", answer, "block long, shard int, answers binary", ["block"])
         in_shard_order = F.sort_array(F.collect_list(F.struct("shard", "answers")))["answers"]
         answered = blocks.join(never_broadcast(answers.groupBy("block").agg(in_shard_order.alias("answers"))), "block")
         return tasks.map_partitions(answered, score_blocks, _SCORES)
@@ -200,7 +216,7 @@ class _NGrams:
     def shard_slices(self, shard_count: int) -> list[tuple[int, slice]]:
         """The shards that hold any of `distinct`, each with its part of them."""
         shards = arrays.scale(self.distinct, shard_count)
-        return [(int(shards[start]), slice(start, end)) for start, end in pairwise([*arrays.run_starts(shards), None])]
+        return [(int(shards[part.start]), part) for part in arrays.run_slices(shards)]
 
     def by_shard(self, shard_count: int) -> list[tuple[int, np.ndarray]]:
         return [(number, self.distinct[part]) for number, part in self.shard_slices(shard_count)]
@@ -242,15 +258,18 @@ def _count_ngrams(order: int, shard_count: int, chunk: pa.RecordBatch) -> tasks.
     }
 
 
-def _build_shard(code: FrequencyCode, partial_counts: pa.RecordBatch) -> tasks.Columns:
-    keys = np.frombuffer(b"".join(partial_counts["keys"].to_pylist()), np.uint64)
-    counts = np.frombuffer(b"".join(partial_counts["counts"].to_pylist()), np.uint32)
-    ascending = np.argsort(keys)
-    firsts = arrays.run_starts(keys[ascending])
-    keys, counts = keys[ascending[firsts]], np.add.reduceat(counts[ascending], firsts, dtype=np.int64)
+def _build_shard(code: FrequencyCode, batches: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
+    """Add up partial counts batch by batch, so that memory follows the distinct keys, however frequent one is."""
+    keys, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    for batch in batches:
+        keys = np.concatenate([keys, np.frombuffer(b"".join(bytes_of(batch["keys"])), np.uint64)])
+        counts = np.concatenate([counts, np.frombuffer(b"".join(bytes_of(batch["counts"])), np.uint32)])
+        ascending = np.argsort(keys)
+        firsts = arrays.run_starts(keys[ascending])
+        keys, counts, number = keys[ascending[firsts]], np.add.reduceat(counts[ascending], firsts), batch["shard"][:1]
     tokens = np.flatnonzero(keys & 1)
-    return {
-        "shard": partial_counts["shard"][:1],
+    yield {
+        "shard": number,
         "cells": [code.fill(keys, counts).tobytes()],
         "token_keys": [keys[tokens].tobytes()],
         "token_counts": [counts[tokens].astype(np.min_scalar_type(counts.max())).tobytes()],

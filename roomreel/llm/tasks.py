@@ -6,7 +6,8 @@ import io
 import uuid
 import weakref
 import zipfile
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from itertools import groupby
 from pathlib import Path
 
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from roomreel.llm import arrays
-from roomreel.session import configure, set_defaults
+from roomreel.session import configure, set_defaults, shuffle_partitions
 from roomreel.sources import files, scratch
 
 # Columns by name, as Arrow arrays, NumPy arrays or lists.
@@ -87,6 +88,26 @@ def map_groups(
     return rows.groupBy(*keys).applyInArrow(apply, schema)
 
 
+def stream_groups(
+    rows: DataFrame,
+    key: str,
+    function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]],
+    schema: str,
+    order: Sequence[Column | str] = (),
+) -> DataFrame:
+    """The rows that `function` makes of the batches of each value of an integer `key`. A group may have any size."""
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        runs = (batch[part] for batch in batches for part in arrays.run_slices(batch[key].to_numpy()))
+        for _, group in groupby(runs, lambda run: run[key][0].as_py()):
+            yield from function(group)
+
+    # Consecutive keys are dealt out in turn, which is more even than hashing them.
+    partitions = shuffle_partitions(rows.sparkSession)
+    dealt = rows.repartitionById(partitions, F.pmod(key, F.lit(partitions)).cast("int"))
+    return map_partitions(dealt.sortWithinPartitions(key, *order), apply, schema)
+
+
 def text_function(spark: SparkSession, function: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
     """A column function whose first argument is a text. The row's other columns never leave the JVM."""
     prepare(spark)

@@ -22,8 +22,8 @@ _LANE = 8
 _LANE_MASKS = np.array([256**size - 1 for size in range(_LANE + 1)], np.uint64)
 
 
-def utf8(column: pa.Array) -> list[bytes]:
-    """The bytes of each text. A null text has none."""
+def bytes_of(column: pa.Array) -> list[bytes]:
+    """The bytes of each string or binary value. A null has none."""
     return [text or b"" for text in column.cast(pa.large_binary()).to_numpy(zero_copy_only=False)]
 
 
@@ -36,7 +36,7 @@ class Texts:
 
     @classmethod
     def of(cls, column: pa.Array) -> Texts:
-        texts = utf8(column)
+        texts = bytes_of(column)
         return cls(b"\n".join([*texts, b" " * _LANE]), arrays.offsets_of([len(text) + 1 for text in texts]))
 
     @property

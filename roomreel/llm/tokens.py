@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from roomreel.llm.text import Spans, Texts, utf8
+from roomreel.llm.text import Spans, Texts, bytes_of
 from roomreel.sources import files
 
 # In a DataFrame, token ids are a binary value of numbers of this type.
@@ -66,15 +66,15 @@ class Encoder:
     def encode(self, column: pa.Array) -> list[bytes]:
         """The ids of each text as `ID_TYPE`. A null or empty text has only the end id."""
         end = np.array([self._end_id], ID_TYPE).tobytes()
-        encoded = self._encode_by_word(self._cutter, column) if self._cutter else map(self._encode_whole, utf8(column))
+        encoded = self._encode_by_word(self._cutter, column) if self._cutter else map(self._encode_whole, bytes_of(column))
         return [ids + end for ids in encoded]
 
     def _encode_by_word(self, cutter: Cutter, column: pa.Array) -> list[bytes]:
         words = cutter(Texts.of(column))
         coded = words.strings().dictionary_encode()
-        word_ids = pa.array(self._recall(utf8(coded.dictionary)), pa.large_binary()).take(coded.indices)
+        word_ids = pa.array(self._recall(bytes_of(coded.dictionary)), pa.large_binary()).take(coded.indices)
         by_text = pa.LargeListArray.from_arrays(words.offsets, word_ids)
-        return utf8(pc.binary_join(by_text, pa.scalar(b"", word_ids.type)))
+        return bytes_of(pc.binary_join(by_text, pa.scalar(b"", word_ids.type)))
 
     def _recall(self, words: list[bytes]) -> list[bytes]:
         """The ids of distinct words. Frequent words turn up early, so the first to come are those remembered."""
