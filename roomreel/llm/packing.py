@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from roomreel.llm import arrays, tasks
 from roomreel.llm.corpus import texts_of, unpack
 from roomreel.llm.prefix_sums import prefix_sums
-from roomreel.llm.tokens import ID_TYPE, Encoder
+from roomreel.llm.tokens import CHUNK_BYTES, ID_TYPE, Encoder
 
 
 def cut_pieces(docs: DataFrame, encoder: Encoder, capacity: int) -> DataFrame:
@@ -47,7 +47,8 @@ def cut_pieces(docs: DataFrame, encoder: Encoder, capacity: int) -> DataFrame:
             "ids": [ids[start : start + piece_bytes] for ids in encoded for start in range(0, len(ids), piece_bytes)],
         }
 
-    return tasks.map_texts(texts_of(docs), cut, "doc_id long, piece int, start long, length long, ids binary")
+    schema = "doc_id long, piece int, start long, length long, ids binary"
+    return tasks.map_texts(texts_of(docs), cut, schema, CHUNK_BYTES)
 
 
 def place_pieces(pieces: DataFrame, capacity: int, order: Sequence[str] = ("doc_id", "piece")) -> DataFrame:

@@ -18,7 +18,7 @@ import zlib
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from functools import partial
-from itertools import chain, pairwise
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from roomreel.llm import arrays, perfect_hash, tasks
 from roomreel.llm.corpus import texts_of
 from roomreel.llm.perfect_hash import PILOT
-from roomreel.llm.tokens import ID_TYPE, Encoder
+from roomreel.llm.tokens import CHUNK_BYTES, ID_TYPE, Encoder
 from roomreel.session import shuffle_partitions
 from roomreel.sources import files, scratch
 
@@ -149,13 +149,13 @@ class TokenStore:
             ends = offsets + batch["length"].to_numpy()
             with _reading(self.folder, f"{self.shards[number].name}.ids") as file:
                 # Documents that begin close to each other are fetched in one read.
-                for first, last in pairwise([*arrays.run_starts(offsets // _IDS_PER_READ), len(batch)]):
-                    base = offsets[first]
-                    ids = _read(file, np.dtype(self.id_type), base, ends[last - 1] - base).astype(ID_TYPE)
-                    bounds = zip(offsets[first:last] - base, ends[first:last] - base)
+                for near in arrays.run_slices(offsets // _IDS_PER_READ):
+                    base = offsets[near][0]
+                    ids = _read(file, np.dtype(self.id_type), base, ends[near][-1] - base).astype(ID_TYPE)
+                    bounds = zip(offsets[near] - base, ends[near] - base)
                     yield {
-                        "doc_id": batch["doc_id"][first:last],
-                        "start": ids_before[number] + offsets[first:last],
+                        "doc_id": batch["doc_id"][near],
+                        "start": ids_before[number] + offsets[near],
                         "ids": [ids[start:end].tobytes() for start, end in bounds],
                     }
 
@@ -163,7 +163,7 @@ class TokenStore:
 def _write_shard(
     folder: str, encoder: Broadcast[Encoder], id_type: str, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[tasks.Columns]:
-    chunks = tasks.text_chunks(_first_of_each_id(batches))
+    chunks = tasks.text_chunks(_first_of_each_id(batches), CHUNK_BYTES)
     if (first := next(chunks, None)) is None:
         return
     shard, written = TaskContext.get().partitionId(), 0

@@ -23,6 +23,9 @@ ID_TYPE = np.dtype("<u4")
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 DEFAULT_END_ID = 1
 
+# The more text is encoded at once, the fewer distinct words have to be looked up.
+CHUNK_BYTES = 2 << 20
+
 # So many words and their ids take about 100 MB in a worker.
 _REMEMBERED_WORDS = 650_000
 # A way of cutting texts is used only if it leaves the ids of this text as they are.
@@ -66,7 +69,9 @@ class Encoder:
     def encode(self, column: pa.Array) -> list[bytes]:
         """The ids of each text as `ID_TYPE`. A null or empty text has only the end id."""
         end = np.array([self._end_id], ID_TYPE).tobytes()
-        encoded = self._encode_by_word(self._cutter, column) if self._cutter else map(self._encode_whole, bytes_of(column))
+        encoded = self._encode_by_word(self._cutter, column) if self._cutter else map(
+            self._encode_whole, bytes_of(column)
+        )
         return [ids + end for ids in encoded]
 
     def _encode_by_word(self, cutter: Cutter, column: pa.Array) -> list[bytes]:
@@ -108,7 +113,16 @@ class Encoder:
         encoding = self._tokenizer.encode(whole.decode(errors="replace"), add_special_tokens=False)
         return np.array(encoding.ids, ID_TYPE).tobytes()
 
-    def _encode_words(self, words: list[bytes], at_once: int = 500) -> list[bytes]:
+    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+        """A word of only a-z needs neither normalising nor splitting, which take most of a tokenizer's time."""
+        is_plain, tokenize = [word.isalpha() and word.islower() for word in words], self._tokenizer.model.tokenize
+        others = iter(self._encode_in_full([word for word, plain in zip(words, is_plain) if not plain]))
+        return [
+            b"".join([token.id.to_bytes(4, "little") for token in tokenize(word.decode())]) if plain else next(others)
+            for word, plain in zip(words, is_plain)
+        ]
+
+    def _encode_in_full(self, words: list[bytes], at_once: int = 500) -> list[bytes]:
         encoded = []
         for start in range(0, len(words), at_once):
             some = [word.decode(errors="replace") for word in words[start : start + at_once]]
