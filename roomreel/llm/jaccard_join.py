@@ -17,6 +17,7 @@ form a clique, whose links are counted without visiting them, and only its links
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -142,7 +143,8 @@ class JaccardJoin:
         return join_skewed(candidates, sizes, group).withColumn("part", F.pmod(F.xxhash64("node"), "blocks"))
 
     def _blocks(self, candidates: DataFrame) -> DataFrame:
-        block = F.xxhash64("family", "clique", "part").alias("block")
+        """Each `node` with its `clique` and `block`. The blocks of a family's clique, or its rest, are consecutive."""
+        block = (F.shiftrightunsigned(F.xxhash64("family", "clique"), 2) + F.col("part")).alias("block")
         return scratch.materialize(self._dealt(candidates, "family", "clique").select("node", "clique", block))
 
     def _cliques(self, candidates: DataFrame) -> DataFrame:
@@ -171,9 +173,12 @@ class JaccardJoin:
     def _search(self, candidates: DataFrame, seats: DataFrame, report: Report, schema: str) -> DataFrame:
         """What `report` makes of each tile and its links."""
         seated = seats.join(candidates.select("node", "key", "copies", "labels", "text"), "node")
-        tile = {"low_block": F.least("block", "other_block"), "high_block": F.greatest("block", "other_block")}
-        # A tile's work is not in proportion to its bytes, so the number of tasks is fixed.
-        tiles = seated.withColumns(tile).repartition(shuffle_partitions(seats.sparkSession), *tile)
+        # The tiles of a large family are the dearest, so they are dealt out in turn instead of by hash.
+        count = shuffle_partitions(seats.sparkSession)
+        low, high = F.least("block", "other_block"), F.greatest("block", "other_block")
+        task = ((low + (high - low) % count * math.isqrt(count)) % count).cast("int")
+        tile = {"task": task, "low_block": low, "high_block": high}
+        tiles = seated.withColumns(tile).repartitionById(count, "task")
         return tasks.map_groups(tiles, list(tile), lambda rows: report(rows, self._links_in(rows)), schema)
 
     def _links_in(self, tile: pa.RecordBatch) -> Links:
