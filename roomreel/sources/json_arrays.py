@@ -76,8 +76,9 @@ def read_json_arrays(
     cause = F.when(~F.col("readable"), F.coalesce("cause", "found", F.lit(UNREADABLE)))
     verdicts = listing.join(findings, "file_id", "left").fillna({"readable": False})
     verdicts = materialize(verdicts.select("file_id", "path", "readable", cause.alias("cause")))
-    readable = elements.where("closed").join(verdicts.where("readable").select("file_id", "path"), "file_id")
-    return JsonArrays(verdicts, readable.drop("closed", "is_sound"))
+    # This is no larger than the listing that Spark already holds.
+    readable = F.broadcast(verdicts.where("readable").select("file_id", "path"))
+    return JsonArrays(verdicts, elements.where("closed").join(readable, "file_id").drop("closed", "is_sound"))
 
 
 def _list_files(text: DataFrame, path: str) -> DataFrame:
