@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from roomreel.llm import arrays, lsh_forest, tasks
 from roomreel.llm.corpus import join_texts, row_key
 from roomreel.llm.shingles import ShingleSets
+from roomreel.llm.text import bytes_of
 from roomreel.operators.graph import connected_components
 from roomreel.operators.joins import join_skewed, never_broadcast, union_all
 from roomreel.operators.ranges import explode_range
@@ -155,7 +156,7 @@ class JaccardJoin:
             return {"family": block["family"][:1], "blocks": block["blocks"][:1], "consensus": [consensus.tobytes()]}
 
         def keep_close(rows: pa.RecordBatch) -> tasks.Columns:
-            consensus = np.frombuffer(rows["consensus"].drop_null()[0].as_py(), np.uint64)
+            consensus = np.frombuffer(b"".join(bytes_of(rows["consensus"])), np.uint64)
             block = rows.filter(rows["node"].is_valid())
             similarities = ShingleSets.of(block["text"], self.shingle_words).similarities_to(consensus)
             close = block.filter(similarities > (1 + self.threshold) / 2 + _ROUNDING_ERROR)

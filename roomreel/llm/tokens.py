@@ -7,6 +7,7 @@ import re
 import string
 from collections.abc import Callable
 from functools import cached_property
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +27,8 @@ DEFAULT_END_ID = 1
 # The more text is encoded at once, the fewer distinct words have to be looked up.
 CHUNK_BYTES = 2 << 20
 
-# So many words and their ids take about 100 MB in a worker.
-_REMEMBERED_WORDS = 650_000
+# So many words of up to so many bytes, with their ids, take about 100 MB in a worker.
+_REMEMBERED_WORDS, _LONGEST_REMEMBERED = 650_000, 32
 # A way of cutting texts is used only if it leaves the ids of this text as they are.
 _PROBE = " It's  a\tprobe:\r\n12 34 ,\x0b. naïve\x0c'll " + "".join(
     f"{letter}ab{letter.lower()}. {letter}{letter}, " for letter in string.ascii_uppercase
@@ -69,10 +70,9 @@ class Encoder:
     def encode(self, column: pa.Array) -> list[bytes]:
         """The ids of each text as `ID_TYPE`. A null or empty text has only the end id."""
         end = np.array([self._end_id], ID_TYPE).tobytes()
-        encoded = self._encode_by_word(self._cutter, column) if self._cutter else map(
-            self._encode_whole, bytes_of(column)
-        )
-        return [ids + end for ids in encoded]
+        if self._cutter:
+            return [ids + end for ids in self._encode_by_word(self._cutter, column)]
+        return [self._encode_whole(text) + end for text in bytes_of(column)]
 
     def _encode_by_word(self, cutter: Cutter, column: pa.Array) -> list[bytes]:
         words = cutter(Texts.of(column))
@@ -86,7 +86,8 @@ class Encoder:
         recalled = list(map(self._word_ids.get, words))
         unseen = [word for word, ids in zip(words, recalled) if ids is None]
         learnt = self._encode_words(unseen)
-        self._word_ids.update(zip(unseen[: _REMEMBERED_WORDS - len(self._word_ids)], learnt))
+        short = ((word, ids) for word, ids in zip(unseen, learnt) if len(word) <= _LONGEST_REMEMBERED)
+        self._word_ids.update(islice(short, _REMEMBERED_WORDS - len(self._word_ids)))
         remaining = iter(learnt)
         return [next(remaining) if ids is None else ids for ids in recalled]
 

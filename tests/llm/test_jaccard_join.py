@@ -90,6 +90,12 @@ def test_odd_rows_take_part_and_one_row_of_each_class_stays(spark):
     assert ordered(kept.select("doc_id", "text")) == ordered([row for row in set(rows) if row[0] not in (1, 2, 3, 8)])
 
 
+def test_texts_that_are_each_larger_than_a_block_are_linked(spark):
+    rows = [(10 * family + copy, f"{prose(family, 9000)} {copy}") for family in range(6) for copy in range(3)]
+    found = JaccardJoin(block_shingles=3000).classes(documents(spark, rows))
+    assert ordered(found) == [(doc_id, doc_id - doc_id % 10, 2) for doc_id, _ in rows]
+
+
 def test_an_empty_table_gives_empty_results(spark):
     join, docs = JaccardJoin(), documents(spark, [])
     assert [result.count() for result in (join.classes(docs), join.deduplicate(docs), *join.pairs(docs))] == [0] * 4
