@@ -4,7 +4,7 @@
 2. The forest is cut at the greatest depth that meets the target recall for a pair right at the threshold.
    Nodes that share a branch there have to meet. Most share none and take no further part.
 3. Such neighbours are gathered into blocks of bounded size, a large family into many. Two blocks that share a
-   branch form a tile, which gets the texts of just the nodes on those branches. A text thus travels once per
+   branch form a tile, which gets the texts of the nodes on such branches. A text thus travels once per
    tile rather than once per pair, and each pair belongs to exactly one tile.
 4. A tile sorts its labels into tries and shortens the matched prefix step by step, verifying each new pair. It
    goes at least to the depth of step 2, and further for as long as the links that a step adds show that the
@@ -42,7 +42,6 @@ _LISTED_LINKS = "left_id long, right_id long, similarity double"
 _SUMMARY = "node long, root long, links long"
 # A node weighs at least this much in a block, which bounds the pairs of a tile as well as its bytes.
 _LEAST_SHINGLES = 2048
-_NO_CLIQUE = -1
 _ROUNDING_ERROR = 1e-12
 
 Links = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -97,7 +96,7 @@ class JaccardJoin:
         signed, nodes = self._sign(docs)
         branches = self._shared_branches(nodes)
         candidates = self._candidates(docs, nodes, branches)
-        blocks = self._blocks(candidates.withColumn("clique", F.lit(_NO_CLIQUE)))
+        blocks = self._blocks(candidates.withColumn("in_clique", F.lit(False)))
         links = self._search(candidates, _seats(branches, blocks), _list_links, _LISTED_LINKS)
         representatives = nodes.select(*_DIGEST, F.col("key.doc_id").alias("representative_id"))
         return links, join_skewed(signed, representatives, _DIGEST).select("key.doc_id", "representative_id")
@@ -137,16 +136,17 @@ class JaccardJoin:
         texts = docs.select(row_key().alias("key"), "text")
         return scratch.materialize(join_texts(texts, families, "inner").dropDuplicates(["key"]))
 
-    def _dealt(self, candidates: DataFrame, *group: str) -> DataFrame:
+    def _dealt(self, candidates: DataFrame, group: str) -> DataFrame:
         """Add the number of `blocks` that each candidate's group needs, and which `part` of those it is in."""
         weight = F.sum(F.greatest("shingles", F.lit(_LEAST_SHINGLES)))
-        sizes = candidates.groupBy(*group).agg(F.ceil(weight / self.block_shingles).alias("blocks"))
+        sizes = candidates.groupBy(group).agg(F.ceil(weight / self.block_shingles).alias("blocks"))
         return join_skewed(candidates, sizes, group).withColumn("part", F.pmod(F.xxhash64("node"), "blocks"))
 
     def _blocks(self, candidates: DataFrame) -> DataFrame:
-        """Each `node` with its `clique` and `block`. The blocks of a family's clique, or its rest, are consecutive."""
-        block = (F.shiftrightunsigned(F.xxhash64("family", "clique"), 2) + F.col("part")).alias("block")
-        return scratch.materialize(self._dealt(candidates, "family", "clique").select("node", "clique", block))
+        """Each `node` with its `block`. A `group`, a family's nodes `in_clique` or its rest, has consecutive blocks."""
+        grouped = candidates.withColumn("group", F.shiftrightunsigned(F.xxhash64("family", "in_clique"), 2))
+        block = (F.col("group") + F.col("part")).alias("block")
+        return scratch.materialize(self._dealt(grouped, "group").select("node", "group", "in_clique", block))
 
     def _cliques(self, candidates: DataFrame) -> DataFrame:
         """Each `node` that is close to the consensus of a family of several blocks, with that family as `clique`."""
@@ -186,7 +186,7 @@ class JaccardJoin:
         """The linked rows of the tile's two blocks, which may be the same block, with their similarity."""
         sets = ShingleSets.of(tile["text"], self.shingle_words)
         labels, blocks = arrays.to_matrix(tile["labels"], self.trees), tile["block"].to_numpy()
-        queries, members = np.flatnonzero(blocks == blocks.min()), np.flatnonzero(blocks == blocks.max())
+        queries, members = (np.flatnonzero(blocks == tile[side].to_numpy()) for side in ("low_block", "high_block"))
         found, total = [], 0
         for depth, left, right in lsh_forest.ascend(labels[queries], labels[members]):
             left, right = queries[left], members[right]
@@ -203,7 +203,8 @@ class JaccardJoin:
         branches = self._shared_branches(nodes)
         candidates = self._candidates(docs, nodes, branches)
         cliques = self._cliques(candidates)
-        blocks = self._blocks(candidates.join(cliques, "node", "left").fillna({"clique": _NO_CLIQUE}))
+        in_clique = F.col("clique").isNotNull()
+        blocks = self._blocks(candidates.join(cliques, "node", "left").withColumn("in_clique", in_clique))
         searched = self._search(candidates, _seats(branches, blocks), _summarise_links, _SUMMARY)
         summaries = scratch.materialize(searched.union(_summarise_cliques(cliques)))
 
@@ -225,12 +226,22 @@ class JaccardJoin:
 
 
 def _seats(branches: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Each `node` with its `block` and every `other_block` on its branches, but for those of its own clique."""
+    """Each `node` with its `block` and every `other_block` that it has to meet.
+
+    The blocks of a group on a node's branches are taken as one range, so that the many branches that a large
+    group shares do not multiply its blocks. A node does not meet its own clique.
+    """
     placed = branches.join(blocks, "node")
-    present = placed.select("branch", "clique", "block").distinct().toDF("branch", "other_clique", "other_block")
-    is_settled = (F.col("clique") == F.col("other_clique")) & (F.col("clique") != _NO_CLIQUE)
-    unsettled = join_skewed(placed, present.drop("other_block").distinct(), "branch").where(~is_settled)
-    return join_skewed(unsettled, present, ["branch", "other_clique"]).select("node", "block", "other_block").distinct()
+    present = placed.groupBy("branch", F.col("group").alias("other_group")).agg(
+        F.min("block").alias("first"), F.max("block").alias("last")
+    )
+    return (
+        join_skewed(placed, present, "branch")
+        .where((F.col("group") != F.col("other_group")) | ~F.col("in_clique"))
+        .groupBy("node", "block", "other_group")
+        .agg(F.sequence(F.min("first"), F.max("last")).alias("other_blocks"))
+        .select("node", "block", F.explode("other_blocks").alias("other_block"))
+    )
 
 
 def _summarise_cliques(cliques: DataFrame) -> DataFrame:
