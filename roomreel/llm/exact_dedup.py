@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomreel.llm.corpus import lower_ascii, unpack
+from roomreel.llm.splitters import Splitters
 from roomreel.session import shuffle_partitions
 from roomreel.sources import scratch
 
@@ -21,7 +22,6 @@ Normaliser = Callable[[Column], Column]
 
 _PREFERENCES = {"smallest": (F.asc_nulls_last, F.min), "largest": (F.desc_nulls_last, F.max)}
 _SPLITTER_BYTES = 24
-_SAMPLES_PER_RANGE = 100
 
 
 def mark_exact_copies(
@@ -89,22 +89,13 @@ def _dealt_into_ranges(rows: DataFrame) -> DataFrame:
     keyed = rows.withColumn("text_key", F.concat(leading, F.lit(" "), F.hex(F.xxhash64("content")), F.lit(" ")))
     keyed = keyed.withColumn("key", F.concat("text_key", F.hex(F.xxhash64("doc_id"))))
 
-    wanted = ranges * _SAMPLES_PER_RANGE
-    drawn = keyed.where(F.pmod(F.hash("doc_id"), F.lit(max(rows.count() // wanted, 1))) == 0).select("key")
-    # The limit matters only if very many rows share a drawn id. Any splitters give the same result.
-    sample = sorted(key for (key,) in drawn.distinct().take(4 * wanted)) or [""]
-    bounds = [sample[len(sample) * number // ranges] for number in range(1, ranges)]
-    lowest_keys = F.split(F.lit(",".join(["", *bounds])), ",")
-
-    def narrow_down(found: Column, step: Column) -> Column:
-        return F.when(F.get(lowest_keys, found + step) <= F.col("key"), found + step).otherwise(found)
+    splitters = Splitters.sample(keyed, "key", ranges)
 
     def cut_before(number: Column) -> Column:
-        return F.get(lowest_keys, number).startswith(F.col("text_key"))
+        return splitters.lowest_key(number).startswith(F.col("text_key"))
 
-    steps = F.array(*(F.lit(1 << bit) for bit in reversed(range(ranges.bit_length()))))
     return (
-        keyed.withColumn("range", F.aggregate(steps, F.lit(0), narrow_down))
+        keyed.withColumn("range", splitters.range_of("key"))
         .withColumn("at_splitter", cut_before(F.col("range")) | cut_before(F.col("range") + 1))
         .drop("key", "text_key")
         .repartitionById(ranges, "range")

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from roomreel.llm import arrays, perfect_hash, tasks
 from roomreel.llm.corpus import texts_of
 from roomreel.llm.perfect_hash import PILOT
+from roomreel.llm.splitters import Splitters
 from roomreel.llm.tokens import CHUNK_BYTES, ID_TYPE, Encoder
 from roomreel.session import shuffle_partitions
 from roomreel.sources import files, scratch
@@ -73,7 +74,8 @@ class TokenStore:
         id_type = "<u2" if encoder.highest_id < 1 << 16 else "<u4"
 
         keyed = texts_of(docs).where(F.col("doc_id").isNotNull())
-        ascending = keyed.repartitionByRange(count, "doc_id").sortWithinPartitions("doc_id", "text")
+        shard = Splitters.sample(keyed, "doc_id", count).range_of("doc_id")
+        ascending = keyed.repartitionById(count, shard).sortWithinPartitions("doc_id", "text")
         write_shard = partial(_write_shard, folder, spark.sparkContext.broadcast(encoder), id_type)
         schema = "doc_id long, shard int, offset long, length long, name string"
         locations = scratch.save(tasks.map_partitions(ascending, write_shard, schema))
@@ -224,9 +226,9 @@ def _pilot_bytes(part: StoredFile) -> int:
 
 
 def _listed(written: DataFrame, count: int) -> tuple[StoredFile, ...]:
-    """Rows of number, name and size as a listing by number, at least `count` long."""
+    """Rows of number, name and size as a listing of `count` files."""
     found = {number: StoredFile(name, size) for number, name, size in written.collect()}
-    return tuple(found.get(number, StoredFile()) for number in range(max(count, max(found, default=0) + 1)))
+    return tuple(found.get(number, StoredFile()) for number in range(count))
 
 
 def _attempt_name(number: int) -> str:
