@@ -66,7 +66,8 @@ class ToxicityClassifier:
                 posterior = pa.array(label_model.posterior(jury.votes(chunk["text"])))
                 return {"text": chunk["text"], "target": pc.coalesce(chunk["label"], posterior)}
 
-            targeted = tasks.map_texts(examples, add_target, "text string, target double")
+            # Two Python steps in one task would start a second worker for each core, which then stays.
+            targeted = scratch.materialize(tasks.map_texts(examples, add_target, "text string, target double"))
             panel = Panel(jury.voters, telling_terms(targeted, _LEARNT_TERMS))
             features, targets = _gather(panel, targeted, 2 * max_examples)
         return cls(panel, label_model, _fit_logistic(features, targets, penalty, label_model.toxic_share))
