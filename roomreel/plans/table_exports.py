@@ -17,7 +17,10 @@ from roomreel.sources.scratch import materialize, new_folder
 
 _EXPORTED_STUDENTS = "id bigint, name string, birthday string, sex string, room bigint"
 _EXPORTED_PAYMENTS = "payment_id bigint, rental_id bigint, amount double, payment_date string, payment_day string"
-_EXPORTED_DURATIONS = "rental_id bigint, duration string, millis string, returned string"
+_EXPORTED_DURATIONS = {
+    "json": "rental_id bigint, duration string, millis double, returned boolean",
+    "xml": "rental_id bigint, duration string, millis string, returned string",
+}
 
 
 def _export_table(rows: DataFrame, name: str, format_name: str, output: str | None, schema: str) -> DataFrame:
@@ -65,13 +68,13 @@ def export_loan_durations(spark: SparkSession, source: Source, output: str | Non
         F.col("return_date").isNotNull().alias("returned"),
     )
     return union_all(
-        _export_table(durations, "loan_durations", format_name, output, _EXPORTED_DURATIONS).select(
+        _export_table(durations, "loan_durations", format_name, output, schema).select(
             F.lit(format_name).alias("format"),
             "rental_id",
             "duration",
             F.col("millis").cast("double"),
-            F.when(F.lit(format_name == "xml"), F.col("millis")).alias("millis_text"),
-            "returned",
+            F.when(F.lit(format_name == "xml"), F.col("millis").cast("string")).alias("millis_text"),
+            F.col("returned").cast("string"),
         )
-        for format_name in ("json", "xml")
+        for format_name, schema in _EXPORTED_DURATIONS.items()
     )

@@ -167,7 +167,11 @@ def export(rows: DataFrame, path: str, format_name: str) -> None:
 
 
 def read_export(spark: SparkSession, path: str, format_name: str, schema: str | T.StructType) -> DataFrame:
-    """The rows of an export. Declare timestamps and dates as strings to get the text that was written."""
+    """The rows of an export. Declare timestamps and dates as strings to get the text that was written.
+
+    Declare JSON's numbers and booleans as what they are. For each one that is declared a string, Spark goes back
+    to the file to fetch its spelling, which reads several kilobytes per value.
+    """
     return format_named(format_name).read(spark, path, schema)
 
 

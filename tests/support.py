@@ -81,7 +81,12 @@ def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
 
 
 def rows_scanned(spark: SparkSession, action: Callable[[], object]) -> int:
-    """How many rows the tasks of `action` read from files, according to an event log that is kept meanwhile."""
+    """How many rows the tasks of `action` read from files."""
+    return sum(task["Input Metrics"]["Records Read"] for task in task_metrics(spark, action))
+
+
+def task_metrics(spark: SparkSession, action: Callable[[], object]) -> list[dict]:
+    """The metrics of each task of `action`, according to an event log that is kept meanwhile."""
     context, java = spark.sparkContext._jsc.sc(), spark._jvm
     plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
     with TemporaryDirectory() as folder:
@@ -98,7 +103,7 @@ def rows_scanned(spark: SparkSession, action: Callable[[], object]) -> int:
             logger.stop()
         with Path(folder, "events").open() as events:
             tasks = (json.loads(line) for line in events if line.startswith('{"Event":"SparkListenerTaskEnd"'))
-            return sum(task["Task Metrics"]["Input Metrics"]["Records Read"] for task in tasks)
+            return [task["Task Metrics"] for task in tasks]
 
 
 def exported_parts(export: Path) -> list[bytes]:

@@ -7,8 +7,19 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from roomreel.plans.table_exports import export_loan_durations
+from roomreel.plans.table_exports_sql import EXPORT_LOAN_DURATIONS
 from roomreel.sources.exports import export, read_export
-from tests.support import at, exported_json, exported_parts, frame, settings
+from tests.support import (
+    assert_matches_sql,
+    at,
+    exported_json,
+    exported_parts,
+    frame,
+    settings,
+    task_metrics,
+    write_tables,
+)
 
 SCHEMA = "id bigint, name string, seen timestamp_ntz, day date, amount decimal(18,2), open boolean"
 ROWS = [
@@ -129,3 +140,13 @@ def test_an_unknown_format_is_refused_before_anything_is_written(spark, tmp_path
     with pytest.raises(ValueError, match="csv"):
         export(spark.range(1), str(tmp_path / "out" / "ids.csv"), "csv")
     assert not list(tmp_path.iterdir())
+
+
+def test_loan_durations_are_read_back_in_one_pass_over_the_exports(spark, tmp_path):
+    start = at("2025-01-01")
+    loans = [(id, 1, 1, start, start + timedelta(hours=id - 30, microseconds=id % 3)) for id in range(2000)]
+    folder, output = write_tables(tmp_path / "tables", rental=loans), tmp_path / "exports"
+    durations = export_loan_durations(spark, folder, str(output))
+    tasks = task_metrics(spark, lambda: assert_matches_sql(durations, EXPORT_LOAN_DURATIONS, folder))
+    written = sum(part.stat().st_size for part in output.glob("*/part-*"))
+    assert sum(task["Input Metrics"]["Bytes Read"] for task in tasks) < 1.5 * written
