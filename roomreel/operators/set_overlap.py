@@ -9,19 +9,20 @@ are the items set aside looked up and counted. No pair is lost and every count i
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roomreel.operators.joins import join_skewed, never_broadcast
+from roomreel.operators.joins import join_skewed, never_broadcast, union_all
 from roomreel.operators.ordered import OrderedGroups
-from roomreel.session import shuffle_partitions
-from roomreel.sources.scratch import materialize
+from roomreel.session import tasks_for
+from roomreel.sources.scratch import Saved, materialize, save
 
-# Pairs of lanes reach their tasks by hash, which evens out only if each task gets several.
-_LANE_PAIRS_PER_TASK = 4
+# What a list says of each holder: the set, how many items it must share, and how many widespread ones it has.
+_HOLDER = ("set", "needed", "common")
+# A pair takes far less memory as an entry of a list than as a counted row, so a task sends this many times more.
+_SENT_PER_COUNTED = 8
 
 
 def sets_sharing_items(
@@ -43,20 +44,24 @@ def sets_sharing_items(
         members = members.withColumn("weight", F.lit(0))
     spreads = members.groupBy("item").agg(F.count("*").alias("spread")).where(F.col("spread") > 1)
     sizes = members.groupBy("set").agg(F.count("*").alias("size")).where(F.col("size") >= needed(F.col("size")))
-    shareable = materialize(join_skewed(join_skewed(members, spreads, "item"), sizes, "set"))
+    saved = save(join_skewed(join_skewed(members, spreads, "item"), sizes, "set"), count=F.count("*"))
+    spark, shareable = members.sparkSession, saved.rows
 
     is_widespread = F.col("spread") > widespread
     by_spread = OrderedGroups.of(shareable.where(is_widespread), ["set"], [F.desc("spread"), "item"])
     common = materialize(
         by_spread.with_row_number("place").rows.withColumn("aside", F.col("place") < needed(F.col("size")))
     )
-    set_aside = common.where("aside").groupBy("set").agg(F.count("*").alias("unseen"))
+    common_counts = common.groupBy("set").agg(F.count("*").alias("common"))
     kept = shareable.where(~is_widespread).unionByName(common.where(~F.col("aside")).drop("place", "aside"))
-    holders = join_skewed(kept, set_aside, "set", "left").fillna({"unseen": 0})
+    holders = join_skewed(kept, common_counts, "set", "left").fillna({"common": 0})
+    holders = holders.withColumn("needed", needed(F.col("size")))
+    lists = _holder_lists(holders, tile, tasks_for(spark, saved.measures["count"]))
 
-    candidates = materialize(_possible_pairs(holders.withColumn("needed", needed(F.col("size"))), tile))
+    candidates = save(_possible_pairs(lists, tile), count=F.count("*"))
     pairs = (
-        candidates.unionByName(_shared_items_set_aside(candidates, common))
+        candidates.rows.unionByName(_shared_items_set_aside(candidates.rows, common))
+        .repartition(tasks_for(spark, candidates.measures["count"]), "set_a", "set_b")
         .groupBy("set_a", "set_b", "needed")
         .agg(F.sum("shared").alias("shared"), F.sum("weight").alias("weight"))
         .where(F.col("shared") >= F.col("needed"))
@@ -66,47 +71,70 @@ def sets_sharing_items(
     return pairs.select("set_a", "set_b", "size_a", "size_b", "shared", "weight")
 
 
-def _possible_pairs(holders: DataFrame, tile: int) -> DataFrame:
+def _holder_lists(holders: DataFrame, tile: int, tasks: int) -> Saved:
+    """Each item's holders, smallest set first, in `part`s of `tile`, and how many `pairs` they make."""
+    is_long = F.col("spread") > tile
+    numbered = OrderedGroups.of(holders.where(is_long), ["item"], ["size", "set"]).with_sum_before("part", F.lit(1))
+    parts = numbered.rows.withColumn("part", F.floor(F.col("part") / tile))
+    lists = (
+        parts.unionByName(holders.where(~is_long).withColumn("part", F.lit(0)))
+        .withColumns({name: F.col(name).cast("int") for name in ("needed", "common")})
+        .repartition(tasks, "item", "part")
+        .groupBy("item", "weight", "part")
+        .agg(F.sort_array(F.collect_list(F.struct("size", *_HOLDER))).alias("all"))
+        .select("item", "weight", "part", *(f"all.{field}" for field in _HOLDER))
+    )
+    length = F.size("set")
+    return save(lists, pairs=F.sum(length * (F.col("part") * tile + (length - 1) / 2)).cast("bigint"))
+
+
+def _possible_pairs(lists: Saved, tile: int) -> DataFrame:
     """The pairs that can still reach what is `needed`, with the items that both have kept as `shared`.
 
-    Sets are dealt into lanes, and an item's holders into one list per lane, or several of about `tile`. All pairs
-    between two lanes are made and counted in one task. So lists are shuffled, but never the pairs in them.
+    Sets are dealt into lanes, one for each task, and there are more lanes the more pairs there are. A pair is made
+    and counted in the lane of its smaller set, so a set that meets nearly all others burdens no lane. A list is sent
+    once to each lane that has a set in it, from that set on.
     """
-    tasks = shuffle_partitions(holders.sparkSession)
-    lanes = math.isqrt(2 * _LANE_PAIRS_PER_TASK * tasks)
-    lane = F.pmod(F.xxhash64("set"), F.lit(lanes))
-    part = F.pmod(F.hash("set"), F.ceil(F.col("spread") / (lanes * tile)))
-    lists = materialize(
-        holders.withColumns({name: F.col(name).cast("int") for name in ("needed", "unseen")})
-        .groupBy("item", "weight", lane.alias("lane"), part.alias("part"))
-        .agg(F.collect_list(F.struct("set", "needed", "unseen")).alias("all"))
-        .select("item", "weight", "lane", "all.set", "all.needed", "all.unseen")
-    )
+    spark, pairs = lists.rows.sparkSession, lists.measures["pairs"] or 0
+    lanes = tasks_for(spark, pairs)
 
-    def side(name: str) -> DataFrame:
-        return lists.withColumnsRenamed({column: f"{column}_{name}" for column in ("lane", "set", "needed", "unseen")})
+    def lane_of(set_id: Column) -> Column:
+        return F.pmod(F.xxhash64(set_id), F.lit(lanes)).cast("int")
 
-    def each_holder(name: str) -> Column:
-        fields = (F.col(f"{field}_{name}").alias(field) for field in ("set", "needed", "unseen"))
-        return F.explode(F.arrays_zip(*fields))
+    def holders_from(place: Column) -> dict[str, Column]:
+        return {field: F.slice(field, place, tile) for field in _HOLDER}
 
-    across_lanes, in_one_lane = F.col("lane_a") < F.col("lane_b"), F.col("lane_a") == F.col("lane_b")
+    # A list is paired within itself, and with each later part of its item.
+    later = lists.rows.where(F.col("part") > 0).select(
+        "item", *(F.col(name).alias(f"later_{name}") for name in ("part", *_HOLDER))
+    )
+    across_parts = lists.rows.join(never_broadcast(later), "item").where(F.col("part") < F.col("later_part"))
+    sent = (
+        union_all([lists.rows, across_parts])
+        .repartition(tasks_for(spark, pairs // _SENT_PER_COUNTED), "item", "part", "later_part")
+        .withColumn("lanes", F.transform("set", lane_of))
+        .withColumn("lane", F.explode(F.array_distinct("lanes")))
+        .withColumns(holders_from(F.array_position("lanes", F.col("lane")).cast("int")))
+        .where((F.size("set") > 1) | F.col("later_set").isNotNull())
+        .drop("item", "part", "later_part", "lanes")
+        .repartitionById(lanes, "lane")
+    )
+    partners = (F.coalesce(f"later_{name}", rest).alias(name) for name, rest in holders_from(F.col("at") + 2).items())
     pair = F.least("x.set", "y.set").alias("set_a"), F.greatest("x.set", "y.set").alias("set_b")
+    # Both sets order items alike, so the shared items not seen here were all set aside by one of them.
+    # They are widespread too, so there are no more of them than either set has widespread items.
+    set_aside = (F.least(f"{side}.common", F.greatest(F.col(f"{side}.needed") - 1, F.lit(0))) for side in "xy")
+    unseen = F.least(F.greatest(*set_aside), "x.common", "y.common")
     return (
-        side("a")
-        .join(never_broadcast(side("b").drop("weight")), "item")
-        .where(across_lanes | (in_one_lane & (F.array_min("set_a") < F.array_max("set_b"))))
-        .repartition(tasks, "lane_a", "lane_b")
-        .withColumn("x", each_holder("a"))
-        .withColumn("y", each_holder("b"))
-        .where(across_lanes | (F.col("x.set") < F.col("y.set")))
-        .groupBy("lane_a", "lane_b", *pair)
+        sent.select("*", F.posexplode(F.arrays_zip(*_HOLDER)).alias("at", "x"))
+        .where(lane_of(F.col("x.set")) == F.col("lane"))
+        .select("lane", "weight", "x", F.explode(F.arrays_zip(*partners)).alias("y"))
+        .groupBy("lane", *pair)
         .agg(
             F.count("*").alias("shared"),
             F.sum("weight").alias("weight"),
             F.max(F.greatest("x.needed", "y.needed")).alias("needed"),
-            # Both sets order items alike, so the shared items not seen here were all set aside by one of them.
-            F.max(F.greatest("x.unseen", "y.unseen")).alias("unseen"),
+            F.max(unseen).alias("unseen"),
         )
         .where(F.col("shared") + F.col("unseen") >= F.col("needed"))
         .select("set_a", "set_b", "needed", "shared", "weight")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
@@ -12,6 +13,10 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+# The session setting for the number of rows that a task sorts or groups, in steps that know how many there are.
+TASK_ROWS_SETTING = "spark.roomreel.taskRows"
+_DEFAULT_TASK_ROWS = 1_000_000
+
 # None of these changes a result, and a value that the session already has is kept.
 _DEFAULTS = {
     # Split a join partition of twice the usual size, even where that costs the next step a shuffle of its own.
@@ -57,6 +62,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """The session's shuffle partitions, or as many more as it takes for a task's share of `rows` to stay bounded."""
+    task_rows = int(spark.conf.get(TASK_ROWS_SETTING, str(_DEFAULT_TASK_ROWS)))
+    return max(shuffle_partitions(spark), math.ceil(rows / task_rows))
+
+
 def side_by_side(spark: SparkSession, steps: Iterable[Callable[[], Result]], at_once: int = 4) -> list[Result]:
     """Start independent steps in order, `at_once` at a time, so that one's last tasks do not idle the cluster.
 
