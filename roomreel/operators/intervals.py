@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from roomreel.functions.temporal import day_of, microseconds_between, total_microseconds
 from roomreel.operators.joins import join_skewed, never_broadcast
-from roomreel.operators.ordered import OrderedGroups
+from roomreel.operators.ordered import OrderedGroups, spread_over
 from roomreel.operators.ranges import explode_range
 from roomreel.sources.scratch import materialize
 
@@ -41,7 +41,9 @@ def overlapping_pairs(intervals: DataFrame, key: str, unique_id: str) -> DataFra
         .with_sum_before("starts", F.col("opens"))
         .with_sum_before("running", F.col("opens") * 2 - 1)
     )
-    numbered = swept.rows.groupBy(key, unique_id).agg(
+    # Only slicing parts an interval's two events. Otherwise they are in the same task already.
+    together = spread_over(swept.rows, swept.tasks, key, unique_id) if swept.has_large_groups else swept.rows
+    numbered = together.groupBy(key, unique_id).agg(
         F.min("at").alias("start"),
         F.max("at").alias("end"),
         (F.min("starts") + 1).alias("number"),

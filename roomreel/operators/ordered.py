@@ -2,7 +2,7 @@
 
 A window puts each group into one task. Here a group that is too large for that is cut into slices, which
 are consecutive ranges of its order. Each slice is windowed by itself and then told the aggregate of the
-slices before it.
+slices before it. The number of tasks grows with the rows, so that a task's share of them does not.
 """
 
 from __future__ import annotations
@@ -10,11 +10,11 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from roomreel.operators.joins import join_skewed
-from roomreel.session import shuffle_partitions
+from roomreel.session import shuffle_partitions, tasks_for
 from roomreel.sources import scratch
 
 # The session setting for the number of rows above which a group is sliced.
@@ -34,26 +34,32 @@ class OrderedGroups:
     keys: Sequence[str]
     order: Sequence[Column | str]
     has_large_groups: bool
+    tasks: int
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> OrderedGroups:
         """Measure the groups of `rows` and slice the large ones. Null is a key like any other."""
-        slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(_DEFAULT_SLICE_ROWS)))
-        sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+        spark = rows.sparkSession
+        slice_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(_DEFAULT_SLICE_ROWS)))
+        all_groups = Observation()
+        sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).observe(all_groups, F.sum("_rows").alias("rows"))
         large = scratch.save(sizes.where(F.col("_rows") > slice_rows), rows_in_all=F.sum("_rows"))
         large_rows = large.measures["rows_in_all"]
+        tasks = tasks_for(spark, all_groups.get["rows"] or 0)
         if not large_rows:
-            return cls(rows.withColumn(_SLICE, F.lit(0)), keys, order, has_large_groups=False)
+            whole_groups = spread_over(rows, tasks, *keys).withColumn(_SLICE, F.lit(0))
+            return cls(whole_groups, keys, order, has_large_groups=False, tasks=tasks)
 
         def having_large_key(how: str) -> DataFrame:
             return join_skewed(rows, large.rows.select(*keys), keys, how, nulls_match=True)
 
         # Range bounds come from a sample. Writing the slices pins them for all who read them.
-        count = min(large_rows // slice_rows + 1, _SLICES_PER_TASK * shuffle_partitions(rows.sparkSession))
+        count = min(large_rows // slice_rows + 1, _SLICES_PER_TASK * tasks)
         ranges = having_large_key("left_semi").repartitionByRange(count, *keys, *order)
         slices = scratch.materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))
         whole_groups = having_large_key("left_anti").withColumn(_SLICE, F.lit(-1))
-        return cls(whole_groups.unionByName(slices), keys, order, has_large_groups=True)
+        sliced = spread_over(whole_groups.unionByName(slices), tasks, *keys, _SLICE)
+        return cls(sliced, keys, order, has_large_groups=True, tasks=tasks)
 
     @property
     def rows(self) -> DataFrame:
@@ -94,9 +100,15 @@ class OrderedGroups:
             .agg(aggregate(value).alias("_carried"))
             .withColumn("_carried", aggregate(F.col("_carried")).over(earlier_slices))
         )
-        rows = join_skewed(rows, carried, [*self.keys, _SLICE], "left", nulls_match=True)
+        # There is one such row per slice of a large group. Broadcasting them leaves all other rows in their tasks.
+        rows = join_skewed(rows, F.broadcast(carried), [*self.keys, _SLICE], "left", nulls_match=True)
         return replace(self, sliced=rows.withColumn(name, combine(F.col(name), F.col("_carried"))).drop("_carried"))
 
 
+def spread_over(rows: DataFrame, tasks: int, *keys: str) -> DataFrame:
+    """Have the next step on `keys` run in `tasks` tasks, if that is more than the session would give it."""
+    return rows.repartition(tasks, *keys) if tasks > shuffle_partitions(rows.sparkSession) else rows
+
+
 def _before_current(window):
     return window.rowsBetween(Window.unboundedPreceding, -1)

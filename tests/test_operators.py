@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from roomreel.operators import intervals, ranking
 from roomreel.operators.joins import join_salted
-from roomreel.operators.ordered import OrderedGroups
+from roomreel.operators.ordered import SLICE_ROWS_SETTING, OrderedGroups
 from roomreel.operators.ranges import explode_range
 from roomreel.operators.set_overlap import sets_sharing_items
-from tests.support import frame, ordered
+from tests.support import frame, ordered, settings, task_metrics
 
 MINUTE = 60_000_000
 
@@ -91,6 +91,24 @@ def test_overlaps_and_covered_time(spark, any_group_size):
     }
 
 
+@pytest.mark.parametrize("keys", [2000, 1], ids=["many keys", "one key"])
+def test_more_intervals_are_swept_by_more_tasks(spark, keys):
+    """Each interval lasts 90 seconds and the key's next one starts after 60."""
+    start = F.floor(F.col("id") / keys) * 60
+    times = {"start": F.timestamp_seconds(start), "end": F.timestamp_seconds(start + 90)}
+    rows = spark.range(8000).withColumn("key", F.col("id") % keys)
+    rows = rows.withColumns({name: time.cast("timestamp_ntz") for name, time in times.items()})
+
+    def find_overlaps():
+        pairs = intervals.overlapping_pairs(rows, "key", "id").drop("key")
+        assert ordered(pairs) == [(id, id + keys, MINUTE // 2) for id in range(8000 - keys)]
+
+    small_tasks = {"spark.roomreel.taskRows": 500, SLICE_ROWS_SETTING: 100}
+    with settings(spark, small_tasks):
+        tasks = task_metrics(spark, find_overlaps)
+    assert max(task["Output Metrics"]["Records Written"] for task in tasks) < 600
+
+
 def test_sessions(spark):
     generator = random.Random(3)
     starts = [(skewed_key(generator, 4), generator.randrange(0, 9000, 5)) for _ in range(400)]
