@@ -7,7 +7,6 @@ ever scored against the whole catalogue: training and recommending both take tim
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,10 +14,11 @@ from pyspark.sql import functions as F
 
 from roomreel.functions.temporal import moment
 from roomreel.models.quality import report_quality
-from roomreel.operators.joins import join_skewed, never_broadcast
+from roomreel.operators.joins import join_skewed, never_broadcast, union_all
 from roomreel.operators.ordered import OrderedGroups
 from roomreel.operators.ranges import explode_range
 from roomreel.operators.ranking import first_rows
+from roomreel.session import tasks_for
 from roomreel.sources import files, scratch
 from roomreel.sources.dataset import Source, read_tables
 from roomreel.sources.tables import Table
@@ -31,6 +31,10 @@ _PRIOR_PER_FILM = 0.5
 _POPULARITY = _TASTES
 # The number of places at the top of each chart that are broadcast.
 _TOP_PLACES = 1000
+# An account with more rentals than this has its history dealt over several blocks for training.
+_PART_RENTALS = 10_000
+# A block holds several times a task's usual rows, since a film's counts are sent to every block that has the film.
+_TASK_SHARES_PER_BLOCK = 4
 
 
 class TasteModel:
@@ -51,33 +55,73 @@ class TasteModel:
         """
         totals = history.groupBy("customer_id").agg(F.sum("rentals").alias("total"))
         weight = F.col("rentals") / (1 + F.col("total") / saturation)
-        weighted = scratch.materialize(
-            join_skewed(history, totals, "customer_id").select("customer_id", "film_id", weight.alias("weight"))
-        )
-        assigned = weighted.withColumn("taste", F.pmod(F.xxhash64("customer_id"), F.lit(_TASTES)).cast("int"))
-        for _ in range(_PASSES):
-            customers = scratch.materialize(_TasteCounts(assigned).reassign(assigned))
-            assigned = weighted.join(customers, "customer_id")
+        blocks = tasks_for(history.sparkSession, history.count() // _TASK_SHARES_PER_BLOCK)
+        parts = F.least(F.ceil(F.col("total") / _PART_RENTALS), F.lit(blocks)).alias("parts")
+
+        def block_of(part: Column) -> Column:
+            return F.pmod(F.hash("customer_id") + part.cast("bigint"), F.lit(blocks)).cast("int").alias("block")
 
-        charts = OrderedGroups.of(_TasteCounts(assigned).film_scores(), ["taste"], [F.desc("score"), "film_id"])
-        self.customers.replace(customers)
+        weighted = join_skewed(history, totals, "customer_id").select(
+            block_of(F.pmod(F.xxhash64("film_id"), parts)), "customer_id", parts, "film_id", weight.alias("weight")
+        )
+        # The history stays in its blocks. Each pass sends a block the tastes and the film counts that it needs.
+        with scratch.in_blocks(scratch.materialize(weighted), blocks, "block", "customer_id") as kept:
+            routes = scratch.materialize(kept.groupBy("film_id").agg(F.collect_set("block").alias("block")))
+
+            def join_in_blocks(rows: DataFrame, sent: DataFrame, key: str) -> DataFrame:
+                return rows.join(never_broadcast(sent.repartitionById(blocks, "block")), ["block", key])
+
+            assigned = kept.withColumn("taste", F.pmod(F.xxhash64("customer_id"), F.lit(_TASTES)).cast("int"))
+            for _ in range(_PASSES):
+                counts = _TasteCounts(assigned)
+                films = counts.films.join(routes, "film_id").withColumn("block", F.explode("block"))
+                customers = scratch.materialize(counts.reassign(join_in_blocks(assigned, films, "film_id")))
+                in_parts = customers.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+                tastes = in_parts.select(block_of(F.col("part")), "customer_id", "taste")
+                assigned = join_in_blocks(kept, tastes, "customer_id")
+            scores = _TasteCounts(assigned).film_scores()
+
+        charts = OrderedGroups.of(scores, ["taste"], [F.desc("score"), "film_id"])
+        self.customers.replace(customers.drop("parts"))
         self.charts.replace(charts.with_row_number("place").rows)
 
     def recommend(self, history: DataFrame, count: int, customers: DataFrame | None = None) -> DataFrame:
         """Each customer's `count` best films outside `history`, with their `position` and `score`."""
         customers = self.customers.read() if customers is None else customers
-        charts, place = self.charts.read(), ["taste", "place"]
-        # Whoever has rented n films is sure to find `count` new ones in the first n + `count` places. Everyone
-        # needs the top of their chart, which has a fixed size and is broadcast. Only heavy renters need more.
-        depth = F.col("films") + count
-        top = customers.withColumn("place", F.explode(F.sequence(F.lit(1), F.least(depth, F.lit(_TOP_PLACES)))))
-        below = explode_range(customers, "place", F.lit(_TOP_PLACES + 1).cast("bigint"), depth)
-        candidates = top.join(F.broadcast(charts.where(F.col("place") <= _TOP_PLACES)), place).unionByName(
-            never_broadcast(below).join(charts.where(F.col("place") > _TOP_PLACES), place)
+        # Whoever has rented n films is sure to find `count` new ones in the first n + `count` places. Nearly everyone
+        # needs only the top of their chart, which has a fixed size and is broadcast. Heavy renters need more.
+        customers = customers.withColumn("depth", F.col("films") + count)
+        is_heavy = F.col("depth") > _TOP_PLACES
+        return union_all(
+            first_rows(unseen, count, ["customer_id"], ["place"]).select("customer_id", "position", "film_id", "score")
+            for unseen in (
+                self._unseen_at_the_top(history, customers.where(~is_heavy)),
+                self._unseen_at_any_depth(history, customers.where(is_heavy)),
+            )
+        )
+
+    def _unseen_at_the_top(self, history: DataFrame, customers: DataFrame) -> DataFrame:
+        """The new films down to each customer's `depth`, found in the customer's own task and never shuffled."""
+        top = self.charts.read().where(F.col("place") <= _TOP_PLACES)
+        seen = (
+            history.join(F.broadcast(top.select("film_id")), "film_id", "left_semi")
+            .groupBy("customer_id")
+            .agg(F.collect_set("film_id").alias("seen"))
         )
-        unseen = candidates.join(history, ["customer_id", "film_id"], "left_anti")
-        offers = first_rows(unseen, count, by=["customer_id"], order=["place"])
-        return offers.select("customer_id", "position", "film_id", "score")
+        return (
+            customers.join(never_broadcast(seen), "customer_id", "left")
+            .withColumn("place", F.explode(F.sequence(F.lit(1), "depth")))
+            .join(F.broadcast(top), ["taste", "place"])
+            .where(F.col("seen").isNull() | ~F.array_contains("seen", F.col("film_id")))
+        )
+
+    def _unseen_at_any_depth(self, history: DataFrame, customers: DataFrame) -> DataFrame:
+        """The new films down to each customer's `depth`, with one customer's places spread over many tasks."""
+        deepest = customers.groupBy("taste").agg(F.max("depth").alias("deepest"))
+        charts = self.charts.read().join(F.broadcast(deepest), "taste").where(F.col("place") <= F.col("deepest"))
+        places = explode_range(customers, "place", F.lit(1).cast("bigint"), F.col("depth"))
+        candidates = never_broadcast(places).join(charts, ["taste", "place"])
+        return candidates.join(history, ["customer_id", "film_id"], "left_anti")
 
 
 class _TasteCounts:
@@ -95,32 +139,39 @@ class _TasteCounts:
         rented = [total or 0.0 for total in films.measures["by_taste"]]
         imagined = films.measures["count"] * _PRIOR_PER_FILM
         self.films = films.rows.withColumn("prior", F.col("overall") * (imagined / (sum(rented) or 1)))
-        self.totals = F.lit([total + imagined for total in rented])
+        self.totals = [total + imagined for total in rented]
 
-    def _probabilities(self, less: Callable[[Column], Column]) -> Column:
-        """A film's probability in each taste, after taking `less(taste)` off the taste's rentals of it."""
+    def reassign(self, counted: DataFrame) -> DataFrame:
+        """Each customer's likeliest taste. Their own rentals are left out of the counts, or nobody would move.
 
-        def probability(rented: Column, taste: Column) -> Column:
-            return (F.greatest(rented - less(taste), F.lit(0.0)) + F.col("prior")) / self.totals[taste]
+        `counted` is the assigned history joined with `films`.
+        """
+
+        def log_likelihood(taste: int) -> Column:
+            """Without the term of the priors, which is equal for all tastes."""
+            own = F.when(F.col("taste") == taste, F.col("weight")).otherwise(0)
+            others = F.greatest(F.col("by_taste")[taste] - own, F.lit(0.0))
+            gain = F.sum(F.col("weight") * F.log1p(others / F.col("prior")))
+            return gain - F.sum("weight") * F.log(F.lit(self.totals[taste]))
 
-        return F.transform("by_taste", probability)
+        def best(fits: Column) -> Column:
+            return (F.array_position(fits, F.array_max(fits)) - 1).cast("int")
 
-    def reassign(self, assigned: DataFrame) -> DataFrame:
-        """Each customer's likeliest taste. Their own rentals are left out of the counts, or nobody would move."""
-        others = self._probabilities(less=lambda taste: F.when(F.col("taste") == taste, F.col("weight")).otherwise(0))
-        log_likelihoods = (F.sum(F.col("weight") * F.log(F.col("others")[taste])) for taste in range(_TASTES))
-        best = F.array_position("fits", F.array_max("fits")) - 1
+        # Only an account that lies in several blocks has its fits added up across them.
+        is_whole, fits = F.col("parts") == 1, F.col("fits")
+        added_up = F.array(*(F.sum(fits[taste]) for taste in range(_TASTES)))
         return (
-            assigned.join(self.films, "film_id")
-            .withColumn("others", others)
-            .groupBy("customer_id")
-            .agg(F.array(*log_likelihoods).alias("fits"), F.count("*").alias("films"))
-            .select("customer_id", best.cast("int").alias("taste"), "films")
+            counted.groupBy("block", "customer_id", "parts")
+            .agg(F.array(*map(log_likelihood, range(_TASTES))).alias("fits"), F.count("*").alias("films"))
+            .withColumns({"taste": F.when(is_whole, best(fits)), "fits": F.when(~is_whole, fits)})
+            .groupBy("customer_id", "parts")
+            .agg(F.coalesce(F.max("taste"), best(added_up)).alias("taste"), F.sum("films").alias("films"))
         )
 
     def film_scores(self) -> DataFrame:
         """The `score` of every film in every `taste`, and in the popularity chart."""
-        scores = F.array_append(self._probabilities(less=lambda _taste: F.lit(0)), F.col("audience").cast("double"))
+        probabilities = ((F.col("by_taste")[taste] + F.col("prior")) / total for taste, total in enumerate(self.totals))
+        scores = F.array(*probabilities, F.col("audience").cast("double"))
         return self.films.select("film_id", F.posexplode(scores).alias("taste", "score"))
 
 

@@ -10,7 +10,7 @@ import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
 
@@ -109,13 +109,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     return save(rows).rows
 
 
-@contextmanager
-def partitioned(rows: DataFrame, *keys: str) -> Iterator[DataFrame]:
+def partitioned(rows: DataFrame, *keys: str) -> AbstractContextManager[DataFrame]:
     """`rows` kept on the executors, sorted by `keys`, so that the joins on those keys in the block never move them.
 
     Pass rows that have been written: a lost executor's share is then just read again.
     """
-    ordered = rows.repartition(shuffle_partitions(rows.sparkSession), *keys).sortWithinPartitions(*keys)
+    return _kept(rows.repartition(shuffle_partitions(rows.sparkSession), *keys).sortWithinPartitions(*keys))
+
+
+def in_blocks(rows: DataFrame, blocks: int, block: str, *order: str) -> AbstractContextManager[DataFrame]:
+    """Like `partitioned`, where the column `block` numbers each row's partition from 0.
+
+    A join on `block` and any further keys never moves them if its other side went through `repartitionById` too.
+    """
+    return _kept(rows.repartitionById(blocks, block).sortWithinPartitions(block, *order))
+
+
+@contextmanager
+def _kept(ordered: DataFrame) -> Iterator[DataFrame]:
     try:
         # The planner relies on a cached partitioning only once it has been computed.
         ordered.persist().count()

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from roomreel.models.demand import forecast_category_demand
 from roomreel.models.inactivity import predict_inactive_customers
 from roomreel.models.loan_length import predict_rental_hours
-from roomreel.models.recommendations import recommend_films
+from roomreel.models.recommendations import TasteModel, recommend_films
 from roomreel.models.segments import segment_customers_by_taste
 from roomreel.plans.rentals.building_blocks_sql import FILM_CATEGORIES, FILM_RENTALS, LOAN_MICROSECONDS
 from roomreel.sources.dataset import RENTAL_SCHEMAS, read_table
-from tests.support import at, ordered, run_sql, stored_rows, tables, tuples
+from tests.support import at, ordered, run_sql, settings, stored_rows, tables, task_metrics, tuples
 
 
 @pytest.fixture(params=["supplied", "awkward", "no_rows"])
@@ -181,3 +181,24 @@ def test_offers_from_below_the_top_of_a_chart_are_the_same(spark, awkward, monke
     expected = ordered(recommend_films(spark, awkward).drop("score"))
     monkeypatch.setattr("roomreel.models.recommendations._TOP_PLACES", 2)
     assert ordered(recommend_films(spark, awkward).drop("score")) == expected
+
+
+def test_offers_are_the_same_when_accounts_are_dealt_over_several_blocks(spark, awkward, monkeypatch):
+    expected = ordered(recommend_films(spark, awkward).drop("score"))
+    monkeypatch.setattr("roomreel.models.recommendations._PART_RENTALS", 2)
+    assert ordered(recommend_films(spark, awkward).drop("score")) == expected
+
+
+def test_the_history_is_not_shuffled_in_every_pass_nor_are_everyones_candidates(spark, tmp_path):
+    history = spark.range(0, 40_000, 1, 4).selectExpr(
+        "id div 40 AS customer_id", "(id % 40 + id div 40) % 100 AS film_id", "1 AS rentals"
+    )
+    model = TasteModel(spark, str(tmp_path))
+
+    def rows_shuffled(action):
+        return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in task_metrics(spark, action))
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        # It moves once to be weighed, once into its blocks, and once to meet the heavy renters' candidates.
+        assert rows_shuffled(lambda: model.train(history, 100.0)) < 3 * 40_000
+        assert rows_shuffled(lambda: model.recommend(history, 10).toArrow()) < 1.5 * 40_000
