@@ -137,11 +137,6 @@ class HousingStore:
             classified = scratch.materialize(classified)
             self._hold_orphans(classified, delivery)
 
-        def set_faulty_aside() -> None:
-            has_orphans = saved.measures["homeless"] and not holding
-            orphans = [_orphans(checked, stored)] if has_orphans else []
-            self._set_aside(union_all([checked.where(~is_valid()), *orphans]), entity, delivery)
-
         counts = Observation()
         counted = classified.observe(
             counts,
@@ -149,8 +144,15 @@ class HousingStore:
             F.count_if(is_valid()).alias("valid"),
             *(F.count_if(_outcome_is(name)).alias(name) for name in (REJECTED, REFUSED, DUPLICATE, ORPHAN, INSERTED)),
         )
-        inserted = counted.where(_outcome_is(INSERTED)).withColumn("change", F.col("outcome"))
-        table.append_with(inserted, delivery, set_faulty_aside)
+        decided, faulty = counted, checked.where(~is_valid())
+        if saved.measures["homeless"] and not holding:
+            # Only its outcome tells an orphan from a duplicate, so the table and the quarantine share one result.
+            is_faulty = _outcome_is(REJECTED) | _orphans()
+            unused = set(counted.columns) - {*table.columns, *self.quarantine.columns, "outcome", "room_known"}
+            decided = scratch.materialize(counted.where(_outcome_is(INSERTED) | is_faulty).drop(*unused))
+            faulty = decided.where(is_faulty)
+        inserted = decided.where(_outcome_is(INSERTED)).withColumn("change", F.col("outcome"))
+        table.append_with(inserted, delivery, partial(self._set_aside, faulty, entity, delivery))
         log.info("Loaded the %s of delivery %s: %s.", entity, delivery, counts.get)
         return Load(classified, counts.get)
 
@@ -240,11 +242,9 @@ def _classify(checked: DataFrame, stored: DataFrame) -> DataFrame:
     return union_all([classified, left_out])
 
 
-def _orphans(checked: DataFrame, stored: DataFrame) -> DataFrame:
-    """The records that an unknown room keeps out. Only the few ids that have such a record are classified."""
-    ids = checked.where(is_valid() & ~F.col("room_known")).select("id").distinct()
-    classified = _classify(join_skewed(checked, ids, "id", "left_semi"), stored)
-    return classified.where(_outcome_is(ORPHAN, REFUSED) & ~F.col("room_known"))
+def _orphans() -> Column:
+    """Selects the classified records that an unknown room keeps out."""
+    return _outcome_is(ORPHAN, REFUSED) & ~F.col("room_known")
 
 
 def _outcome_is(*outcomes: str) -> Column:

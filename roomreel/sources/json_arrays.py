@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from roomreel.operators.joins import union_all
 from roomreel.operators.validation import mark_objects
 from roomreel.session import configure
 from roomreel.sources import files
@@ -63,13 +64,11 @@ def read_json_arrays(
     text = reader.schema("value string").text(path, lineSep="}", recursiveFileLookup=True)
     listing, fragments = _list_files(text, path), _fragments(text)
     splits = materialize(_split_starts(fragments, listing))
-    elements, oversized = _elements(_pieces(fragments, splits.where(F.col("cause").isNull())), parse)
+    elements, causes = _elements(_pieces(fragments, splits.where(F.col("cause").isNull())), parse)
 
-    is_sound = F.bool_and("is_sound") & (F.count_if(~F.col("closed")) == 1)
     findings = (
         splits.select("file_id", "cause")
-        .union(oversized.select("file_id", F.lit(OVERSIZED)))
-        .union(elements.groupBy("file_id").agg(F.when(~is_sound, UNREADABLE)))
+        .union(causes)
         .groupBy("file_id")
         .agg(F.min("cause").alias("found"), (F.count("cause") == 0).alias("readable"))
     )
@@ -199,14 +198,18 @@ def _pieces(fragments: DataFrame, splits: DataFrame) -> DataFrame:
 
 
 def _elements(pieces: DataFrame, parse: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
-    """The parsed and numbered elements, and those too long to be put together. A file's end is one more row."""
+    """The parsed and numbered elements, and per file a `cause` if they rule it out. A file's end is one more row."""
     is_whole = F.col("opened") & F.col("closed")
     pieces = pieces.withColumns({"part": F.when(~is_whole, F.col("text")), "text": F.when(is_whole, F.col("text"))})
     parsed = materialize(_parsed(pieces, parse, is_first=F.lit(False)))
 
     ended_earlier = _sum_before("ended", Window.partitionBy("file_id").orderBy("split")).alias("ended_earlier")
-    totals = parsed.groupBy(*_SPLIT).agg(F.count_if("closed").alias("ended")).select(*_SPLIT, ended_earlier)
-    numbered = parsed.join(F.broadcast(materialize(totals)), _SPLIT)
+    totals = materialize(
+        parsed.groupBy(*_SPLIT)
+        .agg(F.count_if("closed").alias("ended"), F.bool_and(F.when(is_whole, F.col("is_sound"))).alias("is_sound"))
+        .select(*_SPLIT, ended_earlier, "is_sound")
+    )
+    numbered = parsed.join(F.broadcast(totals.drop("is_sound")), _SPLIT)
     numbered = numbered.withColumn("position", F.col("ended_earlier") + F.col("ended") + 1)
 
     fits = F.sum(F.octet_length("part")).over(Window.partitionBy("file_id", "position")) <= MAX_ELEMENT_BYTES
@@ -219,7 +222,14 @@ def _elements(pieces: DataFrame, parse: Callable[[DataFrame], DataFrame]) -> tup
     )
     mended = materialize(_parsed(gathered, parse, is_first=F.col("position") == 1))
     elements = mended.drop("fits")
-    return numbered.where(is_whole).select(*elements.columns).union(elements), mended.where(~F.col("fits"))
+    return numbered.where(is_whole).select(*elements.columns).union(elements), _causes(totals, mended)
+
+
+def _causes(totals: DataFrame, mended: DataFrame) -> DataFrame:
+    """Each file's `cause`, null if it has none. A split's total speaks for all elements that lie wholly in it."""
+    is_sound = F.bool_and("is_sound") & (F.count_if(~F.col("closed")) == 1)
+    cause = F.when(~F.bool_and("fits"), OVERSIZED).when(~is_sound, UNREADABLE)
+    return union_all([totals, mended]).groupBy("file_id").agg(cause.alias("cause"))
 
 
 def _parsed(pieces: DataFrame, parse: Callable[[DataFrame], DataFrame], is_first: Column) -> DataFrame:

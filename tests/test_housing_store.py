@@ -12,7 +12,7 @@ from roomreel.plans.housing.store import HousingStore, Policy
 from roomreel.sources import files
 from roomreel.sources.tables import Table
 from tests.awkward_rows import intake, room, student
-from tests.support import ordered, settings, tables, tuples
+from tests.support import ordered, rows_scanned, settings, tables, tuples
 
 
 def records(spark, *files):
@@ -73,6 +73,30 @@ def test_invalid_records_and_orphans_are_quarantined_with_their_text(spark, tmp_
     ]
 
 
+def test_a_delivery_with_orphans_reads_the_stored_students_once(spark, tmp_path):
+    stored = tables(spark, rooms=[(1, "")], students=[(id, "", None, None, 1) for id in range(1, 5000)])
+    store = HousingStore(spark, str(tmp_path)).adopt(stored, "rooms", "students")
+    delivered = records(spark, ("students", [student(0, 9), student(7, 9), student(5000, 1)]))
+    assert rows_scanned(spark, lambda: store.load_entity(delivered, "students", "one")) < 6000
+    assert tuples(store.quarantine.read().select("record_id", "faults")) == [(1, ["room:unknown"])]
+    assert tuples(store.students.written_as("one").select("id", "change")) == [(5000, "inserted")]
+
+
+@pytest.mark.parametrize(
+    "policy, quarantined, inserted", [(Policy.QUARANTINE, [1, 4, 5, 6], [2]), (Policy.FAIL, [1, 3, 4, 5, 6], [])]
+)
+def test_null_and_repeated_records_beside_orphans_are_all_accounted_for(spark, tmp_path, policy, quarantined, inserted):
+    store = HousingStore(spark, str(tmp_path)).adopt(tables(spark, rooms=[(1, "")]), "rooms")
+    students = [student(1, 9), student(1, 1), student(1, 9), student(None, 1), student(2, None), None]
+    once = records(spark, ("students", students))
+    load = store.load_entity(once.union(once), "students", "one", policy)
+    assert ordered(store.quarantine.read().select("record_id", "payload")) == [
+        (record_id, students[record_id - 1]) for record_id in sorted(quarantined * 2)
+    ]
+    assert tuples(store.students.read().select("record_id")) == [(record_id,) for record_id in inserted * 2]
+    assert [load.measures[name] for name in ("read", "valid", "rejected")] == [12, 6, 6]
+
+
 def test_the_strict_policy_refuses_whole_files_and_says_why(spark, tmp_path):
     store = HousingStore(spark, str(tmp_path))
     fatal = ["7", student(2**40, 1), student(1, 9)]

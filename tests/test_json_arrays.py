@@ -9,7 +9,7 @@ from roomreel.plans.housing.intake import list_delivered_names
 from roomreel.sources import json_arrays
 from roomreel.sources.json_arrays import HIDDEN, OVERSIZED, read_json_arrays
 from tests.awkward_rows import BEYOND_PARSER_LIMITS
-from tests.support import ordered, settings
+from tests.support import ordered, rows_scanned, settings
 
 HANDMADE = [
     *[b"[]", b" [ \n ] \n", b"[{}]", b'[{"a":"}"},{"a":"\\"}{"} , {"a":"\\\\"}]\r\n', b'[{"a":[{"b":{}},[]]}]'],
@@ -87,6 +87,12 @@ def test_an_element_beyond_the_limit_makes_only_its_file_unreadable(spark, tmp_p
     assert arrays.elements.count() == 100
 
 
+def test_judging_a_file_takes_no_pass_of_its_own_over_the_elements(spark, tmp_path):
+    """The text is read twice, and the parsed elements for their totals and for those that cross a split."""
+    (tmp_path / "a.json").write_text(json.dumps([{"id": id} for id in range(5000)]))
+    assert rows_scanned(spark, lambda: read_json_arrays(spark, str(tmp_path))) < 4.5 * 5000
+
+
 def test_a_record_beyond_the_limits_of_sparks_parser_leaves_its_file_readable(spark, tmp_path):
     (tmp_path / "a.json").write_text(f"[{','.join(f'{{{member}}}' for member in BEYOND_PARSER_LIMITS)}]")
     assert read_json_arrays(spark, str(tmp_path)).elements.count() == 4
