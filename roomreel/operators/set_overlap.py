co_rented_films: shuffle a film as one small number

Symptom: Counting film pairs shuffled 465 MB for 0.06 GB of input.
Evidence: On 2.5 million rentals, 239 MB were customers' film lists on their way to the counting tasks, each entry with a 64-bit id and two facts about its film; 93 MB more went into joining such facts to every membership and gathering the lists.
Fix: Sets are numbered by size and travel as that number alone; their other facts are looked up after counting, and spreads only for frequent items. Nothing is marked for broadcast. frequent_costars and similar_films_by_cast share the operator.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1274 -> 1108 s, shuffle 5.78 -> 3.11 GB, spill 0.00 -> 0.00 GB, read 1.73 -> 1.18 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 268 -> 275 MB; at 6 GB of input CPU 7176 -> 5102 s, shuffle 41.84 -> 24.39 GB, spill 0.00 -> 0.00 GB, read 11.88 -> 7.13 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1166 -> 723 s, shuffle 2.87 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 1.18 -> 0.82 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 241 -> 239 MB.

@@ -5,11 +5,15 @@ would pair every film with every other. But two sets that share n items still sh
 aside its n - 1 most widespread (prefix filtering; Chaudhuri, Ganti and Kaushik, ICDE 2006). So widespread
 items are set aside, pairs are found through the remaining ones, and only for a pair that can still reach n
 are the items set aside looked up and counted. No pair is lost and every count is exact.
+
+Most of what is shuffled are the items' lists of holders, up to one entry per pair. So an entry is just the set's
+number in the order of size. All else about a set is looked up once its pairs are counted.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,8 +23,8 @@ from roomreel.operators.ordered import OrderedGroups
 from roomreel.session import tasks_for
 from roomreel.sources.scratch import Saved, materialize, save
 
-# What a list says of each holder: the set, how many items it must share, and how many widespread ones it has.
-_HOLDER = ("set", "needed", "common")
+# `monotonically_increasing_id` counts a partition's rows from a multiple of this.
+_IDS_PER_PARTITION = 2**33
 # A pair takes far less memory as an entry of a list than as a counted row, so a task sends this many times more.
 _SENT_PER_COUNTED = 8
 
@@ -42,23 +46,33 @@ def sets_sharing_items(
     """
     if "weight" not in members.columns:
         members = members.withColumn("weight", F.lit(0))
-    spreads = members.groupBy("item").agg(F.count("*").alias("spread")).where(F.col("spread") > 1)
-    sizes = members.groupBy("set").agg(F.count("*").alias("size")).where(F.col("size") >= needed(F.col("size")))
-    saved = save(join_skewed(join_skewed(members, spreads, "item"), sizes, "set"), count=F.count("*"))
-    spark, shareable = members.sparkSession, saved.rows
+    spark = members.sparkSession
+    sets = _numbered_sets(members, needed)
+    spreads = members.groupBy("item").agg(F.count("*").alias("spread"))
+    frequent = materialize(spreads.where(F.col("spread") > min(widespread, tile)))
+
+    def by_number(rows: DataFrame) -> DataFrame:
+        return join_skewed(rows, sets.rows, "set").drop("set", "size").withColumnRenamed("number", "set")
+
+    # The spread of a rare item decides nothing, so it is not looked up.
+    of_rare = by_number(join_skewed(members.where(F.col("item").isNotNull()), frequent, "item", "left_anti"))
+    of_frequent = materialize(by_number(join_skewed(members, frequent, "item")))
 
     is_widespread = F.col("spread") > widespread
-    by_spread = OrderedGroups.of(shareable.where(is_widespread), ["set"], [F.desc("spread"), "item"])
-    common = materialize(
-        by_spread.with_row_number("place").rows.withColumn("aside", F.col("place") < needed(F.col("size")))
+    by_spread = OrderedGroups.of(of_frequent.where(is_widespread), ["set"], [F.desc("spread"), "item"])
+    common = materialize(by_spread.with_row_number("place").rows.withColumn("aside", F.col("place") < F.col("needed")))
+    holders = union_all(
+        [of_rare.withColumn("spread", F.lit(0)), of_frequent.where(~is_widespread), common.where(~F.col("aside"))]
+    ).select("set", "item", "weight", "spread")
+    lists = _holder_lists(holders, tile, tasks_for(spark, sets.measures["members"] or 0))
+
+    demands = (
+        union_all([sets.rows.select(F.col("number").alias("set"), "needed"), common])
+        .groupBy("set", "needed")
+        .agg(F.count("item").alias("common"))
     )
-    common_counts = common.groupBy("set").agg(F.count("*").alias("common"))
-    kept = shareable.where(~is_widespread).unionByName(common.where(~F.col("aside")).drop("place", "aside"))
-    holders = join_skewed(kept, common_counts, "set", "left").fillna({"common": 0})
-    holders = holders.withColumn("needed", needed(F.col("size")))
-    lists = _holder_lists(holders, tile, tasks_for(spark, saved.measures["count"]))
-
-    candidates = save(_possible_pairs(lists, tile), count=F.count("*"))
+    lanes = tasks_for(spark, max(lists.measures["pairs"] or 0, sets.measures["count"]))
+    candidates = save(_possible_pairs(lists, demands, lanes, tile), count=F.count("*"))
     pairs = (
         candidates.rows.unionByName(_shared_items_set_aside(candidates.rows, common))
         .repartition(tasks_for(spark, candidates.measures["count"]), "set_a", "set_b")
@@ -66,77 +80,105 @@ def sets_sharing_items(
         .agg(F.sum("shared").alias("shared"), F.sum("weight").alias("weight"))
         .where(F.col("shared") >= F.col("needed"))
     )
+    return _with_ids_and_sizes(pairs, sets.rows)
+
+
+def _numbered_sets(members: DataFrame, needed: Callable[[Column], Column]) -> Saved:
+    """The sets whose `size` reaches what is `needed`, each with a `number` of its own that rises with the size."""
+    sizes = members.where(F.col("set").isNotNull()).groupBy("set").agg(F.count("*").alias("size"))
+    large_enough = sizes.withColumn("needed", needed(F.col("size"))).where(F.col("size") >= F.col("needed"))
+    placed = large_enough.orderBy("size", "set").withColumns(
+        {"range": F.spark_partition_id(), "place": F.monotonically_increasing_id() % _IDS_PER_PARTITION}
+    )
+    saved = save(placed, count=F.count("*"), members=F.sum("size"), range=F.max("range"), place=F.max("place"))
+    ranges, places = ((saved.measures[name] or 0) + 1 for name in ("range", "place"))
+    number = F.col("range").cast("bigint") * places + F.col("place")
+    number = number.cast("int" if ranges * places <= 2**31 else "bigint")
+    return replace(saved, rows=saved.rows.select("set", "size", "needed", number.alias("number")))
+
+
+def _with_ids_and_sizes(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Turn pairs of numbers back into pairs of sets, the lower one first."""
     for side in "ab":
-        pairs = join_skewed(pairs, sizes.toDF(f"set_{side}", f"size_{side}"), f"set_{side}")
-    return pairs.select("set_a", "set_b", "size_a", "size_b", "shared", "weight")
+        named = sets.select("number", "set", "size").toDF(f"number_{side}", f"set_{side}", f"size_{side}")
+        pairs = join_skewed(pairs.withColumnRenamed(f"set_{side}", f"number_{side}"), named, f"number_{side}")
+    is_in_order = F.col("set_a") < F.col("set_b")
+    swaps = {"set_a": "set_b", "set_b": "set_a", "size_a": "size_b", "size_b": "size_a"}
+    sides = (F.when(is_in_order, F.col(name)).otherwise(F.col(other)).alias(name) for name, other in swaps.items())
+    return pairs.select(*sides, "shared", "weight")
 
 
 def _holder_lists(holders: DataFrame, tile: int, tasks: int) -> Saved:
-    """Each item's holders, smallest set first, in `part`s of `tile`, and how many `pairs` they make."""
+    """Each item's holders as `sets`, smallest first, and how many `pairs` they make.
+
+    A long list comes in `part`s of `tile`, from 1. Any other is part 0.
+    """
     is_long = F.col("spread") > tile
-    numbered = OrderedGroups.of(holders.where(is_long), ["item"], ["size", "set"]).with_sum_before("part", F.lit(1))
-    parts = numbered.rows.withColumn("part", F.floor(F.col("part") / tile))
+    numbered = OrderedGroups.of(holders.where(is_long), ["item"], ["set"]).with_sum_before("part", F.lit(1))
+    parts = numbered.rows.withColumn("part", F.floor(F.col("part") / tile) + 1)
+    length = F.size("sets")
     lists = (
         parts.unionByName(holders.where(~is_long).withColumn("part", F.lit(0)))
-        .withColumns({name: F.col(name).cast("int") for name in ("needed", "common")})
         .repartition(tasks, "item", "part")
         .groupBy("item", "weight", "part")
-        .agg(F.sort_array(F.collect_list(F.struct("size", *_HOLDER))).alias("all"))
-        .select("item", "weight", "part", *(f"all.{field}" for field in _HOLDER))
+        .agg(F.sort_array(F.collect_list("set")).alias("sets"))
+        .where((length > 1) | (F.col("part") > 0))
     )
-    length = F.size("set")
-    return save(lists, pairs=F.sum(length * (F.col("part") * tile + (length - 1) / 2)).cast("bigint"))
+    in_earlier_parts = F.greatest(F.col("part") - 1, F.lit(0)) * tile
+    return save(lists, pairs=F.sum(length * (in_earlier_parts + (length - 1) / 2)).cast("bigint"))
 
 
-def _possible_pairs(lists: Saved, tile: int) -> DataFrame:
+def _possible_pairs(lists: Saved, demands: DataFrame, lanes: int, tile: int) -> DataFrame:
     """The pairs that can still reach what is `needed`, with the items that both have kept as `shared`.
 
+    `demands` has each `set`, how many shared items are `needed` of it, and how many widespread ones it has as `common`.
+
     Sets are dealt into lanes, one for each task, and there are more lanes the more pairs there are. A pair is made
     and counted in the lane of its smaller set, so a set that meets nearly all others burdens no lane. A list is sent
     once to each lane that has a set in it, from that set on.
     """
     spark, pairs = lists.rows.sparkSession, lists.measures["pairs"] or 0
-    lanes = tasks_for(spark, pairs)
 
-    def lane_of(set_id: Column) -> Column:
-        return F.pmod(F.xxhash64(set_id), F.lit(lanes)).cast("int")
+    def lane_of(number: Column) -> Column:
+        return F.pmod(F.xxhash64(number), F.lit(lanes)).cast("int")
 
-    def holders_from(place: Column) -> dict[str, Column]:
-        return {field: F.slice(field, place, tile) for field in _HOLDER}
+    def demands_of(side: str) -> DataFrame:
+        return demands.toDF(f"set_{side}", f"needed_{side}", f"common_{side}")
 
     # A list is paired within itself, and with each later part of its item.
-    later = lists.rows.where(F.col("part") > 0).select(
-        "item", *(F.col(name).alias(f"later_{name}") for name in ("part", *_HOLDER))
-    )
-    across_parts = lists.rows.join(never_broadcast(later), "item").where(F.col("part") < F.col("later_part"))
+    parts = lists.rows.where(F.col("part") > 0)
+    later = parts.where(F.col("part") > 1).select("item", "part", "sets").toDF("item", "later_part", "later_sets")
+    across_parts = parts.join(never_broadcast(later), "item").where(F.col("part") < F.col("later_part"))
     sent = (
         union_all([lists.rows, across_parts])
         .repartition(tasks_for(spark, pairs // _SENT_PER_COUNTED), "item", "part", "later_part")
-        .withColumn("lanes", F.transform("set", lane_of))
+        .withColumn("lanes", F.transform("sets", lane_of))
         .withColumn("lane", F.explode(F.array_distinct("lanes")))
-        .withColumns(holders_from(F.array_position("lanes", F.col("lane")).cast("int")))
-        .where((F.size("set") > 1) | F.col("later_set").isNotNull())
+        .withColumn("sets", F.slice("sets", F.array_position("lanes", F.col("lane")).cast("int"), tile))
+        .where((F.size("sets") > 1) | F.col("later_sets").isNotNull())
         .drop("item", "part", "later_part", "lanes")
         .repartitionById(lanes, "lane")
     )
-    partners = (F.coalesce(f"later_{name}", rest).alias(name) for name, rest in holders_from(F.col("at") + 2).items())
-    pair = F.least("x.set", "y.set").alias("set_a"), F.greatest("x.set", "y.set").alias("set_b")
+    partners = F.coalesce("later_sets", F.slice("sets", F.col("at") + 2, tile))
+    # A lane gets the demands of its own sets, which rule out most pairs before any of them is shuffled.
+    own_demands = demands_of("a").withColumn("lane", lane_of(F.col("set_a"))).repartitionById(lanes, "lane")
+    hopeful = (
+        sent.select("*", F.posexplode("sets").alias("at", "set_a"))
+        .where(lane_of(F.col("set_a")) == F.col("lane"))
+        .select("lane", "weight", "set_a", F.explode(partners).alias("set_b"))
+        .groupBy("lane", "set_a", "set_b")
+        .agg(F.count("*").alias("shared"), F.sum("weight").alias("weight"))
+        .join(own_demands.hint("shuffle_hash"), ["lane", "set_a"])
+        .where(F.col("shared") + F.col("common_a") >= F.col("needed_a"))
+    )
     # Both sets order items alike, so the shared items not seen here were all set aside by one of them.
     # They are widespread too, so there are no more of them than either set has widespread items.
-    set_aside = (F.least(f"{side}.common", F.greatest(F.col(f"{side}.needed") - 1, F.lit(0))) for side in "xy")
-    unseen = F.least(F.greatest(*set_aside), "x.common", "y.common")
+    set_aside = (F.least(f"common_{side}", F.greatest(F.col(f"needed_{side}") - 1, F.lit(0))) for side in "ab")
+    unseen = F.least(F.greatest(*set_aside), "common_a", "common_b")
     return (
-        sent.select("*", F.posexplode(F.arrays_zip(*_HOLDER)).alias("at", "x"))
-        .where(lane_of(F.col("x.set")) == F.col("lane"))
-        .select("lane", "weight", "x", F.explode(F.arrays_zip(*partners)).alias("y"))
-        .groupBy("lane", *pair)
-        .agg(
-            F.count("*").alias("shared"),
-            F.sum("weight").alias("weight"),
-            F.max(F.greatest("x.needed", "y.needed")).alias("needed"),
-            F.max(unseen).alias("unseen"),
-        )
-        .where(F.col("shared") + F.col("unseen") >= F.col("needed"))
+        join_skewed(hopeful, demands_of("b"), "set_b")
+        .withColumn("needed", F.greatest("needed_a", "needed_b"))
+        .where(F.col("shared") + unseen >= F.col("needed"))
         .select("set_a", "set_b", "needed", "shared", "weight")
     )
 

@@ -1,9 +1,10 @@
 """How the counting of shared items is divided among tasks."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from roomreel.operators.set_overlap import sets_sharing_items
-from tests.support import ordered, settings, task_metrics
+from tests.support import frame, ordered, settings, task_metrics
 
 
 def rows_written(tasks):
@@ -34,3 +35,36 @@ def test_items_set_aside_raise_no_hope_for_a_partner_without_widespread_items(sp
 
     # The members that can be shared and the true pairs are each written once, about 20,000 rows of both.
     assert sum(rows_written(task_metrics(spark, count_pairs))) < 45_000
+
+
+def test_a_pair_costs_the_shuffle_less_than_three_bytes(spark):
+    """Each of 200 items has 150 holders, which makes 2.2 million pairs. Only twin sets share all five items."""
+    sets = spark.range(6000).select(F.xxhash64("id").alias("set"), F.floor(F.col("id") / 2).alias("twins"))
+    low, middle, high = F.col("twins") % 40, F.floor(F.col("twins") / 40) % 40, F.floor(F.col("twins") / 1600)
+    items = F.array(*((low + step * middle + step * step * high) % 40 + 40 * step for step in range(5)))
+    members = sets.select("set", F.explode(items).alias("item"))
+
+    def count_pairs():
+        assert sets_sharing_items(members, lambda _size: F.lit(5)).count() == 3000
+
+    with settings(spark, {"spark.roomreel.taskRows": 50_000, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        tasks = task_metrics(spark, count_pairs)
+    assert sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks) < 3 * 2_235_000
+
+
+@pytest.mark.parametrize(
+    "rows, expected",
+    [
+        ([], []),
+        ([("a", 1), ("b", 1)], []),
+        ([("a", 1), ("a", 2), ("b", 3), ("b", 4)], []),
+        (
+            [("a", 1), ("a", 2), ("a", None), ("b", 1), ("b", 2), ("c", 1), ("c", None), (None, 1), (None, 2)],
+            [("a", "b", 3, 2, 2, 0)],
+        ),
+    ],
+    ids=["no members", "all too small", "nothing shared", "nulls"],
+)
+def test_a_null_item_adds_to_a_size_but_is_never_shared_and_no_pairs_is_no_error(spark, rows, expected):
+    members = frame(spark, "set string, item int", rows)
+    assert ordered(sets_sharing_items(members, lambda _size: F.lit(2))) == expected
