@@ -9,10 +9,11 @@ and meets it in ordinary joins, which Spark can pre-aggregate and split where on
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -118,6 +119,15 @@ class TimeSpan:
     def of(cls, batch: DataFrame, time: Column | str) -> TimeSpan:
         return cls(*batch.agg(F.min(time), F.max(time)).first())
 
+    @classmethod
+    def during(cls, write: Callable[[DataFrame], None], batch: DataFrame, timestamp: Column | str) -> TimeSpan:
+        """As `of`, without a pass of its own: the span is taken while `write` runs, which must read the batch."""
+        bounds, time = Observation(), epoch_microseconds(timestamp)
+        write(batch.observe(bounds, F.min(time).alias("earliest"), F.max(time).alias("latest")))
+        if bounds.get["earliest"] is None:
+            return cls(None, None)
+        return cls(**{name: datetime(1970, 1, 1) + timedelta(microseconds=since) for name, since in bounds.get.items()})
+
     def holds(self, time: str, margin: timedelta = timedelta(0)) -> Column:
         """Whether the column `time` is within `margin` of the span."""
         return self.meets(time, time, margin)

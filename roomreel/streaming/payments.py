@@ -145,10 +145,13 @@ class RentalPaymentMatch(PaymentJob):
         return union_all([self.feed("rental").select(*self.rentals.columns), super().changes()])
 
     def store(self, batch: DataFrame, label: str) -> None:
-        span = TimeSpan.of(batch, F.coalesce("payment_date", "rental_date"))
-        is_payment = F.col("payment_id").isNotNull()
+        time, is_payment = F.coalesce("payment_date", "rental_date"), F.col("payment_id").isNotNull()
+        if self.rentals.has(label):
+            # A batch that is handed over again writes no rentals, so its span takes a pass of its own.
+            span = TimeSpan.of(batch, time)
+        else:
+            span = TimeSpan.during(lambda rows: self.rentals.append(rows.where(~is_payment), label), batch, time)
         new_payments = self.admit(batch.where(is_payment), span, label)
-        self.rentals.append(batch.where(~is_payment), label)
 
         # A pair is found once, by the batch that brings the later of its two rows.
         all_rentals = self.rentals.read(where=span.holds("rental_date", self.time_to_pay))
@@ -157,8 +160,9 @@ class RentalPaymentMatch(PaymentJob):
         self.matches.append(union_all(found), label)
 
     def settle(self) -> None:
-        """Record the rentals that are still waiting as unpaid, in place of any earlier settlement."""
-        self.unpaid.replace(self.unpaid.padded(self._unmatched(self.rentals.read())))
+        """Record the rentals that are still waiting as unpaid, in place of a settlement that is out of date."""
+        label = self._settlement_label()
+        self.unpaid.replace(self.unpaid.padded(self._unmatched(self.rentals.read())), label)
 
     def catch_up(self) -> None:
         super().catch_up()
@@ -166,7 +170,13 @@ class RentalPaymentMatch(PaymentJob):
 
     def result(self) -> DataFrame:
         """The matches, and those rentals of the last settlement that no payment has matched since."""
-        return self.matches.read().unionByName(self._unmatched(self.unpaid.read()))
+        matches, label = self.matches.read(), self._settlement_label()
+        unpaid = self.unpaid.written_as(label) if self.unpaid.has(label) else self._unmatched(self.unpaid.read())
+        return matches.unionByName(unpaid)
+
+    def _settlement_label(self) -> str:
+        """Names the latest writes of the rentals and the matches. A settlement under this label is up to date."""
+        return ".".join(["after", *self.rentals.labels()[-1:], *self.matches.labels()[-1:]])
 
     def _unmatched(self, rentals: DataFrame) -> DataFrame:
         return rentals.join(self.matches.read().select("rental_id").distinct(), "rental_id", "left_anti")

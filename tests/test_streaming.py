@@ -11,6 +11,7 @@ from roomreel.plans.housing.loads_sql import LOAD_STUDENTS
 from roomreel.plans.housing.store import HousingStore
 from roomreel.sources.dataset import read_table
 from roomreel.streaming import housing_sql, payments_sql, rentals_sql
+from roomreel.streaming.base import TimeSpan
 from roomreel.streaming.housing import IntakeQuality, RoomStatistics, StudentLoad
 from roomreel.streaming.payments import CityRevenueLeaders, HourlyTakings, RentalPaymentMatch
 from roomreel.streaming.rentals import CustomerVisits, TrendingFilms
@@ -18,6 +19,7 @@ from tests.awkward_rows import payment, rental, student
 from tests.support import (
     assert_matches_sql,
     at,
+    frame,
     ordered,
     plan_of,
     rows_scanned,
@@ -133,6 +135,39 @@ def test_a_payment_that_lands_after_a_settlement_still_matches(spark, tmp_path):
     assert ordered(job.result()) == [(1, 9, 5, None)] and job.unpaid.read().count() == 0
 
 
+def test_matching_reads_a_batch_twice_and_does_not_work_out_a_current_settlement_again(spark, tmp_path):
+    job = RentalPaymentMatch(spark, str(tmp_path / "landing"), str(tmp_path / "job"))
+    land(tmp_path / "landing", "rental", [rental(id, 1, 5, "2025-01-01", None) for id in range(1000)])
+    land(tmp_path / "landing", "payment", [payment(id, id, "1", "2025-01-02") for id in range(500, 1500)])
+    # The third pass is that of the join, over the two tables.
+    assert rows_scanned(spark, lambda: job.start().awaitTermination()) == 3 * 2000
+    job.settle()
+    assert rows_scanned(spark, job.catch_up) == 0
+    assert "Join" not in plan_of(job.result())
+    assert ordered(job.result().select("rental_id", "payment_id")) == [
+        (id, id if id >= 500 else None) for id in range(1000)
+    ]
+
+
+def test_matching_copes_with_empty_files_nulls_and_repeated_ids(spark, tmp_path):
+    job = RentalPaymentMatch(spark, str(tmp_path / "landing"), str(tmp_path / "job"))
+    day = at("2025-01-01")
+    rentals = [(1, 1, 5, day, None), (2, 1, None, None, None), (None, 1, 7, day, None)] * 2
+    payments = [(9, 1, None, day, day), (8, 2, None, day, day), (7, None, None, day, day), (6, 1, None, None, day)] * 2
+    for landed in ({"rental": [], "payment": []}, {"rental": rentals, "payment": payments}):
+        for table, rows in landed.items():
+            land(tmp_path / "landing", table, rows)
+        job.catch_up()
+    assert ordered(job.result()) == ordered([(1, 9, 5, None), (2, None, None, None), (None, None, 7, None)] * 2)
+
+
+@pytest.mark.parametrize("times", [[None], ["1970-01-01"], ["0001-01-01", None, "9999-12-31 23:59:59.999999"]])
+def test_a_span_taken_during_a_write_equals_one_taken_by_itself(spark, tmp_path, times):
+    batch = frame(spark, "time timestamp_ntz", [(time and at(time),) for time in times])
+    span = TimeSpan.during(lambda rows: rows.write.parquet(str(tmp_path / "rows")), batch, "time")
+    assert span == TimeSpan.of(batch, "time")
+
+
 def test_payments_from_both_ends_of_the_calendar_count_once(spark, tmp_path):
     job = HourlyTakings(spark, str(tmp_path / "landing"), str(tmp_path / "job"), files_per_batch=1)
     extremes = [payment(1, 1, "1", "0001-01-01"), payment(2, 1, "-1", "9999-12-31 23:59:59.999999")]
